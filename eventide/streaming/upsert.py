@@ -1,0 +1,88 @@
+"""Keyed tables that micro-batches upsert into, exactly once.
+
+Streams that must not drop late rows keep their aggregates in a table rather
+than in watermark-bounded state: each micro-batch folds its partial aggregates
+into the rows of the keys it touches.  Only the partitions (dates) a batch
+touches are read and rewritten, with dynamic partition overwrite, after the
+merged rows are checkpointed to shared storage so the rewrite never reads the
+files it replaces.
+
+Every row remembers the last batch merged into it (``_batch``).  A batch that is
+replayed after a failure is not merged again into rows that already hold it,
+so replays neither lose nor double-count.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.session import path_exists
+
+MERGES = {
+    "sum": F.sum,
+    "min": F.min,
+    "max": F.max,
+    "any": F.any_value,
+}
+
+
+@dataclass
+class MergeTable:
+    """A Parquet table of mergeable aggregates keyed by ``keys``, partitioned by ``partition``.
+
+    ``merges`` maps each value column to how two partials combine: ``sum``,
+    ``min``, ``max`` or ``any`` (a value equal across partials of a key).
+    ``latest_by`` columns hold the value of the row with the greatest
+    ``(order column)``, given as ``{value: order}``.
+    """
+
+    path: str
+    keys: list[str]
+    partition: str
+    merges: dict[str, str]
+    latest_by: dict[str, str] = field(default_factory=dict)
+
+    def exists(self, spark: SparkSession) -> bool:
+        return path_exists(spark, self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        aggs: list[Column] = [MERGES[how](F.col(c)).alias(c) for c, how in self.merges.items()]
+        for value, order in self.latest_by.items():
+            aggs.append(F.max_by(F.col(value), F.col(order)).alias(value))
+        aggs.append(F.max("_batch").alias("_batch"))
+        return rows.groupBy(*self.keys, self.partition).agg(*aggs)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold one micro-batch of partials (same columns as the table) into the table."""
+        spark = batch.sparkSession
+        fresh = self._combine(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        fresh = fresh.checkpoint(eager=True)
+        if self.exists(spark):
+            touched = [r[0] for r in fresh.select(self.partition).distinct().collect()]
+            existing = self.read(spark).filter(F.col(self.partition).isin(touched))
+            applied = existing.filter(F.col("_batch") >= batch_id).select(*self.keys)
+            pending = fresh.join(applied, self.keys, "left_anti")
+            merged = self._combine(existing.unionByName(pending))
+        else:
+            merged = fresh
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.partition)
+            .parquet(self.path)
+        )
+
+
+def run_available(writer) -> None:
+    """Start a stream that processes what is available now, and wait for it to finish."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
