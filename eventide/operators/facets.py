@@ -26,13 +26,6 @@ def exact_terms(field: str) -> Column:
     return F.array(field_text(field))
 
 
-def _tag(scope: str, facet: str):
-    def tag(key: Column) -> Column:
-        return F.struct(F.lit(scope).alias("scope"), F.lit(facet).alias("facet"), key.alias("key"))
-
-    return tag
-
-
 def facet_set(events: DataFrame, facets: list[dict], b: Buckets, k: int = TOP_TERMS) -> DataFrame:
     """Several facets of one search in a single scan.
 
@@ -57,9 +50,15 @@ def facet_set(events: DataFrame, facets: list[dict], b: Buckets, k: int = TOP_TE
             keys = F.when(idx.isNotNull(), keys)
         else:
             raise ValueError(f"unknown facet kind {kind!r}")
-        pair = F.transform(F.when(applies, keys).otherwise(F.array().cast("array<string>")), _tag(f["scope"], f["facet"]))
-        pairs.append(F.coalesce(pair, F.array().cast("array<struct<scope:string,facet:string,key:string>>")))
-    tagged = events.select(F.inline(F.filter(F.concat(*pairs), lambda p: p["key"].isNotNull())))
+        keys = F.coalesce(F.when(applies, keys), F.array().cast("array<string>"))
+        n = F.size(keys)
+        pair = F.arrays_zip(
+            F.array_repeat(F.lit(f["scope"]), n).alias("scope"),
+            F.array_repeat(F.lit(f["facet"]), n).alias("facet"),
+            keys.alias("key"),
+        )
+        pairs.append(pair)
+    tagged = events.select(F.inline(F.concat(*pairs))).filter(F.col("key").isNotNull())
     counts = tagged.groupBy("scope", "facet", "key").agg(F.count("*").alias("doc_count"))
 
     time_names = [(f["scope"], f["facet"]) for f in facets if f["kind"] == "time"]

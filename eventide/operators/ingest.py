@@ -40,27 +40,18 @@ def message_items(raw: DataFrame) -> DataFrame:
     (the VARIANT), ``from_array``, ``bad_json`` and ``is_collectd``.  An
     unparseable message, or one that is JSON null, a number or a string, gives
     one row with null ``elem`` and ``bad_json``; an empty array gives none.
+    The split is one ``posexplode_outer`` (no per-element lambdas), so it stays
+    inside generated code.
     """
     v = F.try_parse_json(F.col("payload"))
     arr = F.try_variant_get(v, "$", "array<variant>")
-    one = F.struct(F.lit(0).alias("elem"), v.alias("item"), F.lit(False).alias("from_array"))
-    bad = F.struct(
-        F.lit(None).cast("int").alias("elem"),
-        F.lit(None).cast("variant").alias("item"),
-        F.lit(False).alias("from_array"),
-    )
-    many = F.transform(
-        arr, lambda x, i: F.struct(i.alias("elem"), x.alias("item"), F.lit(True).alias("from_array"))
-    )
-    items = (
-        F.when(arr.isNotNull(), many)
-        .when(J.is_object(v), F.array(one))
-        .otherwise(F.array(bad))
-    )
-    out = raw.select("*", F.inline(items))
-    return out.withColumn("bad_json", ~J.is_object(F.col("item"))).withColumn(
-        "is_collectd", ~F.col("bad_json") & J.member(F.col("item"), "$['dsnames']").isNotNull()
-    )
+    items = F.when(arr.isNotNull(), arr).when(J.is_object(v), F.array(v))
+    out = raw.select("*", arr.isNotNull().alias("from_array"), F.posexplode_outer(items).alias("elem", "item"))
+    # An empty array explodes to one all-null row; it holds no items.
+    out = out.filter(~(F.col("from_array") & F.col("elem").isNull()))
+    bad = ~J.is_object(F.col("item"))
+    collectd = ~bad & J.member(F.col("item"), "$['dsnames']").isNotNull()
+    return out.select("*", bad.alias("bad_json"), collectd.alias("is_collectd"))
 
 
 def _route(item: Column, use_fields_channel: bool) -> Column:
@@ -84,12 +75,12 @@ def classify_events(raw: DataFrame) -> DataFrame:
     )
     stamped = F.try_to_timestamp(J.as_string(J.member(item, "$['@timestamp']")))
     ingest_ts = F.date_trunc("second", F.col("received_at").cast("timestamp"))
-    out = (
-        items.withColumn("collection", _route(item, True))
-        .withColumn("doc_type", doc_type)
-        .withColumn("event_ts", F.coalesce(stamped, ingest_ts))
-        .withColumn("event_date", utc_date(F.col("event_ts")))
-    )
+    out = items.select(
+        "*",
+        _route(item, True).alias("collection"),
+        doc_type.alias("doc_type"),
+        F.coalesce(stamped, ingest_ts).alias("event_ts"),
+    ).withColumn("event_date", utc_date(F.col("event_ts")))
     reason = (
         F.when(F.col("bad_json"), F.lit("bad_json"))
         .when(F.col("collection").isNull(), F.lit("no_channel"))
@@ -201,8 +192,7 @@ def app_log_levels(events: DataFrame) -> DataFrame:
     event's own ``level`` field.
     """
     message = J.as_string(J.member(F.col("body"), "$['message']"))
-    words = F.split(F.regexp_replace(message, r"^\s+", ""), r"\s+")
-    words = F.filter(words, lambda w: w != F.lit(""))
+    words = F.split(F.regexp_replace(message, r"^\s+|\s+$", ""), r"\s+")
     level = F.when(F.size(words) >= 3, F.get(words, 2)).otherwise(
         J.as_string(J.member(F.col("body"), "$['level']"))
     )

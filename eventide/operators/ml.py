@@ -35,37 +35,43 @@ def numeric_text_scan(
     """
     parts = F.split(F.col("line"), "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep, -1)
     keep = numeric_positions(n_fields, ignore)
-    features = F.array(*[F.get(parts, i).try_cast("double") for i in keep])
-    return lines.filter(F.size(parts) == n_fields).select("line_id", features.alias("features"))
+    values = [F.get(parts, i).try_cast("double") for i in keep]
+    complete = F.lit(True)
+    for v in values:
+        complete = complete & v.isNotNull()
+    return lines.filter(F.size(parts) == n_fields).select(
+        "line_id", F.array(*values).alias("features"), complete.alias("complete")
+    )
 
 
 def complete_rows(records: DataFrame) -> DataFrame:
     """Records whose features hold no null."""
-    return records.filter(~F.exists("features", lambda x: x.isNull()))
+    return records.filter(F.col("complete"))
 
 
 def column_stats(records: DataFrame, positions: list[int] | None = None) -> DataFrame:
     """Per feature: count, mean, sample variance and number of non-zero values.
 
-    One aggregate over all columns at once (a single pass with map-side partial
-    aggregation), reshaped to one row per position.
+    Rows with a missing value are left out of every column.  One aggregate over
+    all columns at once (a single pass with map-side partial aggregation) that
+    selects complete rows by condition rather than by a filter, so the parsed
+    array is built once per row; reshaped to one row per position.
     """
-    rows = complete_rows(records)
-    width = len(positions) if positions else len(numeric_positions())
     positions = positions or numeric_positions()
+    ok = F.col("complete")
     aggs = []
-    for i in range(width):
-        x = F.col("features")[i]
+    for i, position in enumerate(positions):
+        x = F.when(ok, F.col("features")[i])
         aggs.append(
             F.struct(
-                F.lit(positions[i]).alias("position"),
-                F.count(x).alias("count"),
+                F.lit(position).alias("position"),
+                F.count_if(ok).alias("count"),
                 F.avg(x).alias("mean"),
                 F.var_samp(x).alias("variance"),
-                F.count_if(x != 0).alias("nonzeros"),
+                F.count_if(ok & (x != 0)).alias("nonzeros"),
             )
         )
-    return rows.agg(F.array(*aggs).alias("s")).select(F.inline("s"))
+    return records.agg(F.array(*aggs).alias("s")).select(F.inline("s"))
 
 
 def covariance_correlation(records: DataFrame, pairs: list[tuple[int, int]], positions: list[int] | None = None) -> DataFrame:
@@ -75,10 +81,11 @@ def covariance_correlation(records: DataFrame, pairs: list[tuple[int, int]], pos
     """
     positions = positions or numeric_positions()
     index = {p: i for i, p in enumerate(positions)}
-    rows = complete_rows(records)
+    ok = F.col("complete")
     aggs = []
     for x_pos, y_pos in pairs:
-        x, y = F.col("features")[index[x_pos]], F.col("features")[index[y_pos]]
+        x = F.when(ok, F.col("features")[index[x_pos]])
+        y = F.when(ok, F.col("features")[index[y_pos]])
         cov = F.covar_samp(x, y)
         corr = F.try_divide(cov, F.stddev_samp(x) * F.stddev_samp(y))
         aggs.append(
@@ -89,7 +96,7 @@ def covariance_correlation(records: DataFrame, pairs: list[tuple[int, int]], pos
                 F.when(~F.isnan(corr), corr).alias("correlation"),
             )
         )
-    return rows.agg(F.array(*aggs).alias("s")).select(F.inline("s"))
+    return records.agg(F.array(*aggs).alias("s")).select(F.inline("s"))
 
 
 def transpose_long(records: DataFrame, positions: list[int] | None = None) -> DataFrame:

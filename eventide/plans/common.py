@@ -20,9 +20,13 @@ HOUR_START = 1709964000
 HOUR_END = 1709967600
 
 
+# Tables whose rows grow with the data and carry per-row parsing work.
+FACT_TABLES = {"raw_events", "access_lines", "readings", "conn_lines", "ratings"}
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name, spread=name in FACT_TABLES)
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +50,59 @@ def access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.stored_readings(table(spark, data_dir, "readings"), table(spark, data_dir, "sensors"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+# An independent statement of the accepted events, for checking the Spark jobs.
+
+ACCEPTED_EVENTS_SQL = r"""
+WITH parsed AS (
+    SELECT msg_id, received_at, query_channel,
+           CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j
+    FROM raw_events
+), array_items AS (
+    SELECT msg_id, received_at, query_channel, j,
+           CAST(unnest(range(CAST(json_array_length(j) AS BIGINT))) AS INTEGER) AS elem
+    FROM parsed WHERE json_type(j) = 'ARRAY'
+), items AS (
+    SELECT msg_id, received_at, query_channel, elem, json_extract(j, '$[' || elem || ']') AS item
+    FROM array_items
+    UNION ALL
+    SELECT msg_id, received_at, query_channel, 0, j FROM parsed WHERE json_type(j) = 'OBJECT'
+    UNION ALL
+    SELECT msg_id, received_at, query_channel, NULL, NULL FROM parsed
+    WHERE j IS NULL OR json_type(j) NOT IN ('OBJECT', 'ARRAY')
+), flagged AS (
+    SELECT *, coalesce(json_type(item) = 'OBJECT', false) AS is_obj,
+           coalesce(json_type(item) = 'OBJECT' AND json_extract(item, '$.dsnames') IS NOT NULL, false) AS is_collectd
+    FROM items
+), classified AS (
+    SELECT msg_id, elem, item, is_obj,
+        coalesce(
+            nullif(query_channel, ''),
+            CASE WHEN json_type(item, '$.channel') = 'VARCHAR'
+                 THEN nullif(json_extract_string(item, '$.channel'), '') END,
+            CASE WHEN json_type(item, '$."@fields".channel[0]') = 'VARCHAR'
+                 THEN nullif(json_extract_string(item, '$."@fields".channel[0]'), '') END) AS collection,
+        coalesce(
+            CASE WHEN json_type(item, '$.docType') = 'VARCHAR'
+                 THEN nullif(json_extract_string(item, '$.docType'), '') END,
+            CASE WHEN json_type(item, '$."@type"') = 'VARCHAR'
+                 THEN nullif(json_extract_string(item, '$."@type"'), '') END) AS doc_type,
+        coalesce(
+            CASE WHEN json_type(item, '$."@timestamp"') = 'VARCHAR'
+                 THEN try_cast(replace(json_extract_string(item, '$."@timestamp"'), 'Z', '') AS TIMESTAMP) END,
+            date_trunc('second', received_at)) AS event_ts
+    FROM flagged WHERE NOT is_collectd
+), events AS (
+    SELECT msg_id, elem, collection, doc_type, event_ts, CAST(event_ts AS DATE) AS event_date, item AS body
+    FROM classified
+    WHERE is_obj AND collection IS NOT NULL AND doc_type IS NOT NULL
+), billing AS (
+    SELECT e.* FROM events e JOIN namespaces n ON e.collection = n.collection_id
+    WHERE n.collection_name = 'billing-api-logs'
+)"""
+
+# Lower-cased word tokens, the same rule as the Spark tokenizer.
+TOKEN_REGEX_SQL = r"'[\p{L}\p{N}_]+(?:[''.][\p{L}\p{N}_]+)*'"

@@ -11,20 +11,24 @@ from eventide.session import work_path
 CORRELATION_PAIRS = [(4, 5), (4, 28), (4, 18)]
 
 
-def numeric_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.numeric_text_scan(table(spark, data_dir, "conn_lines"))
 
 
+def numeric_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _records(spark, data_dir).select("line_id", "features")
+
+
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.column_stats(numeric_text_scan(spark, data_dir))
+    return M.column_stats(_records(spark, data_dir))
 
 
 def covariance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.covariance_correlation(numeric_text_scan(spark, data_dir), CORRELATION_PAIRS)
+    return M.covariance_correlation(_records(spark, data_dir), CORRELATION_PAIRS)
 
 
 def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.transpose_matrix(numeric_text_scan(spark, data_dir))
+    return M.transpose_matrix(_records(spark, data_dir))
 
 
 def als_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def als_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two clusters from random starts; the cost report is saved beside the assignments."""
-    assigned, costs = M.kmeans_clusters(numeric_text_scan(spark, data_dir))
+    assigned, costs = M.kmeans_clusters(_records(spark, data_dir))
     out = work_path(spark, "kmeans_clusters", data_dir)
     assigned = assigned.checkpoint(eager=True)
     costs.write.mode("overwrite").parquet(f"{out}/costs")

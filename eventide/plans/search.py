@@ -12,7 +12,8 @@ from eventide.operators import facets as FA
 from eventide.operators import search as S
 from eventide.operators import series as TS
 from eventide.plans.common import (
-    BILLING_LOGS, DAY_RANGE, HOUR_END, HOUR_START, TWO_DAYS, collection_events, events, table,
+    ACCEPTED_EVENTS_SQL, BILLING_LOGS, DAY_RANGE, HOUR_END, HOUR_START, TOKEN_REGEX_SQL, TWO_DAYS,
+    collection_events, events, table,
 )
 
 RANK_QUERY = "pool timeout gateway"
@@ -148,3 +149,228 @@ def scope_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.scope_events(
         events(spark, data_dir), table(spark, data_dir, "namespaces"), application_name="billing-api", doc_type="Java"
     ).select("msg_id", "elem", "collection")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for checking these jobs.
+
+_DAY_START_US = 1709964000 * 1_000_000  # 2024-03-09T06:00:00Z
+_DAY_WIDTH_US = 1800 * 1_000_000  # ten hours in twenty buckets
+_HOUR_FILTER = "event_ts BETWEEN TIMESTAMP '2024-03-09 06:00:00' AND TIMESTAMP '2024-03-09 07:00:00'"
+_IN_DAY = f"epoch_us(event_ts) >= {_DAY_START_US} AND epoch_us(event_ts) < {_DAY_START_US + 20 * _DAY_WIDTH_US}"
+_BUCKET = f"(epoch_us(event_ts) - {_DAY_START_US}) // {_DAY_WIDTH_US}"
+_LABEL = f"make_timestamp({_DAY_START_US} + b.range * {_DAY_WIDTH_US})"
+
+
+def _leaf_text_sql(path: str) -> str:
+    return (
+        f"CASE WHEN json_type(body, '{path}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
+        f"THEN json_extract_string(body, '{path}') END"
+    )
+
+
+def _tokens_sql(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), {TOKEN_REGEX_SQL})"
+
+
+_NUMBER_BYTES = (
+    "CASE WHEN json_type(body, '$.bytes') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "THEN CAST(json_extract(body, '$.bytes') AS DOUBLE) END"
+)
+_MATCHES_POOL_TIMEOUT = f"list_has_any({_tokens_sql(_leaf_text_sql('$.message'))}, ['pool', 'timeout'])"
+
+BILLING_EVENTS_PER_BUCKET_SQL = ACCEPTED_EVENTS_SQL + f"""
+, per AS (SELECT {_BUCKET} AS bucket, count(*) AS c FROM billing WHERE {_IN_DAY} GROUP BY 1)
+SELECT {_LABEL} AS bucket_start, coalesce(per.c, 0) AS doc_count
+FROM range(20) b LEFT JOIN per ON per.bucket = b.range
+"""
+
+BILLING_RESPONSE_SIZE_STATS_SQL = ACCEPTED_EVENTS_SQL + f"""
+, vals AS (SELECT event_ts, {_NUMBER_BYTES} AS v FROM billing WHERE doc_type = 'apacheAccess')
+, per AS (
+    SELECT {_BUCKET} AS bucket, count(v) AS c, min(v) AS mn, max(v) AS mx, avg(v) AS av, sum(v) AS sm,
+           sum(v * v) AS sq, var_pop(v) AS vp, stddev_pop(v) AS sd
+    FROM vals WHERE v IS NOT NULL AND {_IN_DAY} GROUP BY 1)
+SELECT {_LABEL} AS bucket_start, coalesce(c, 0) AS count, mn AS min, mx AS max, av AS avg, sm AS sum,
+       sq AS sum_of_squares, vp AS variance, sd AS std_deviation, av + 2 * sd AS upper, av - 2 * sd AS lower
+FROM range(20) b LEFT JOIN per ON per.bucket = b.range
+"""
+
+BILLING_TIMEOUT_MATCHES_PER_BUCKET_SQL = ACCEPTED_EVENTS_SQL + f"""
+, per AS (
+    SELECT {_BUCKET} AS bucket, count(*) AS c FROM billing
+    WHERE doc_type = 'Java' AND {_IN_DAY} AND {_MATCHES_POOL_TIMEOUT} GROUP BY 1)
+SELECT {_LABEL} AS bucket_start, coalesce(per.c, 0) AS match_count
+FROM range(20) b LEFT JOIN per ON per.bucket = b.range
+"""
+
+BILLING_TOP_CLIENTS_PER_BUCKET_SQL = ACCEPTED_EVENTS_SQL + f"""
+, terms AS (
+    SELECT {_BUCKET} AS bucket, unnest(list_distinct({_tokens_sql(_leaf_text_sql('$.clientIP'))})) AS term
+    FROM billing WHERE doc_type = 'apacheAccess' AND {_IN_DAY})
+, counted AS (SELECT bucket, term, count(*) AS count FROM terms GROUP BY 1, 2)
+, ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY bucket ORDER BY count DESC, term) AS INTEGER) AS rank FROM counted)
+SELECT make_timestamp({_DAY_START_US} + bucket * {_DAY_WIDTH_US}) AS bucket_start, term, count, rank
+FROM ranked WHERE rank <= 10
+"""
+
+BILLING_RESPONSE_SIZE_HOUR_STATS_SQL = ACCEPTED_EVENTS_SQL + f"""
+, vals AS (SELECT {_NUMBER_BYTES} AS v FROM billing WHERE doc_type = 'apacheAccess' AND {_HOUR_FILTER})
+SELECT count(v) AS count, min(v) AS min, max(v) AS max, avg(v) AS avg, sum(v) AS sum, sum(v * v) AS sum_of_squares,
+       var_pop(v) AS variance, stddev_pop(v) AS std_deviation
+FROM vals
+"""
+
+BILLING_TIMEOUT_MATCHES_HOUR_SQL = ACCEPTED_EVENTS_SQL + f"""
+SELECT count(*) AS match_count FROM billing
+WHERE doc_type = 'Java' AND {_HOUR_FILTER} AND {_MATCHES_POOL_TIMEOUT}
+"""
+
+BILLING_TOP_CLIENTS_HOUR_SQL = ACCEPTED_EVENTS_SQL + f"""
+, terms AS (
+    SELECT unnest(list_distinct({_tokens_sql(_leaf_text_sql('$.clientIP'))})) AS term
+    FROM billing WHERE doc_type = 'apacheAccess' AND {_HOUR_FILTER})
+, counted AS (SELECT term, count(*) AS count FROM terms GROUP BY 1)
+, ranked AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, term) AS INTEGER) AS rank, term, count FROM counted)
+SELECT rank, term, count FROM ranked WHERE rank <= 10
+"""
+
+BILLING_SIZE_AGAINST_TIMEOUTS_SQL = ACCEPTED_EVENTS_SQL + f"""
+, x AS (
+    SELECT {_BUCKET} AS bucket, avg({_NUMBER_BYTES}) AS x FROM billing
+    WHERE doc_type = 'apacheAccess' AND {_IN_DAY} GROUP BY 1)
+, y AS (
+    SELECT {_BUCKET} AS bucket, count(*) AS y FROM billing
+    WHERE doc_type = 'Java' AND {_IN_DAY} AND {_MATCHES_POOL_TIMEOUT} GROUP BY 1)
+SELECT {_LABEL} AS bucket_start, x.x AS x, coalesce(y.y, 0) AS y
+FROM range(20) b LEFT JOIN x ON x.bucket = b.range LEFT JOIN y ON y.bucket = b.range
+"""
+
+_TOP_CLIENT_SERIES = BILLING_TOP_CLIENTS_PER_BUCKET_SQL.split("SELECT make_timestamp", 1)
+_SERIES_CTE = (
+    _TOP_CLIENT_SERIES[0]
+    + ", series AS (SELECT make_timestamp"
+    + _TOP_CLIENT_SERIES[1]
+    + ")"
+)
+
+LATEST_CLIENT_POINTS_SQL = _SERIES_CTE + """
+SELECT term, max(bucket_start) AS bucket_start, arg_max(count, bucket_start) AS count FROM series GROUP BY term
+"""
+
+STACKED_CLIENT_SHARES_SQL = _SERIES_CTE + """
+SELECT bucket_start, term, count,
+       sum(count) OVER (PARTITION BY bucket_start ORDER BY term ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stacked,
+       100.0 * count / sum(count) OVER (PARTITION BY bucket_start) AS percent
+FROM series
+"""
+
+_RANKING_SQL = ACCEPTED_EVENTS_SQL + f"""
+, scoped AS (
+    SELECT row_number() OVER () AS rid, msg_id, elem, {_tokens_sql(_leaf_text_sql('$.message'))} AS toks
+    FROM billing
+    WHERE doc_type = 'Java' AND event_ts BETWEEN TIMESTAMP '2024-03-09 00:00:00' AND TIMESTAMP '2024-03-11 00:00:00')
+, q AS (SELECT unnest(list_distinct({_tokens_sql("'pool timeout gateway'")})) AS t)
+, n AS (SELECT count(*) AS n FROM scoped)
+, dfs AS (
+    SELECT q.t, count(*) AS df FROM scoped, q WHERE list_contains(scoped.toks, q.t) GROUP BY q.t)
+, matched AS (
+    SELECT s.rid, s.msg_id, s.elem, len(s.toks) AS len, q.t,
+           len(list_filter(s.toks, lambda x: x = q.t)) AS tf
+    FROM scoped s, q WHERE list_contains(s.toks, q.t))
+, scored AS (
+    SELECT m.rid, m.msg_id, m.elem,
+           round(count(*) / (SELECT count(*) FROM q)
+                 * sum(sqrt(m.tf) * pow(1 + ln(n.n / (d.df + 1.0)), 2)) / sqrt(any_value(m.len)), 6) AS score
+    FROM matched m JOIN dfs d ON d.t = m.t CROSS JOIN n
+    GROUP BY m.rid, m.msg_id, m.elem)
+, ranked AS (
+    SELECT CAST(row_number() OVER (ORDER BY score DESC, msg_id, elem) AS INTEGER) AS rank, msg_id, elem, score
+    FROM scored)
+"""
+
+BILLING_TIMEOUT_SEARCH_TOP_SQL = _RANKING_SQL + "SELECT * FROM ranked WHERE rank <= 10"
+BILLING_TIMEOUT_SEARCH_SECOND_PAGE_SQL = _RANKING_SQL + "SELECT * FROM ranked WHERE rank BETWEEN 11 AND 20"
+BILLING_TIMEOUT_SEARCH_TOTAL_SQL = _RANKING_SQL + "SELECT count(*) AS total FROM scored"
+
+BILLING_TOP_LEVELS_SQL = ACCEPTED_EVENTS_SQL + f"""
+, terms AS (SELECT unnest(list_distinct({_tokens_sql(_leaf_text_sql('$.level'))})) AS term FROM billing WHERE doc_type = 'Java')
+, counted AS (SELECT term, count(*) AS doc_count FROM terms GROUP BY 1)
+, ranked AS (SELECT CAST(row_number() OVER (ORDER BY doc_count DESC, term) AS INTEGER) AS rank, term, doc_count FROM counted)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+BILLING_DEFAULT_FACETS_SQL = ACCEPTED_EVENTS_SQL + f"""
+, scoped AS (
+    SELECT * FROM billing
+    WHERE event_ts BETWEEN TIMESTAMP '2024-03-09 06:00:00' AND TIMESTAMP '2024-03-09 16:00:00')
+, types AS (SELECT doc_type AS key, count(*) AS doc_count FROM scoped GROUP BY 1)
+, time_per AS (SELECT {_BUCKET} AS bucket, count(*) AS c FROM scoped WHERE {_IN_DAY} GROUP BY 1)
+, statuses AS (
+    SELECT unnest(list_distinct({_tokens_sql(_leaf_text_sql('$.http_status'))})) AS key
+    FROM scoped WHERE doc_type = 'apacheAccess')
+, status_counts AS (SELECT key, count(*) AS doc_count FROM statuses GROUP BY 1)
+SELECT 'all' AS scope, 'type' AS facet, key, doc_count FROM types
+QUALIFY row_number() OVER (ORDER BY doc_count DESC, key) <= 10
+UNION ALL
+SELECT 'all', 'time', strftime({_LABEL}, '%Y-%m-%dT%H:%M:%SZ'), coalesce(c, 0)
+FROM range(20) b LEFT JOIN time_per ON time_per.bucket = b.range
+UNION ALL
+SELECT 'apacheAccess', 'http_status', key, doc_count FROM status_counts
+QUALIFY row_number() OVER (ORDER BY doc_count DESC, key) <= 10
+"""
+
+BILLING_RESUME_UPLOAD_MATCHES_SQL = ACCEPTED_EVENTS_SQL + f"""
+SELECT msg_id, elem FROM billing
+WHERE doc_type = 'Java' AND list_has_any({_tokens_sql(_leaf_text_sql('$.message'))}, {_tokens_sql("'Résumé UPLOAD'")})
+"""
+
+BILLING_ANY_FIELD_MATCHES_SQL = ACCEPTED_EVENTS_SQL + f"""
+, numbered AS (SELECT row_number() OVER () AS rid, msg_id, elem, body FROM billing)
+, leaves AS (
+    SELECT n.rid, n.msg_id, n.elem, CASE WHEN t.type = 'VARCHAR' THEN json_extract_string(t.value, '$')
+                                         ELSE CAST(t.value AS VARCHAR) END AS text
+    FROM numbered n, json_tree(n.body) t
+    WHERE t.type NOT IN ('OBJECT', 'ARRAY', 'NULL'))
+SELECT any_value(msg_id) AS msg_id, any_value(elem) AS elem FROM leaves
+WHERE list_has_any({_tokens_sql('text')}, {_tokens_sql("'timeout 203.0.113.77'")})
+GROUP BY rid
+"""
+
+BILLING_OK_REQUESTS_FROM_CLIENT_SQL = ACCEPTED_EVENTS_SQL + f"""
+SELECT msg_id, elem FROM billing
+WHERE doc_type = 'apacheAccess'
+  AND coalesce(list_contains({_tokens_sql(_leaf_text_sql('$.http_status'))}, '200'), false)
+  AND coalesce(list_contains({_tokens_sql(_leaf_text_sql('$.clientIP'))}, '203.0.113.77'), false)
+"""
+
+BILLING_API_APP_LOGS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT e.msg_id, e.elem, e.collection FROM events e JOIN namespaces n ON e.collection = n.collection_id
+WHERE n.application_name = 'billing-api' AND e.doc_type = 'Java'
+"""
+
+BILLING_DAYTIME_EVENTS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT msg_id, elem, event_ts FROM billing
+WHERE event_ts BETWEEN TIMESTAMP '2024-03-09 06:00:00' AND TIMESTAMP '2024-03-09 16:00:00'
+"""
+
+# Calendar presets for now = 2024-03-10 13:20:00 UTC, a Sunday; weeks start on Sunday.
+BILLING_CALENDAR_PRESETS_SQL = ACCEPTED_EVENTS_SQL + """
+, presets(preset, lo, hi, closed) AS (VALUES
+    ('hour_this', TIMESTAMP '2024-03-10 13:00:00', TIMESTAMP '2024-03-10 13:20:00', true),
+    ('day_this', TIMESTAMP '2024-03-10 00:00:00', TIMESTAMP '2024-03-10 13:20:00', true),
+    ('week_this', TIMESTAMP '2024-03-10 00:00:00', TIMESTAMP '2024-03-10 13:20:00', true),
+    ('month_this', TIMESTAMP '2024-03-01 00:00:00', TIMESTAMP '2024-03-10 13:20:00', true),
+    ('hour_last', TIMESTAMP '2024-03-10 12:00:00', TIMESTAMP '2024-03-10 13:00:00', false),
+    ('day_last', TIMESTAMP '2024-03-09 00:00:00', TIMESTAMP '2024-03-10 00:00:00', false),
+    ('week_last', TIMESTAMP '2024-03-03 00:00:00', TIMESTAMP '2024-03-10 00:00:00', false),
+    ('month_last', TIMESTAMP '2024-02-01 00:00:00', TIMESTAMP '2024-03-01 00:00:00', false),
+    ('trailing_minute', TIMESTAMP '2024-03-10 13:19:00', TIMESTAMP '2024-03-10 13:20:00', true),
+    ('trailing_hour', TIMESTAMP '2024-03-10 12:20:00', TIMESTAMP '2024-03-10 13:20:00', true),
+    ('trailing_day', TIMESTAMP '2024-03-09 13:20:00', TIMESTAMP '2024-03-10 13:20:00', true),
+    ('trailing_week', TIMESTAMP '2024-03-03 13:20:00', TIMESTAMP '2024-03-10 13:20:00', true),
+    ('trailing_30_days', TIMESTAMP '2024-02-09 13:20:00', TIMESTAMP '2024-03-10 13:20:00', true))
+SELECT p.preset, b.msg_id, b.elem, b.event_ts FROM billing b JOIN presets p
+  ON b.event_ts >= p.lo AND (b.event_ts < p.hi OR (p.closed AND b.event_ts = p.hi))
+"""

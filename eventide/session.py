@@ -21,9 +21,20 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has cores
+    (a small file of one row group) is redistributed round-robin so per-row work
+    such as JSON parsing uses every core.  Large inputs already have more
+    splits than cores and are left as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

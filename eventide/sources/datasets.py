@@ -28,18 +28,30 @@ TEXT_DIALECT = {
 }
 
 
+# When reading, an unquoted empty field must come back as null and a quoted
+# empty field as "".  The reader maps unquoted empties to ``nullValue`` before
+# comparing with it, so a sentinel that text never holds keeps the two apart.
+_READ_NULL = "\u0000"
+
+
+def _read_options(base: dict, dialect: dict | None) -> dict:
+    options = dict(base)
+    options.update(dialect or {})
+    options["nullValue"] = _READ_NULL
+    options["emptyValue"] = ""
+    return options
+
+
 def read_dataset(spark: SparkSession, paths: list[str], dialect: dict | None = None) -> DataFrame:
     """Read folders and files of headed CSV as one table of text columns."""
-    options = dict(TEXT_DIALECT)
-    options.update(dialect or {})
+    options = _read_options(TEXT_DIALECT, dialect)
     options["inferSchema"] = "false"
     return spark.read.options(**options).csv(paths)
 
 
 def read_typed(spark: SparkSession, paths: list[str], dialect: dict) -> DataFrame:
     """Read delimited text with a chosen dialect, inferring column types."""
-    options = {"header": "true", "inferSchema": "true", "multiLine": "true"}
-    options.update(dialect)
+    options = _read_options({"header": "true", "inferSchema": "true", "multiLine": "true"}, dialect)
     return spark.read.options(**options).csv(paths)
 
 
@@ -59,13 +71,19 @@ def save_dataset(df: DataFrame, path: str, name: str, mode: str = "overwrite") -
     text = df.select([df[c].cast("string").alias(c) for c in df.columns])
     write_delimited(text, path, mode=mode)
     columns = ", ".join(f"`{c}` STRING" for c in df.columns)
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in TEXT_DIALECT.items() if k != "emptyValue")
+    options = _read_options(TEXT_DIALECT, None)
+    opts = ", ".join(f"'{k}' '{_sql_text(v)}'" for k, v in options.items())
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING csv OPTIONS ({opts}, 'emptyValue' '\"\"') LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING csv OPTIONS ({opts}) LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE `{name}`")
     return spark.table(name)
 
 
+def _sql_text(value: str) -> str:
+    """A value as the body of a single-quoted SQL string literal."""
+    return value.replace("\\", "\\\\").replace("'", "\\'").replace("\u0000", "\\u0000")
+
+
 def append_dataset(df: DataFrame, path: str, name: str) -> DataFrame:
     """Add the rows of ``df`` to the saved dataset ``name`` (bag union)."""
     return save_dataset(df, path, name, mode="append")
