@@ -106,3 +106,102 @@ WITH parsed AS (
 
 # Lower-cased word tokens, the same rule as the Spark tokenizer.
 TOKEN_REGEX_SQL = r"'[\p{L}\p{N}_]+(?:[''.][\p{L}\p{N}_]+)*'"
+
+# collectd records inside array payloads, with their routing and completeness.
+COLLECTD_RECORDS_SQL = r"""
+WITH parsed AS (
+    SELECT msg_id, query_channel, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j
+    FROM raw_events
+), array_items AS (
+    SELECT msg_id, query_channel, j, CAST(unnest(range(CAST(json_array_length(j) AS BIGINT))) AS INTEGER) AS elem
+    FROM parsed WHERE json_type(j) = 'ARRAY'
+), records AS (
+    SELECT row_number() OVER () AS rid, msg_id, query_channel, elem, json_extract(j, '$[' || elem || ']') AS item
+    FROM array_items
+), collectd AS (
+    SELECT * FROM records WHERE json_type(item) = 'OBJECT' AND json_extract(item, '$.dsnames') IS NOT NULL
+), fields AS (
+    SELECT rid, msg_id, elem, item,
+        coalesce(nullif(query_channel, ''),
+                 CASE WHEN json_type(item, '$.channel') = 'VARCHAR'
+                      THEN nullif(json_extract_string(item, '$.channel'), '') END) AS collection,
+        list_bool_or([
+            json_type(item, '$.' || f) IS NULL OR json_type(item, '$.' || f) = 'NULL'
+            OR (json_type(item, '$.' || f) = 'VARCHAR' AND json_extract_string(item, '$.' || f) = '')
+            OR (json_type(item, '$.' || f) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                AND TRY_CAST(json_extract(item, '$.' || f) AS DOUBLE) = 0)
+            FOR f IN ['plugin', 'plugin_instance', 'type', 'type_instance', 'time']]) AS missing
+    FROM collectd
+), entries AS (
+    SELECT rid, i, json_extract_string(item, '$.dsnames[' || i || ']') || '-' || json_extract_string(item, '$.dstypes[' || i || ']') AS k,
+           CASE WHEN json_type(item, '$.values[' || i || ']') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(json_extract(item, '$.values[' || i || ']') AS DOUBLE) END AS v
+    FROM (
+        SELECT rid, item, unnest(range(CAST(least(
+            coalesce(json_array_length(item, '$.dsnames'), 0),
+            coalesce(json_array_length(item, '$.dstypes'), 0),
+            coalesce(json_array_length(item, '$.values'), 0)) AS BIGINT))) AS i
+        FROM fields WHERE json_type(item, '$.dsnames') = 'ARRAY' AND json_type(item, '$.dstypes') = 'ARRAY'
+                      AND json_type(item, '$.values') = 'ARRAY')
+), last_entries AS (
+    SELECT rid, k, v FROM entries WHERE k IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY rid, k ORDER BY i DESC) = 1
+), maps AS (
+    SELECT rid, map_from_entries(list({'k': k, 'v': v})) AS metrics FROM last_entries GROUP BY rid
+), collectd_all AS (
+    SELECT f.msg_id, f.elem, f.collection,
+           concat_ws('.', json_extract_string(item, '$.plugin'), json_extract_string(item, '$.type'),
+                     json_extract_string(item, '$.type_instance'), json_extract_string(item, '$.plugin_instance')) AS doc_type,
+           make_timestamp(CAST(TRY_CAST(json_extract_string(item, '$.time') AS DECIMAL(38, 6)) * 1000000 AS BIGINT)) AS event_ts,
+           CASE WHEN json_type(item, '$.host') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN json_extract_string(item, '$.host') END AS host,
+           coalesce(m.metrics, MAP {}) AS metrics,
+           CASE WHEN f.collection IS NULL THEN 'no_channel' WHEN f.missing THEN 'missing_field' END AS reason
+    FROM fields f LEFT JOIN maps m ON m.rid = f.rid
+)"""
+
+# Stored sensor readings and the reason a reading is refused.
+STORED_READINGS_SQL = r"""
+WITH joined AS (
+    SELECT r.*, s.sensor_id AS known, s.sensor_name || '--|--' || s.measurement AS registry_name
+    FROM readings r LEFT JOIN sensors s ON r.sensor_id = s.sensor_id
+), classified AS (
+    SELECT *,
+        CASE WHEN channel IS NULL OR channel = '' THEN 'no_channel'
+             WHEN sensor_id IS NULL OR sensor_id = '' THEN 'no_sensor'
+             WHEN time_of_measurement IS NULL OR time_of_measurement = 0 THEN 'no_time'
+             WHEN known IS NULL THEN 'unknown_sensor' END AS reason,
+        make_timestamp(CAST(floor(time_of_measurement) AS BIGINT) * 1000000) AS measured
+    FROM joined
+), stored AS (
+    SELECT arrival_seq, registry_name AS sensor_name, sensor_id AS id, CAST(measured AS DATE) AS date,
+           measured AS measurement_time, measurement_value
+    FROM classified WHERE reason IS NULL
+)"""
+
+# Parsed combined-format access log lines.
+ACCESS_RECORDS_SQL = r"""
+WITH trimmed AS (
+    SELECT file_name, line_no, line, regexp_replace(line, '\s+$', '') AS t FROM access_lines
+), matched AS (
+    SELECT *, regexp_extract(t,
+        '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "((?:[^"\\]|\\.)*)" (\d{3}) (\d+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"$',
+        ['client', 'ident', 'usr', 'ts', 'req', 'status', 'bytes', 'ref', 'agent']) AS g,
+        regexp_matches(t,
+        '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "((?:[^"\\]|\\.)*)" (\d{3}) (\d+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"$') AS ok
+    FROM trimmed
+), typed AS (
+    SELECT *, CASE WHEN ok THEN timezone('UTC', try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z')) END AS event_ts,
+           strpos(g.req, ' ') AS first_space, length(g.req) - strpos(reverse(g.req), ' ') + 1 AS last_space
+    FROM matched
+), access AS (
+    SELECT file_name, line_no, g.client AS client_ip, g.ident AS ident, g.usr AS remote_user, event_ts,
+           CASE WHEN g.req = '-' THEN NULL WHEN first_space > 0 THEN substr(g.req, 1, first_space - 1) ELSE g.req END AS method,
+           CASE WHEN g.req <> '-' AND first_space > 0 THEN substr(g.req, first_space + 1, greatest(last_space - first_space - 1, 0)) END AS path,
+           CASE WHEN g.req <> '-' AND first_space > 0 THEN substr(g.req, last_space + 1) END AS protocol,
+           TRY_CAST(g.status AS INTEGER) AS status,
+           CASE WHEN g.bytes = '-' THEN NULL ELSE TRY_CAST(g.bytes AS BIGINT) END AS bytes,
+           g.ref AS referer, replace(g.agent, '\"', '"') AS user_agent
+    FROM typed WHERE ok AND event_ts IS NOT NULL
+), access_rejects AS (
+    SELECT file_name, line_no, line FROM typed WHERE NOT ok OR event_ts IS NULL
+)"""

@@ -12,7 +12,10 @@ from eventide.operators import profile as P
 from eventide.operators import readings as R
 from eventide.operators import workbench as W
 from eventide.operators.access_logs import ACCESS_COLUMNS, access_rejects, with_event_date
-from eventide.plans.common import access, collection_events, events, table
+from eventide.plans.common import (
+    ACCEPTED_EVENTS_SQL, ACCESS_RECORDS_SQL, COLLECTD_RECORDS_SQL, STORED_READINGS_SQL, access, collection_events, events,
+    table,
+)
 from eventide.session import work_path
 from eventide.streaming import jobs
 
@@ -148,3 +151,101 @@ def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.field_metrics(collection_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for checking these jobs.
+
+ACCEPTED_EVENT_ROWS_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT msg_id, elem, collection, doc_type, event_ts, event_date, CAST(body AS VARCHAR) AS body FROM events
+"""
+
+COLLECTD_METRIC_EVENTS_SQL = COLLECTD_RECORDS_SQL + """
+SELECT msg_id, elem, collection, doc_type, event_ts, host, metrics FROM collectd_all WHERE reason IS NULL
+"""
+
+PARSED_ACCESS_LINES_SQL = ACCESS_RECORDS_SQL + """
+SELECT * FROM access
+"""
+
+APP_LOG_LEVELS_SQL = ACCEPTED_EVENTS_SQL + r"""
+, msgs AS (
+    SELECT msg_id, elem,
+           CASE WHEN json_type(body, '$.message') = 'VARCHAR' THEN
+                regexp_split_to_array(regexp_replace(json_extract_string(body, '$.message'), '^\s+|\s+$', '', 'g'), '\s+')
+           END AS words,
+           CASE WHEN json_type(body, '$.level') = 'VARCHAR' THEN json_extract_string(body, '$.level') END AS own_level
+    FROM events WHERE doc_type = 'Java')
+SELECT msg_id, elem, CASE WHEN len(words) >= 3 THEN words[3] ELSE own_level END AS level FROM msgs
+"""
+
+ACCESS_EVENT_TIMES_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT msg_id, elem, event_ts AS ingest_ts,
+       CASE WHEN json_type(body, '$.time') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND CAST(json_extract(body, '$.time') AS DOUBLE) <> 0
+            THEN make_timestamp(CAST(CAST(json_extract_string(body, '$.time') AS DECIMAL(38, 6)) * 1000000 AS BIGINT))
+       END AS event_time
+FROM events WHERE doc_type = 'apacheAccess'
+"""
+
+_EVENT_REJECTS = ACCEPTED_EVENTS_SQL + """
+, event_rejects AS (
+    SELECT CASE WHEN NOT is_obj THEN 'bad_json' WHEN collection IS NULL THEN 'no_channel'
+                WHEN doc_type IS NULL THEN 'no_type' END AS reason
+    FROM classified)
+"""
+
+INGEST_REJECT_COUNTS_SQL = (
+    _EVENT_REJECTS
+    + ", collectd_part AS (" + COLLECTD_RECORDS_SQL.replace("WITH parsed AS", "SELECT * FROM (WITH parsed AS", 1)
+    + " SELECT reason FROM collectd_all WHERE reason IS NOT NULL))"
+    + ", access_part AS (" + ACCESS_RECORDS_SQL.replace("WITH trimmed AS", "SELECT * FROM (WITH trimmed AS", 1)
+    + " SELECT 'unparseable' AS reason FROM access_rejects))"
+    + ", readings_part AS (" + STORED_READINGS_SQL.replace("WITH joined AS", "SELECT * FROM (WITH joined AS", 1)
+    + " SELECT reason FROM classified WHERE reason IS NOT NULL))"
+    + """
+SELECT 'events' AS source, reason, count(*) AS rejected FROM event_rejects WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'collectd', reason, count(*) FROM collectd_part GROUP BY reason
+UNION ALL SELECT 'access', reason, count(*) FROM access_part GROUP BY reason
+UNION ALL SELECT 'readings', reason, count(*) FROM readings_part GROUP BY reason
+"""
+)
+
+PLUGINS_REACHING_EVENTS_SQL = ACCEPTED_EVENTS_SQL + """
+, scopes AS (
+    SELECT plugin_id, plugin_name, scope_kind, scope_id, unnest(doc_types) AS doc_type FROM plugin_scopes WHERE enabled)
+, reach AS (
+    SELECT DISTINCT s.doc_type, n.collection_id AS collection, s.plugin_id, s.plugin_name
+    FROM scopes s JOIN namespaces n ON
+         (s.scope_kind = 'collection' AND s.scope_id = n.collection_id)
+      OR (s.scope_kind = 'application' AND s.scope_id = n.application_id)
+      OR (s.scope_kind = 'group' AND s.scope_id = n.group_id)
+      OR (s.scope_kind = 'tenant' AND s.scope_id = n.tenant_id)
+    UNION
+    SELECT doc_type, scope_id, plugin_id, plugin_name FROM scopes WHERE scope_kind = 'collection')
+SELECT e.msg_id, e.elem, r.plugin_id, r.plugin_name
+FROM events e JOIN reach r ON e.doc_type = r.doc_type AND e.collection = r.collection
+"""
+
+EMPLOYEE_EVENTS_SQL = """
+SELECT 'employee' AS doc_type,
+       '{"docType":"employee"'
+       || CASE WHEN id IS NULL THEN '' ELSE ',"id":' || to_json(id) END
+       || CASE WHEN fname IS NULL THEN '' ELSE ',"fname":' || to_json(fname) END
+       || CASE WHEN lname IS NULL THEN '' ELSE ',"lname":' || to_json(lname) END
+       || '}' AS body
+FROM employees
+"""
+
+ACCESS_AND_APP_LOG_UNION_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT msg_id, elem, doc_type,
+       CASE WHEN json_type(body, '$.clientIP') = 'VARCHAR' THEN json_extract_string(body, '$.clientIP') END AS client_ip,
+       CASE WHEN json_type(body, '$.bytes') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.bytes') AS BIGINT) END AS bytes,
+       CAST(NULL AS VARCHAR) AS level, CAST(NULL AS BIGINT) AS http_status
+FROM events WHERE doc_type = 'apacheAccess'
+UNION ALL
+SELECT msg_id, elem, doc_type, NULL, NULL,
+       CASE WHEN json_type(body, '$.level') = 'VARCHAR' THEN json_extract_string(body, '$.level') END,
+       CASE WHEN json_type(body, '$.httpStatus') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.httpStatus') AS BIGINT) END
+FROM events WHERE doc_type = 'Java'
+"""
