@@ -44,3 +44,40 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = assigned.checkpoint(eager=True)
     costs.write.mode("overwrite").parquet(f"{out}/costs")
     return assigned
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for checking these jobs.
+
+_POSITIONS = [p for p in range(42) if p not in (1, 2, 3, 41)]
+_FEATURES = ", ".join(f"TRY_CAST(parts[{p + 1}] AS DOUBLE)" for p in _POSITIONS)
+_RECORDS = f"""
+WITH split_lines AS (SELECT line_id, string_split(line, ',') AS parts FROM conn_lines),
+records AS (SELECT line_id, [{_FEATURES}] AS features FROM split_lines WHERE len(parts) = 42),
+complete AS (SELECT * FROM records WHERE list_bool_and([x IS NOT NULL FOR x IN features]))
+"""
+
+CONNECTION_FEATURES_SQL = _RECORDS + "SELECT line_id, features FROM records"
+
+CONNECTION_COLUMN_STATS_SQL = _RECORDS + f"""
+, cells AS (SELECT unnest(features) AS x, unnest(range(38)) AS i FROM complete)
+, positions AS (SELECT unnest({_POSITIONS}) AS position, unnest(range(38)) AS i)
+SELECT CAST(p.position AS INTEGER) AS position, count(*) AS count, avg(x) AS mean, var_samp(x) AS variance,
+       count(*) FILTER (WHERE x <> 0) AS nonzeros
+FROM cells JOIN positions p USING (i) GROUP BY p.position
+"""
+
+CONNECTION_PAIR_MOMENTS_SQL = _RECORDS + """
+, pairs(column_x, column_y, ix, iy) AS (VALUES (4, 5, 2, 3), (4, 28, 2, 26), (4, 18, 2, 16))
+SELECT column_x, column_y, covar_samp(features[ix], features[iy]) AS covariance,
+       CASE WHEN stddev_samp(features[ix]) * stddev_samp(features[iy]) = 0 THEN NULL
+            ELSE corr(features[ix], features[iy]) END AS correlation
+FROM complete, pairs GROUP BY column_x, column_y
+"""
+
+CONNECTION_COLUMNS_AS_ROWS_SQL = _RECORDS + f"""
+, cells AS (SELECT line_id, unnest(features) AS x, unnest(range(38)) AS i FROM records)
+, positions AS (SELECT unnest({_POSITIONS}) AS position, unnest(range(38)) AS i)
+SELECT CAST(p.position AS INTEGER) AS position, list(x ORDER BY line_id) AS values
+FROM cells JOIN positions p USING (i) GROUP BY p.position
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import readings as R
 from eventide.operators import series as TS
-from eventide.plans.common import BILLING_SENSORS, TWO_DAYS, stored_readings, table
+from eventide.plans.common import BILLING_SENSORS, STORED_READINGS_SQL, TWO_DAYS, stored_readings, table
 from eventide.session import work_path
 from eventide.streaming import jobs
 
@@ -86,3 +86,76 @@ def sensor_stats_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trailing_points(R.sensor_rollup(stored_readings(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for checking these jobs.
+
+_BUSIEST = "(SELECT id FROM stored GROUP BY id ORDER BY count(*) DESC, id LIMIT 1)"
+_OPEN_RANGE = (
+    "measurement_time > TIMESTAMP '2024-03-09 18:00:00' AND measurement_time < TIMESTAMP '2024-03-10 06:00:00'"
+)
+_ROLLUPS = """
+, rollups AS (
+    SELECT id, any_value(sensor_name) AS sensor_name, any_value(date) AS date,
+           make_timestamp(epoch_us(measurement_time) // 15000000 * 15000000) AS window_start,
+           max(measurement_time) AS measurement_time, min(measurement_value) AS min, max(measurement_value) AS max,
+           avg(measurement_value) AS avg, count(measurement_value) AS count, sum(measurement_value) AS sum
+    FROM stored GROUP BY id, epoch_us(measurement_time) // 15000000)
+"""
+_TWO_DAYS_START_US = 1709942400 * 1_000_000  # 2024-03-09T00:00:00Z
+_TWO_DAYS_WIDTH_US = 8640 * 1_000_000  # two days in twenty buckets
+
+STORED_READING_ROWS_SQL = STORED_READINGS_SQL + """
+SELECT arrival_seq, sensor_name, id, date, measurement_time, measurement_value FROM stored
+"""
+
+LATEST_READING_PER_SECOND_SQL = STORED_READINGS_SQL + """
+SELECT id, measurement_time, sensor_name, date, measurement_value, arrival_seq FROM stored
+QUALIFY row_number() OVER (PARTITION BY id, measurement_time ORDER BY arrival_seq DESC) = 1
+"""
+
+SENSOR_ROLLUPS_SQL = STORED_READINGS_SQL + _ROLLUPS + """
+SELECT id, sensor_name, date, window_start, measurement_time, min, max, avg, count, sum FROM rollups
+"""
+
+BUSIEST_SENSOR_NIGHT_READINGS_SQL = STORED_READINGS_SQL + f"""
+SELECT arrival_seq, measurement_time, measurement_value FROM stored
+WHERE id = {_BUSIEST} AND {_OPEN_RANGE}
+"""
+
+BUSIEST_SENSOR_NIGHT_ROLLUPS_SQL = STORED_READINGS_SQL + _ROLLUPS + f"""
+SELECT window_start, measurement_time, min, max, avg FROM rollups
+WHERE id = {_BUSIEST} AND {_OPEN_RANGE}
+"""
+
+BILLING_SENSOR_READINGS_SQL = STORED_READINGS_SQL + """
+, members AS (
+    SELECT s.sensor_id FROM sensors s, namespaces n
+    WHERE n.collection_name = 'billing-api-sensors' AND list_contains(s.collection_ids, n.collection_id))
+SELECT arrival_seq, id, sensor_name, measurement_time, measurement_value FROM stored
+WHERE id IN (SELECT sensor_id FROM members)
+"""
+
+BUSIEST_SENSOR_STATS_SQL = STORED_READINGS_SQL + f"""
+, vals AS (
+    SELECT (epoch_us(measurement_time) - {_TWO_DAYS_START_US}) // {_TWO_DAYS_WIDTH_US} AS bucket, measurement_value AS v
+    FROM stored
+    WHERE id = {_BUSIEST} AND measurement_value IS NOT NULL
+      AND epoch_us(measurement_time) >= {_TWO_DAYS_START_US}
+      AND epoch_us(measurement_time) < {_TWO_DAYS_START_US + 20 * _TWO_DAYS_WIDTH_US})
+, per AS (
+    SELECT bucket, count(v) AS c, min(v) AS mn, max(v) AS mx, avg(v) AS av, sum(v) AS sm, sum(v * v) AS sq,
+           var_pop(v) AS vp, stddev_pop(v) AS sd
+    FROM vals GROUP BY 1)
+SELECT make_timestamp({_TWO_DAYS_START_US} + b.range * {_TWO_DAYS_WIDTH_US}) AS bucket_start, coalesce(c, 0) AS count,
+       mn AS min, mx AS max, av AS avg, sm AS sum, sq AS sum_of_squares, vp AS variance, sd AS std_deviation,
+       av + 2 * sd AS upper, av - 2 * sd AS lower
+FROM range(20) b LEFT JOIN per ON per.bucket = b.range
+"""
+
+LATEST_TWENTY_ROLLUPS_SQL = STORED_READINGS_SQL + _ROLLUPS + """
+SELECT id, window_start, avg, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT id, window_start, avg, row_number() OVER (PARTITION BY id ORDER BY window_start DESC) AS rank FROM rollups)
+WHERE rank <= 20
+"""

@@ -103,3 +103,71 @@ def scalar_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scalar_math_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.math_functions(table(spark, data_dir, "employees"), "id")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for checking these jobs.
+
+_STAFF_OF = """
+SELECT e.id AS emp_id, upper(e.fname) AS fname_upper, e.fname || ' ' || e.lname AS full_name, d.name AS dept_name
+FROM employees e JOIN memberships m ON e.id = m.emp_id JOIN departments d ON m.dept_id = d.id
+WHERE d.name = '{department}' AND e.fname <> ''
+"""
+
+ENGINEERING_STAFF_SQL = _STAFF_OF.format(department="Engineering")
+ENGINEERING_AND_SUPPORT_STAFF_SQL = (
+    _STAFF_OF.format(department="Engineering") + "UNION ALL" + _STAFF_OF.format(department="Support")
+)
+
+DEPARTMENTS_AS_JSON_SQL = """
+SELECT '{' || concat_ws(',',
+           CASE WHEN id IS NOT NULL THEN '"id":' || to_json(id) END,
+           CASE WHEN name IS NOT NULL THEN '"name":' || to_json(name) END,
+           CASE WHEN description IS NOT NULL THEN '"description":' || to_json(description) END) || '}' AS json
+FROM departments
+"""
+
+# White space of any kind at either end of a text: the Unicode White_Space characters.
+_WHITE_SPACE = (
+    "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || "
+    "chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || "
+    "chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)"
+)
+
+EMPLOYEE_IDS_RETYPED_SQL = f"""
+SELECT TRY_CAST(trim(id, {_WHITE_SPACE}) AS BIGINT) AS employee_id, lname AS last_name, fname AS first_name
+FROM employees
+"""
+
+EMPLOYEES_WITH_DEPARTMENT_SQL = """
+SELECT e.id, e.fname, m.dept_id FROM employees e LEFT JOIN memberships m ON e.id = m.emp_id
+"""
+
+GLOBAL_RULES_PER_COLLECTION_SQL = """
+SELECT r.rule_id, n.collection_id FROM alert_rules r CROSS JOIN namespaces n WHERE r.collection_id IS NULL
+"""
+
+MEMBERS_PER_DEPARTMENT_SQL = """
+SELECT dept_id, count(*) AS members, count(DISTINCT emp_id) AS distinct_emps, min(emp_id) AS first_emp
+FROM memberships GROUP BY dept_id
+"""
+
+MEMBERSHIP_SET_OPERATIONS_SQL = """
+WITH a AS (SELECT emp_id AS value FROM memberships WHERE emp_id IS NOT NULL), b AS (SELECT id AS value FROM employees)
+SELECT 'union' AS op, value FROM (SELECT value FROM a UNION SELECT value FROM b)
+UNION ALL SELECT 'intersect', value FROM (SELECT value FROM a INTERSECT SELECT value FROM b)
+UNION ALL SELECT 'except', value FROM (SELECT value FROM a EXCEPT SELECT value FROM b)
+"""
+
+EMPLOYEE_TEXT_FUNCTIONS_SQL = f"""
+SELECT id, trim(id, {_WHITE_SPACE}) AS id_stripped, lower(fname) AS fname_lower, upper(lname) AS lname_upper,
+       CASE WHEN fname IS NULL OR lname IS NULL THEN NULL ELSE fname || lname END AS joined
+FROM employees
+"""
+
+EMPLOYEE_ID_MATH_SQL = f"""
+SELECT id, x, CASE WHEN x < 0 THEN 'NaN'::DOUBLE ELSE sqrt(x) END AS root, sin(x) AS sine
+FROM (SELECT id, TRY_CAST(trim(id, {_WHITE_SPACE}) AS DOUBLE) AS x FROM employees)
+"""
+
+EMPLOYEES_AS_TEXT_SQL = "SELECT id, fname, lname FROM employees"
