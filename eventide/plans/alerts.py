@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from eventide.operators import alerts as A
 from eventide.operators import ingest as I
 from eventide.operators import search as S
-from eventide.plans.common import BILLING_LOGS, collectd, events, table
+from eventide.plans.common import (
+    ACCEPTED_EVENTS_SQL, BILLING_LOGS, COLLECTD_RECORDS_SQL, TOKEN_REGEX_SQL, collectd, events, table,
+)
 from eventide.session import work_path
 from eventide.streaming import jobs
 
@@ -39,3 +41,68 @@ def live_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     t = jobs.run_live_metric(stream, S.field_number("bytes"), out)
     avg = F.when(F.col("count") > 0, F.col("sum") / F.col("count"))
     return t.read(spark).select("window_start", "doc_count", "count", "min", "max", avg.alias("avg"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for checking these jobs.
+
+def _tokens(text: str) -> str:
+    return "regexp_extract_all(lower(" + text + "), " + TOKEN_REGEX_SQL + ")"
+
+
+_PATH = """'$."' || r.field || '"'"""
+
+FIRING_ALERT_WINDOWS_SQL = ACCEPTED_EVENTS_SQL + """
+, metric_events AS (""" + COLLECTD_RECORDS_SQL.replace("WITH parsed AS", "SELECT * FROM (WITH parsed AS", 1) + """
+    SELECT collection, doc_type, event_ts, CAST(to_json(metrics) AS JSON) AS body FROM collectd_all WHERE reason IS NULL))
+, alert_events AS (
+    SELECT collection, doc_type, event_ts, body FROM events
+    UNION ALL SELECT * FROM metric_events)
+, scoped AS (
+    SELECT r.rule_id, make_timestamp(epoch_us(e.event_ts) // 15000000 * 15000000) AS window_start,
+           CASE WHEN json_type(e.body, """ + _PATH + """) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN TRY_CAST(json_extract(e.body, """ + _PATH + """) AS DOUBLE) END AS x,
+           CASE WHEN json_type(e.body, """ + _PATH + """) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+                THEN json_extract_string(e.body, """ + _PATH + """) END AS text,
+           r.kind, r.search_term, r.field_key
+    FROM alert_events e JOIN alert_rules r
+      ON e.doc_type = r.doc_type AND (r.collection_id IS NULL OR e.collection = r.collection_id))
+, with_hits AS (
+    SELECT *, CASE
+        WHEN kind = 'search_term' THEN len(""" + _tokens("search_term") + """) = 0
+             OR coalesce(list_has_any(""" + _tokens("text") + ", " + _tokens("search_term") + """), false)
+        WHEN kind = 'term' THEN coalesce(list_contains(""" + _tokens("text") + """, field_key), false)
+        ELSE false END AS hit
+    FROM scoped)
+, windows AS (
+    SELECT rule_id, window_start, count(x) AS n, min(x) AS mn, max(x) AS mx, avg(x) AS av, sum(x) AS sm,
+           stddev_pop(x) AS sd, count(*) FILTER (WHERE hit) AS hits
+    FROM with_hits GROUP BY 1, 2)
+, stats AS (
+    SELECT w.*, r.kind, r.threshold, coalesce(nullif(trim(r.condition), ''), '>') AS cond,
+           CASE coalesce(CASE WHEN r.kind = 'relative' THEN r.field_key ELSE r.statistic END, '')
+                WHEN 'min' THEN mn WHEN 'max' THEN mx WHEN 'avg' THEN av WHEN 'sum' THEN sm
+                WHEN 'count' THEN CAST(n AS DOUBLE) WHEN 'std_deviation' THEN sd END AS stat
+    FROM windows w JOIN alert_rules r USING (rule_id))
+, observed AS (
+    SELECT s.rule_id, s.window_start, s.threshold, s.cond,
+           CASE WHEN s.kind = 'numeric' THEN s.stat
+                WHEN s.kind IN ('search_term', 'term') THEN CAST(s.hits AS DOUBLE)
+                WHEN s.kind = 'relative' THEN s.stat - p.stat END AS observed
+    FROM stats s LEFT JOIN stats p
+      ON s.kind = 'relative' AND p.rule_id = s.rule_id AND p.window_start = s.window_start - INTERVAL 15 SECOND)
+SELECT rule_id, window_start, window_start + INTERVAL 15 SECOND AS window_end, observed, threshold FROM observed
+WHERE CASE cond WHEN '>' THEN observed > threshold WHEN '>=' THEN observed >= threshold
+                WHEN '<' THEN observed < threshold WHEN '<=' THEN observed <= threshold
+                WHEN '=' THEN observed = threshold WHEN '==' THEN observed = threshold END
+"""
+
+BILLING_RESPONSE_SIZE_PER_INTERVAL_SQL = ACCEPTED_EVENTS_SQL + """
+, vals AS (
+    SELECT make_timestamp(epoch_us(event_ts) // 15000000 * 15000000) AS window_start,
+           CASE WHEN json_type(body, '$.bytes') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(json_extract(body, '$.bytes') AS DOUBLE) END AS v
+    FROM billing WHERE doc_type = 'apacheAccess')
+SELECT window_start, count(*) AS doc_count, count(v) AS count, min(v) AS min, max(v) AS max, avg(v) AS avg
+FROM vals GROUP BY window_start
+"""

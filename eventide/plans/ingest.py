@@ -13,7 +13,8 @@ from eventide.operators import readings as R
 from eventide.operators import workbench as W
 from eventide.operators.access_logs import ACCESS_COLUMNS, access_rejects, with_event_date
 from eventide.plans.common import (
-    ACCEPTED_EVENTS_SQL, ACCESS_RECORDS_SQL, COLLECTD_RECORDS_SQL, STORED_READINGS_SQL, access, collection_events, events,
+    ACCEPTED_EVENTS_SQL, ACCESS_RECORDS_SQL, COLLECTD_RECORDS_SQL, STORED_READINGS_SQL, TOKEN_REGEX_SQL, access,
+    collection_events, events,
     table,
 )
 from eventide.session import work_path
@@ -249,3 +250,39 @@ SELECT msg_id, elem, doc_type, NULL, NULL,
        CASE WHEN json_type(body, '$.httpStatus') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.httpStatus') AS BIGINT) END
 FROM events WHERE doc_type = 'Java'
 """
+
+EVENT_COPIES_PER_SINK_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT sink, msg_id, elem, collection AS channel, CAST(body AS VARCHAR) AS body
+FROM events, (VALUES ('topic'), ('archive')) s(sink)
+"""
+
+_EVENT_FIELDS = """
+, nodes AS (
+    SELECT e.rid, e.collection, e.doc_type, replace(substr(t.fullkey, 3), '"', '') AS field, t.type, t.value
+    FROM (SELECT row_number() OVER () AS rid, * FROM {events}) e, json_tree(e.body) t
+    WHERE t.fullkey <> '$' AND strpos(t.fullkey, '[') = 0 AND t.type <> 'NULL')
+, typed AS (
+    SELECT *, CASE WHEN type IN ('BIGINT', 'UBIGINT') THEN 'long' WHEN type = 'DOUBLE' THEN 'double'
+                   WHEN type = 'VARCHAR' THEN 'string' WHEN type = 'BOOLEAN' THEN 'boolean'
+                   WHEN type = 'OBJECT' THEN 'object' WHEN type = 'ARRAY' THEN 'array' END AS json_type
+    FROM nodes)
+"""
+
+EVENT_FIELD_TYPES_SQL = ACCEPTED_EVENTS_SQL + _EVENT_FIELDS.format(events="events") + """
+SELECT collection, doc_type, field, json_type AS type, count(*) AS doc_count FROM typed GROUP BY 1, 2, 3, 4
+"""
+
+BILLING_FIELD_METRICS_SQL = ACCEPTED_EVENTS_SQL + _EVENT_FIELDS.format(events="billing") + """
+, terms AS (
+    SELECT doc_type, field,
+           unnest(list_distinct(regexp_extract_all(lower(CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$')
+                                                               ELSE CAST(value AS VARCHAR) END), """ + TOKEN_REGEX_SQL + """))) AS term
+    FROM typed WHERE json_type IN ('string', 'boolean'))
+, term_counts AS (SELECT doc_type, field, term, count(*) AS count FROM terms GROUP BY 1, 2, 3)
+SELECT doc_type, field, 'numeric' AS kind, CAST(NULL AS VARCHAR) AS term, count(*) AS count,
+       min(CAST(value AS DOUBLE)) AS min, max(CAST(value AS DOUBLE)) AS max, avg(CAST(value AS DOUBLE)) AS avg
+FROM typed WHERE json_type IN ('long', 'double') GROUP BY 1, 2
+UNION ALL
+SELECT doc_type, field, 'term', term, count, NULL, NULL, NULL FROM term_counts
+QUALIFY row_number() OVER (PARTITION BY doc_type, field ORDER BY count DESC, term) <= 10
+"""
