@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.tokens import matches_any
 from eventide.operators import facets as FA
+from eventide.operators import requests as R
 from eventide.operators import search as S
 from eventide.operators import series as TS
 from eventide.plans.common import (
@@ -145,6 +146,31 @@ def term_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.term_filter(ev, [("http_status", "200"), ("clientIP", "203.0.113.77")]).select("msg_id", "elem")
 
 
+def search_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full request on the billing log: application errors mentioning a timeout in the day range,
+    with the best page of hits, the total and level and time facets."""
+    request = R.SearchRequest(
+        collection=BILLING_LOGS,
+        doc_type="Java",
+        start=DAY_RANGE.start,
+        end=DAY_RANGE.end,
+        match="timeout pool",
+        search_field="message",
+        filters=[("level", "error")],
+        facets=[
+            {"scope": "Java", "doc_type": None, "facet": "level", "kind": "terms", "field": "level"},
+            {"scope": "Java", "doc_type": None, "facet": "time", "kind": "time"},
+        ],
+    )
+    return R.search_request(events(spark, data_dir), table(spark, data_dir, "namespaces"), request)
+
+
+def flatten_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best timeout hits of the billing application log as flat display rows."""
+    scoped = _java_two_days(spark, data_dir)
+    return R.flatten_hits(S.search_ranked(scoped, "message", RANK_QUERY), scoped)
+
+
 def scope_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.scope_events(
         events(spark, data_dir), table(spark, data_dir, "namespaces"), application_name="billing-api", doc_type="Java"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import workbench as W
+from eventide.operators import workflow as WF
 from eventide.plans.common import table
 from eventide.session import work_path
 from eventide.sources import datasets as D
@@ -86,6 +87,37 @@ HAVING COUNT(DISTINCT e.id) >= 2
 """
 
 
+def _headcount(outputs: dict[str, DataFrame], min_staff: int = 2) -> DataFrame:
+    """Distinct staff per department, keeping departments with at least ``min_staff``."""
+    staff = outputs["staff"]
+    counts = staff.groupBy("dept_name").agg(F.count_distinct("emp_id").alias("staff"))
+    return counts.filter(F.col("staff") >= min_staff)
+
+
+# A saved workflow: a join view, a parameterised transformation and a final view.
+HEADCOUNT_WORKFLOW = [
+    WF.Step(
+        "staff",
+        sql="""SELECT e.id AS emp_id, e.fname, e.lname, d.name AS dept_name
+               FROM employees e JOIN memberships m ON e.id = m.emp_id JOIN departments d ON m.dept_id = d.id""",
+    ),
+    WF.Step("headcount", fn=_headcount, params={"min_staff": 2}),
+    WF.Step(
+        "report",
+        sql="""SELECT h.dept_name, h.staff, d.description FROM headcount h
+               LEFT JOIN departments d ON d.name = h.dept_name""",
+    ),
+]
+
+
+def transform_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the headcount workflow (staff view, headcount step with min_staff = 3, report view)
+    and save the report as dataset ``department_headcount``."""
+    inputs = {name: table(spark, data_dir, name) for name in ("employees", "memberships", "departments")}
+    path = work_path(spark, "datasets", data_dir, "department_headcount")
+    return WF.run_and_save(spark, inputs, HEADCOUNT_WORKFLOW, path, "department_headcount", overrides={1: {"min_staff": 3}})
+
+
 def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: table(spark, data_dir, name) for name in ("employees", "memberships", "departments")}
     return W.sql_view(spark, tables, DEPARTMENT_HEADCOUNT_SQL)
