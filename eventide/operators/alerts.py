@@ -58,7 +58,13 @@ def _matches(text_tokens: Column, query: Column) -> Column:
 
 
 def window_partials(events: DataFrame, rules: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Per rule and window holding a scoped event: mergeable partial aggregates."""
+    """Per rule and window: mergeable partial aggregates of its scoped events.
+
+    A relative rule compares a window with the adjacent previous one, so each of
+    its rows is also counted, in the ``prev_*`` columns, for the following
+    window.  One ``explode`` gives each row its roles, and one aggregation
+    computes both sides: no self-join, and the events are read once.
+    """
     r = rules.select(
         "rule_id", "kind", F.col("collection_id").alias("_rule_collection"), F.col("doc_type").alias("_rule_type"),
         F.col("field").alias("_field"), F.col("search_term").alias("_search"), F.col("field_key").alias("_key"),
@@ -78,47 +84,54 @@ def window_partials(events: DataFrame, rules: DataFrame, seconds: int = WINDOW_S
         .when(F.col("kind") == "term", F.coalesce(F.array_contains(field_toks, F.col("_key")), F.lit(False)))
         .otherwise(F.lit(False))
     )
-    return (
-        scoped.select("rule_id", window_start(F.col("event_ts"), seconds).alias("window_start"), x.alias("x"), hit.alias("hit"))
-        .groupBy(*PARTIAL_KEYS)
-        .agg(
-            F.count("*").alias("events"),
-            F.count("x").alias("n"),
-            F.sum("x").alias("sum"),
-            F.sum(F.col("x") * F.col("x")).alias("sum_sq"),
-            F.min("x").alias("min"),
-            F.max("x").alias("max"),
-            F.count_if("hit").alias("hits"),
-        )
+    roles = F.when(F.col("kind") == "relative", F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    step = F.expr(f"INTERVAL {seconds} SECONDS")
+    rows = scoped.select(
+        "rule_id", window_start(F.col("event_ts"), seconds).alias("_ws"), x.alias("x"), hit.alias("hit"),
+        F.explode(roles).alias("role"),
+    ).select(
+        "rule_id",
+        F.when(F.col("role") == 0, F.col("_ws")).otherwise(F.col("_ws") + step).alias("window_start"),
+        "x", "hit", "role",
+    )
+    cur = F.col("role") == 0
+    prev = F.col("role") == 1
+    xc = F.when(cur, F.col("x"))
+    xp = F.when(prev, F.col("x"))
+    return rows.groupBy(*PARTIAL_KEYS).agg(
+        F.count_if(cur).alias("events"),
+        F.count(xc).alias("n"),
+        F.sum(xc).alias("sum"),
+        F.sum(xc * xc).alias("sum_sq"),
+        F.min(xc).alias("min"),
+        F.max(xc).alias("max"),
+        F.count_if(cur & F.col("hit")).alias("hits"),
+        F.count_if(prev).alias("prev_events"),
+        F.count(xp).alias("prev_n"),
+        F.sum(xp).alias("prev_sum"),
+        F.sum(xp * xp).alias("prev_sum_sq"),
+        F.min(xp).alias("prev_min"),
+        F.max(xp).alias("prev_max"),
     )
 
 
-def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two sets of partials of the same keys (used by the stream to fold in micro-batches)."""
-    return (
-        a.unionByName(b)
-        .groupBy(*PARTIAL_KEYS)
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("n").alias("n"),
-            F.sum("sum").alias("sum"),
-            F.sum("sum_sq").alias("sum_sq"),
-            F.min("min").alias("min"),
-            F.max("max").alias("max"),
-            F.sum("hits").alias("hits"),
-        )
-    )
+# How two sets of partials of the same key combine (used by streams folding in micro-batches).
+PARTIAL_MERGES = {
+    "events": "sum", "n": "sum", "sum": "sum", "sum_sq": "sum", "min": "min", "max": "max", "hits": "sum",
+    "prev_events": "sum", "prev_n": "sum", "prev_sum": "sum", "prev_sum_sq": "sum", "prev_min": "min",
+    "prev_max": "max",
+}
 
 
-def _statistic(name: Column) -> Column:
-    n = F.col("n")
-    mean = F.col("sum") / n
-    variance = F.greatest(F.col("sum_sq") / n - mean * mean, F.lit(0.0))
+def _statistic(name: Column, prefix: str = "") -> Column:
+    n = F.col(prefix + "n")
+    mean = F.col(prefix + "sum") / n
+    variance = F.greatest(F.col(prefix + "sum_sq") / n - mean * mean, F.lit(0.0))
     return (
-        F.when(name == "min", F.col("min"))
-        .when(name == "max", F.col("max"))
+        F.when(name == "min", F.col(prefix + "min"))
+        .when(name == "max", F.col(prefix + "max"))
         .when(name == "avg", F.when(n > 0, mean))
-        .when(name == "sum", F.col("sum"))
+        .when(name == "sum", F.col(prefix + "sum"))
         .when(name == "count", n.cast("double"))
         .when(name == "std_deviation", F.when(n > 0, F.sqrt(variance)))
     )
@@ -136,26 +149,23 @@ def _compare(observed: Column, condition: Column, threshold: Column) -> Column:
 
 
 def fire(partials: DataFrame, rules: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Firing windows from per-window partials: ``rule_id, window_start, window_end, observed, threshold``."""
+    """Firing windows from per-window partials: ``rule_id, window_start, window_end, observed, threshold``.
+
+    Only windows holding a scoped event are evaluated; a relative rule's previous
+    side is null when the adjacent previous window held none.
+    """
     r = rules.select("rule_id", "kind", "statistic", "field_key", "threshold", "condition")
-    p = partials.join(F.broadcast(r), "rule_id")
-    stat_name = F.when(F.col("kind") == "relative", F.col("field_key")).otherwise(F.col("statistic"))
-    current = p.withColumn("stat", _statistic(stat_name))
-    previous = current.select(
-        "rule_id",
-        (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_start"),
-        F.col("stat").alias("prev_stat"),
-    )
-    relative = current.filter(F.col("kind") == "relative").join(previous, ["rule_id", "window_start"], "left")
-    observed_rel = relative.withColumn("observed", F.col("stat") - F.col("prev_stat"))
-    observed_abs = current.filter(F.col("kind") != "relative").withColumn(
-        "observed",
-        F.when(F.col("kind") == "numeric", F.col("stat"))
-        .when(F.col("kind").isin("search_term", "term"), F.col("hits").cast("double")),
+    p = partials.filter(F.col("events") > 0).join(F.broadcast(r), "rule_id")
+    relative = F.col("kind") == "relative"
+    stat_name = F.when(relative, F.col("field_key")).otherwise(F.col("statistic"))
+    previous = F.when(F.col("prev_events") > 0, _statistic(stat_name, "prev_"))
+    observed = (
+        F.when(F.col("kind") == "numeric", _statistic(stat_name))
+        .when(F.col("kind").isin("search_term", "term"), F.col("hits").cast("double"))
+        .when(relative, _statistic(stat_name) - previous)
     )
-    cols = ["rule_id", "window_start", "observed", "threshold", "condition"]
-    observed = observed_abs.select(*cols).unionByName(observed_rel.select(*cols))
-    fired = observed.filter(F.coalesce(_compare(F.col("observed"), F.col("condition"), F.col("threshold")), F.lit(False)))
+    scored = p.select("rule_id", "window_start", observed.alias("observed"), "threshold", "condition")
+    fired = scored.filter(F.coalesce(_compare(F.col("observed"), F.col("condition"), F.col("threshold")), F.lit(False)))
     return fired.select(
         "rule_id",
         "window_start",

@@ -156,19 +156,25 @@ def kmeans_clusters(records: DataFrame, k: int = 2, iterations: int = 10, seed:
 
     Returns the assignments ``(line_id, cluster, center, distance)`` and a
     one-row cost report with both the sum of squared distances and the sum of
-    (unsquared) distances.
+    (unsquared) distances.  The points are cached while the iterations scan
+    them, and the assignments are checkpointed to shared storage before the
+    cache is released, so the result does not depend on executor memory.
     """
-    points = complete_rows(records).select("line_id", array_to_vector("features").alias("v"))
-    model = KMeans(k=k, maxIter=iterations, initMode="random", seed=seed, featuresCol="v", predictionCol="cluster").fit(points)
-    centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
-    assigned = model.transform(points).select("line_id", F.col("cluster").cast("int").alias("cluster"), "v")
-    with_x = assigned.withColumn("center", F.get(centers, F.col("cluster"))).withColumn("x", vector_to_array("v"))
-    sq = F.aggregate(F.zip_with("x", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, d: acc + d)
-    out = with_x.select("line_id", "cluster", "center", F.sqrt(sq).alias("distance"))
+    points = complete_rows(records).select("line_id", array_to_vector("features").alias("v")).persist()
+    try:
+        model = KMeans(
+            k=k, maxIter=iterations, initMode="random", seed=seed, featuresCol="v", predictionCol="cluster"
+        ).fit(points)
+        centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
+        assigned = model.transform(points).select("line_id", F.col("cluster").cast("int").alias("cluster"), "v")
+        with_x = assigned.withColumn("center", F.get(centers, F.col("cluster"))).withColumn("x", vector_to_array("v"))
+        sq = F.aggregate(F.zip_with("x", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, d: acc + d)
+        out = with_x.select("line_id", "cluster", "center", F.sqrt(sq).alias("distance")).checkpoint(eager=True)
+    finally:
+        points.unpersist()
     costs = out.agg(
         F.sum(F.col("distance") * F.col("distance")).alias("sum_squared_distances"),
         F.sum("distance").alias("sum_distances"),
         F.count("*").alias("points"),
     )
     return out, costs
-

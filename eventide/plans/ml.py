@@ -40,9 +40,7 @@ def als_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two clusters from random starts; the cost report is saved beside the assignments."""
     assigned, costs = M.kmeans_clusters(_records(spark, data_dir))
-    out = work_path(spark, "kmeans_clusters", data_dir)
-    assigned = assigned.checkpoint(eager=True)
-    costs.write.mode("overwrite").parquet(f"{out}/costs")
+    costs.write.mode("overwrite").parquet(work_path(spark, "kmeans_clusters", data_dir) + "/costs")
     return assigned
 
 

@@ -166,7 +166,7 @@ def alert_state_table(path: str) -> MergeTable:
         path=path,
         keys=A.PARTIAL_KEYS,
         partition="date",
-        merges={"events": "sum", "n": "sum", "sum": "sum", "sum_sq": "sum", "min": "min", "max": "max", "hits": "sum"},
+        merges=dict(A.PARTIAL_MERGES),
     )
 
 
@@ -179,7 +179,7 @@ def _emit(spark: SparkSession, state: MergeTable, rules: DataFrame, out: str, ta
     step = seconds * 1_000_000
     s = state.read(spark)
     if after is not None:
-        s = s.filter(F.col("window_start") >= _at(after - 2 * step))
+        s = s.filter(F.col("window_start") >= _at(after - step))
     s = s.filter(F.col("window_start") <= _at(upto - step))
     fired = A.fire(s.drop("date", "_batch"), rules, seconds)
     if after is not None:
