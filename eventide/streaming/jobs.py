@@ -22,16 +22,25 @@ from pyspark.sql import functions as F
 from eventide.operators import alerts as A
 from eventide.operators import ingest as I
 from eventide.operators import readings as R
-from eventide.session import path_exists
+from eventide.session import count_files, path_exists
 from eventide.streaming.upsert import MergeTable, run_available
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's Parquet files in ``data_dir`` read as a stream with a declared schema."""
+    """A table's Parquet files in ``data_dir`` read as a stream with a declared schema.
+
+    When the source holds fewer files than the cluster has cores (one small
+    file per micro-batch), rows are redistributed so per-row parsing uses every
+    core; a source of many files keeps its natural splits.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    stream = reader.parquet(data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    if count_files(spark, f"{data_dir.rstrip('/')}/{name}.parquet") < cores:
+        stream = stream.repartition(cores)
+    return stream
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -226,13 +235,13 @@ def run_alert_stream(
     step = seconds * 1_000_000
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         events = A.alert_events(I.accepted_events(batch), I.collectd_records(batch))
         partials = A.window_partials(events, rules, seconds).withColumn("date", I.utc_date(F.col("window_start")))
-        state.upsert(partials, batch_id)
+        fresh = state.upsert(partials, batch_id)
         seen, emitted = _progress(spark, out)
-        batch_max = events.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        batch.unpersist()
+        # The latest event time of the batch, to the window: the end of its last window of current events.
+        last_start = fresh.filter(F.col("events") > 0).agg(F.max(F.unix_micros("window_start"))).first()[0]
+        batch_max = None if last_start is None else last_start + step
         latest = max([t for t in (seen, batch_max) if t is not None], default=None)
         if latest is None:
             return

@@ -58,8 +58,11 @@ class MergeTable:
         aggs.append(F.max("_batch").alias("_batch"))
         return rows.groupBy(*self.keys, self.partition).agg(*aggs)
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of partials (same columns as the table) into the table."""
+    def upsert(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Fold one micro-batch of partials (same columns as the table) into the table.
+
+        Returns the batch's own combined partials, checkpointed, for follow-up work.
+        """
         spark = batch.sparkSession
         fresh = self._combine(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
         fresh = fresh.checkpoint(eager=True)
@@ -68,16 +71,16 @@ class MergeTable:
             existing = self.read(spark).filter(F.col(self.partition).isin(touched))
             applied = existing.filter(F.col("_batch") >= batch_id).select(*self.keys)
             pending = fresh.join(applied, self.keys, "left_anti")
-            merged = self._combine(existing.unionByName(pending))
+            merged = self._combine(existing.unionByName(pending)).checkpoint(eager=True)
         else:
             merged = fresh
-        merged = merged.checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)
             .parquet(self.path)
         )
+        return fresh
 
 
 def run_available(writer) -> None:
