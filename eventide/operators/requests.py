@@ -116,8 +116,8 @@ def _display(v: Column) -> Column:
     return F.when(J.kind(v).startswith("ARRAY"), F.array_join(items, ", ")).otherwise(J.as_text(v))
 
 
-def flatten_hits(hits: DataFrame, events: DataFrame) -> DataFrame:
-    """Hits joined to their events as flat display rows.
+def flatten_hits(page: DataFrame) -> DataFrame:
+    """A page of ranked hits (event columns with ``rank`` and ``score``) as flat display rows.
 
     ``fields`` maps every body field (dotted paths into nested objects) to its
     display text, arrays joined with ", ", merged with the hit metadata
@@ -126,13 +126,8 @@ def flatten_hits(hits: DataFrame, events: DataFrame) -> DataFrame:
     ``message`` are the first fields whose names contain those words, the
     columns a results table shows by default.
     """
-    docs = events.select("msg_id", "elem", "collection", "doc_type", "event_ts", "body")
-    # Hits are a page (a handful of rows), so they are the broadcast side.
-    joined = docs.join(F.broadcast(hits.select("rank", "msg_id", "elem", "score")), ["msg_id", "elem"])
-    # A message stored twice gives identical copies; one copy per hit is shown.
-    joined = joined.dropDuplicates(["rank", "msg_id", "elem"])
     pairs = F.inline(flatten_fields(F.col("body")))
-    exploded = joined.select("rank", "msg_id", "elem", "score", "collection", "doc_type", "event_ts", pairs)
+    exploded = page.select("rank", "msg_id", "elem", "score", "collection", "doc_type", "event_ts", pairs)
     shown = exploded.filter(~J.kind(F.col("value")).startswith("OBJECT") & ~F.col("field").isin(METADATA_KEYS))
     per_hit = shown.groupBy("rank", "msg_id", "elem", "score", "collection", "doc_type", "event_ts").agg(
         F.map_from_entries(F.collect_list(F.struct("field", _display(F.col("value"))))).alias("doc_fields"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json_values as J
 from eventide.functions.tokens import matches_any, query_tokens, tokens
-from eventide.operators.series import Buckets, closed_range, count_series, ranked
+from eventide.operators.series import Buckets, closed_range, count_series
 
 HITS_PER_PAGE = 10
 DEFAULT_SPAN = timedelta(minutes=5)
@@ -187,52 +187,60 @@ def term_filter(events: DataFrame, filters: list[tuple[str, str]]) -> DataFrame:
 # Relevance
 
 
+def query_terms(spark, query: str) -> list[str]:
+    """The distinct tokens of a query, in order, computed by the same Spark expression as field tokens."""
+    return list(spark.range(1).select(query_tokens(query).alias("q")).first()["q"] or [])
+
+
 def scored_hits(events: DataFrame, field: str, query: str) -> DataFrame:
     """Hits with their TF-IDF score over the given scope.
 
     ``idf(t) = 1 + ln(N / (df(t) + 1))`` over the scoped events;
     ``score = (m / |q|) * sum over matched t of sqrt(tf(t)) * idf(t)^2 / sqrt(len)``.
-    Corpus statistics are one aggregate row (N and a map of per-term document
-    counts, at most one entry per query term) joined to every hit by broadcast.
+    Corpus statistics (N and one document count per query term) are a single
+    one-row aggregate, broadcast to the hits; term frequencies are array
+    arithmetic, so scoring stays inside generated code.
     """
-    q = query_tokens(query)
+    terms = query_terms(events.sparkSession, query)
+    toks = F.col("_toks")
     with_tokens = events.withColumn("_toks", field_tokens(field))
-    with_tokens = with_tokens.withColumn("_matched", F.array_intersect(F.array_distinct(F.col("_toks")), q))
-    corpus = with_tokens.agg(F.count("*").alias("_n"))
-    df_terms = (
-        with_tokens.select(F.explode("_matched").alias("_t"))
-        .groupBy("_t")
-        .agg(F.count("*").alias("_df"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("_t", "_df"))).alias("_dfs"))
+    if not terms:
+        return with_tokens.filter(F.lit(False)).withColumn("score", F.lit(None).cast("double")).drop("_toks")
+    present = [F.coalesce(F.array_contains(toks, F.lit(t)), F.lit(False)) for t in terms]
+    stats = with_tokens.agg(
+        F.count("*").alias("_n"), *[F.count_if(p).alias(f"_df{i}") for i, p in enumerate(present)]
     )
-    stats_row = corpus.crossJoin(df_terms)
-    hits = with_tokens.filter(F.size("_matched") > 0).crossJoin(F.broadcast(stats_row))
-
-    def idf(t: Column) -> Column:
-        return F.lit(1.0) + F.log(F.col("_n") / (F.element_at(F.col("_dfs"), t) + F.lit(1.0)))
-
-    def term_weight(t: Column) -> Column:
-        tf = F.size(F.filter(F.col("_toks"), lambda x: x == t))
-        return F.sqrt(tf.cast("double")) * F.pow(idf(t), 2)
-
-    total = F.aggregate(F.col("_matched"), F.lit(0.0), lambda acc, t: acc + term_weight(t))
-    score = (F.size("_matched") / F.size(q)) * total / F.sqrt(F.size("_toks").cast("double"))
-    return hits.withColumn("score", F.round(score, 6)).drop("_toks", "_matched", "_n", "_dfs")
-
-
-def search_ranked(events: DataFrame, field: str, query: str, offset: int = 0, size: int = HITS_PER_PAGE) -> DataFrame:
-    """Hits ``offset + 1`` to ``offset + size`` by score, then ``msg_id`` and ``elem``.
+    any_match = present[0]
+    for p in present[1:]:
+        any_match = any_match | p
+    hits = with_tokens.filter(any_match).crossJoin(F.broadcast(stats))
+    matched = sum(p.cast("int") for p in present)
+    total = F.lit(0.0)
+    for i, (t, p) in enumerate(zip(terms, present)):
+        tf = F.size(toks) - F.size(F.array_remove(toks, F.lit(t)))
+        idf = F.lit(1.0) + F.log(F.col("_n") / (F.col(f"_df{i}") + F.lit(1.0)))
+        total = total + F.when(p, F.sqrt(tf.cast("double")) * F.pow(idf, 2)).otherwise(F.lit(0.0))
+    score = (matched / F.lit(len(terms))) * total / F.sqrt(F.size(toks).cast("double"))
+    return hits.withColumn("score", F.round(score, 6)).drop("_toks", "_n", *[f"_df{i}" for i in range(len(terms))])
+
+
+def ranked_page(events: DataFrame, field: str, query: str, offset: int = 0, size: int = HITS_PER_PAGE) -> DataFrame:
+    """Hits ``offset + 1`` to ``offset + size`` with their event columns, ``rank`` and ``score``.
 
     ``orderBy().limit()`` plans as a top-k (TakeOrderedAndProject), so no global
     sort of the hits happens; only the page is numbered.
     """
     order = [F.col("score").desc(), F.col("msg_id").asc(), F.col("elem").asc()]
-    page = scored_hits(events, field, query).select("msg_id", "elem", "score").orderBy(*order).limit(offset + size)
-    w = Window.orderBy(*order)
-    numbered = page.select((F.row_number().over(w)).cast("int").alias("rank"), "msg_id", "elem", "score")
+    page = scored_hits(events, field, query).orderBy(*order).limit(offset + size)
+    numbered = page.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.filter(F.col("rank") > offset)
 
 
+def search_ranked(events: DataFrame, field: str, query: str, offset: int = 0, size: int = HITS_PER_PAGE) -> DataFrame:
+    """Hits ``offset + 1`` to ``offset + size`` by score, then ``msg_id`` and ``elem``."""
+    return ranked_page(events, field, query, offset, size).select("rank", "msg_id", "elem", "score")
+
+
 def hit_count(events: DataFrame, field: str, query: str) -> DataFrame:
     """The number of events matching the query, independent of paging; one row."""
     return text_match(events, field, query).agg(F.count("*").alias("total"))

@@ -167,8 +167,7 @@ def search_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best timeout hits of the billing application log as flat display rows."""
-    scoped = _java_two_days(spark, data_dir)
-    return R.flatten_hits(S.search_ranked(scoped, "message", RANK_QUERY), scoped)
+    return R.flatten_hits(S.ranked_page(_java_two_days(spark, data_dir), "message", RANK_QUERY))
 
 
 def scope_events(spark: SparkSession, data_dir: str) -> DataFrame:

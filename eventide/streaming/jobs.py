@@ -62,9 +62,23 @@ def _append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] |
 # Ingest
 
 
-def run_ingest_events(raw_stream: DataFrame, out: str) -> None:
+def spread_for_write(df: DataFrame, partition_by: list[str], writers_per_partition: int) -> DataFrame:
+    """Group rows by output directory before a partitioned write, with a salt.
+
+    Without it every task writes a file into every directory it holds rows for
+    (tasks x directories small files per micro-batch).  Hashing on the partition
+    columns plus a salt of ``writers_per_partition`` values bounds the files per
+    directory and still splits a hot directory (one busy collection) over that
+    many tasks.
+    """
+    salt = F.pmod(F.xxhash64("msg_id", "elem"), F.lit(writers_per_partition))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+
+def run_ingest_events(raw_stream: DataFrame, out: str, writers_per_partition: int = 16) -> None:
     """Posted messages to the event store (by collection and date) and a quarantine table."""
     events = I.event_rows(I.accepted_events(raw_stream))
+    events = spread_for_write(events, ["collection", "event_date"], writers_per_partition)
     _append(events, f"{out}/events", f"{out}/_checkpoints/events", ["collection", "event_date"])
     _append(I.event_rejects(raw_stream), f"{out}/rejects", f"{out}/_checkpoints/rejects")
 

@@ -5,13 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from eventide.operators import access_logs as AL
 from eventide.operators import ingest as I
 from eventide.operators import readings as R
 
-UTC = dt.timezone.utc
 RECEIVED = dt.datetime(2024, 3, 9, 12, 0, 5, 750000)
 
 
@@ -21,10 +18,6 @@ def raw(spark, rows):
     return spark.createDataFrame(data, I.RAW_EVENT_SCHEMA)
 
 
-def by_key(rows, *keys):
-    return {tuple(r[k] for k in keys): r for r in rows}
-
-
 def test_messages_route_type_and_timestamp(spark):
     df = raw(spark, [
         (1, "c1", '{"docType": "Java", "message": "x"}'),
