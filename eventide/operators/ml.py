@@ -144,7 +144,7 @@ def train_als(ratings: DataFrame, rank: int = 10, iterations: int = 10, reg: flo
 def als_model(ratings: DataFrame, model_dir: str, rank: int = 10, iterations: int = 10, reg: float = 0.01) -> DataFrame:
     """Train on rated rows, save the model, reload it and predict every training row."""
     training = ratings.filter(F.col("rating").isNotNull()).select("user_id", "item_id", "rating")
-    train_als(training, rank, iterations, reg).write().overwrite().save(model_dir)
+    train_als(training, rank, iterations, reg).write().save(model_dir)
     model = ALSModel.load(model_dir)
     return model.transform(training).select(
         "user_id", "item_id", "rating", F.col("prediction").cast("double").alias("prediction")

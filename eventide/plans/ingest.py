@@ -17,7 +17,7 @@ from eventide.plans.common import (
     collection_events, events,
     table,
 )
-from eventide.session import work_path
+from eventide.session import run_path, work_path
 from eventide.streaming import jobs
 
 EVENT_STORE_SCHEMA = (
@@ -48,9 +48,9 @@ def ingest_collectd(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse web server log lines; store records by UTC date and quarantine the rest."""
     lines = table(spark, data_dir, "access_lines")
-    out = work_path(spark, "ingest_access_logs", data_dir)
-    with_event_date(access(spark, data_dir)).write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/records")
-    access_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
+    out = run_path(spark, "ingest_access_logs", data_dir)
+    with_event_date(access(spark, data_dir)).write.partitionBy("event_date").parquet(f"{out}/records")
+    access_rejects(lines).write.parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/records").select(*ACCESS_COLUMNS)
 
 

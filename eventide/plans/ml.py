@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import ml as M
 from eventide.plans.common import table
-from eventide.session import work_path
+from eventide.session import run_path
 
 CORRELATION_PAIRS = [(4, 5), (4, 28), (4, 18)]
 
@@ -33,14 +33,14 @@ def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train ALS (rank 10, 10 iterations), save it, reload it and predict the training rows."""
-    model_dir = work_path(spark, "als_model", data_dir) + "/model"
+    model_dir = run_path(spark, "als_model", data_dir) + "/model"
     return M.als_model(table(spark, data_dir, "ratings"), model_dir)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two clusters from random starts; the cost report is saved beside the assignments."""
     assigned, costs = M.kmeans_clusters(_records(spark, data_dir))
-    costs.write.mode("overwrite").parquet(work_path(spark, "kmeans_clusters", data_dir) + "/costs")
+    costs.write.parquet(run_path(spark, "kmeans_clusters", data_dir) + "/costs")
     return assigned
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import workbench as W
 from eventide.operators import workflow as WF
 from eventide.plans.common import table
-from eventide.session import work_path
+from eventide.session import run_path
 from eventide.sources import datasets as D
 
 STAFF = "staff"
@@ -25,13 +25,13 @@ def _staff_view(spark: SparkSession, data_dir: str, department: str) -> DataFram
 
 def workbench_join_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engineering staff with derived names, saved and registered as a dataset, read back."""
-    path = work_path(spark, "datasets", data_dir, "engineering")
+    path = run_path(spark, "datasets", data_dir, "engineering")
     return D.save_dataset(_staff_view(spark, data_dir, "Engineering"), path, "engineering_staff")
 
 
 def dataset_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dataset ``staff``: Engineering staff, then Support staff appended under the same name."""
-    path = work_path(spark, "datasets", data_dir, STAFF)
+    path = run_path(spark, "datasets", data_dir, STAFF)
     D.save_dataset(_staff_view(spark, data_dir, "Engineering"), path, STAFF)
     return D.append_dataset(_staff_view(spark, data_dir, "Support"), path, STAFF)
 
@@ -114,7 +114,7 @@ def transform_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the headcount workflow (staff view, headcount step with min_staff = 3, report view)
     and save the report as dataset ``department_headcount``."""
     inputs = {name: table(spark, data_dir, name) for name in ("employees", "memberships", "departments")}
-    path = work_path(spark, "datasets", data_dir, "department_headcount")
+    path = run_path(spark, "datasets", data_dir, "department_headcount")
     return WF.run_and_save(spark, inputs, HEADCOUNT_WORKFLOW, path, "department_headcount", overrides={1: {"min_staff": 3}})
 
 

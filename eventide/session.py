@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,14 +30,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     such as JSON parsing uses every core.  Large inputs already have more
     splits than cores and are left as they are.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if _split_count(spark, path, df) < cores:
             df = df.repartition(cores)
     return df
 
 
+# Scan split counts already seen in this process, by application and path.  The
+# count only steers the spread decision (speed, never results), so a stale
+# entry after the files change is harmless.
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
+def _split_count(spark: SparkSession, path: str, df: DataFrame) -> int:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _SPLITS:
+        _SPLITS[key] = df.rdd.getNumPartitions()
+    return _SPLITS[key]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
@@ -71,6 +86,11 @@ def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/eventide/{job}/{digest}"
 
 
+def run_path(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of a batch job: earlier runs' outputs are never touched."""
+    return f"{work_path(spark, job, *inputs)}/run-{uuid.uuid4().hex[:16]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm

@@ -55,21 +55,26 @@ def read_typed(spark: SparkSession, paths: list[str], dialect: dict) -> DataFram
     return spark.read.options(**options).csv(paths)
 
 
-def write_delimited(df: DataFrame, path: str, dialect: dict | None = None, mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, dialect: dict | None = None, mode: str = "errorifexists") -> None:
+    """Write delimited text; by default refuses to write into an existing folder."""
     options = dict(TEXT_DIALECT)
     options.update(dialect or {})
     df.write.mode(mode).options(**options).csv(path)
 
 
-def save_dataset(df: DataFrame, path: str, name: str, mode: str = "overwrite") -> DataFrame:
+def save_dataset(df: DataFrame, path: str, name: str, mode: str = "create") -> DataFrame:
     """Write a result as a headed CSV dataset at ``path`` and register it as ``name``.
 
-    ``mode="overwrite"`` (re)creates the dataset; ``mode="append"`` adds the rows
-    to an existing one.  Returns the dataset as registered, read back as text.
+    ``mode="create"`` writes a new dataset folder (an existing folder is an
+    error; nothing is replaced) and points ``name`` at it; ``mode="append"`` adds
+    the rows to the dataset's folder.  Returns the dataset as registered, read
+    back as text.
     """
+    if mode not in ("create", "append"):
+        raise ValueError("mode is 'create' or 'append'")
     spark = df.sparkSession
     text = df.select([df[c].cast("string").alias(c) for c in df.columns])
-    write_delimited(text, path, mode=mode)
+    write_delimited(text, path, mode="errorifexists" if mode == "create" else "append")
     columns = ", ".join(f"`{c}` STRING" for c in df.columns)
     options = _read_options(TEXT_DIALECT, None)
     opts = ", ".join(f"'{k}' '{_sql_text(v)}'" for k, v in options.items())

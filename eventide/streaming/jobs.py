@@ -208,6 +208,7 @@ def _emit(spark: SparkSession, state: MergeTable, rules: DataFrame, out: str, ta
     if after is not None:
         fired = fired.filter(F.col("window_end") > _at(after))
     fired = fired.filter(F.col("window_end") <= _at(upto))
+    # Each emission owns its folder; a replay of the same batch rewrites only that folder.
     fired.write.mode("overwrite").parquet(f"{out}/alerts/emit={tag}")
 
 

@@ -37,7 +37,9 @@ def test_save_then_append_is_a_bag_union(spark, scratch_dir):
     got = D.append_dataset(second, f"{scratch_dir}/ds", "bag_test")
     assert sorted(got.collect(), key=str) == sorted(first.collect() + second.collect(), key=str)
     assert spark.table("bag_test").count() == 4
-    again = D.save_dataset(first, f"{scratch_dir}/ds", "bag_test")
+    with pytest.raises(Exception):
+        D.save_dataset(first, f"{scratch_dir}/ds", "bag_test")
+    again = D.save_dataset(first, f"{scratch_dir}/ds2", "bag_test")
     assert again.count() == 2
 
 
