@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SCOPE_KINDS = {
@@ -67,6 +67,33 @@ def enrich_scoped(events: DataFrame, plugin_scopes: DataFrame, namespaces: DataF
     )
 
 
+def apply_scoped(
+    events: DataFrame,
+    plugin_scopes: DataFrame,
+    namespaces: DataFrame,
+    plugin_id: str,
+    changes: dict[str, Column],
+) -> DataFrame:
+    """Apply a column-level enrichment to the events one plugin reaches, leaving others unchanged.
+
+    ``changes`` maps a column to its enriched expression; an event reached by
+    several scopes of the plugin is enriched once.
+    """
+    reach = (
+        plugin_reach(plugin_scopes, namespaces)
+        .filter(F.col("plugin_id") == plugin_id)
+        .select("doc_type", "collection", F.lit(True).alias("_applies"))
+        .distinct()
+    )
+    flagged = events.join(F.broadcast(reach), ["doc_type", "collection"], "left")
+    applies = F.coalesce(F.col("_applies"), F.lit(False))
+    out = flagged
+    for column, expr in changes.items():
+        original = F.col(column) if column in events.columns else F.lit(None)
+        out = out.withColumn(column, F.when(applies, expr).otherwise(original))
+    return out.drop("_applies")
+
+
 Enricher = Callable[[dict], "dict | list[dict] | None"]
 
 CHAIN_SCHEMA = "msg_id bigint, elem int, part int, doc_type string, body string, failed array<string>"

@@ -16,7 +16,7 @@ return; on a cluster the same writers run with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import alerts as A
@@ -180,6 +180,40 @@ def run_live_metric(events_stream: DataFrame, value, out: str, seconds: int = A.
     return table
 
 
+def term_table(path: str) -> MergeTable:
+    return MergeTable(path=path, keys=["window_start", "term"], partition="date", merges={"count": "sum"})
+
+
+def run_live_terms(events_stream: DataFrame, terms, out: str, seconds: int = A.WINDOW_SECONDS) -> MergeTable:
+    """Term counts per tumbling interval (each distinct term once per event), upserted as intervals fill.
+
+    Read the current top terms of every interval with :func:`live_top_terms`.
+    A live match count is :func:`run_live_metric` with a value that is 1 for
+    matching events (its ``count``).
+    """
+    table = term_table(f"{out}/terms")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        partials = (
+            batch.select(A.window_start(F.col("event_ts"), seconds).alias("window_start"), F.array_distinct(terms).alias("t"))
+            .select("window_start", F.explode("t").alias("term"))
+            .groupBy("window_start", "term")
+            .agg(F.count("*").alias("count"))
+            .withColumn("date", I.utc_date(F.col("window_start")))
+        )
+        table.upsert(partials, batch_id)
+
+    run_available(events_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/terms"))
+    return table
+
+
+def live_top_terms(spark: SparkSession, table: MergeTable, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent terms of every interval so far: ``window_start, term, count, rank``."""
+    w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("term"))
+    ranked = table.read(spark).select("window_start", "term", "count").withColumn("rank", F.row_number().over(w))
+    return ranked.filter(F.col("rank") <= k)
+
+
 # ---------------------------------------------------------------------------
 # Alerts
 

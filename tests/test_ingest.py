@@ -199,3 +199,55 @@ def test_latest_reading_and_rollup(spark):
     assert (first["min"], first["max"], first["count"], first["sum"], first["avg"]) == (5.0, 7.0, 2, 12.0, 6.0)
     assert first.measurement_time == dt.datetime(2024, 3, 9, 0, 0, 14)
     assert rollups[15]["count"] == 1
+
+
+def test_plugins_reach_events_through_scopes_once(spark):
+    from eventide.operators import enrich as E
+
+    ns = spark.createDataFrame(
+        [("c1", "n1", "a1", "app", "g1", "grp", "t1", "ten"), ("c2", "n2", "a2", "app2", "g1", "grp", "t1", "ten")],
+        "collection_id string, collection_name string, application_id string, application_name string, "
+        "group_id string, group_name string, tenant_id string, tenant_name string",
+    )
+    added = dt.datetime(2024, 1, 1)
+    scopes = spark.createDataFrame(
+        [
+            ("p1", "geo", True, ["web"], "collection", "c1", added),
+            ("p1", "geo", True, ["web"], "group", "g1", added),
+            ("p2", "off", False, ["web"], "tenant", "t1", added),
+            ("p3", "lost", True, ["web"], "collection", "c9", added),
+            ("p4", "none", True, ["web"], "tenant", "nobody", added),
+        ],
+        "plugin_id string, plugin_name string, enabled boolean, doc_types array<string>, scope_kind string, "
+        "scope_id string, added_at timestamp",
+    )
+    events = I.accepted_events(raw(spark, [
+        (1, "c1", '{"docType": "web"}'),
+        (2, "c2", '{"docType": "web"}'),
+        (3, "c9", '{"docType": "web"}'),
+        (4, "c1", '{"docType": "app"}'),
+    ]))
+    pairs = sorted((r.msg_id, r.plugin_id) for r in E.enrich_scoped(events, scopes, ns).collect())
+    assert pairs == [(1, "p1"), (2, "p1"), (3, "p3")]
+    from pyspark.sql import functions as F
+
+    tagged = E.apply_scoped(events, scopes, ns, "p1", {"doc_type": F.concat(F.col("doc_type"), F.lit("+geo"))})
+    assert sorted((r.msg_id, r.doc_type) for r in tagged.collect()) == [(1, "web+geo"), (2, "web+geo"), (3, "web"), (4, "app")]
+
+
+def test_record_enrichers_fan_out_and_skip_failures(spark):
+    from eventide.operators import enrich as E
+
+    def explode_items(record):
+        return [{**record, "item": i} for i in record.get("items", [])] or record
+
+    def boom(record):
+        raise ValueError("made-up failure")
+
+    events = I.accepted_events(raw(spark, [
+        (1, "c", '{"docType": "a", "items": [1, 2]}'),
+        (2, "c", '{"docType": "a"}'),
+    ]))
+    rows = E.enrich_chain(events, [("explode", explode_items), ("boom", boom)]).collect()
+    got = sorted((r.msg_id, r.part, json.loads(r.body).get("item"), tuple(r.failed)) for r in rows)
+    assert got == [(1, 0, 1, ("boom", "boom")), (1, 1, 2, ("boom", "boom")), (2, 0, None, ("boom",))]

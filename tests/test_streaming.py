@@ -16,6 +16,9 @@ from eventide.operators import search as S
 from eventide.streaming import jobs
 
 
+RECEIVED_AT = dt.datetime(2024, 3, 9, 12, 0, 0)
+
+
 def split_files(df, folder: str, parts: int, order: str) -> None:
     """Write a table as ``parts`` Parquet files in arrival order (file i holds the i-th slice)."""
     n = df.count()
@@ -128,3 +131,36 @@ def test_fanout_sinks_each_get_every_event_once(spark, sf0001, scratch_dir):
     expected = I.accepted_events(raw).count()
     assert spark.read.schema("msg_id bigint").json(f"{out}/topic").count() == expected
     assert spark.read.parquet(f"{out}/archive").count() == expected
+
+
+def test_live_terms_stream_equals_batch(spark, sf0001, scratch_dir):
+    raw = spark.read.parquet(f"{sf0001}/raw_events.parquet")
+    split_files(raw, f"{scratch_dir}/in", 3, "msg_id")
+    events = I.accepted_events(stream_parts(spark, f"{scratch_dir}/in", I.RAW_EVENT_SCHEMA))
+    access = events.filter(F.col("doc_type") == "apacheAccess")
+    table = jobs.run_live_terms(access, S.field_tokens("clientIP"), f"{scratch_dir}/out")
+    got = jobs.live_top_terms(spark, table, k=3)
+    batch_events = I.accepted_events(raw).filter(F.col("doc_type") == "apacheAccess")
+    counted = (
+        batch_events.select(A.window_start(F.col("event_ts")).alias("window_start"),
+                            F.explode(F.array_distinct(S.field_tokens("clientIP"))).alias("term"))
+        .groupBy("window_start", "term").agg(F.count("*").alias("count"))
+    )
+    w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("term"))
+    expected = counted.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 3)
+    assert same(got, expected)
+
+
+def test_bus_messages_take_the_raw_event_shape(spark):
+    from eventide.sources import messages
+
+    # Made-up bus messages with a key that is not used.
+    bus = spark.createDataFrame(
+        [(b"k", b'{"docType": "Java", "channel": "c"}', "t", 7, RECEIVED_AT)],
+        "key binary, value binary, topic string, offset bigint, timestamp timestamp",
+    )
+    raw = messages.posted_messages(bus)
+    assert raw.columns == ["msg_id", "received_at", "query_channel", "payload"]
+    assert I.accepted_events(raw).count() == 1
+    rows = messages.json_rows(bus, "docType string, channel string").collect()
+    assert rows[0].docType == "Java" and rows[0].channel == "c"
