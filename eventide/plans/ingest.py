@@ -21,11 +21,12 @@ from eventide.session import run_path, work_path
 from eventide.streaming import jobs
 
 EVENT_STORE_SCHEMA = (
-    "msg_id bigint, elem int, doc_type string, event_ts timestamp, body string, collection string, event_date date"
+    "msg_id bigint, elem int, doc_type string, event_ts timestamp, body string, collection string, event_date date, "
+    "batch_id bigint"
 )
 COLLECTD_STORE_SCHEMA = (
     "msg_id bigint, elem int, collection string, doc_type string, event_ts timestamp, host string, "
-    "metrics map<string,double>, event_date date"
+    "metrics map<string,double>, event_date date, batch_id bigint"
 )
 
 

@@ -16,7 +16,7 @@ RANGE_END = TS.utc("2024-03-10T06:00:00")
 
 STORED_SCHEMA = (
     "arrival_seq bigint, sensor_name string, id string, measurement_time timestamp, "
-    "measurement_value double, date date"
+    "measurement_value double, date date, batch_id bigint"
 )
 
 

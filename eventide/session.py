@@ -15,6 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Layout version of job-owned state; a change of table or checkpoint layout takes a new one,
+# so a job never resumes from state written in an older layout.
+STATE_VERSION = 2
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -83,7 +86,7 @@ def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
     from its checkpoint instead of repeating output.
     """
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/eventide/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/eventide/v{STATE_VERSION}/{job}/{digest}"
 
 
 def run_path(spark: SparkSession, job: str, *inputs: str) -> str:

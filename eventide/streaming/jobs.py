@@ -62,6 +62,40 @@ def _append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] |
 # Ingest
 
 
+def write_batch(df: DataFrame, path: str, partition_by: list[str], batch_id: int) -> None:
+    """Append one micro-batch's rows under ``batch_id=<id>`` inside their partitions.
+
+    The batch id is the last partition level and the write replaces only the
+    partitions of that batch, so a replayed batch rewrites its own files and
+    never duplicates rows or touches other batches.
+    """
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, "batch_id")
+        .parquet(path)
+    )
+
+
+def run_split(stream: DataFrame, classify, outputs: list[tuple[str, object, list[str]]], out: str, name: str) -> None:
+    """One stream, classified once per micro-batch, written to several tables exactly once.
+
+    ``classify(batch)`` gives the classified rows (cached for the batch);
+    each output is ``(table, select(classified) -> DataFrame, partition columns)``.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        classified = classify(batch).persist()
+        try:
+            for table, select, partition_by in outputs:
+                write_batch(select(classified), f"{out}/{table}", partition_by, batch_id)
+        finally:
+            classified.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/{name}"))
+
+
 def spread_for_write(df: DataFrame, partition_by: list[str], writers_per_partition: int) -> DataFrame:
     """Group rows by output directory before a partitioned write, with a salt.
 
@@ -77,17 +111,35 @@ def spread_for_write(df: DataFrame, partition_by: list[str], writers_per_partiti
 
 def run_ingest_events(raw_stream: DataFrame, out: str, writers_per_partition: int = 16) -> None:
     """Posted messages to the event store (by collection and date) and a quarantine table."""
-    events = I.event_rows(I.accepted_events(raw_stream))
-    events = spread_for_write(events, ["collection", "event_date"], writers_per_partition)
-    _append(events, f"{out}/events", f"{out}/_checkpoints/events", ["collection", "event_date"])
-    _append(I.event_rejects(raw_stream), f"{out}/rejects", f"{out}/_checkpoints/rejects")
+
+    def accepted(c: DataFrame) -> DataFrame:
+        rows = c.filter(F.col("reason").isNull()).select(
+            *I.EVENT_COLUMNS[:-1], F.to_json(F.col("item")).alias("body")
+        )
+        return spread_for_write(rows, ["collection", "event_date"], writers_per_partition)
+
+    def rejected(c: DataFrame) -> DataFrame:
+        return c.filter(F.col("reason").isNotNull()).select("msg_id", "elem", "reason")
+
+    run_split(
+        raw_stream, I.classify_events,
+        [("events", accepted, ["collection", "event_date"]), ("rejects", rejected, [])],
+        out, "ingest",
+    )
 
 
 def run_ingest_collectd(raw_stream: DataFrame, out: str) -> None:
-    """collectd batches to metric events and a quarantine table."""
-    records = I.collectd_records(raw_stream).withColumn("event_date", I.utc_date(F.col("event_ts")))
-    _append(records, f"{out}/metrics", f"{out}/_checkpoints/metrics", ["event_date"])
-    _append(I.collectd_rejects(raw_stream), f"{out}/rejects", f"{out}/_checkpoints/rejects")
+    """collectd batches to metric events (by date) and a quarantine table."""
+
+    def accepted(c: DataFrame) -> DataFrame:
+        return c.filter(F.col("reason").isNull()).select(*I.COLLECTD_COLUMNS).withColumn(
+            "event_date", I.utc_date(F.col("event_ts"))
+        )
+
+    def rejected(c: DataFrame) -> DataFrame:
+        return c.filter(F.col("reason").isNotNull()).select("msg_id", "elem", "reason")
+
+    run_split(raw_stream, I.classify_collectd, [("metrics", accepted, ["event_date"]), ("rejects", rejected, [])], out, "collectd")
 
 
 def run_ingest_readings(readings_stream: DataFrame, sensors: DataFrame, out: str) -> None:
@@ -95,8 +147,17 @@ def run_ingest_readings(readings_stream: DataFrame, sensors: DataFrame, out: str
 
     The registry is a static DataFrame joined to every micro-batch.
     """
-    _append(R.stored_readings(readings_stream, sensors), f"{out}/readings", f"{out}/_checkpoints/readings", ["date"])
-    _append(R.reading_rejects(readings_stream, sensors), f"{out}/rejects", f"{out}/_checkpoints/rejects")
+
+    def stored(c: DataFrame) -> DataFrame:
+        return c.filter(F.col("reason").isNull()).select(*R.STORED_COLUMNS)
+
+    def rejected(c: DataFrame) -> DataFrame:
+        return c.filter(F.col("reason").isNotNull()).select("arrival_seq", "reason")
+
+    run_split(
+        readings_stream, lambda b: R.classify_readings(b, sensors),
+        [("readings", stored, ["date"]), ("rejects", rejected, [])], out, "readings",
+    )
 
 
 # ---------------------------------------------------------------------------

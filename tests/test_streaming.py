@@ -41,7 +41,10 @@ def test_event_ingest_stream_equals_batch_and_resumes(spark, sf0001, scratch_dir
     raw = spark.read.parquet(f"{sf0001}/raw_events.parquet")
     split_files(raw, f"{scratch_dir}/in", 3, "msg_id")
     out = f"{scratch_dir}/out"
-    schema = "msg_id bigint, elem int, doc_type string, event_ts timestamp, body string, collection string, event_date date"
+    schema = (
+        "msg_id bigint, elem int, doc_type string, event_ts timestamp, body string, collection string, "
+        "event_date date, batch_id bigint"
+    )
     jobs.run_ingest_events(stream_parts(spark, f"{scratch_dir}/in", I.RAW_EVENT_SCHEMA), out)
     stored = spark.read.schema(schema).parquet(f"{out}/events").select(*I.EVENT_COLUMNS)
     expected = I.event_rows(I.accepted_events(raw))
