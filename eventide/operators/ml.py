@@ -125,8 +125,15 @@ def transpose_matrix(records: DataFrame, positions: list[int] | None = None) ->
 
 
 def train_als(ratings: DataFrame, rank: int = 10, iterations: int = 10, reg: float = 0.01, seed: int = 7) -> ALSModel:
-    """Explicit-feedback matrix factorisation (alternating least squares)."""
+    """Explicit-feedback matrix factorisation (alternating least squares).
+
+    User and item factors are split into as many blocks as the cluster has
+    cores, and the factor lineage is checkpointed every five iterations.
+    """
+    blocks = ratings.sparkSession.sparkContext.defaultParallelism
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=iterations,
         regParam=reg,
