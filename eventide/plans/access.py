@@ -10,6 +10,7 @@ from eventide.plans.common import ACCESS_RECORDS_SQL, COLLECTD_RECORDS_SQL, TWO_
 
 
 def access_bytes_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response sizes of parsed web server logs as 20 time buckets of statistics over two days."""
     return TS.numeric_stats_series(access(spark, data_dir), F.col("event_ts"), F.col("bytes"), TWO_DAYS)
 
 
@@ -21,6 +22,7 @@ def access_status_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collectd_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User CPU percentages from collectd as 20 time buckets of statistics over two days."""
     records = collectd(spark, data_dir).filter(F.col("doc_type").startswith("cpu.percent.user."))
     value = F.try_element_at(F.col("metrics"), F.lit("value-gauge"))
     return TS.numeric_stats_series(records, F.col("event_ts"), value, TWO_DAYS)

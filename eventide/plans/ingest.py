@@ -56,10 +56,12 @@ def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_log_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The level of every application log event, taken from the third word of its message."""
     return I.app_log_levels(events(spark, data_dir).filter(F.col("doc_type") == "Java"))
 
 
 def epoch_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web access events timestamped from their own epoch-seconds time beside the ingest time."""
     return I.epoch_event_time(events(spark, data_dir).filter(F.col("doc_type") == "apacheAccess"))
 
 
@@ -81,6 +83,7 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with each enabled plugin that reaches it through its scopes, once per plugin."""
     return E.enrich_scoped(
         events(spark, data_dir), table(spark, data_dir, "plugin_scopes"), table(spark, data_dir, "namespaces")
     )
@@ -113,6 +116,7 @@ def event_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows, read as a headerless CSV dataset, as ``employee`` events with text values."""
     rows = table(spark, data_dir, "employees")
     headerless = rows.toDF(*[f"_c{i}" for i in range(len(rows.columns))])
     return I.csv_to_events(headerless, ["id", "fname", "lname"], "employee")
@@ -148,10 +152,12 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str, relative_error:
 
 
 def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document types, fields and field types seen in every collection's events."""
     return P.field_catalog(events(spark, data_dir))
 
 
 def field_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default metrics of every field of the billing log: statistics for numbers, top terms otherwise."""
     return P.field_metrics(collection_events(spark, data_dir))
 
 

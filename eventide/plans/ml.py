@@ -16,18 +16,22 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connection records as vectors of their 38 numeric fields."""
     return _records(spark, data_dir).select("line_id", "features")
 
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample variance and non-zero count of every numeric connection field."""
     return M.column_stats(_records(spark, data_dir))
 
 
 def covariance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample covariance and correlation of chosen pairs of connection fields."""
     return M.covariance_correlation(_records(spark, data_dir), CORRELATION_PAIRS)
 
 
 def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connection records transposed: one row per field holding its values in record order."""
     return M.transpose_matrix(_records(spark, data_dir))
 
 

@@ -27,32 +27,39 @@ def _billing(spark, data_dir, doc_type=None):
 
 def time_range_filter(spark: SparkSession, data_dir: str, start: datetime | None = DAY_RANGE.start,
                       end: datetime | None = DAY_RANGE.end, now: datetime | None = None) -> DataFrame:
+    """Billing log events in a closed time range (default 06:00-16:00 on 9 March; without bounds the 5 minutes before ``now``)."""
     return S.time_range_filter(_billing(spark, data_dir), start, end, now=now).select("msg_id", "elem", "event_ts")
 
 
 def calendar_range_filter(spark: SparkSession, data_dir: str, now: datetime = TS.utc("2024-03-10T13:20:00")) -> DataFrame:
+    """Billing log events per calendar preset (this/last hour, day, week, month; trailing spans) relative to ``now``."""
     return S.calendar_range_filter(_billing(spark, data_dir), now).select("preset", "msg_id", "elem", "event_ts")
 
 
 def time_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing log events in each of 20 equal time buckets, zero for empty buckets."""
     return TS.count_series(_billing(spark, data_dir), F.col("event_ts"), DAY_RANGE, "doc_count")
 
 
 def numeric_stats_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response-size statistics of billing access events in 20 time buckets (flagship chart)."""
     ev = _billing(spark, data_dir, "apacheAccess")
     return TS.numeric_stats_series(ev, F.col("event_ts"), S.field_number("bytes"), DAY_RANGE)
 
 
 def match_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing application log lines sharing a word with 'Pool TIMEOUT', per time bucket."""
     return S.match_count_series(_billing(spark, data_dir, "Java"), "message", COUNT_QUERY, DAY_RANGE)
 
 
 def term_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent client addresses of billing access events within each time bucket."""
     ev = _billing(spark, data_dir, "apacheAccess")
     return TS.term_count_series(ev, F.col("event_ts"), S.field_tokens("clientIP"), DAY_RANGE)
 
 
 def numeric_stats_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response-size statistics of billing access events over one closed hour."""
     ev = _billing(spark, data_dir, "apacheAccess")
     return TS.numeric_stats_point(
         ev, F.col("event_ts"), S.field_number("bytes"), TS.from_epoch(HOUR_START), TS.from_epoch(HOUR_END)
@@ -60,12 +67,14 @@ def numeric_stats_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_count_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing application log lines matching 'Pool TIMEOUT' over one closed hour."""
     return S.match_count_point(
         _billing(spark, data_dir, "Java"), "message", COUNT_QUERY, TS.from_epoch(HOUR_START), TS.from_epoch(HOUR_END)
     )
 
 
 def term_count_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent client addresses of billing access events over one closed hour."""
     ev = _billing(spark, data_dir, "apacheAccess")
     inside = ev.filter(TS.closed_range(F.col("event_ts"), TS.from_epoch(HOUR_START), TS.from_epoch(HOUR_END)))
     return TS.top_terms(S.field_tokens("clientIP"), inside).select(F.col("rank").cast("int"), "term", "count")
@@ -92,10 +101,12 @@ def pair_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's last available point of the top-client series (pie chart data)."""
     return TS.latest_per_series(term_count_series(spark, data_dir))
 
 
 def stack_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-client series stacked within each bucket, as running totals and percentage shares."""
     return TS.stack_series(term_count_series(spark, data_dir))
 
 
@@ -104,18 +115,22 @@ def _java_two_days(spark, data_dir):
 
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant billing application log lines for 'pool timeout gateway'."""
     return S.search_ranked(_java_two_days(spark, data_dir), "message", RANK_QUERY)
 
 
 def search_page(spark: SparkSession, data_dir: str, offset: int = 10) -> DataFrame:
+    """The second page (hits 11-20) of the same search."""
     return S.search_ranked(_java_two_days(spark, data_dir), "message", RANK_QUERY, offset=offset)
 
 
 def hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of billing application log lines matching the search, independent of paging."""
     return S.hit_count(_java_two_days(spark, data_dir), "message", RANK_QUERY)
 
 
 def terms_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten level tokens found in the most billing application log events."""
     return FA.terms_facet(_billing(spark, data_dir, "Java"), "level").select(
         F.col("rank").cast("int"), "term", "doc_count"
     )
@@ -129,19 +144,23 @@ DEFAULT_FACETS = [
 
 
 def facet_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default facets of an untyped billing search (type, time) and of access logs (status), in one pass."""
     ev = S.time_range_filter(_billing(spark, data_dir), DAY_RANGE.start, DAY_RANGE.end)
     return FA.facet_set(ev, DEFAULT_FACETS, DAY_RANGE)
 
 
 def text_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing application log lines sharing a word with 'Résumé UPLOAD', in any case."""
     return S.text_match(_billing(spark, data_dir, "Java"), "message", "Résumé UPLOAD").select("msg_id", "elem")
 
 
 def text_match_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing events with any value, at any depth, sharing a word with 'timeout 203.0.113.77'."""
     return S.text_match_all(_billing(spark, data_dir), "timeout 203.0.113.77").select("msg_id", "elem")
 
 
 def term_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing access events with status token 200 from client 203.0.113.77."""
     ev = _billing(spark, data_dir, "apacheAccess")
     return S.term_filter(ev, [("http_status", "200"), ("clientIP", "203.0.113.77")]).select("msg_id", "elem")
 
@@ -171,6 +190,7 @@ def flatten_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scope_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application log events of every collection of the billing-api application."""
     return S.scope_events(
         events(spark, data_dir), table(spark, data_dir, "namespaces"), application_name="billing-api", doc_type="Java"
     ).select("msg_id", "elem", "collection")

@@ -55,6 +55,7 @@ def _busiest(stored: DataFrame) -> DataFrame:
 
 
 def sensor_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest sensor's readings strictly between 18:00 on 9 March and 06:00 on 10 March."""
     stored = stored_readings(spark, data_dir)
     one = stored.join(_busiest(stored), "id", "left_semi")
     inside = (F.col("measurement_time") > F.lit(RANGE_START)) & (F.col("measurement_time") < F.lit(RANGE_END))
@@ -63,6 +64,7 @@ def sensor_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_rollup_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest sensor's 15-second rollups whose latest reading lies inside the same open range."""
     stored = stored_readings(spark, data_dir)
     rollups = R.sensor_rollup(stored.join(_busiest(stored), "id", "left_semi"))
     inside = (F.col("measurement_time") > F.lit(RANGE_START)) & (F.col("measurement_time") < F.lit(RANGE_END))
@@ -70,6 +72,7 @@ def sensor_rollup_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings of every sensor registered to the billing-api-sensors collection."""
     ns = table(spark, data_dir, "namespaces").filter(F.col("collection_name") == BILLING_SENSORS)
     sensors = table(spark, data_dir, "sensors")
     members = sensors.join(F.broadcast(ns.select("collection_id")), F.array_contains("collection_ids", F.col("collection_id")), "left_semi")
@@ -79,12 +82,14 @@ def collection_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_stats_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest sensor's readings as 20 time buckets of statistics over two days."""
     stored = stored_readings(spark, data_dir)
     one = stored.join(_busiest(stored), "id", "left_semi")
     return TS.numeric_stats_series(one, F.col("measurement_time"), F.col("measurement_value"), TWO_DAYS)
 
 
 def trailing_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest 20 rollup points of every sensor (live dashboard panel)."""
     return R.trailing_points(R.sensor_rollup(stored_readings(spark, data_dir)))
 
 

@@ -37,10 +37,12 @@ def dataset_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every department as one JSON object, null fields left out."""
     return W.json_rows(table(spark, data_dir, "departments").select("id", "name", "description"))
 
 
 def retype_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with the id cast to a whole number, columns renamed and reordered."""
     spec = [
         {"name": "id", "newName": "employee_id", "type": "bigint", "position": 0},
         {"name": "lname", "newName": "last_name", "position": 1},
@@ -50,6 +52,7 @@ def retype_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees left-joined to their memberships, keeping employees without a department."""
     e = table(spark, data_dir, "employees").alias("e")
     m = table(spark, data_dir, "memberships").alias("m")
     joined = W.join_typed(e, m, F.col("e.id") == F.col("m.emp_id"), "left")
@@ -64,6 +67,7 @@ def join_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Membership rows, distinct employees and the first employee id per department id."""
     memberships = table(spark, data_dir, "memberships")
     return W.group_aggregate(
         memberships,
@@ -73,6 +77,7 @@ def group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to one hundred employee rows for a quick look."""
     return D.preview(table(spark, data_dir, "employees").select("id", "fname", "lname"))
 
 
@@ -119,21 +124,25 @@ def transform_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments with at least two distinct employees, by SQL over the registered datasets."""
     tables = {name: table(spark, data_dir, name) for name in ("employees", "memberships", "departments")}
     return W.sql_view(spark, tables, DEPARTMENT_HEADCOUNT_SQL)
 
 
 def sql_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Union, intersection and difference of membership employee ids and employee ids."""
     a = table(spark, data_dir, "memberships").filter(F.col("emp_id").isNotNull()).select("emp_id")
     b = table(spark, data_dir, "employees").select("id")
     return W.set_ops(a, b)
 
 
 def scalar_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee ids stripped, names lower- and upper-cased and joined."""
     return W.text_functions(table(spark, data_dir, "employees"), "id", "fname", "lname")
 
 
 def scalar_math_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Square root and sine of employee ids read as numbers."""
     return W.math_functions(table(spark, data_dir, "employees"), "id")
 
 
