@@ -4,8 +4,10 @@ Every job reads its input with ``readStream`` and a declared schema, applies
 the same DataFrame functions as the batch path, and writes through sinks that
 resume from their checkpoint after a stop without losing or repeating output:
 
-* file sinks (exactly once through the sink's commit log) for append-only
-  outputs: the event store, quarantine tables, stored readings, fan-out copies;
+* ingest outputs (event store, quarantine tables, stored readings), written per
+  micro-batch under the batch id after one classification of the batch, so a
+  replay rewrites only its own files;
+* file sinks (exactly once through the sink's commit log) for the fan-out copies;
 * :class:`~eventide.streaming.upsert.MergeTable` upserts in ``foreachBatch``
   for aggregates that late rows may still change: rollups, live metrics and
   alert windows.
