@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.tokens import matches_any
 from eventide.operators import alerts as A
 from eventide.operators import ingest as I
 from eventide.operators import search as S
@@ -43,6 +44,27 @@ def live_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.read(spark).select("window_start", "doc_count", "count", "min", "max", avg.alias("avg"))
 
 
+def live_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing application log lines matching 'Pool TIMEOUT' per 15-second interval of the live stream."""
+    namespaces = table(spark, data_dir, "namespaces")
+    out = work_path(spark, "live_match_count", data_dir)
+    raw = jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA)
+    stream = S.scope_events(I.accepted_events(raw), namespaces, collection_name=BILLING_LOGS, doc_type="Java")
+    hit = F.when(matches_any(S.field_tokens("message"), "Pool TIMEOUT"), F.lit(1.0))
+    t = jobs.run_live_metric(stream, hit, out)
+    return t.read(spark).select("window_start", "doc_count", F.col("count").alias("match_count"))
+
+
+def live_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent client addresses of billing access events per 15-second interval of the live stream."""
+    namespaces = table(spark, data_dir, "namespaces")
+    out = work_path(spark, "live_top_clients", data_dir)
+    raw = jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA)
+    stream = S.scope_events(I.accepted_events(raw), namespaces, collection_name=BILLING_LOGS, doc_type="apacheAccess")
+    t = jobs.run_live_terms(stream, S.field_tokens("clientIP"), out)
+    return jobs.live_top_terms(spark, t, k=10).select("window_start", "term", "count", F.col("rank").cast("int"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for checking these jobs.
 
@@ -106,3 +128,26 @@ BILLING_RESPONSE_SIZE_PER_INTERVAL_SQL = ACCEPTED_EVENTS_SQL + """
 SELECT window_start, count(*) AS doc_count, count(v) AS count, min(v) AS min, max(v) AS max, avg(v) AS avg
 FROM vals GROUP BY window_start
 """
+
+BILLING_TIMEOUT_MATCHES_PER_INTERVAL_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT make_timestamp(epoch_us(event_ts) // 15000000 * 15000000) AS window_start, count(*) AS doc_count,
+       count(*) FILTER (WHERE list_has_any(""" + _tokens(
+    "CASE WHEN json_type(body, '$.message') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
+    "THEN json_extract_string(body, '$.message') END"
+) + """, ['pool', 'timeout'])) AS match_count
+FROM billing WHERE doc_type = 'Java' GROUP BY 1
+"""
+
+BILLING_TOP_CLIENTS_PER_INTERVAL_SQL = ACCEPTED_EVENTS_SQL + """
+, terms AS (
+    SELECT make_timestamp(epoch_us(event_ts) // 15000000 * 15000000) AS window_start,
+           unnest(list_distinct(""" + _tokens(
+    "CASE WHEN json_type(body, '$.clientIP') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
+    "THEN json_extract_string(body, '$.clientIP') END"
+) + """)) AS term
+    FROM billing WHERE doc_type = 'apacheAccess')
+, counted AS (SELECT window_start, term, count(*) AS count FROM terms GROUP BY 1, 2)
+SELECT window_start, term, count,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY count DESC, term) AS INTEGER) AS rank
+FROM counted QUALIFY rank <= 10
+"""

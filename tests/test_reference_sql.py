@@ -57,6 +57,8 @@ CASES = [
     (alerts.evaluate_alerts, alerts.FIRING_ALERT_WINDOWS_SQL),
     (alerts.alert_stream, alerts.FIRING_ALERT_WINDOWS_SQL),
     (alerts.live_metric, alerts.BILLING_RESPONSE_SIZE_PER_INTERVAL_SQL),
+    (alerts.live_match_count, alerts.BILLING_TIMEOUT_MATCHES_PER_INTERVAL_SQL),
+    (alerts.live_top_clients, alerts.BILLING_TOP_CLIENTS_PER_INTERVAL_SQL),
     (workbench.workbench_join_view, workbench.ENGINEERING_STAFF_SQL),
     (workbench.dataset_append, workbench.ENGINEERING_AND_SUPPORT_STAFF_SQL),
     (workbench.json_rows, workbench.DEPARTMENTS_AS_JSON_SQL),
