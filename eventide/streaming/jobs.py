@@ -294,17 +294,32 @@ def _at(micros: int):
     return F.timestamp_micros(F.lit(micros))
 
 
-def _emit(spark: SparkSession, state: MergeTable, rules: DataFrame, out: str, tag: str, after: int | None, upto: int, seconds: int) -> None:
-    """Write the firing windows whose end lies in ``(after, upto]`` (epoch micros) as emission ``tag``."""
+def _emit(
+    spark: SparkSession,
+    state: MergeTable,
+    rules: DataFrame,
+    out: str,
+    tag: str,
+    after: int | None,
+    upto: int,
+    seconds: int,
+    touched: DataFrame | None = None,
+) -> None:
+    """Write, as emission ``tag``, the firing windows that end by ``upto`` (epoch micros) and were
+    not emitted before: those ending in ``(after, upto]`` and, when given, the ``touched``
+    windows a late row has just updated."""
     step = seconds * 1_000_000
-    s = state.read(spark)
-    if after is not None:
-        s = s.filter(F.col("window_start") >= _at(after - step))
-    s = s.filter(F.col("window_start") <= _at(upto - step))
-    fired = A.fire(s.drop("date", "_batch"), rules, seconds)
-    if after is not None:
-        fired = fired.filter(F.col("window_end") > _at(after))
-    fired = fired.filter(F.col("window_end") <= _at(upto))
+    s = state.read(spark).filter(F.col("window_start") <= _at(upto - step))
+    newly_closed = F.col("window_start") >= _at(after) if after is not None else F.lit(True)
+    candidates = s.filter(newly_closed)
+    if touched is not None and after is not None:
+        late = s.join(touched.select(*A.PARTIAL_KEYS).distinct(), A.PARTIAL_KEYS, "left_semi").filter(~newly_closed)
+        candidates = candidates.unionByName(late)
+    fired = A.fire(candidates.drop("date", "_batch"), rules, seconds)
+    if path_exists(spark, f"{out}/alerts"):
+        # Windows emitted by other emissions; this emission's own earlier attempt is replaced.
+        others = spark.read.parquet(f"{out}/alerts").filter(F.col("emit") != tag)
+        fired = fired.join(others.select(*A.PARTIAL_KEYS), A.PARTIAL_KEYS, "left_anti")
     # Each emission owns its folder; a replay of the same batch rewrites only that folder.
     fired.write.mode("overwrite").parquet(f"{out}/alerts/emit={tag}")
 
@@ -359,8 +374,10 @@ def run_alert_stream(
             return
         upto = (latest - lateness_seconds * 1_000_000) // step * step
         if emitted is None or upto > emitted:
-            _emit(spark, state, rules, out, f"b{batch_id}", emitted, upto, seconds)
+            _emit(spark, state, rules, out, f"b{batch_id}", emitted, upto, seconds, touched=fresh)
             emitted = upto
+        elif emitted is not None:
+            _emit(spark, state, rules, out, f"b{batch_id}", emitted, emitted, seconds, touched=fresh)
         _record(spark, out, str(batch_id), batch_id, latest, emitted)
 
     run_available(raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/alerts"))

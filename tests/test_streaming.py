@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import Window
@@ -167,3 +168,26 @@ def test_bus_messages_take_the_raw_event_shape(spark):
     assert I.accepted_events(raw).count() == 1
     rows = messages.json_rows(bus, "docType string, channel string").collect()
     assert rows[0].docType == "Java" and rows[0].channel == "c"
+
+
+def test_alert_stream_emits_a_window_that_fires_late_once(spark, scratch_dir):
+    # Made-up messages: a count rule fires only once the late message for its window arrives.
+    rules = spark.createDataFrame(
+        [("r1", "count > 1", "numeric", None, "web", "@timestamp", "bytes", "count", None, None, 1.0, ">")],
+        "rule_id string, alert_name string, kind string, collection_id string, doc_type string, ts_field string, "
+        "field string, statistic string, search_term string, field_key string, threshold double, condition string",
+    )
+
+    def message(msg_id, ts, received):
+        payload = json.dumps({"docType": "web", "channel": "c", "bytes": 5, "@timestamp": ts})
+        return (msg_id, received, None, payload)
+
+    first = [message(1, "2024-03-09T00:00:01Z", RECEIVED_AT), message(2, "2024-03-09T05:00:00Z", RECEIVED_AT)]
+    late = [message(3, "2024-03-09T00:00:02Z", RECEIVED_AT), message(4, "2024-03-09T05:00:01Z", RECEIVED_AT)]
+    spark.createDataFrame(first, I.RAW_EVENT_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in/p0")
+    spark.createDataFrame(late, I.RAW_EVENT_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in/p1")
+    out = f"{scratch_dir}/out"
+    jobs.run_alert_stream(stream_parts(spark, f"{scratch_dir}/in", I.RAW_EVENT_SCHEMA), rules, out,
+                          lateness_seconds=3600, drain=False)
+    got = [(r.rule_id, r.window_start, r.observed) for r in jobs.read_alerts(spark, out).collect()]
+    assert got == [("r1", dt.datetime(2024, 3, 9, 0, 0, 0), 2.0)]
