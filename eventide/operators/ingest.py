@@ -75,18 +75,18 @@ def classify_events(raw: DataFrame) -> DataFrame:
     )
     stamped = F.try_to_timestamp(J.as_string(J.member(item, "$['@timestamp']")))
     ingest_ts = F.date_trunc("second", F.col("received_at").cast("timestamp"))
-    out = items.select(
+    routed = items.select(
         "*",
         _route(item, True).alias("collection"),
         doc_type.alias("doc_type"),
         F.coalesce(stamped, ingest_ts).alias("event_ts"),
-    ).withColumn("event_date", utc_date(F.col("event_ts")))
+    )
     reason = (
         F.when(F.col("bad_json"), F.lit("bad_json"))
         .when(F.col("collection").isNull(), F.lit("no_channel"))
         .when(F.col("doc_type").isNull(), F.lit("no_type"))
     )
-    return out.withColumn("reason", reason)
+    return routed.select("*", utc_date(F.col("event_ts")).alias("event_date"), reason.alias("reason"))
 
 
 def accepted_events(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from eventide.operators import search as S
 from eventide.operators.access_logs import access_records
 from eventide.operators.series import Buckets, utc
 from eventide.session import read_table, use_utc
+from eventide.sources.tables import TABLE_SCHEMAS
 
 # The busiest log collection and the parameters of the standard reports.
 BILLING_LOGS = "billing-api-logs"
@@ -26,7 +27,7 @@ FACT_TABLES = {"raw_events", "access_lines", "readings", "conn_lines", "ratings"
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, name, spread=name in FACT_TABLES)
+    return read_table(spark, data_dir, name, spread=name in FACT_TABLES, schema=TABLE_SCHEMAS.get(name))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,16 +25,20 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, schema: str | None = None
+) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``.
 
     With ``spread``, a scan that yields fewer splits than the cluster has cores
     (a small file of one row group) is redistributed round-robin so per-row work
     such as JSON parsing uses every core.  Large inputs already have more
-    splits than cores and are left as they are.
+    splits than cores and are left as they are.  A declared ``schema`` spares
+    opening file footers to infer one.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if _split_count(spark, path, df) < cores:
