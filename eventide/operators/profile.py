@@ -68,34 +68,30 @@ def field_metrics(events: DataFrame, k: int = TOP_TERMS, depth: int = MAX_DEPTH)
 
     Numeric values (long, double) get one ``numeric`` row with count, min, max
     and avg; string and boolean values get ``term`` rows for the top ``k``
-    tokens by number of events containing them.
+    tokens by number of events containing them.  One pass: every field value
+    becomes either one numeric row or one row per distinct token, and a single
+    aggregation computes both kinds before the top-k selection of terms.
     """
     values = field_values(events, depth)
-    numeric = (
-        values.filter(F.col("type").isin("long", "double"))
-        .withColumn("x", F.try_variant_get("value", "$", "double"))
-        .groupBy("doc_type", "field")
-        .agg(
-            F.count("x").alias("count"),
-            F.min("x").alias("min"),
-            F.max("x").alias("max"),
-            F.avg("x").alias("avg"),
-        )
-        .select(
-            "doc_type", "field", F.lit("numeric").alias("kind"), F.lit(None).cast("string").alias("term"),
-            "count", "min", "max", "avg",
-        )
+    numeric = F.col("type").isin("long", "double")
+    textual = F.col("type").isin("string", "boolean")
+    x = F.try_variant_get("value", "$", "double")
+    terms = F.array_distinct(tokens(J.as_text(F.col("value"))))
+    n = F.size(terms)
+    as_terms = F.arrays_zip(
+        F.array_repeat(F.lit("term"), n).alias("kind"),
+        terms.alias("term"),
+        F.array_repeat(F.lit(None).cast("double"), n).alias("x"),
     )
-    text = J.as_text(F.col("value"))
-    terms = (
-        values.filter(F.col("type").isin("string", "boolean"))
-        .select("doc_type", "field", F.explode(F.array_distinct(tokens(text))).alias("term"))
-        .groupBy("doc_type", "field", "term")
-        .agg(F.count("*").alias("count"))
+    as_number = F.array(F.struct(F.lit("numeric").alias("kind"), F.lit(None).cast("string").alias("term"), x.alias("x")))
+    no_rows = F.array().cast("array<struct<kind:string,term:string,x:double>>")
+    rows = values.select(
+        "doc_type", "field", F.inline(F.when(numeric, as_number).when(textual, as_terms).otherwise(no_rows))
     )
-    top = ranked(terms, ["doc_type", "field"], "count", "term", k).select(
-        "doc_type", "field", F.lit("term").alias("kind"), "term", "count",
-        F.lit(None).cast("double").alias("min"), F.lit(None).cast("double").alias("max"),
-        F.lit(None).cast("double").alias("avg"),
+    counted = rows.groupBy("doc_type", "field", "kind", "term").agg(
+        F.count("*").alias("count"), F.min("x").alias("min"), F.max("x").alias("max"), F.avg("x").alias("avg")
+    )
+    top = ranked(counted.filter(F.col("kind") == "term"), ["doc_type", "field"], "count", "term", k).drop("rank")
+    return counted.filter(F.col("kind") == "numeric").unionByName(top).select(
+        "doc_type", "field", "kind", "term", "count", "min", "max", "avg"
     )
-    return numeric.unionByName(top)
