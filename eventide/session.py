@@ -113,3 +113,11 @@ def count_files(spark: SparkSession, pattern: str) -> int:
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     matches = fs.globStatus(jpath)
     return 0 if matches is None else len(matches)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing directory."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())

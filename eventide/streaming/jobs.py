@@ -24,24 +24,30 @@ from pyspark.sql import functions as F
 from eventide.operators import alerts as A
 from eventide.operators import ingest as I
 from eventide.operators import readings as R
-from eventide.session import count_files, path_exists
+from eventide.session import count_files, is_directory, path_exists
 from eventide.streaming.upsert import MergeTable, run_available
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's Parquet files in ``data_dir`` read as a stream with a declared schema.
+    """The table ``<data_dir>/<name>.parquet`` read as a stream with a declared schema.
 
-    When the source holds fewer files than the cluster has cores (one small
-    file per micro-batch), rows are redistributed so per-row parsing uses every
-    core; a source of many files keeps its natural splits.
+    The table may be a folder of part files (new files are picked up as they
+    land) or a single file.  When it holds fewer files than the cluster has
+    cores, rows are redistributed so per-row parsing uses every core; a table of
+    many files keeps its natural splits.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(data_dir)
-    cores = spark.sparkContext.defaultParallelism
-    if count_files(spark, f"{data_dir.rstrip('/')}/{name}.parquet") < cores:
-        stream = stream.repartition(cores)
+    if is_directory(spark, path):
+        stream = reader.parquet(path)
+        files = count_files(spark, f"{path}/*.parquet")
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+        files = 1
+    if files < spark.sparkContext.defaultParallelism:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
 
 

@@ -191,3 +191,13 @@ def test_alert_stream_emits_a_window_that_fires_late_once(spark, scratch_dir):
                           lateness_seconds=3600, drain=False)
     got = [(r.rule_id, r.window_start, r.observed) for r in jobs.read_alerts(spark, out).collect()]
     assert got == [("r1", dt.datetime(2024, 3, 9, 0, 0, 0), 2.0)]
+
+
+def test_stream_table_reads_a_folder_of_part_files(spark, sf0001, scratch_dir):
+    raw = spark.read.parquet(f"{sf0001}/raw_events.parquet")
+    raw.repartition(3).write.parquet(f"{scratch_dir}/tables/raw_events.parquet")
+    stream = jobs.stream_table(spark, f"{scratch_dir}/tables", "raw_events", I.RAW_EVENT_SCHEMA)
+    out = f"{scratch_dir}/out"
+    jobs.run_ingest_events(stream, out)
+    stored = spark.read.parquet(f"{out}/events")
+    assert stored.count() == I.accepted_events(raw).count()
