@@ -21,6 +21,25 @@ def terms_facet(events: DataFrame, field: str, k: int = TOP_TERMS) -> DataFrame:
     return top_terms(field_tokens(field), events, k).withColumnRenamed("count", "doc_count")
 
 
+# Facets shown by default for a document type: the field whose terms are counted.
+DEFAULT_TERM_FIELDS = {"apacheAccess": "http_status", "Java": "level"}
+
+
+def default_facets(doc_type: str | None, scope: str | None = None) -> list[dict]:
+    """The default facets of a search: type and time facets without a type, else the
+    type's term facet (status for access logs, level for application logs) when it has one."""
+    scope = scope or (doc_type or "all")
+    if doc_type is None:
+        return [
+            {"scope": scope, "doc_type": None, "facet": "type", "kind": "doc_type"},
+            {"scope": scope, "doc_type": None, "facet": "time", "kind": "time"},
+        ]
+    field = DEFAULT_TERM_FIELDS.get(doc_type)
+    if field is None:
+        return []
+    return [{"scope": scope, "doc_type": doc_type, "facet": field, "kind": "terms", "field": field}]
+
+
 def exact_terms(field: str) -> Column:
     """A field's whole value as one term (keyword facet)."""
     return F.array(field_text(field))

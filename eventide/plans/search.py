@@ -136,11 +136,7 @@ def terms_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DEFAULT_FACETS = [
-    {"scope": "all", "doc_type": None, "facet": "type", "kind": "doc_type"},
-    {"scope": "all", "doc_type": None, "facet": "time", "kind": "time"},
-    {"scope": "apacheAccess", "doc_type": "apacheAccess", "facet": "http_status", "kind": "terms", "field": "http_status"},
-]
+DEFAULT_FACETS = FA.default_facets(None) + FA.default_facets("apacheAccess")
 
 
 def facet_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,12 @@ def test_relevance_matches_brute_force(spark):
     second = S.search_ranked(df, "message", "pool timeout gateway", offset=2, size=2).collect()
     assert [r.rank for r in second] == [3, 4] and [r.msg_id for r in second] == [r.msg_id for r in page[2:4]]
     assert S.hit_count(df, "message", "pool timeout gateway").first().total == len(expected)
+
+
+def test_default_facets_per_type():
+    from eventide.operators.facets import default_facets
+
+    assert [f["facet"] for f in default_facets(None)] == ["type", "time"]
+    assert [(f["scope"], f["field"]) for f in default_facets("apacheAccess")] == [("apacheAccess", "http_status")]
+    assert [f["field"] for f in default_facets("Java")] == ["level"]
+    assert default_facets("person") == []
