@@ -8,9 +8,9 @@ resume from their checkpoint after a stop without losing or repeating output:
   micro-batch under the batch id after one classification of the batch, so a
   replay rewrites only its own files;
 * file sinks (exactly once through the sink's commit log) for the fan-out copies;
-* :class:`~eventide.streaming.upsert.MergeTable` upserts in ``foreachBatch``
-  for aggregates that late rows may still change: rollups, live metrics and
-  alert windows.
+* :class:`~eventide.streaming.upsert.MergeTable` tables in ``foreachBatch``
+  for aggregates that late rows may still change (rollups, live metrics, alert
+  windows): each batch adds its partials, reads merge them per key.
 
 ``run_*`` functions process what is available now (``availableNow``) and
 return; on a cluster the same writers run with a processing-time trigger.
@@ -187,7 +187,7 @@ def run_latest_reading(stored_stream: DataFrame, out: str) -> MergeTable:
     table = latest_table(f"{out}/latest")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("id", "measurement_time", "date", "arrival_seq", "sensor_name", "measurement_value"), batch_id)
+        table.add(batch.select("id", "measurement_time", "date", "arrival_seq", "sensor_name", "measurement_value"), batch_id)
 
     run_available(stored_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/latest"))
     return table
@@ -207,7 +207,7 @@ def run_sensor_rollup(stored_stream: DataFrame, out: str, seconds: int = R.ROLLU
     table = rollup_table(f"{out}/rollups")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(R.rollup_partials(batch, seconds), batch_id)
+        table.add(R.rollup_partials(batch, seconds), batch_id)
 
     run_available(stored_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/rollups"))
     return table
@@ -243,7 +243,7 @@ def run_live_metric(events_stream: DataFrame, value, out: str, seconds: int = A.
     table = metric_table(f"{out}/metric")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(metric_partials(batch, value, seconds), batch_id)
+        table.add(metric_partials(batch, value, seconds), batch_id)
 
     run_available(events_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/metric"))
     return table
@@ -270,7 +270,7 @@ def run_live_terms(events_stream: DataFrame, terms, out: str, seconds: int = A.W
             .agg(F.count("*").alias("count"))
             .withColumn("date", I.utc_date(F.col("window_start")))
         )
-        table.upsert(partials, batch_id)
+        table.add(partials, batch_id)
 
     run_available(events_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/terms"))
     return table
@@ -321,7 +321,7 @@ def _emit(
     if touched is not None and after is not None:
         late = s.join(touched.select(*A.PARTIAL_KEYS).distinct(), A.PARTIAL_KEYS, "left_semi").filter(~newly_closed)
         candidates = candidates.unionByName(late)
-    fired = A.fire(candidates.drop("date", "_batch"), rules, seconds)
+    fired = A.fire(candidates.drop("date"), rules, seconds)
     if path_exists(spark, f"{out}/alerts"):
         # Windows emitted by other emissions; this emission's own earlier attempt is replaced.
         others = spark.read.parquet(f"{out}/alerts").filter(F.col("emit") != tag)
@@ -370,7 +370,7 @@ def run_alert_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         events = A.alert_events(I.accepted_events(batch), I.collectd_records(batch))
         partials = A.window_partials(events, rules, seconds).withColumn("date", I.utc_date(F.col("window_start")))
-        fresh = state.upsert(partials, batch_id)
+        fresh = state.add(partials, batch_id)
         seen, emitted = _progress(spark, out)
         # The latest event time of the batch, to the window: the end of its last window of current events.
         last_start = fresh.filter(F.col("events") > 0).agg(F.max(F.unix_micros("window_start"))).first()[0]

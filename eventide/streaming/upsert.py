@@ -1,15 +1,14 @@
-"""Keyed tables that micro-batches upsert into, exactly once.
+"""Keyed tables of mergeable aggregates that micro-batches add to, exactly once.
 
 Streams that must not drop late rows keep their aggregates in a table rather
-than in watermark-bounded state: each micro-batch folds its partial aggregates
-into the rows of the keys it touches.  Only the partitions (dates) a batch
-touches are read and rewritten, with dynamic partition overwrite, after the
-merged rows are checkpointed to shared storage so the rewrite never reads the
-files it replaces.
-
-Every row remembers the last batch merged into it (``_batch``).  A batch that is
-replayed after a failure is not merged again into rows that already hold it,
-so replays neither lose nor double-count.
+than in watermark-bounded state.  Each micro-batch writes only its own partial
+aggregates, one row per key it touched, under ``batch_id=<id>`` inside its
+partition (date): the write costs as much as the batch, never a rewrite of
+earlier data, and a replayed batch replaces only its own folder.  Reading the
+table merges the partials of each key with the same aggregates (sum, min, max,
+latest-by), so the table reads as one row per key whose values include every
+batch, late rows too.  The merge is a partial aggregate before the shuffle, and
+filters on the partition column prune whole dates.
 """
 
 from __future__ import annotations
@@ -48,39 +47,37 @@ class MergeTable:
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
-
     def _combine(self, rows: DataFrame) -> DataFrame:
         aggs: list[Column] = [MERGES[how](F.col(c)).alias(c) for c, how in self.merges.items()]
         for value, order in self.latest_by.items():
             aggs.append(F.max_by(F.col(value), F.col(order)).alias(value))
-        aggs.append(F.max("_batch").alias("_batch"))
         return rows.groupBy(*self.keys, self.partition).agg(*aggs)
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Fold one micro-batch of partials (same columns as the table) into the table.
+    def partials(self, spark: SparkSession) -> DataFrame:
+        """Every batch's partial rows, with their ``batch_id``."""
+        return spark.read.parquet(self.path)
+
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """One merged row per key; ``where`` (on the partition column or keys) filters before merging."""
+        rows = self.partials(spark)
+        if where is not None:
+            rows = rows.filter(where)
+        return self._combine(rows)
 
-        Returns the batch's own combined partials, checkpointed, for follow-up work.
-        """
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add one micro-batch of partials (the table's columns); returns them as written."""
         spark = batch.sparkSession
-        fresh = self._combine(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
-        fresh = fresh.checkpoint(eager=True)
-        if self.exists(spark):
-            touched = [r[0] for r in fresh.select(self.partition).distinct().collect()]
-            existing = self.read(spark).filter(F.col(self.partition).isin(touched))
-            applied = existing.filter(F.col("_batch") >= batch_id).select(*self.keys)
-            pending = fresh.join(applied, self.keys, "left_anti")
-            merged = self._combine(existing.unionByName(pending)).checkpoint(eager=True)
-        else:
-            merged = fresh
         (
-            merged.write.mode("overwrite")
+            self._combine(batch)
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
+            .partitionBy(self.partition, "batch_id")
             .parquet(self.path)
         )
-        return fresh
+        if not self.exists(spark):
+            return self._combine(batch).limit(0)
+        return self.partials(spark).filter(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def run_available(writer) -> None:
