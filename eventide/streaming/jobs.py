@@ -333,11 +333,21 @@ def _emit(
 _PROGRESS_SCHEMA = "batch_id long, max_event_us long, emitted_through_us long"
 
 
-def _progress(spark: SparkSession, out: str) -> tuple[int | None, int | None]:
+def _progress(spark: SparkSession, out: str, batch_id: int | None = None) -> tuple[int | None, int | None]:
+    """Latest event time seen and emission bound so far.
+
+    Each record is cumulative, so the previous batch's record suffices; after a
+    restart or a drain every record is read once.
+    """
     path = f"{out}/progress"
-    if not path_exists(spark, path):
+    previous = f"{path}/batch={batch_id - 1}" if batch_id else None
+    if previous is not None and path_exists(spark, previous):
+        source = spark.read.schema(_PROGRESS_SCHEMA).parquet(previous)
+    elif path_exists(spark, path):
+        source = spark.read.parquet(path)
+    else:
         return None, None
-    row = spark.read.parquet(path).agg(F.max("max_event_us"), F.max("emitted_through_us")).first()
+    row = source.agg(F.max("max_event_us"), F.max("emitted_through_us")).first()
     return row[0], row[1]
 
 
@@ -371,7 +381,7 @@ def run_alert_stream(
         events = A.alert_events(I.accepted_events(batch), I.collectd_records(batch))
         partials = A.window_partials(events, rules, seconds).withColumn("date", I.utc_date(F.col("window_start")))
         fresh = state.add(partials, batch_id)
-        seen, emitted = _progress(spark, out)
+        seen, emitted = _progress(spark, out, batch_id)
         # The latest event time of the batch, to the window: the end of its last window of current events.
         last_start = fresh.filter(F.col("events") > 0).agg(F.max(F.unix_micros("window_start"))).first()[0]
         batch_max = None if last_start is None else last_start + step
