@@ -315,11 +315,19 @@ def _emit(
     not emitted before: those ending in ``(after, upto]`` and, when given, the ``touched``
     windows a late row has just updated."""
     step = seconds * 1_000_000
-    s = state.read(spark).filter(F.col("window_start") <= _at(upto - step))
+    closed_until = F.col("window_start") <= _at(upto - step)
+    dates = F.col("date") <= F.to_date(_at(upto - step))
+    if after is not None:
+        dates = dates & (F.col("date") >= F.to_date(_at(after)))
     newly_closed = F.col("window_start") >= _at(after) if after is not None else F.lit(True)
-    candidates = s.filter(newly_closed)
+    candidates = state.read(spark, where=dates).filter(closed_until & newly_closed)
     if touched is not None and after is not None:
-        late = s.join(touched.select(*A.PARTIAL_KEYS).distinct(), A.PARTIAL_KEYS, "left_semi").filter(~newly_closed)
+        touched_dates = [r[0] for r in touched.select("date").distinct().collect()]
+        late = (
+            state.read(spark, where=F.col("date").isin(touched_dates))
+            .join(touched.select(*A.PARTIAL_KEYS).distinct(), A.PARTIAL_KEYS, "left_semi")
+            .filter(closed_until & ~newly_closed)
+        )
         candidates = candidates.unionByName(late)
     fired = A.fire(candidates.drop("date"), rules, seconds)
     if path_exists(spark, f"{out}/alerts"):
