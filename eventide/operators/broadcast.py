@@ -1,0 +1,22 @@
+"""Broadcast only what is checked to be small.
+
+Registries such as the namespace, alert rules and plugin scopes are small by
+design, but nothing stops one from growing.  ``bounded_broadcast`` counts at
+most ``max_rows + 1`` rows (a bounded job) and broadcasts the side only within
+the bound; beyond it the join is left to Spark's size-checked join selection
+(a shuffle join when the side is large).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

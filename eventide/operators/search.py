@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json_values as J
 from eventide.functions.tokens import matches_any, query_tokens, tokens
+from eventide.operators.broadcast import bounded_broadcast
 from eventide.operators.series import Buckets, closed_range, count_series
 
 HITS_PER_PAGE = 10
@@ -52,7 +53,7 @@ def in_collections(events: DataFrame, collections: DataFrame) -> DataFrame:
     The namespace is a small fixed registry, so it is broadcast into a semi join.
     """
     ids = collections.select(F.col("collection_id").alias("collection")).distinct()
-    return events.join(F.broadcast(ids), "collection", "left_semi")
+    return events.join(bounded_broadcast(ids), "collection", "left_semi")
 
 
 def scope_events(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import readings as R
+from eventide.operators.broadcast import bounded_broadcast
 from eventide.operators import series as TS
 from eventide.plans.common import BILLING_SENSORS, STORED_READINGS_SQL, TWO_DAYS, stored_readings, table
 from eventide.session import work_path
@@ -75,7 +76,9 @@ def collection_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored readings of every sensor registered to the billing-api-sensors collection."""
     ns = table(spark, data_dir, "namespaces").filter(F.col("collection_name") == BILLING_SENSORS)
     sensors = table(spark, data_dir, "sensors")
-    members = sensors.join(F.broadcast(ns.select("collection_id")), F.array_contains("collection_ids", F.col("collection_id")), "left_semi")
+    members = sensors.join(
+        bounded_broadcast(ns.select("collection_id")), F.array_contains("collection_ids", F.col("collection_id")), "left_semi"
+    )
     return stored_readings(spark, data_dir).join(members.select(F.col("sensor_id").alias("id")), "id", "left_semi").select(
         "arrival_seq", "id", "sensor_name", "measurement_time", "measurement_value"
     )
