@@ -121,3 +121,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a directory."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]

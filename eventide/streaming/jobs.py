@@ -172,6 +172,19 @@ def run_ingest_readings(readings_stream: DataFrame, sensors: DataFrame, out: str
 # Keyed upserts
 
 
+COMPACT_EVERY = 500
+
+
+def fold(table: MergeTable, partials: DataFrame, batch_id: int, compact_every: int | None = None) -> DataFrame:
+    """Add a micro-batch's partials and, every ``compact_every`` batches (default ``COMPACT_EVERY``),
+    fold the table into a snapshot."""
+    fresh = table.add(partials, batch_id)
+    compact_every = COMPACT_EVERY if compact_every is None else compact_every
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        table.compact(partials.sparkSession)
+    return fresh
+
+
 def latest_table(path: str) -> MergeTable:
     """Stored readings keyed by sensor and second; the latest arrival wins."""
     return MergeTable(
@@ -187,7 +200,7 @@ def run_latest_reading(stored_stream: DataFrame, out: str) -> MergeTable:
     table = latest_table(f"{out}/latest")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch.select("id", "measurement_time", "date", "arrival_seq", "sensor_name", "measurement_value"), batch_id)
+        fold(table, batch.select("id", "measurement_time", "date", "arrival_seq", "sensor_name", "measurement_value"), batch_id)
 
     run_available(stored_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/latest"))
     return table
@@ -207,7 +220,7 @@ def run_sensor_rollup(stored_stream: DataFrame, out: str, seconds: int = R.ROLLU
     table = rollup_table(f"{out}/rollups")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.add(R.rollup_partials(batch, seconds), batch_id)
+        fold(table, R.rollup_partials(batch, seconds), batch_id)
 
     run_available(stored_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/rollups"))
     return table
@@ -243,7 +256,7 @@ def run_live_metric(events_stream: DataFrame, value, out: str, seconds: int = A.
     table = metric_table(f"{out}/metric")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.add(metric_partials(batch, value, seconds), batch_id)
+        fold(table, metric_partials(batch, value, seconds), batch_id)
 
     run_available(events_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/metric"))
     return table
@@ -270,7 +283,7 @@ def run_live_terms(events_stream: DataFrame, terms, out: str, seconds: int = A.W
             .agg(F.count("*").alias("count"))
             .withColumn("date", I.utc_date(F.col("window_start")))
         )
-        table.add(partials, batch_id)
+        fold(table, partials, batch_id)
 
     run_available(events_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/terms"))
     return table
@@ -388,7 +401,7 @@ def run_alert_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         events = A.alert_events(I.accepted_events(batch), I.collectd_records(batch))
         partials = A.window_partials(events, rules, seconds).withColumn("date", I.utc_date(F.col("window_start")))
-        fresh = state.add(partials, batch_id)
+        fresh = fold(state, partials, batch_id)
         seen, emitted = _progress(spark, out, batch_id)
         # The latest event time of the batch, to the window: the end of its last window of current events.
         last_start = fresh.filter(F.col("events") > 0).agg(F.max(F.unix_micros("window_start"))).first()[0]

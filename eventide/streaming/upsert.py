@@ -9,6 +9,12 @@ table merges the partials of each key with the same aggregates (sum, min, max,
 latest-by), so the table reads as one row per key whose values include every
 batch, late rows too.  The merge is a partial aggregate before the shuffle, and
 filters on the partition column prune whole dates.
+
+``compact`` folds every batch so far into one snapshot, written to a new folder
+and marked complete by Spark's success file; reads then take the latest
+complete snapshot plus only the batches after it, so read cost stays bounded
+on a stream that runs for months.  Nothing is deleted: the folded batch
+folders stay until an operator purges them.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import path_exists
+from eventide.session import list_names, path_exists
 
 MERGES = {
     "sum": F.sum,
@@ -51,19 +57,62 @@ class MergeTable:
         aggs: list[Column] = [MERGES[how](F.col(c)).alias(c) for c, how in self.merges.items()]
         for value, order in self.latest_by.items():
             aggs.append(F.max_by(F.col(value), F.col(order)).alias(value))
+        # Ordering columns are kept (as their maximum) so later merges can order again.
+        for order in sorted(set(self.latest_by.values()) - set(self.merges)):
+            aggs.append(F.max(F.col(order)).alias(order))
         return rows.groupBy(*self.keys, self.partition).agg(*aggs)
 
     def partials(self, spark: SparkSession) -> DataFrame:
         """Every batch's partial rows, with their ``batch_id``."""
         return spark.read.parquet(self.path)
 
+    @property
+    def snapshots(self) -> str:
+        # A folder starting with "_" is skipped when the batches are read.
+        return f"{self.path}/_compacted"
+
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        """The last batch folded into a complete snapshot, if any."""
+        if not path_exists(spark, self.snapshots):
+            return None
+        done = [
+            int(name.split("=", 1)[1])
+            for name in list_names(spark, self.snapshots)
+            if name.startswith("upto=") and path_exists(spark, f"{self.snapshots}/{name}/_SUCCESS")
+        ]
+        return max(done) if done else None
+
+    def _rows(self, spark: SparkSession, snapshot: int | None, until: int | None = None) -> DataFrame:
+        """The snapshot's rows (if any) and the partial rows of later batches (up to ``until``)."""
+        batches = self.partials(spark)
+        if snapshot is not None:
+            batches = batches.filter(F.col("batch_id") > snapshot)
+        if until is not None:
+            batches = batches.filter(F.col("batch_id") <= until)
+        batches = batches.drop("batch_id")
+        if snapshot is None:
+            return batches
+        return spark.read.parquet(f"{self.snapshots}/upto={snapshot}").unionByName(batches)
+
     def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """One merged row per key; ``where`` (on the partition column or keys) filters before merging."""
-        rows = self.partials(spark)
+        rows = self._rows(spark, self.latest_snapshot(spark))
         if where is not None:
             rows = rows.filter(where)
         return self._combine(rows)
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold every batch written so far into a new snapshot; returns the last batch it covers."""
+        if not self.exists(spark):
+            return None
+        upto = self.partials(spark).agg(F.max("batch_id")).first()[0]
+        last = self.latest_snapshot(spark)
+        if upto is None or upto == last:
+            return upto
+        merged = self._combine(self._rows(spark, last, until=upto))
+        merged.write.partitionBy(self.partition).parquet(f"{self.snapshots}/upto={upto}")
+        return upto
+
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add one micro-batch of partials (the table's columns); returns them as written."""
         spark = batch.sparkSession

@@ -201,3 +201,49 @@ def test_stream_table_reads_a_folder_of_part_files(spark, sf0001, scratch_dir):
     jobs.run_ingest_events(stream, out)
     stored = spark.read.parquet(f"{out}/events")
     assert stored.count() == I.accepted_events(raw).count()
+
+
+def test_compaction_keeps_reads_unchanged(spark, scratch_dir):
+    from eventide.streaming.upsert import MergeTable
+
+    table = MergeTable(
+        path=f"{scratch_dir}/t", keys=["k"], partition="date",
+        merges={"n": "sum", "lo": "min"}, latest_by={"v": "seq"},
+    )
+    schema = "k string, date date, n bigint, lo double, seq bigint, v string"
+    day = dt.date(2024, 3, 9)
+    batches = [
+        [("a", day, 1, 5.0, 1, "x"), ("b", day, 2, 1.0, 2, "y")],
+        [("a", day, 3, 2.0, 3, "z")],
+        [("c", day, 1, 9.0, 4, "w"), ("a", day, 1, 7.0, 5, "q")],
+    ]
+    for i, rows in enumerate(batches[:2]):
+        table.add(spark.createDataFrame(rows, schema), i)
+    before = sorted(table.read(spark).collect())
+    assert table.compact(spark) == 1 and table.latest_snapshot(spark) == 1
+    assert sorted(table.read(spark).collect()) == before
+    table.add(spark.createDataFrame(batches[2], schema), 2)
+    got = {r.k: (r.n, r.lo, r["seq"], r.v) for r in table.read(spark).collect()}
+    assert got == {"a": (5, 2.0, 5, "q"), "b": (2, 1.0, 2, "y"), "c": (1, 9.0, 4, "w")}
+    assert table.compact(spark) == 2
+    assert {r.k: (r.n, r.lo, r["seq"], r.v) for r in table.read(spark).collect()} == got
+    # A replayed batch rewrites only its own folder.
+    table.add(spark.createDataFrame(batches[2], schema), 2)
+    assert {r.k: (r.n, r.lo, r["seq"], r.v) for r in table.read(spark).collect()} == got
+
+
+def test_rollup_stream_with_compaction_after_every_batch(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    batches = [
+        [(1, "a", 0, 1.0), (2, "a", 3, 5.0)],
+        [(3, "a", 1, -3.0), (4, "b", 16, 2.0)],
+        [(5, "a", 2, None), (6, "b", 29, 8.0)],
+    ]
+    schema = "arrival_seq bigint, sensor_name string, id string, date date, measurement_time timestamp, measurement_value double"
+    for i, rows in enumerate(batches):
+        _stored_readings(spark, rows).coalesce(1).write.parquet(f"{scratch_dir}/in/part{i}")
+    table = jobs.run_sensor_rollup(stream_parts(spark, f"{scratch_dir}/in", schema), f"{scratch_dir}/out")
+    assert table.latest_snapshot(spark) == 2
+    got = R.finish_rollups(table.read(spark)).select(*R.ROLLUP_COLUMNS)
+    everything = _stored_readings(spark, [r for b in batches for r in b])
+    assert same(got, R.sensor_rollup(everything).select(*R.ROLLUP_COLUMNS))
