@@ -43,10 +43,23 @@ def flatten_fields(body: Column, depth: int = MAX_DEPTH) -> Column:
     return F.concat(*levels)
 
 
+# The flattening of the ``body`` column, built once per Spark application and depth:
+# the expression is the same for every query and costs many JVM calls to build.
+_BODY_FLATTENING: dict[tuple[str, int], Column] = {}
+
+
+def flatten_body(spark, depth: int = MAX_DEPTH) -> Column:
+    """``flatten_fields`` of the ``body`` column, reused across queries of one application."""
+    key = (spark.sparkContext.applicationId, depth)
+    if key not in _BODY_FLATTENING:
+        _BODY_FLATTENING[key] = flatten_fields(F.col("body"), depth)
+    return _BODY_FLATTENING[key]
+
+
 def field_values(events: DataFrame, depth: int = MAX_DEPTH) -> DataFrame:
     """One row per event field: the event's keys plus ``field``, ``value`` and ``type``."""
     pairs = events.select(
-        "msg_id", "elem", "collection", "doc_type", F.inline(flatten_fields(F.col("body"), depth))
+        "msg_id", "elem", "collection", "doc_type", F.inline(flatten_body(events.sparkSession, depth))
     )
     return pairs.withColumn("type", J.json_type(F.col("value"))).filter(F.col("type").isNotNull())
 
