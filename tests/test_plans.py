@@ -88,3 +88,21 @@ def test_cross_join_refuses_a_large_side(spark):
     with pytest.raises(ValueError):
         join_cross(spark.range(3), spark.range(20), max_right_rows=10)
     assert join_cross(spark.range(3), spark.range(4), max_right_rows=10).count() == 12
+
+
+def test_operators_run_on_the_event_store(spark, sf0001, scratch_dir):
+    from eventide.operators import series as TS
+    from eventide.sources.event_store import read_event_store
+
+    raw = spark.read.parquet(f"{sf0001}/raw_events.parquet")
+    jobs.run_ingest_events(jobs.stream_table(spark, sf0001, "raw_events", I.RAW_EVENT_SCHEMA), scratch_dir)
+    store = read_event_store(spark, f"{scratch_dir}/events")
+    from_raw = I.accepted_events(raw)
+    b = TS.Buckets(dt.datetime(2024, 3, 9, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc))
+    series = [TS.count_series(df, F.col("event_ts"), b).collect() for df in (store, from_raw)]
+    assert series[0] == series[1]
+    one = from_raw.select("collection").first()[0]
+    scoped = store.filter(F.col("collection") == one)
+    text = scoped._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in text and "collection" in text.split("PartitionFilters: [", 1)[1][:300]
+    assert scoped.count() == from_raw.filter(F.col("collection") == one).count()
