@@ -106,3 +106,10 @@ def test_operators_run_on_the_event_store(spark, sf0001, scratch_dir):
     text = scoped._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in text and "collection" in text.split("PartitionFilters: [", 1)[1][:300]
     assert scoped.count() == from_raw.filter(F.col("collection") == one).count()
+
+
+def test_event_parsing_has_no_interpreted_lambdas(spark, sf001):
+    from eventide.plans.common import events
+
+    text = events(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction" not in text.lower()
