@@ -51,6 +51,23 @@ def sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.finish_rollups(t.read(spark)).select(*R.ROLLUP_COLUMNS)
 
 
+def sensor_live_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest sensor's readings per 15-second interval of the live reading stream:
+    readings, count, min, max and avg of their values (a live sensor panel)."""
+    sensors = table(spark, data_dir, "sensors")
+    busiest = R.busiest_sensor(stored_readings(spark, data_dir)).first()
+    out = work_path(spark, "sensor_live_metric", data_dir)
+    stored = R.stored_readings(_readings_stream(spark, data_dir), sensors)
+    one = stored.filter(F.col("id") == F.lit(busiest["id"] if busiest else None)).withColumnRenamed(
+        "measurement_time", "event_ts"
+    )
+    t = jobs.run_live_metric(one, F.col("measurement_value"), out)
+    avg = F.when(F.col("count") > 0, F.col("sum") / F.col("count"))
+    return t.read(spark).select(
+        "window_start", F.col("doc_count").alias("readings"), "count", "min", "max", avg.alias("avg")
+    )
+
+
 def _busiest(stored: DataFrame) -> DataFrame:
     return F.broadcast(R.busiest_sensor(stored))
 
@@ -167,3 +184,10 @@ SELECT id, window_start, avg, CAST(rank AS INTEGER) AS rank FROM (
     SELECT id, window_start, avg, row_number() OVER (PARTITION BY id ORDER BY window_start DESC) AS rank FROM rollups)
 WHERE rank <= 20
 """
+
+BUSIEST_SENSOR_PER_INTERVAL_SQL = STORED_READINGS_SQL + f"""
+SELECT make_timestamp(epoch_us(measurement_time) // 15000000 * 15000000) AS window_start, count(*) AS readings,
+       count(measurement_value) AS count, min(measurement_value) AS min, max(measurement_value) AS max,
+       avg(measurement_value) AS avg
+FROM stored WHERE id = {_BUSIEST} GROUP BY 1
+"""

@@ -51,6 +51,7 @@ CASES = [
     (sensors.collection_readings, sensors.BILLING_SENSOR_READINGS_SQL),
     (sensors.sensor_stats_series, sensors.BUSIEST_SENSOR_STATS_SQL),
     (sensors.trailing_points, sensors.LATEST_TWENTY_ROLLUPS_SQL),
+    (sensors.sensor_live_metric, sensors.BUSIEST_SENSOR_PER_INTERVAL_SQL),
     (access.access_bytes_series, access.RESPONSE_SIZE_STATS_SQL),
     (access.access_status_series, access.TOP_STATUSES_PER_BUCKET_SQL),
     (access.collectd_metric_series, access.USER_CPU_STATS_SQL),
