@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import embeddings, line_dedup, minhash, mixing, packing, passages, quality, secrets, tokens, warc
+from eventide.llm import embeddings, line_dedup, minhash, mixing, packing, passages, personal, quality, secrets, tokens, warc
 from eventide.llm.common import saved
 from eventide.llm.lines import kept_text, text_lines
 from eventide.session import read_table, run_path
@@ -37,6 +37,23 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the strict finds' places, and all places."""
+    found = personal.find_personal(read_table(spark, data_dir, "documents"))
+
+    def number(kind: str):
+        return F.size(F.filter("known", lambda s: s["kind"] == personal.KINDS.index(kind))).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans):
+        names = F.array(*[F.lit(k) for k in personal.KINDS])
+        return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[number(k) for k in personal.KINDS], F.sha2(listed(F.col("known")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.concat("known", "tagged")).alias("spans"), F.size("tagged").cast("bigint").alias("n_tagged"),
+    )
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents repeated so that small sources weigh more, in random order, with each copy's number."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"), copy_col="copy")
