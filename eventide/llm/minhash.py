@@ -17,7 +17,8 @@ from eventide.llm.blocks import paired_blocks
 from eventide.llm.common import saved
 from eventide.llm.components import connected_components
 
-COORDINATES = 256
+COORDINATES = 512
+QUICK = 256  # coordinates that a first look at a pair takes
 BANDS, ROWS = 32, 4
 _EMPTY = np.uint64(2**64 - 1)
 _SALTS = np.random.default_rng(5).integers(1, 2**63, size=2 * COORDINATES, dtype=np.uint64)
@@ -118,7 +119,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").filter(similar("_a", "_b")).select("a", "b")
 
 
-def _close_pairs(buckets: DataFrame, at_least: float) -> DataFrame:
+def _least(share: float, coordinates: int) -> float:
+    """The number of equal coordinates that a pair of this similarity has but for 3 cases in a million."""
+    return coordinates * share - 4.5 * math.sqrt(coordinates * share * (1 - share))
+
+
+def _close_pairs(buckets: DataFrame, share: float) -> DataFrame:
     """Pairs (a, b) of a bucket that lie in different components and may be similar by their sketches."""
     node_type = buckets.schema["node"].dataType.simpleString()
 
@@ -129,10 +135,12 @@ def _close_pairs(buckets: DataFrame, at_least: float) -> DataFrame:
         asking = np.flatnonzero(table["_ask_part"].fill_null(-1).to_numpy() == row)
         others = np.flatnonzero(table["_part"].to_numpy() == column)
         equal = np.zeros((len(asking), len(others)), np.uint16)
-        for k in range(COORDINATES):
+        for k in range(QUICK):
             equal += sketches[asking, k][:, None] == sketches[others, k][None, :]
-        i, j = np.nonzero((equal >= at_least * COORDINATES) & (components[asking][:, None] != components[others][None, :]))
+        i, j = np.nonzero((equal >= _least(share, QUICK)) & (components[asking][:, None] != components[others][None, :]))
         a, b = asking[i], others[j]
+        close = (sketches[a] == sketches[b]).sum(axis=1) >= _least(share, COORDINATES)
+        a, b = a[close], b[close]
         shared = (sketches[a, : BANDS * ROWS] == sketches[b, : BANDS * ROWS]).reshape(-1, BANDS, ROWS).all(2)
         first = shared.argmax(1) == band  # each pair comes from the first band that it shares
         a, b = nodes[a[first]], nodes[b[first]]
@@ -198,9 +206,7 @@ def near_duplicates(
     rest = buckets.join(placed, "node").join(hub_components, "key").withColumn("asks", F.col("component") != F.col("main"))
     unsettled = rest.groupBy("key").agg(F.bool_or("asks").alias("any")).filter("any").select("key")
     rest = rest.join(unsettled, "key").join(classes.select("node", "sketch"), "node").select("key", "band", "node", "component", "sketch", "asks")
-    share = percent / 100
-    at_least = share - 4.5 * math.sqrt(share * (1 - share) / COORDINATES)
-    more = saved(_verified(_close_pairs(rest, at_least), sets, percent), "similar_pairs")
+    more = saved(_verified(_close_pairs(rest, percent / 100), sets, percent), "similar_pairs")
 
     components = connected_components(links.union(more)).withColumnRenamed("id", "_id")
     labelled = classes.join(components, F.col("node") == F.col("_id"), "left").select(
