@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space at either end (Java regex with Unicode character classes).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Looking behind, a run of blanks inside the text is tried once and not from each of its blanks.
+_EDGE_SPACE = r"(?U)^\s+|(?<!\s)\s++$"
 
 
 def strip(c: Column) -> Column:

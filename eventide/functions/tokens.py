@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Token rule: letters, digits and underscore, joined by an apostrophe or a dot.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]+(?:['.][\p{L}\p{N}_]+)*"
+# Possessive, so that a value of many thousand joined parts needs no backtracking stack.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]++(?:['.][\p{L}\p{N}_]++)*+"
 
 
 def tokens(text: Column) -> Column:

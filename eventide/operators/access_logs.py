@@ -30,7 +30,7 @@ _TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and ``parsed`` true when it is a valid record."""
-    text = F.regexp_replace(F.col("line"), r"\s+$", "")
+    text = F.regexp_replace(F.col("line"), r"(?<!\s)\s++$|^\s++$", "")
 
     def group(i: int):
         return F.regexp_extract(F.col("_text"), COMBINED_LINE, i)

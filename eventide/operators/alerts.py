@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json_values as J
 from eventide.functions.tokens import tokens
-from eventide.operators.broadcast import bounded_broadcast
 
 WINDOW_SECONDS = 15
 ALERT_COLUMNS = ["rule_id", "window_start", "window_end", "observed", "threshold"]
@@ -71,7 +70,7 @@ def window_partials(events: DataFrame, rules: DataFrame, seconds: int = WINDOW_S
         F.col("field").alias("_field"), F.col("search_term").alias("_search"), F.col("field_key").alias("_key"),
     )
     scoped = events.join(
-        bounded_broadcast(r),
+        r,
         (events["doc_type"] == r["_rule_type"])
         & (r["_rule_collection"].isNull() | (events["collection"] == r["_rule_collection"])),
         "inner",
@@ -156,7 +155,7 @@ def fire(partials: DataFrame, rules: DataFrame, seconds: int = WINDOW_SECONDS) -
     side is null when the adjacent previous window held none.
     """
     r = rules.select("rule_id", "kind", "statistic", "field_key", "threshold", "condition")
-    p = partials.filter(F.col("events") > 0).join(bounded_broadcast(r), "rule_id")
+    p = partials.filter(F.col("events") > 0).join(r, "rule_id")
     relative = F.col("kind") == "relative"
     stat_name = F.when(relative, F.col("field_key")).otherwise(F.col("statistic"))
     previous = F.when(F.col("prev_events") > 0, _statistic(stat_name, "prev_"))

@@ -23,7 +23,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.broadcast import bounded_broadcast
 
 SCOPE_KINDS = {
     "collection": "collection_id",
@@ -64,7 +63,7 @@ def plugin_reach(plugin_scopes: DataFrame, namespaces: DataFrame) -> DataFrame:
 def enrich_scoped(events: DataFrame, plugin_scopes: DataFrame, namespaces: DataFrame) -> DataFrame:
     """One row per event and plugin that applies to it."""
     reach = plugin_reach(plugin_scopes, namespaces)
-    return events.join(bounded_broadcast(reach), ["doc_type", "collection"], "inner").select(
+    return events.join(reach, ["doc_type", "collection"], "inner").select(
         "msg_id", "elem", "plugin_id", "plugin_name"
     )
 
@@ -87,7 +86,7 @@ def apply_scoped(
         .select("doc_type", "collection", F.lit(True).alias("_applies"))
         .distinct()
     )
-    flagged = events.join(bounded_broadcast(reach), ["doc_type", "collection"], "left")
+    flagged = events.join(reach, ["doc_type", "collection"], "left")
     applies = F.coalesce(F.col("_applies"), F.lit(False))
     out = flagged
     for column, expr in changes.items():

@@ -28,9 +28,13 @@ def utc_date(ts: Column) -> Column:
 
 
 def epoch_to_timestamp(v: Column) -> Column:
-    """A JSON number of epoch seconds to a timestamp, rounded half away from zero to the microsecond."""
+    """A JSON number of epoch seconds to a timestamp, rounded half away from zero to the microsecond.
+
+    A time after the year 9999 or before the year 1, such as milliseconds taken for seconds, gives null.
+    """
     seconds = F.try_variant_get(v, "$", "decimal(38,6)")
-    return F.timestamp_micros((seconds * F.lit(1_000_000)).cast("bigint"))
+    known = seconds.between(F.lit(-62_135_596_800), F.lit(253_402_300_799))
+    return F.timestamp_micros((F.when(known, seconds) * F.lit(1_000_000)).cast("bigint"))
 
 
 def message_items(raw: DataFrame) -> DataFrame:
@@ -192,7 +196,7 @@ def app_log_levels(events: DataFrame) -> DataFrame:
     event's own ``level`` field.
     """
     message = J.as_string(J.member(F.col("body"), "$['message']"))
-    words = F.split(F.regexp_replace(message, r"^\s+|\s+$", ""), r"\s+")
+    words = F.split(F.regexp_replace(message, r"^\s+|(?<!\s)\s++$", ""), r"\s+")
     level = F.when(F.size(words) >= 3, F.get(words, 2)).otherwise(
         J.as_string(J.member(F.col("body"), "$['level']"))
     )

@@ -158,8 +158,8 @@ def als_model(ratings: DataFrame, model_dir: str, rank: int = 10, iterations: in
     )
 
 
-def kmeans_clusters(records: DataFrame, k: int = 2, iterations: int = 10, seed: int = 11) -> tuple[DataFrame, DataFrame]:
-    """Cluster complete records from random initial centers.
+def kmeans_clusters(records: DataFrame, k: int = 2, iterations: int = 10, seed: int = 11, starts: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Cluster complete records, keeping the cheapest of several random starts.
 
     Returns the assignments ``(line_id, cluster, center, distance)`` and a
     one-row cost report with both the sum of squared distances and the sum of
@@ -169,9 +169,11 @@ def kmeans_clusters(records: DataFrame, k: int = 2, iterations: int = 10, seed:
     """
     points = complete_rows(records).select("line_id", array_to_vector("features").alias("v")).persist()
     try:
-        model = KMeans(
-            k=k, maxIter=iterations, initMode="random", seed=seed, featuresCol="v", predictionCol="cluster"
-        ).fit(points)
+        models = [
+            KMeans(k=k, maxIter=iterations, initMode="random", seed=seed + i, featuresCol="v", predictionCol="cluster").fit(points)
+            for i in range(starts)
+        ]
+        model = min(models, key=lambda m: m.summary.trainingCost)
         centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
         assigned = model.transform(points).select("line_id", F.col("cluster").cast("int").alias("cluster"), "v")
         with_x = assigned.withColumn("center", F.get(centers, F.col("cluster"))).withColumn("x", vector_to_array("v"))

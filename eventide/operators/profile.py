@@ -2,8 +2,8 @@
 
 A body is flattened to ``(field, value)`` pairs with dotted paths for keys of
 nested objects (the object itself is a field too; arrays are not entered).
-Flattening is one projection of nested higher-order functions, unrolled to a
-fixed nesting depth, followed by one ``inline`` - a single pass with no join.
+Flattening is one projection of nested higher-order functions, unrolled as deep
+as the events are nested, followed by one ``inline`` - a single pass with no join.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from eventide.functions import json_values as J
 from eventide.functions.tokens import tokens
 from eventide.operators.series import TOP_TERMS, ranked
 
-MAX_DEPTH = 12
+FIRST_DEPTH = 4
 
 _ENTRY = "array<struct<field:string,value:variant>>"
 
@@ -33,50 +33,52 @@ def _children(prefix: Column | None, v: Column) -> Column:
     return F.coalesce(out, F.array().cast(_ENTRY))
 
 
-def flatten_fields(body: Column, depth: int = MAX_DEPTH) -> Column:
-    """All ``(field, value)`` pairs of a body down to ``depth`` levels of objects."""
+def _levels(body: Column, depth: int) -> list[Column]:
+    """The ``(field, value)`` pairs of each of the first ``depth`` levels of objects."""
     level = _children(None, body)
     levels = [level]
     for _ in range(depth - 1):
         level = F.flatten(F.transform(level, lambda e: _children(e["field"], e["value"])))
         levels.append(level)
-    return F.concat(*levels)
+    return levels
 
 
-# The flattening of the ``body`` column, built once per Spark application and depth:
-# the expression is the same for every query and costs many JVM calls to build.
-_BODY_FLATTENING: dict[tuple[str, int], Column] = {}
+def nesting_depth(events: DataFrame) -> int:
+    """Enough levels for every event: the depth doubles until no object is left below it."""
+    depth = FIRST_DEPTH
+    while True:
+        below = F.exists(_levels(F.col("body"), depth)[-1], lambda e: F.size(_children(None, e["value"])) > 0)
+        if events.select("body").filter(below).isEmpty():
+            return depth
+        depth *= 2
 
 
-def flatten_body(spark, depth: int = MAX_DEPTH) -> Column:
-    """``flatten_fields`` of the ``body`` column, reused across queries of one application."""
-    key = (spark.sparkContext.applicationId, depth)
-    if key not in _BODY_FLATTENING:
-        _BODY_FLATTENING[key] = flatten_fields(F.col("body"), depth)
-    return _BODY_FLATTENING[key]
+def flatten_body(events: DataFrame) -> Column:
+    """All ``(field, value)`` pairs of the ``body`` column, at every depth."""
+    return F.concat(*_levels(F.col("body"), nesting_depth(events)))
 
 
-def field_values(events: DataFrame, depth: int = MAX_DEPTH) -> DataFrame:
+def field_values(events: DataFrame) -> DataFrame:
     """One row per event field: the event's keys plus ``field``, ``value`` and ``type``."""
     pairs = events.select(
-        "msg_id", "elem", "collection", "doc_type", F.inline(flatten_body(events.sparkSession, depth))
+        "msg_id", "elem", "collection", "doc_type", F.inline(flatten_body(events))
     )
     return pairs.withColumn("type", J.json_type(F.col("value"))).filter(F.col("type").isNotNull())
 
 
-def field_catalog(events: DataFrame, depth: int = MAX_DEPTH) -> DataFrame:
+def field_catalog(events: DataFrame) -> DataFrame:
     """Document types per collection, their fields and the types those fields hold.
 
     More than one type row for a field marks a type conflict.
     """
     return (
-        field_values(events, depth)
+        field_values(events)
         .groupBy("collection", "doc_type", "field", "type")
         .agg(F.count("*").alias("doc_count"))
     )
 
 
-def field_metrics(events: DataFrame, k: int = TOP_TERMS, depth: int = MAX_DEPTH) -> DataFrame:
+def field_metrics(events: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     """Default metrics for every field at once.
 
     Numeric values (long, double) get one ``numeric`` row with count, min, max
@@ -85,7 +87,7 @@ def field_metrics(events: DataFrame, k: int = TOP_TERMS, depth: int = MAX_DEPTH)
     becomes either one numeric row or one row per distinct token, and a single
     aggregation computes both kinds before the top-k selection of terms.
     """
-    values = field_values(events, depth)
+    values = field_values(events)
     numeric = F.col("type").isin("long", "double")
     textual = F.col("type").isin("string", "boolean")
     x = F.try_variant_get("value", "$", "double")

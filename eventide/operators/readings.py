@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import utc_day
 from eventide.operators.ingest import utc_date
 
 READING_SCHEMA = (
@@ -35,7 +36,8 @@ def classify_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         F.concat(F.col("sensor_name"), F.lit(NAME_SEPARATOR), F.col("measurement")).alias("sensor_name"),
     )
     joined = readings.join(registry, readings["sensor_id"] == registry["_sid"], "left")
-    t = F.col("time_of_measurement")
+    # NaN and times outside the years 1 to 9999 count as no time.
+    t = F.when(F.col("time_of_measurement").between(-62_135_596_800.0, 253_402_300_799.0), F.col("time_of_measurement"))
     reason = (
         F.when(F.col("channel").isNull() | (F.col("channel") == ""), F.lit("no_channel"))
         .when(F.col("sensor_id").isNull() | (F.col("sensor_id") == ""), F.lit("no_sensor"))
@@ -115,7 +117,7 @@ def sensor_rollup(stored: DataFrame, seconds: int = ROLLUP_SECONDS) -> DataFrame
 
 def _date_span(start: datetime, end: datetime) -> Column:
     """Partition predicate for every UTC date the open range touches."""
-    return (F.col("date") >= F.lit(start.date())) & (F.col("date") <= F.lit(end.date()))
+    return (F.col("date") >= F.lit(utc_day(start))) & (F.col("date") <= F.lit(utc_day(end)))
 
 
 def sensor_range(stored: DataFrame, sensor_id: str, start: datetime, end: datetime) -> DataFrame:

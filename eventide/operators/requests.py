@@ -126,13 +126,16 @@ def flatten_hits(page: DataFrame) -> DataFrame:
     ``message`` are the first fields whose names contain those words, the
     columns a results table shows by default.
     """
-    pairs = F.inline(flatten_body(page.sparkSession))
+    pairs = F.inline(flatten_body(page))
     exploded = page.select("rank", "msg_id", "elem", "score", "collection", "doc_type", "event_ts", pairs)
     shown = exploded.filter(~J.kind(F.col("value")).startswith("OBJECT") & ~F.col("field").isin(METADATA_KEYS))
-    per_hit = shown.groupBy("rank", "msg_id", "elem", "score", "collection", "doc_type", "event_ts").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", _display(F.col("value"))))).alias("doc_fields"),
-        F.min_by(_display(F.col("value")), F.when(F.lower("field").contains("time"), F.col("field"))).alias("time"),
-        F.min_by(_display(F.col("value")), F.when(F.lower("field").contains("message"), F.col("field"))).alias("message"),
+    hit = ["rank", "msg_id", "elem", "score", "collection", "doc_type", "event_ts"]
+    # A dotted key and a nested one can give the same path; the smaller text is shown.
+    named = shown.groupBy(*hit, "field").agg(F.min(_display(F.col("value"))).alias("text"))
+    per_hit = named.groupBy(*hit).agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "text"))).alias("doc_fields"),
+        F.min_by("text", F.when(F.lower("field").contains("time"), F.col("field"))).alias("time"),
+        F.min_by("text", F.when(F.lower("field").contains("message"), F.col("field"))).alias("message"),
     )
     metadata = F.create_map(
         F.lit("_id"), F.concat_ws(":", F.col("msg_id").cast("string"), F.col("elem").cast("string")),

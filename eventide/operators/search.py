@@ -14,9 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import utc_day
 from eventide.functions import json_values as J
 from eventide.functions.tokens import matches_any, query_tokens, tokens
-from eventide.operators.broadcast import bounded_broadcast
 from eventide.operators.series import Buckets, closed_range, count_series
 
 HITS_PER_PAGE = 10
@@ -53,7 +53,7 @@ def in_collections(events: DataFrame, collections: DataFrame) -> DataFrame:
     The namespace is a small fixed registry, so it is broadcast into a semi join.
     """
     ids = collections.select(F.col("collection_id").alias("collection")).distinct()
-    return events.join(bounded_broadcast(ids), "collection", "left_semi")
+    return events.join(ids, "collection", "left_semi")
 
 
 def scope_events(
@@ -106,7 +106,7 @@ def time_range_filter(
         start, end = default_range(now)
     if start >= end:
         raise ValueError("start must be before end")
-    dates = (F.col("event_date") >= F.lit(start.date())) & (F.col("event_date") <= F.lit(end.date()))
+    dates = (F.col("event_date") >= F.lit(utc_day(start))) & (F.col("event_date") <= F.lit(utc_day(end)))
     return events.filter(dates & closed_range(F.col("event_ts"), start, end))
 
 

@@ -88,16 +88,9 @@ def join_typed(left: DataFrame, right: DataFrame, on: Column, how: str = "inner"
     return left.join(right, on, how)
 
 
-def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = 100_000) -> DataFrame:
-    """Cartesian product with a small right side.
-
-    The output is |left| x |right| rows, so the right side must be a small
-    registry: it is counted up to ``max_right_rows`` and broadcast, and a larger
-    one is refused rather than shuffled into a product.
-    """
-    if right.limit(max_right_rows + 1).count() > max_right_rows:
-        raise ValueError(f"cross join needs a right side of at most {max_right_rows} rows")
-    return left.crossJoin(F.broadcast(right))
+def join_cross(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row of ``left`` beside every row of ``right``: |left| x |right| rows, whatever their sizes."""
+    return left.crossJoin(right)
 
 
 def workbench_join_view(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import readings as R
-from eventide.operators.broadcast import bounded_broadcast
 from eventide.operators import series as TS
 from eventide.plans.common import BILLING_SENSORS, STORED_READINGS_SQL, TWO_DAYS, stored_readings, table
 from eventide.session import work_path
@@ -56,7 +55,7 @@ def sensor_live_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, count, min, max and avg of their values (a live sensor panel)."""
     sensors = table(spark, data_dir, "sensors")
     busiest = R.busiest_sensor(stored_readings(spark, data_dir)).first()
-    out = work_path(spark, "sensor_live_metric", data_dir)
+    out = work_path(spark, "sensor_live_metric", data_dir, str(busiest and busiest["id"]))
     stored = R.stored_readings(_readings_stream(spark, data_dir), sensors)
     one = stored.filter(F.col("id") == F.lit(busiest["id"] if busiest else None)).withColumnRenamed(
         "measurement_time", "event_ts"
@@ -94,7 +93,7 @@ def collection_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     ns = table(spark, data_dir, "namespaces").filter(F.col("collection_name") == BILLING_SENSORS)
     sensors = table(spark, data_dir, "sensors")
     members = sensors.join(
-        bounded_broadcast(ns.select("collection_id")), F.array_contains("collection_ids", F.col("collection_id")), "left_semi"
+        ns.select("collection_id"), F.array_contains("collection_ids", F.col("collection_id")), "left_semi"
     )
     return stored_readings(spark, data_dir).join(members.select(F.col("sensor_id").alias("id")), "id", "left_semi").select(
         "arrival_seq", "id", "sensor_name", "measurement_time", "measurement_value"

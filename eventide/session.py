@@ -11,13 +11,14 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Layout version of job-owned state; a change of table or checkpoint layout takes a new one,
 # so a job never resumes from state written in an older layout.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -25,6 +26,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def utc_day(moment: datetime) -> date:
+    """The UTC date of a moment; one without a zone is UTC already."""
+    return (moment.astimezone(timezone.utc) if moment.tzinfo else moment).date()
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, spread: bool = False, schema: str | None = None
 ) -> DataFrame:

@@ -73,8 +73,12 @@ def save_dataset(df: DataFrame, path: str, name: str, mode: str = "create") -> D
     if mode not in ("create", "append"):
         raise ValueError("mode is 'create' or 'append'")
     spark = df.sparkSession
+    if spark.catalog.tableExists(f"`{name}`") and spark.catalog.getTable(f"`{name}`").tableType == "MANAGED":
+        raise ValueError(f"{name} is a table that keeps its own files; choose another dataset name")
     text = df.select([df[c].cast("string").alias(c) for c in df.columns])
-    write_delimited(text, path, mode="errorifexists" if mode == "create" else "append")
+    # The only column's null would be an empty line, which readers skip; the sentinel reads as null too.
+    dialect = {"nullValue": _READ_NULL} if len(df.columns) == 1 else None
+    write_delimited(text, path, dialect, mode="errorifexists" if mode == "create" else "append")
     columns = ", ".join(f"`{c}` STRING" for c in df.columns)
     options = _read_options(TEXT_DIALECT, None)
     opts = ", ".join(f"'{k}' '{_sql_text(v)}'" for k, v in options.items())

@@ -63,8 +63,14 @@ class MergeTable:
         return rows.groupBy(*self.keys, self.partition).agg(*aggs)
 
     def partials(self, spark: SparkSession) -> DataFrame:
-        """Every batch's partial rows, with their ``batch_id``."""
-        return spark.read.parquet(self.path)
+        """Every batch's partial rows, with their ``batch_id``; none while all batches were empty."""
+        schema = spark.read.parquet(self.schema_file).schema
+        return spark.read.schema(schema).parquet(self.path)
+
+    @property
+    def schema_file(self) -> str:
+        """An empty file with the table's columns, written before the first batch."""
+        return f"{self.path}/_columns"
 
     @property
     def snapshots(self) -> str:
@@ -110,22 +116,22 @@ class MergeTable:
         if upto is None or upto == last:
             return upto
         merged = self._combine(self._rows(spark, last, until=upto))
-        merged.write.partitionBy(self.partition).parquet(f"{self.snapshots}/upto={upto}")
+        # A snapshot that a stopped run left unfinished has no success file and is written again.
+        merged.write.mode("overwrite").partitionBy(self.partition).parquet(f"{self.snapshots}/upto={upto}")
         return upto
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add one micro-batch of partials (the table's columns); returns them as written."""
         spark = batch.sparkSession
+        rows = self._combine(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if not path_exists(spark, f"{self.schema_file}/_SUCCESS"):
+            rows.limit(0).write.mode("overwrite").parquet(self.schema_file)
         (
-            self._combine(batch)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition, "batch_id")
             .parquet(self.path)
         )
-        if not self.exists(spark):
-            return self._combine(batch).limit(0)
         return self.partials(spark).filter(F.col("batch_id") == batch_id).drop("batch_id")
 
 

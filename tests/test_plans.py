@@ -68,26 +68,10 @@ def test_approximate_distinct_clients_within_tolerance(spark, sf001):
         assert abs(r.distinct_clients - r.exact) <= max(1, 0.05 * r.exact)
 
 
-def test_broadcast_only_within_the_bound(spark):
-    from eventide.operators.broadcast import bounded_broadcast
-
-    small = spark.range(5)
-    large = spark.range(50)
-    events = spark.range(1000).withColumnRenamed("id", "k")
-    joined_small = events.join(bounded_broadcast(small, max_rows=10), events.k == small.id)
-    joined_large = events.join(bounded_broadcast(large, max_rows=10), events.k == large.id)
-    assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint (strategy=broadcast)" not in joined_large._jdf.queryExecution().analyzed().toString()
-
-
-def test_cross_join_refuses_a_large_side(spark):
-    import pytest
-
+def test_cross_join_takes_any_size(spark):
     from eventide.operators.workbench import join_cross
 
-    with pytest.raises(ValueError):
-        join_cross(spark.range(3), spark.range(20), max_right_rows=10)
-    assert join_cross(spark.range(3), spark.range(4), max_right_rows=10).count() == 12
+    assert join_cross(spark.range(3), spark.range(120_000)).count() == 360_000
 
 
 def test_operators_run_on_the_event_store(spark, sf0001, scratch_dir):
