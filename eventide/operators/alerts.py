@@ -18,7 +18,7 @@ Rules are a small fixed table, broadcast into an equi-join on ``doc_type``;
 each event meets only the rules of its type.  Field values are read from the
 body as a map, so the field can differ per rule without any driver-side
 expression building.  Per-window results are mergeable partial aggregates
-(count, sum, sum of squares, min, max, hits), so the same definition serves a
+(count, sum, squared deviations, min, max, hits), so the same definition serves a
 batch and a stream that merges micro-batches.
 """
 
@@ -52,6 +52,17 @@ def window_start(ts: Column, seconds: int = WINDOW_SECONDS) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)).cast("bigint") * F.lit(step))
 
 
+def moments(x: Column) -> Column:
+    """An aggregate: the count, mean and sum of squared deviations of the non-null values.
+
+    Unlike a sum of squares it keeps its precision when values are large and close together.
+    """
+    n = F.count(x)
+    return F.struct(
+        n.alias("n"), F.coalesce(F.avg(x), F.lit(0.0)).alias("mean"), F.coalesce(F.var_pop(x) * n, F.lit(0.0)).alias("squares")
+    )
+
+
 def _matches(text_tokens: Column, query: Column) -> Column:
     q = F.array_distinct(tokens(query))
     return F.when(F.size(q) == 0, F.lit(True)).otherwise(F.coalesce(F.arrays_overlap(text_tokens, q), F.lit(False)))
@@ -102,14 +113,14 @@ def window_partials(events: DataFrame, rules: DataFrame, seconds: int = WINDOW_S
         F.count_if(cur).alias("events"),
         F.count(xc).alias("n"),
         F.sum(xc).alias("sum"),
-        F.sum(xc * xc).alias("sum_sq"),
+        moments(xc).alias("spread"),
         F.min(xc).alias("min"),
         F.max(xc).alias("max"),
         F.count_if(cur & F.col("hit")).alias("hits"),
         F.count_if(prev).alias("prev_events"),
         F.count(xp).alias("prev_n"),
         F.sum(xp).alias("prev_sum"),
-        F.sum(xp * xp).alias("prev_sum_sq"),
+        moments(xp).alias("prev_spread"),
         F.min(xp).alias("prev_min"),
         F.max(xp).alias("prev_max"),
     )
@@ -117,23 +128,21 @@ def window_partials(events: DataFrame, rules: DataFrame, seconds: int = WINDOW_S
 
 # How two sets of partials of the same key combine (used by streams folding in micro-batches).
 PARTIAL_MERGES = {
-    "events": "sum", "n": "sum", "sum": "sum", "sum_sq": "sum", "min": "min", "max": "max", "hits": "sum",
-    "prev_events": "sum", "prev_n": "sum", "prev_sum": "sum", "prev_sum_sq": "sum", "prev_min": "min",
+    "events": "sum", "n": "sum", "sum": "sum", "spread": "moments", "min": "min", "max": "max", "hits": "sum",
+    "prev_events": "sum", "prev_n": "sum", "prev_sum": "sum", "prev_spread": "moments", "prev_min": "min",
     "prev_max": "max",
 }
 
 
 def _statistic(name: Column, prefix: str = "") -> Column:
     n = F.col(prefix + "n")
-    mean = F.col(prefix + "sum") / n
-    variance = F.greatest(F.col(prefix + "sum_sq") / n - mean * mean, F.lit(0.0))
     return (
         F.when(name == "min", F.col(prefix + "min"))
         .when(name == "max", F.col(prefix + "max"))
-        .when(name == "avg", F.when(n > 0, mean))
+        .when(name == "avg", F.when(n > 0, F.col(prefix + "sum") / n))
         .when(name == "sum", F.col(prefix + "sum"))
         .when(name == "count", n.cast("double"))
-        .when(name == "std_deviation", F.when(n > 0, F.sqrt(variance)))
+        .when(name == "std_deviation", F.when(n > 0, F.sqrt(F.col(prefix + "spread.squares") / n)))
     )
 
 

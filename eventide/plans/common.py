@@ -9,16 +9,17 @@ from eventide.operators import readings as R
 from eventide.operators import search as S
 from eventide.operators.access_logs import access_records
 from eventide.operators.series import Buckets, utc
-from eventide.session import read_table, use_utc
+from eventide.session import read_table, use_utc, work_path
+from eventide.sources.event_store import read_event_store
 from eventide.sources.tables import TABLE_SCHEMAS
+from eventide.streaming import jobs
 
 # The busiest log collection and the parameters of the standard reports.
 BILLING_LOGS = "billing-api-logs"
 BILLING_SENSORS = "billing-api-sensors"
 DAY_RANGE = Buckets(utc("2024-03-09T06:00:00"), utc("2024-03-09T16:00:00"))
 TWO_DAYS = Buckets(utc("2024-03-09T00:00:00"), utc("2024-03-11T00:00:00"))
-HOUR_START = 1709964000
-HOUR_END = 1709967600
+MORNING_HOUR = Buckets(utc("2024-03-09T06:00:00"), utc("2024-03-09T07:00:00"))
 
 
 # Tables whose rows grow with the data and carry per-row parsing work.
@@ -35,10 +36,27 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.accepted_events(table(spark, data_dir, "raw_events"))
 
 
-def collection_events(spark: SparkSession, data_dir: str, collection: str = BILLING_LOGS, doc_type: str | None = None) -> DataFrame:
-    return S.scope_events(
-        events(spark, data_dir), table(spark, data_dir, "namespaces"), collection_name=collection, doc_type=doc_type
+def event_store_path(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the event store, after taking in the messages that arrived since the last call."""
+    use_utc(spark)
+    out = work_path(spark, "ingest_events", data_dir)
+    jobs.run_ingest_events(jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA), out)
+    return f"{out}/events"
+
+
+def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same events as :func:`events`, read from the store, which is partitioned by collection and date."""
+    return read_event_store(spark, event_store_path(spark, data_dir))
+
+
+def collection_events(
+    spark: SparkSession, data_dir: str, collection: str = BILLING_LOGS, doc_type: str | None = None, within: Buckets | None = None
+) -> DataFrame:
+    """Stored events of one collection, and of the closed time range ``within`` if given; other partitions aren't read."""
+    found = S.scope_events(
+        stored_events(spark, data_dir), table(spark, data_dir, "namespaces"), collection_name=collection, doc_type=doc_type
     )
+    return S.time_range_filter(found, within.start, within.end) if within else found
 
 
 def collectd(spark: SparkSession, data_dir: str) -> DataFrame:

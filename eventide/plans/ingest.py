@@ -14,16 +14,12 @@ from eventide.operators import workbench as W
 from eventide.operators.access_logs import ACCESS_COLUMNS, access_rejects, with_event_date
 from eventide.plans.common import (
     ACCEPTED_EVENTS_SQL, ACCESS_RECORDS_SQL, COLLECTD_RECORDS_SQL, STORED_READINGS_SQL, TOKEN_REGEX_SQL, access,
-    collection_events, events,
-    table,
+    collection_events, event_store_path, events, table,
 )
 from eventide.session import run_path, work_path
+from eventide.sources.event_store import STORE_SCHEMA
 from eventide.streaming import jobs
 
-EVENT_STORE_SCHEMA = (
-    "msg_id bigint, elem int, doc_type string, event_ts timestamp, body string, collection string, event_date date, "
-    "batch_id bigint"
-)
 COLLECTD_STORE_SCHEMA = (
     "msg_id bigint, elem int, collection string, doc_type string, event_ts timestamp, host string, "
     "metrics map<string,double>, event_date date, batch_id bigint"
@@ -32,10 +28,7 @@ COLLECTD_STORE_SCHEMA = (
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posted messages into the event store and the quarantine table; read the store back."""
-    table(spark, data_dir, "raw_events")
-    out = work_path(spark, "ingest_events", data_dir)
-    jobs.run_ingest_events(jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA), out)
-    return spark.read.schema(EVENT_STORE_SCHEMA).parquet(f"{out}/events").select(*I.EVENT_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(event_store_path(spark, data_dir)).select(*I.EVENT_COLUMNS)
 
 
 def ingest_collectd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,16 +13,15 @@ from eventide.operators import requests as R
 from eventide.operators import search as S
 from eventide.operators import series as TS
 from eventide.plans.common import (
-    ACCEPTED_EVENTS_SQL, BILLING_LOGS, DAY_RANGE, HOUR_END, HOUR_START, TOKEN_REGEX_SQL, TWO_DAYS,
-    collection_events, events, table,
+    ACCEPTED_EVENTS_SQL, BILLING_LOGS, DAY_RANGE, MORNING_HOUR, TOKEN_REGEX_SQL, TWO_DAYS, collection_events, stored_events, table,
 )
 
 RANK_QUERY = "pool timeout gateway"
 COUNT_QUERY = "Pool TIMEOUT"
 
 
-def _billing(spark, data_dir, doc_type=None):
-    return collection_events(spark, data_dir, BILLING_LOGS, doc_type)
+def _billing(spark, data_dir, doc_type=None, within=None):
+    return collection_events(spark, data_dir, BILLING_LOGS, doc_type, within)
 
 
 def time_range_filter(spark: SparkSession, data_dir: str, start: datetime | None = DAY_RANGE.start,
@@ -38,46 +37,42 @@ def calendar_range_filter(spark: SparkSession, data_dir: str, now: datetime = TS
 
 def time_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing log events in each of 20 equal time buckets, zero for empty buckets."""
-    return TS.count_series(_billing(spark, data_dir), F.col("event_ts"), DAY_RANGE, "doc_count")
+    return TS.count_series(_billing(spark, data_dir, within=DAY_RANGE), F.col("event_ts"), DAY_RANGE, "doc_count")
 
 
 def numeric_stats_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response-size statistics of billing access events in 20 time buckets (flagship chart)."""
-    ev = _billing(spark, data_dir, "apacheAccess")
+    ev = _billing(spark, data_dir, "apacheAccess", DAY_RANGE)
     return TS.numeric_stats_series(ev, F.col("event_ts"), S.field_number("bytes"), DAY_RANGE)
 
 
 def match_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing application log lines sharing a word with 'Pool TIMEOUT', per time bucket."""
-    return S.match_count_series(_billing(spark, data_dir, "Java"), "message", COUNT_QUERY, DAY_RANGE)
+    return S.match_count_series(_billing(spark, data_dir, "Java", DAY_RANGE), "message", COUNT_QUERY, DAY_RANGE)
 
 
 def term_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent client addresses of billing access events within each time bucket."""
-    ev = _billing(spark, data_dir, "apacheAccess")
+    ev = _billing(spark, data_dir, "apacheAccess", DAY_RANGE)
     return TS.term_count_series(ev, F.col("event_ts"), S.field_tokens("clientIP"), DAY_RANGE)
 
 
 def numeric_stats_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response-size statistics of billing access events over one closed hour."""
-    ev = _billing(spark, data_dir, "apacheAccess")
-    return TS.numeric_stats_point(
-        ev, F.col("event_ts"), S.field_number("bytes"), TS.from_epoch(HOUR_START), TS.from_epoch(HOUR_END)
-    )
+    ev = _billing(spark, data_dir, "apacheAccess", MORNING_HOUR)
+    return TS.numeric_stats_point(ev, F.col("event_ts"), S.field_number("bytes"), MORNING_HOUR.start, MORNING_HOUR.end)
 
 
 def match_count_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing application log lines matching 'Pool TIMEOUT' over one closed hour."""
-    return S.match_count_point(
-        _billing(spark, data_dir, "Java"), "message", COUNT_QUERY, TS.from_epoch(HOUR_START), TS.from_epoch(HOUR_END)
-    )
+    ev = _billing(spark, data_dir, "Java", MORNING_HOUR)
+    return S.match_count_point(ev, "message", COUNT_QUERY, MORNING_HOUR.start, MORNING_HOUR.end)
 
 
 def term_count_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent client addresses of billing access events over one closed hour."""
-    ev = _billing(spark, data_dir, "apacheAccess")
-    inside = ev.filter(TS.closed_range(F.col("event_ts"), TS.from_epoch(HOUR_START), TS.from_epoch(HOUR_END)))
-    return TS.top_terms(S.field_tokens("clientIP"), inside).select(F.col("rank").cast("int"), "term", "count")
+    ev = _billing(spark, data_dir, "apacheAccess", MORNING_HOUR)
+    return TS.top_terms(S.field_tokens("clientIP"), ev).select(F.col("rank").cast("int"), "term", "count")
 
 
 def pair_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +81,7 @@ def pair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     Both series come from the same events, so they are computed by one
     conditional aggregation over one scan rather than joined.
     """
-    ev = _billing(spark, data_dir).filter(F.col("doc_type").isin("apacheAccess", "Java"))
+    ev = _billing(spark, data_dir, within=DAY_RANGE).filter(F.col("doc_type").isin("apacheAccess", "Java"))
     x = F.when(F.col("doc_type") == "apacheAccess", S.field_number("bytes"))
     y = (F.col("doc_type") == "Java") & matches_any(S.field_tokens("message"), COUNT_QUERY)
     per = (
@@ -111,7 +106,7 @@ def stack_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _java_two_days(spark, data_dir):
-    return S.time_range_filter(_billing(spark, data_dir, "Java"), TWO_DAYS.start, TWO_DAYS.end)
+    return _billing(spark, data_dir, "Java", TWO_DAYS)
 
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +136,7 @@ DEFAULT_FACETS = FA.default_facets(None) + FA.default_facets("apacheAccess")
 
 def facet_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default facets of an untyped billing search (type, time) and of access logs (status), in one pass."""
-    ev = S.time_range_filter(_billing(spark, data_dir), DAY_RANGE.start, DAY_RANGE.end)
+    ev = _billing(spark, data_dir, within=DAY_RANGE)
     return FA.facet_set(ev, DEFAULT_FACETS, DAY_RANGE)
 
 
@@ -177,7 +172,7 @@ def search_request(spark: SparkSession, data_dir: str) -> DataFrame:
             {"scope": "Java", "doc_type": None, "facet": "time", "kind": "time"},
         ],
     )
-    return R.search_request(events(spark, data_dir), table(spark, data_dir, "namespaces"), request)
+    return R.search_request(stored_events(spark, data_dir), table(spark, data_dir, "namespaces"), request)
 
 
 def flatten_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +183,7 @@ def flatten_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def scope_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application log events of every collection of the billing-api application."""
     return S.scope_events(
-        events(spark, data_dir), table(spark, data_dir, "namespaces"), application_name="billing-api", doc_type="Java"
+        stored_events(spark, data_dir), table(spark, data_dir, "namespaces"), application_name="billing-api", doc_type="Java"
     ).select("msg_id", "elem", "collection")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventide.operators import alerts as A
 from eventide.operators import ingest as I
 from eventide.operators import readings as R
-from eventide.session import count_files, is_directory, path_exists
+from eventide.session import count_files, is_directory, list_names, path_exists
 from eventide.streaming.upsert import MergeTable, run_available
 
 
@@ -313,20 +313,17 @@ def _at(micros: int):
     return F.timestamp_micros(F.lit(micros))
 
 
-def _emit(
+def _fired(
     spark: SparkSession,
     state: MergeTable,
     rules: DataFrame,
-    out: str,
-    tag: str,
     after: int | None,
     upto: int,
     seconds: int,
     touched: DataFrame | None = None,
-) -> None:
-    """Write, as emission ``tag``, the firing windows that end by ``upto`` (epoch micros) and were
-    not emitted before: those ending in ``(after, upto]`` and, when given, the ``touched``
-    windows a late row has just updated."""
+) -> DataFrame:
+    """The firing windows that end in ``(after, upto]`` (epoch micros) and, when given, the
+    ``touched`` windows before them that a late row has just updated."""
     step = seconds * 1_000_000
     closed_until = F.col("window_start") <= _at(upto - step)
     dates = F.col("date") <= F.to_date(_at(upto - step))
@@ -342,7 +339,11 @@ def _emit(
             .filter(closed_until & ~newly_closed)
         )
         candidates = candidates.unionByName(late)
-    fired = A.fire(candidates.drop("date"), rules, seconds)
+    return A.fire(candidates.drop("date"), rules, seconds)
+
+
+def _emit(spark: SparkSession, fired: DataFrame, out: str, tag: str) -> None:
+    """Write, as emission ``tag``, the firing windows that no other emission holds."""
     if path_exists(spark, f"{out}/alerts"):
         # Windows emitted by other emissions; this emission's own earlier attempt is replaced.
         others = spark.read.parquet(f"{out}/alerts").filter(F.col("emit") != tag)
@@ -357,8 +358,8 @@ _PROGRESS_SCHEMA = "batch_id long, max_event_us long, emitted_through_us long"
 def _progress(spark: SparkSession, out: str, batch_id: int | None = None) -> tuple[int | None, int | None]:
     """Latest event time seen and emission bound so far.
 
-    Each record is cumulative, so the previous batch's record suffices; after a
-    restart or a drain every record is read once.
+    Each record is cumulative, so the previous batch's record suffices; where it
+    is missing, and at a drain, every record is read once.
     """
     path = f"{out}/progress"
     previous = f"{path}/batch={batch_id - 1}" if batch_id else None
@@ -372,9 +373,9 @@ def _progress(spark: SparkSession, out: str, batch_id: int | None = None) -> tup
     return row[0], row[1]
 
 
-def _record(spark: SparkSession, out: str, tag: str, batch_id: int, seen: int | None, emitted: int | None) -> None:
+def _record(spark: SparkSession, out: str, batch_id: int, seen: int, emitted: int) -> None:
     row = spark.createDataFrame([(batch_id, seen, emitted)], _PROGRESS_SCHEMA)
-    row.write.mode("overwrite").parquet(f"{out}/progress/batch={tag}")
+    row.write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
 
 
 def run_alert_stream(
@@ -390,9 +391,13 @@ def run_alert_stream(
     Micro-batches fold per-rule window partials into a state table.  A window is
     emitted when the event-time watermark (latest event time seen minus
     ``lateness_seconds``) passes its end, so late rows inside the lateness still
-    count.  ``drain`` emits the remaining windows once the available input is
-    processed (end of a replay or a planned stop).  Each emission is written
-    under its batch id, so a replayed batch rewrites rather than repeats.
+    count.  Each emission is written under its batch id, so a replayed batch
+    rewrites rather than repeats.
+
+    ``drain`` also writes the firing windows that are still open once the
+    available input is processed (end of a replay or a planned stop).  These are
+    provisional: the next drain evaluates all open windows anew, with the rows
+    that came since, and its result takes the place of the last one's.
     """
     spark = raw_stream.sparkSession
     state = alert_state_table(f"{out}/state")
@@ -410,29 +415,36 @@ def run_alert_stream(
         if latest is None:
             return
         upto = (latest - lateness_seconds * 1_000_000) // step * step
-        if emitted is None or upto > emitted:
-            _emit(spark, state, rules, out, f"b{batch_id}", emitted, upto, seconds, touched=fresh)
-            emitted = upto
-        elif emitted is not None:
-            _emit(spark, state, rules, out, f"b{batch_id}", emitted, emitted, seconds, touched=fresh)
-        _record(spark, out, str(batch_id), batch_id, latest, emitted)
+        upto = upto if emitted is None else max(upto, emitted)
+        _emit(spark, _fired(spark, state, rules, emitted, upto, seconds, touched=fresh), out, f"b{batch_id}")
+        _record(spark, out, batch_id, latest, upto)
 
     run_available(raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/alerts"))
     if drain and state.exists(spark):
         _, emitted = _progress(spark, out)
         last = state.read(spark).agg(F.max(F.unix_micros("window_start"))).first()[0]
         if last is not None:
-            upto = last + step
-            if emitted is None or upto > emitted:
-                _emit(spark, state, rules, out, f"drain{upto}", emitted, upto, seconds)
-                _record(spark, out, f"drain{upto}", -1, None, upto)
+            number = 1 + max(_drains(spark, out), default=0)
+            _fired(spark, state, rules, emitted, last + step, seconds).write.parquet(f"{out}/open_alerts/drain={number}")
+
+
+def _drains(spark: SparkSession, out: str) -> list[int]:
+    """The numbers of the drains whose provisional alerts were begun."""
+    path = f"{out}/open_alerts"
+    return [int(name.split("=")[1]) for name in list_names(spark, path)] if path_exists(spark, path) else []
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Every alert so far, one per rule and window: those of closed windows and the last drain's provisional ones."""
+    schema = "rule_id string, window_start timestamp, window_end timestamp, observed double, threshold double"
     path = f"{out}/alerts"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "rule_id string, window_start timestamp, window_end timestamp, observed double, threshold double")
-    return spark.read.parquet(path).select(*A.ALERT_COLUMNS)
+    closed = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    closed = closed.select(*A.ALERT_COLUMNS)
+    done = [n for n in _drains(spark, out) if path_exists(spark, f"{out}/open_alerts/drain={n}/_SUCCESS")]
+    if not done:
+        return closed
+    still_open = spark.read.schema(schema).parquet(f"{out}/open_alerts/drain={max(done)}")
+    return closed.unionByName(still_open.join(closed.select(*A.PARTIAL_KEYS), A.PARTIAL_KEYS, "left_anti"))
 
 
 # ---------------------------------------------------------------------------

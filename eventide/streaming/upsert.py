@@ -26,11 +26,28 @@ from pyspark.sql import functions as F
 
 from eventide.session import list_names, path_exists
 
+def merged_moments(parts: Column) -> Column:
+    """An aggregate that joins partial (n, mean, squares) structs; a key has one per batch that touched it."""
+
+    def joined(a: Column, b: Column) -> Column:
+        n = a["n"] + b["n"]
+        apart = b["mean"] - a["mean"]
+        return F.struct(
+            n.alias("n"),
+            (a["mean"] + apart * b["n"] / n).alias("mean"),
+            (a["squares"] + b["squares"] + apart * apart * a["n"] * b["n"] / n).alias("squares"),
+        )
+
+    none = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("squares"))
+    return F.aggregate(F.filter(F.collect_list(parts), lambda p: p["n"] > 0), none, joined)
+
+
 MERGES = {
     "sum": F.sum,
     "min": F.min,
     "max": F.max,
     "any": F.any_value,
+    "moments": merged_moments,
 }
 
 
@@ -39,7 +56,8 @@ class MergeTable:
     """A Parquet table of mergeable aggregates keyed by ``keys``, partitioned by ``partition``.
 
     ``merges`` maps each value column to how two partials combine: ``sum``,
-    ``min``, ``max`` or ``any`` (a value equal across partials of a key).
+    ``min``, ``max``, ``moments`` (count, mean and squared deviations) or ``any``
+    (a value equal across partials of a key).
     ``latest_by`` columns hold the value of the row with the greatest
     ``(order column)``, given as ``{value: order}``.
     """

@@ -54,6 +54,13 @@ def test_event_store_prunes_dates(spark, sf0001, scratch_dir):
     assert "PartitionFilters: [" in text and "event_date" in text.split("PartitionFilters: [", 1)[1][:300]
 
 
+def test_searches_read_only_their_collection_and_dates(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # show the filters in full
+    for job in (search.numeric_stats_series, search.search_ranked, search.hit_count, search.term_count_point):
+        filters = plan_text(job(spark, sf0001)).split("PartitionFilters: [", 1)[1].split("PushedFilters", 1)[0]
+        assert "event_date" in filters and "dynamicpruning" in filters and "collection" in filters, job.__name__
+
+
 def test_approximate_distinct_clients_within_tolerance(spark, sf001):
     approx = ingest.approx_distinct_clients(spark, sf001)
     events = ingest.events(spark, sf001).filter(F.col("doc_type") == "apacheAccess")

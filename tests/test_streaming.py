@@ -193,6 +193,33 @@ def test_alert_stream_emits_a_window_that_fires_late_once(spark, scratch_dir):
     assert got == [("r1", dt.datetime(2024, 3, 9, 0, 0, 0), 2.0)]
 
 
+def test_alert_stream_counts_rows_that_come_after_a_planned_stop(spark, scratch_dir):
+    # Made-up messages: the deviation rule fires only with the second message, which comes after the stop.
+    rules = spark.createDataFrame(
+        [("r1", "spread", "numeric", None, "web", "@timestamp", "bytes", "std_deviation", None, None, 0.4, ">")],
+        "rule_id string, alert_name string, kind string, collection_id string, doc_type string, ts_field string, "
+        "field string, statistic string, search_term string, field_key string, threshold double, condition string",
+    )
+
+    def post(msg_id, number):
+        payload = json.dumps({"docType": "web", "channel": "c", "bytes": number, "@timestamp": "2024-03-09T05:00:00Z"})
+        rows = spark.createDataFrame([(msg_id, RECEIVED_AT, None, payload)], I.RAW_EVENT_SCHEMA)
+        rows.coalesce(1).write.parquet(f"{scratch_dir}/in/p{msg_id}")
+
+    def alerts():
+        jobs.run_alert_stream(stream_parts(spark, f"{scratch_dir}/in", I.RAW_EVENT_SCHEMA), rules, f"{scratch_dir}/out")
+        return jobs.read_alerts(spark, f"{scratch_dir}/out")
+
+    post(1, 1709942400.25)
+    assert alerts().count() == 0
+    post(2, 1709942401.25)
+    got = alerts()
+    assert [r.observed for r in got.collect()] == [0.5]
+    raw = spark.read.option("recursiveFileLookup", "true").schema(I.RAW_EVENT_SCHEMA).parquet(f"{scratch_dir}/in")
+    assert same(got, A.evaluate_alerts(A.alert_events(I.accepted_events(raw)), rules))
+    assert alerts().count() == 1
+
+
 def test_stream_table_reads_a_folder_of_part_files(spark, sf0001, scratch_dir):
     raw = spark.read.parquet(f"{sf0001}/raw_events.parquet")
     raw.repartition(3).write.parquet(f"{scratch_dir}/tables/raw_events.parquet")
