@@ -67,14 +67,18 @@ def save_dataset(df: DataFrame, path: str, name: str, mode: str = "create") -> D
 
     ``mode="create"`` writes a new dataset folder (an existing folder is an
     error; nothing is replaced) and points ``name`` at it; ``mode="append"`` adds
-    the rows to the dataset's folder.  Returns the dataset as registered, read
-    back as text.
+    the rows to the dataset of that name, wherever it lies, and makes one at
+    ``path`` if there is none.  Returns the dataset as registered, read back as text.
     """
     if mode not in ("create", "append"):
         raise ValueError("mode is 'create' or 'append'")
     spark = df.sparkSession
-    if spark.catalog.tableExists(f"`{name}`") and spark.catalog.getTable(f"`{name}`").tableType == "MANAGED":
+    registered = spark.catalog.tableExists(f"`{name}`")
+    if registered and spark.catalog.getTable(f"`{name}`").tableType == "MANAGED":
         raise ValueError(f"{name} is a table that keeps its own files; choose another dataset name")
+    if registered and mode == "append":
+        path = spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").filter("col_name = 'Location'").first()["data_type"]
+        df = df.select(*[f"`{c}`" for c in spark.table(f"`{name}`").columns])  # files hold columns by position
     text = df.select([df[c].cast("string").alias(c) for c in df.columns])
     # The only column's null would be an empty line, which readers skip; the sentinel reads as null too.
     dialect = {"nullValue": _READ_NULL} if len(df.columns) == 1 else None

@@ -43,6 +43,12 @@ def test_save_then_append_is_a_bag_union(spark, scratch_dir):
     assert again.count() == 2
 
 
+def test_rows_are_appended_by_the_dataset_name(spark, scratch_dir):
+    D.save_dataset(spark.createDataFrame([("1", "a")], "k string, v string"), f"{scratch_dir}/ds", "by_name")
+    got = D.append_dataset(spark.createDataFrame([("b", "2")], "v string, k string"), f"{scratch_dir}/other", "by_name")
+    assert sorted(tuple(r) for r in got.collect()) == [("1", "a"), ("2", "b")]
+
+
 def test_preview_caps_only_the_preview(spark):
     df = spark.range(250).select(F.col("id").cast("string").alias("id"))
     assert D.preview(df).count() == 100
