@@ -19,6 +19,7 @@ from eventide.llm.components import connected_components
 
 COORDINATES = 512
 QUICK = 256  # coordinates that a first look at a pair takes
+SAMPLE = 2048  # smallest elements of a set by which members of a block are compared
 BANDS, ROWS = 32, 4
 _EMPTY = np.uint64(2**64 - 1)
 _SALTS = np.random.default_rng(5).integers(1, 2**63, size=2 * COORDINATES, dtype=np.uint64)
@@ -124,13 +125,51 @@ def _least(share: float, coordinates: int) -> float:
     return coordinates * share - 4.5 * math.sqrt(coordinates * share * (1 - share))
 
 
-def _close_pairs(buckets: DataFrame, share: float) -> DataFrame:
-    """Pairs (a, b) of a bucket that lie in different components and may be similar by their sketches."""
+def _resemblance(x: np.ndarray, y: np.ndarray) -> float:
+    """The Jaccard similarity of two sets by their ``SAMPLE`` smallest elements; exact for sets with fewer."""
+    union = np.union1d(x, y)
+    common = np.intersect1d(x, y, assume_unique=True)
+    if max(len(x), len(y)) == SAMPLE:
+        union = union[:SAMPLE]
+        common = common[common <= union[-1]]
+    return len(common) / len(union)
+
+
+def _joining_links(nodes: np.ndarray, components: np.ndarray, sets: list[np.ndarray], pairs: np.ndarray, share: float) -> Iterator[tuple]:
+    """(a, b, sure) for the pairs that are similar, leaving out those whose components sure links join already."""
+    parent = np.unique(components, return_inverse=True)[1].tolist()  # a member's entry names its component's entry in ``up``
+    up = list(range(len(nodes)))
+
+    def root(i: int) -> int:
+        while up[i] != i:
+            up[i] = i = up[up[i]]
+        return i
+
+    unsure = _least(share, SAMPLE) / SAMPLE
+    for i, j in pairs.tolist():
+        a, b = root(parent[i]), root(parent[j])
+        if a == b:
+            continue
+        sure = max(len(sets[i]), len(sets[j])) < SAMPLE
+        if _resemblance(sets[i], sets[j]) >= (share if sure else unsure):
+            yield min(nodes[i], nodes[j]), max(nodes[i], nodes[j]), sure
+            if sure:
+                up[a] = b
+
+
+def _remaining_links(buckets: DataFrame, share: float) -> DataFrame:
+    """Links (a, b, sure) that join the components of a bucket; those that aren't sure may fall short of the similarity.
+
+    Members are compared in blocks, first by sketch, then by their sets' smallest
+    elements.  Only links leave a block, at most one per member if they are sure,
+    so a group of texts just below the similarity writes no pairs.
+    """
     node_type = buckets.schema["node"].dataType.simpleString()
 
     def compare(table: pa.Table) -> pa.Table:
         nodes, components = table["node"].to_numpy(), table["component"].to_numpy()
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
+        sets = [np.frombuffer(s, np.uint64) for s in table["smallest"].to_pylist()]
         row, column, band = (table[c][0].as_py() for c in ("_row", "_column", "band"))
         asking = np.flatnonzero(table["_ask_part"].fill_null(-1).to_numpy() == row)
         others = np.flatnonzero(table["_part"].to_numpy() == column)
@@ -138,16 +177,19 @@ def _close_pairs(buckets: DataFrame, share: float) -> DataFrame:
         for k in range(QUICK):
             equal += sketches[asking, k][:, None] == sketches[others, k][None, :]
         i, j = np.nonzero((equal >= _least(share, QUICK)) & (components[asking][:, None] != components[others][None, :]))
-        a, b = asking[i], others[j]
-        close = (sketches[a] == sketches[b]).sum(axis=1) >= _least(share, COORDINATES)
-        a, b = a[close], b[close]
-        shared = (sketches[a, : BANDS * ROWS] == sketches[b, : BANDS * ROWS]).reshape(-1, BANDS, ROWS).all(2)
-        first = shared.argmax(1) == band  # each pair comes from the first band that it shares
-        a, b = nodes[a[first]], nodes[b[first]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        pairs = np.stack([asking[i], others[j]], axis=1)
+        found = []
+        for some in np.array_split(pairs, 1 + len(pairs) // 10_000):
+            a, b = sketches[some[:, 0]], sketches[some[:, 1]]
+            shared = (a[:, : BANDS * ROWS] == b[:, : BANDS * ROWS]).reshape(-1, BANDS, ROWS).all(2)
+            close = (a == b).sum(axis=1) >= _least(share, COORDINATES)
+            found.append(some[close & (shared.argmax(1) == band)])  # each pair is looked at in the first band that it shares
+        links = list(_joining_links(nodes, components, sets, np.concatenate(found), share))
+        columns = list(zip(*links)) or [[], [], []]
+        return pa.table({"a": pa.array(columns[0], table["node"].type), "b": pa.array(columns[1], table["node"].type), "sure": pa.array(columns[2], pa.bool_())})
 
     groups = paired_blocks(buckets, ["key"], "node", askers="asks")
-    return groups.groupBy("key", "_row", "_column").applyInArrow(compare, f"a {node_type}, b {node_type}").distinct()
+    return groups.groupBy("key", "_row", "_column").applyInArrow(compare, f"a {node_type}, b {node_type}, sure boolean").distinct()
 
 
 def near_duplicates(
@@ -165,9 +207,10 @@ def near_duplicates(
        against its bucket's hub, the class that shares most buckets with others:
        a group of any size needs about one check per member.
     3. Where a bucket still holds several components, members outside the hub's
-       are compared with all others by sketch, in blocks, and every pair that may
-       be similar is verified.  So no link between components is left out but
-       those that share no band (5 in a million at the lowest similarity).
+       are compared with all others, in blocks, by sketch and then by their sets
+       (those of very long texts by a sample, and afterwards in full).  So no link
+       between components is left out but those that share no band (5 in a
+       million at the lowest similarity).
 
     A document without words (null, empty, blank) is linked with nothing.  Rows
     with the same id count as linked.  Rows without an id are classes' members
@@ -205,10 +248,15 @@ def near_duplicates(
     hub_components = hubs.join(placed, hubs["hub"] == placed["node"]).select("key", F.col("component").alias("main"))
     rest = buckets.join(placed, "node").join(hub_components, "key").withColumn("asks", F.col("component") != F.col("main"))
     unsettled = rest.groupBy("key").agg(F.bool_or("asks").alias("any")).filter("any").select("key")
-    rest = rest.join(unsettled, "key").join(classes.select("node", "sketch"), "node").select("key", "band", "node", "component", "sketch", "asks")
-    more = saved(_verified(_close_pairs(rest, percent / 100), sets, percent), "similar_pairs")
+    smallest = sets.select("node", F.substring("elements", 1, 8 * SAMPLE).alias("smallest"))
+    rest = (
+        rest.join(unsettled, "key").join(classes.select("node", "sketch"), "node").join(smallest, "node")
+        .select("key", "band", "node", "component", "sketch", "smallest", "asks")
+    )
+    more = saved(_remaining_links(rest, percent / 100), "remaining_links")
+    confirmed = _verified(more.filter("NOT sure").select("a", "b"), sets, percent)
 
-    components = connected_components(links.union(more)).withColumnRenamed("id", "_id")
+    components = connected_components(links.union(more.filter("sure").select("a", "b")).union(confirmed)).withColumnRenamed("id", "_id")
     labelled = classes.join(components, F.col("node") == F.col("_id"), "left").select(
         F.col("digest").alias("_digest"), F.coalesce("component", "node").alias("_component")
     )

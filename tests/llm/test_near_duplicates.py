@@ -71,20 +71,33 @@ def test_odd_documents(odd_docs, no_docs):
     assert minhash.drop_near_duplicates(odd_docs).columns == odd_docs.columns
 
 
-def test_group_of_uneven_copies(spark):
+@pytest.mark.parametrize("n_words, n_texts", [(150, 400), (3000, 60)])
+def test_group_of_uneven_copies(spark, n_words, n_texts):
     """Made-up copies of one text with few to many changed words: links run near the threshold."""
     rng = random.Random(3)
-    base = [f"word{i}" for i in range(150)]
+    base = [f"word{i}" for i in range(n_words)]
     texts = {0: "unrelated text " * 9}
-    for i in range(1, 400):
+    for i in range(1, n_texts):
         words = list(base)
-        for _ in range(rng.randrange(12)):
-            words[rng.randrange(150)] = f"other{rng.random()}"
+        for _ in range(rng.randrange(n_words * 12 // 150)):
+            words[rng.randrange(n_words)] = f"other{rng.random()}"
         texts[i * 3] = " ".join(words)
     docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
     assert result(minhash.near_duplicates(docs).collect()) == brute_force_documents(texts)
 
 
+def test_only_links_that_join_components_leave_a_block():
+    """Ten equal sets, ten that lie just below the similarity of each other, and two long ones."""
+    rng = np.random.default_rng(2)
+    new = lambda n: rng.integers(0, 2**63, size=n, dtype=np.uint64)
+    shared, long = new(80), new(5000)
+    sets = [np.unique(shared)] * 10 + [np.unique(np.concatenate([shared, new(15)])) for _ in range(10)] + [np.unique(long)[: minhash.SAMPLE]] * 2
+    pairs = np.array([(i, j) for i in range(22) for j in range(i + 1, 22) if not (i < 10 <= j)])
+    links = list(minhash._joining_links(np.arange(22), np.arange(22), sets, pairs, 0.75))
+    assert [sure for *_, sure in links] == [True] * 9 + [False]
+    assert components_of(range(10), [(a, b) for a, b, sure in links if sure]) == dict.fromkeys(range(10), 0)
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     for size in (1, 3, 40, 600, 5000):
