@@ -8,11 +8,13 @@ and the join strategy chosen from measured sizes with adaptive execution.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import text as T
+from eventide.sources.datasets import save_dataset
 
 # ---------------------------------------------------------------------------
 # Projection and filtering
@@ -23,20 +25,22 @@ def select_columns(df: DataFrame, columns: list[dict]) -> DataFrame:
 
     Each entry is ``{"fieldNames": [...], "newFieldName": name, "function": fn}``;
     ``function`` names a workbench function (strip, lower, upper, concat, sqrt,
-    sin) or any Spark SQL function, applied to the listed columns.
+    sin), an aggregate or any Spark SQL function, applied to the listed columns.
     """
-    out = []
-    for spec in columns:
-        cols = [F.col(c) for c in spec["fieldNames"]]
-        fn = spec.get("function")
-        if fn is None:
-            expr = cols[0]
-        elif fn in T.FUNCTIONS:
-            expr = T.FUNCTIONS[fn](*cols)
-        else:
-            expr = F.call_function(fn, *cols)
-        out.append(expr.alias(spec.get("newFieldName") or spec["fieldNames"][0]))
-    return df.select(*out)
+    return df.select(*[_computed(spec).alias(_output_name(spec)) for spec in columns])
+
+
+def _computed(spec: dict) -> Column:
+    cols = [F.lit(1) if c == "*" else F.col(c) for c in spec["fieldNames"]]
+    fn = spec.get("function")
+    if fn is None:
+        return cols[0]
+    known = T.FUNCTIONS.get(fn) or AGGREGATES.get(fn)
+    return known(*cols) if known else F.call_function(fn, *cols)
+
+
+def _output_name(spec: dict) -> str:
+    return spec.get("newFieldName") or spec["fieldNames"][0].rsplit(".", 1)[-1]
 
 
 def retype_columns(df: DataFrame, columns: list[dict]) -> DataFrame:
@@ -104,8 +108,8 @@ def workbench_join_view(
     Keys compare as exact text.  ``fname_upper`` is the upper-cased first name,
     ``full_name`` first name, a space and last name (null without a last name).
     """
-    e, m, d = employees.alias("e"), memberships.alias("m"), departments.alias("d")
-    joined = e.join(m, F.col("e.id") == F.col("m.emp_id")).join(d, F.col("m.dept_id") == F.col("d.id"))
+    tables = {"e": employees, "m": memberships, "d": departments}
+    joined = join_chain(tables, "e", [(("e", "id"), ("m", "emp_id")), (("m", "dept_id"), ("d", "id"))])
     kept = joined.filter((F.col("d.name") == department_name) & (F.col("e.fname") != ""))
     return kept.select(
         F.col("e.id").alias("emp_id"),
@@ -139,6 +143,44 @@ def group_aggregate(df: DataFrame, keys: list[str], aggregates: list[tuple[str,
     return df.groupBy(*keys).agg(*exprs)
 
 
+@dataclass(frozen=True)
+class ViewRequest:
+    """A view over named datasets, as a user puts it together.
+
+    ``joins`` are pairs as :func:`join_chain` takes them, ``conditions`` SQL
+    predicates that must all hold, and ``columns`` entries as
+    :func:`select_columns` takes them (none: every column).  With ``group_by``,
+    there is one row per group, and columns are aggregates or computed from the
+    grouping.  ``save_as`` names the dataset to which the result is added.
+    """
+
+    first: str
+    joins: list[tuple[tuple[str, str], tuple[str, str]]] = field(default_factory=list)
+    conditions: list[str] = field(default_factory=list)
+    columns: list[dict] = field(default_factory=list)
+    group_by: list[str] = field(default_factory=list)
+    save_as: str | None = None
+
+
+def requested_view(datasets: dict[str, DataFrame], request: ViewRequest, folder: str | None = None) -> DataFrame:
+    """The rows that a request asks for; ``folder`` is where a new dataset is saved."""
+    rows = join_chain(datasets, request.first, request.joins)
+    for condition in request.conditions:
+        rows = rows.filter(F.expr(condition))
+    if request.group_by:
+        columns = request.columns or [{"fieldNames": [key]} for key in request.group_by]
+        computed = [_computed(spec).alias(f"_output{i}") for i, spec in enumerate(columns)]  # apart from the keys' own names
+        groups = rows.groupBy(*request.group_by).agg(*computed)
+        rows = groups.select(*[F.col(f"_output{i}").alias(_output_name(spec)) for i, spec in enumerate(columns)])
+    elif request.columns:
+        rows = select_columns(rows, request.columns)
+    if request.save_as is None:
+        return rows
+    if folder is None:
+        raise ValueError("a request with save_as needs a folder for the dataset")
+    return save_dataset(rows, folder, request.save_as)
+
+
 def sql_view(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
     """Run SQL over named datasets, registered as temporary views; no row cap."""
     for name, df in tables.items():

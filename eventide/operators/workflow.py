@@ -69,5 +69,5 @@ def run_and_save(
     dataset: str,
     overrides: dict[int, dict] | None = None,
 ) -> DataFrame:
-    """Run a workflow and save its result as a named dataset; returns the dataset read back."""
-    return save_dataset(run_workflow(spark, inputs, steps, overrides), path, dataset)
+    """Run a workflow and save its result as a new dataset of that name; returns the dataset read back."""
+    return save_dataset(run_workflow(spark, inputs, steps, overrides), path, dataset, mode="create")

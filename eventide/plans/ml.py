@@ -35,6 +35,11 @@ def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.transpose_matrix(_records(spark, data_dir))
 
 
+def transpose_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connection records transposed cell by cell, so that no task holds a whole column."""
+    return M.transpose_long(_records(spark, data_dir))
+
+
 def als_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train ALS (rank 10, 10 iterations), save it, reload it and predict the training rows."""
     model_dir = run_path(spark, "als_model", data_dir) + "/model"
@@ -83,3 +88,8 @@ CONNECTION_COLUMNS_AS_ROWS_SQL = _RECORDS + f"""
 SELECT CAST(p.position AS INTEGER) AS position, list(x ORDER BY line_id) AS values
 FROM cells JOIN positions p USING (i) GROUP BY p.position
 """
+
+CONNECTION_CELLS_SQL = _RECORDS + f"""
+, cells AS (SELECT line_id, unnest(features) AS value, unnest({_POSITIONS}) AS position FROM records)
+SELECT CAST(position AS INTEGER) AS position, line_id, value FROM cells
+"""

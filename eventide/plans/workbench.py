@@ -26,16 +26,46 @@ def _staff_view(spark: SparkSession, data_dir: str, department: str) -> DataFram
 def workbench_join_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engineering staff with derived names, saved and registered as a dataset, read back."""
     path = run_path(spark, "datasets", data_dir, "engineering")
-    return D.save_dataset(_staff_view(spark, data_dir, "Engineering"), path, "engineering_staff")
+    return D.save_dataset(_staff_view(spark, data_dir, "Engineering"), path, "engineering_staff", mode="create")
 
 
 def dataset_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dataset ``staff``: Engineering staff, then Support staff appended under the same name."""
     path = run_path(spark, "datasets", data_dir, STAFF)
-    D.save_dataset(_staff_view(spark, data_dir, "Engineering"), path, STAFF)
+    D.save_dataset(_staff_view(spark, data_dir, "Engineering"), path, STAFF, mode="create")
     return D.append_dataset(_staff_view(spark, data_dir, "Support"), path, STAFF)
 
 
+# What returned lines of 25 pieces or more were worth, by the supplier's nation.
+RETURNS_BY_NATION = W.ViewRequest(
+    first="lineitem",
+    joins=[(("lineitem", "l_suppkey"), ("supplier", "s_suppkey")), (("supplier", "s_nationkey"), ("nation", "n_nationkey"))],
+    conditions=["l_returnflag = 'R'", "l_quantity >= 25"],
+    group_by=["n_name"],
+    columns=[
+        {"fieldNames": ["n_name"], "function": "upper", "newFieldName": "nation"},
+        {"fieldNames": ["*"], "function": "count", "newFieldName": "line_count"},
+        {"fieldNames": ["s_suppkey"], "function": "count_distinct", "newFieldName": "suppliers"},
+        {"fieldNames": ["l_extendedprice"], "function": "sum", "newFieldName": "revenue"},
+    ],
+)
+
+
+def workbench_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned order lines by the supplier's nation, as a view request with joins, conditions and grouping."""
+    datasets = {name: table(spark, data_dir, name) for name in ("lineitem", "supplier", "nation")}
+    return W.requested_view(datasets, RETURNS_BY_NATION)
+
+
+def dataset_join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with their orders and customers, joined in a chain of column pairs."""
+    datasets = {name: table(spark, data_dir, name) for name in ("lineitem", "orders", "customer")}
+    pairs = [(("lineitem", "l_orderkey"), ("orders", "o_orderkey")), (("orders", "o_custkey"), ("customer", "c_custkey"))]
+    return W.join_chain(datasets, "lineitem", pairs).select(
+        "l_orderkey", "l_linenumber", "l_extendedprice", "o_custkey", "o_orderpriority", "c_name", "c_mktsegment"
+    )
+
+
 def json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every department as one JSON object, null fields left out."""
     return W.json_rows(table(spark, data_dir, "departments").select("id", "name", "description"))
@@ -160,6 +190,17 @@ ENGINEERING_AND_SUPPORT_STAFF_SQL = (
     _STAFF_OF.format(department="Engineering") + "UNION ALL" + _STAFF_OF.format(department="Support")
 )
 
+RETURNS_BY_NATION_SQL = """
+SELECT upper(n_name) AS nation, count(*) AS line_count, count(DISTINCT s_suppkey) AS suppliers, sum(l_extendedprice) AS revenue
+FROM lineitem JOIN supplier ON l_suppkey = s_suppkey JOIN nation ON s_nationkey = n_nationkey
+WHERE l_returnflag = 'R' AND l_quantity >= 25 GROUP BY n_name
+"""
+
+ORDER_LINES_WITH_CUSTOMERS_SQL = """
+SELECT l_orderkey, l_linenumber, l_extendedprice, o_custkey, o_orderpriority, c_name, c_mktsegment
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+"""
+
 DEPARTMENTS_AS_JSON_SQL = """
 SELECT '{' || concat_ws(',',
            CASE WHEN id IS NOT NULL THEN '"id":' || to_json(id) END,

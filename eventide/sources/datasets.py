@@ -3,8 +3,8 @@
 A dataset is one or more CSV folders and files with a header row; every column
 reads as text.  Saving writes headed CSV in parallel (one file per task, never
 forced into one partition) and registers the folder as a table in the session
-catalog, so later SQL can name it.  Saving under an existing name with
-``mode="append"`` adds files to the same folder.
+catalog, so later SQL can name it.  Saving under an existing name adds files
+to that dataset's folder.
 """
 
 from __future__ import annotations
@@ -62,13 +62,14 @@ def write_delimited(df: DataFrame, path: str, dialect: dict | None = None, mode:
     df.write.mode(mode).options(**options).csv(path)
 
 
-def save_dataset(df: DataFrame, path: str, name: str, mode: str = "create") -> DataFrame:
+def save_dataset(df: DataFrame, path: str, name: str, mode: str = "append") -> DataFrame:
     """Write a result as a headed CSV dataset at ``path`` and register it as ``name``.
 
-    ``mode="create"`` writes a new dataset folder (an existing folder is an
-    error; nothing is replaced) and points ``name`` at it; ``mode="append"`` adds
-    the rows to the dataset of that name, wherever it lies, and makes one at
-    ``path`` if there is none.  Returns the dataset as registered, read back as text.
+    Rows are added to the dataset of that name, wherever it lies; if there is
+    none, one is made at ``path``.  ``mode="create"`` asks for a new dataset
+    instead: it writes a new folder (an existing one is an error; nothing is
+    replaced) and points ``name`` at it.  Returns the dataset as registered, read
+    back as text.
     """
     if mode not in ("create", "append"):
         raise ValueError("mode is 'create' or 'append'")
@@ -83,6 +84,9 @@ def save_dataset(df: DataFrame, path: str, name: str, mode: str = "create") -> D
     # The only column's null would be an empty line, which readers skip; the sentinel reads as null too.
     dialect = {"nullValue": _READ_NULL} if len(df.columns) == 1 else None
     write_delimited(text, path, dialect, mode="errorifexists" if mode == "create" else "append")
+    if registered and mode == "append":
+        spark.sql(f"REFRESH TABLE `{name}`")
+        return spark.table(f"`{name}`")
     columns = ", ".join(f"`{c}` STRING" for c in df.columns)
     options = _read_options(TEXT_DIALECT, None)
     opts = ", ".join(f"'{k}' '{_sql_text(v)}'" for k, v in options.items())

@@ -45,7 +45,9 @@ def _value(v, column: str):
             return "inf" if f > 0 else "-inf"
         if f == int(f) and abs(f) < 1e15:
             return float(int(f))
-        return float(f"{f:.9g}")
+        # Sums added in another order differ in the last bits; dropping those first keeps a value
+        # that ends in a 5, such as an amount of money, from rounding both ways.
+        return float(f"{float(f'{f:.13g}'):.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -62,6 +62,8 @@ CASES = [
     (alerts.live_top_clients, alerts.BILLING_TOP_CLIENTS_PER_INTERVAL_SQL),
     (workbench.workbench_join_view, workbench.ENGINEERING_STAFF_SQL),
     (workbench.dataset_append, workbench.ENGINEERING_AND_SUPPORT_STAFF_SQL),
+    (workbench.workbench_view, workbench.RETURNS_BY_NATION_SQL),
+    (workbench.dataset_join_chain, workbench.ORDER_LINES_WITH_CUSTOMERS_SQL),
     (workbench.json_rows, workbench.DEPARTMENTS_AS_JSON_SQL),
     (workbench.retype_columns, workbench.EMPLOYEE_IDS_RETYPED_SQL),
     (workbench.join_typed, workbench.EMPLOYEES_WITH_DEPARTMENT_SQL),
@@ -75,6 +77,7 @@ CASES = [
     (ml.column_stats, ml.CONNECTION_COLUMN_STATS_SQL),
     (ml.covariance_correlation, ml.CONNECTION_PAIR_MOMENTS_SQL),
     (ml.transpose_matrix, ml.CONNECTION_COLUMNS_AS_ROWS_SQL),
+    (ml.transpose_long, ml.CONNECTION_CELLS_SQL),
 ]
 
 SCALES = ["sf0.01", "odd"]

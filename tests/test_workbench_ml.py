@@ -37,10 +37,28 @@ def test_save_then_append_is_a_bag_union(spark, scratch_dir):
     got = D.append_dataset(second, f"{scratch_dir}/ds", "bag_test")
     assert sorted(got.collect(), key=str) == sorted(first.collect() + second.collect(), key=str)
     assert spark.table("bag_test").count() == 4
+    again = D.save_dataset(first, f"{scratch_dir}/elsewhere", "bag_test")
+    assert again.count() == 6
     with pytest.raises(Exception):
-        D.save_dataset(first, f"{scratch_dir}/ds", "bag_test")
-    again = D.save_dataset(first, f"{scratch_dir}/ds2", "bag_test")
-    assert again.count() == 2
+        D.save_dataset(first, f"{scratch_dir}/ds", "bag_test", mode="create")
+    assert D.save_dataset(first, f"{scratch_dir}/ds2", "bag_test", mode="create").count() == 2
+
+
+def test_view_requests(spark, scratch_dir):
+    people = spark.createDataFrame([("1", "ann", 3), ("2", "bob", 4), ("3", None, 5)], "id string, name string, age int")
+    member = spark.createDataFrame([("1", "d1"), ("2", "d1"), ("2", "d2"), (None, "d3")], "emp string, dept string")
+    datasets = {"people": people, "member": member}
+    assert sorted(W.requested_view(datasets, W.ViewRequest("people")).collect()) == sorted(people.collect())
+    joined = W.ViewRequest("people", joins=[(("people", "id"), ("member", "emp"))])
+    assert W.requested_view(datasets, joined).count() == 3
+    grouped = W.ViewRequest(
+        "people", joined.joins, ["people.age > 3"], group_by=["member.dept"], save_as="requested",
+        columns=[{"fieldNames": ["member.dept"], "function": "upper"}, {"fieldNames": ["age"], "function": "max", "newFieldName": "oldest"}],
+    )
+    for times in (1, 2):
+        rows = W.requested_view(datasets, grouped, f"{scratch_dir}/requested").collect()
+        assert sorted(tuple(r) for r in rows) == sorted([("D1", "4"), ("D2", "4")] * times)
+        assert rows[0].asDict().keys() == {"dept", "oldest"}
 
 
 def test_rows_are_appended_by_the_dataset_name(spark, scratch_dir):
