@@ -56,42 +56,38 @@ def text_statistics(text: pd.Series) -> pd.DataFrame:
 
 
 def host_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Every line with a word: (host, doc_id, version, pos, line, context, chars).
+    """Every line with a word: (host, doc_id, version, pos, line, chars).
 
     ``line`` hashes the trimmed line with A-Z lower-cased.
-    ``context`` hashes its two neighbours, which copies of a document share.
     """
     text = F.col(text_col)
-
-    def entry(_: Column, i: Column) -> Column:
-        return F.xxhash64(F.get("_hashes", i - 1), F.get("_hashes", i + 1))
-
-    hashed = docs.filter(F.col(id_col).isNotNull()).select(
+    lines = F.transform(
+        F.transform(text_lines(text), trimmed),
+        lambda x: F.struct(F.xxhash64(folded(x)).alias("line"), F.char_length(x).alias("chars")),
+    )
+    rows = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(host_col).alias("host"), F.col(id_col).alias("doc_id"), text_version(text).alias("version"),
-        F.transform(text_lines(text), trimmed).alias("_lines"),
-    ).withColumn("_hashes", F.transform("_lines", lambda x: F.xxhash64(folded(x))))
-    zipped = F.arrays_zip(
-        F.col("_hashes").alias("line"), F.transform("_hashes", entry).alias("context"),
-        F.transform("_lines", lambda x: F.char_length(x)).alias("chars"),
+        F.posexplode(lines).alias("pos", "_row"),
     )
-    rows = hashed.select("host", "doc_id", "version", F.posexplode(zipped).alias("pos", "_row"))
-    return rows.select("host", "doc_id", "version", "pos", "_row.line", "_row.context", "_row.chars").filter("chars > 0")
+    return rows.select("host", "doc_id", "version", "pos", "_row.line", "_row.chars").filter("chars > 0")
 
 
 def boilerplate_bitmaps(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    min_docs: int = 100, min_share: float = 0.1,
+    min_docs: int = 5, min_share: float = 0.1,
 ) -> DataFrame:
     """Keep bitmaps without boilerplate lines: (doc_id, version, dropped_chars, n_dropped, keep_bitmap).
 
-    A line is boilerplate on a host if at least ``min_docs`` of its documents and
-    ``min_share`` of them all hold it.  Copies of a document, told by the lines
-    around, count once, so a text isn't boilerplate for having been copied.
+    A line is boilerplate on a host if at least ``min_share`` of its documents
+    hold it; ``min_docs`` only keeps chance out of very small hosts.  Documents
+    with equal texts count as one, so a text isn't boilerplate for having been
+    copied.  Documents without an id don't count.
     """
     lines = saved(host_lines(docs, id_col, text_col, host_col), "host_lines")
-    hosts = docs.groupBy(F.col(host_col).alias("_host")).agg(F.count(F.lit(1)).alias("_docs"))
+    texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(host_col).alias("_host"), text_version(F.col(text_col)).alias("_version"))
+    hosts = texts.distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("_docs"))
     frequent = (
-        lines.groupBy("host", "line", "context").agg(F.count(F.lit(1)).alias("_copies"))
+        lines.select("host", "line", "version").distinct()
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= min_docs)
     )
@@ -138,7 +134,7 @@ def quality_verdicts(
 
 def apply_quality_rules(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    min_docs: int = 100, min_share: float = 0.1, **limits,
+    min_docs: int = 5, min_share: float = 0.1, **limits,
 ) -> DataFrame:
     """The documents that pass, without their host's boilerplate lines; same columns as ``docs``.
 

@@ -95,6 +95,21 @@ def brute_force_statistics(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(inside), failed
 
 
+def brute_force_boilerplate(rows, min_docs=5, min_share=0.1):
+    """(id, host, text) rows to {id: characters in lines that the host repeats}."""
+    texts, holders = defaultdict(set), defaultdict(set)
+
+    def lines(text):
+        return [x for x in (line.strip(BLANK) for line in (text or "").split("\n")) if x]
+
+    for _, host, text in rows:
+        texts[host].add(text or "")
+        for line in lines(text):
+            holders[host, line.translate(ASCII_LOWER)].add(text)
+    frequent = {k for k, v in holders.items() if len(v) >= max(min_docs, min_share * len(texts[k[0]]))}
+    return {i: sum(len(x) for x in lines(text) if (host, x.translate(ASCII_LOWER)) in frequent) for i, host, text in rows}
+
+
 COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
@@ -102,7 +117,11 @@ def test_statistics(spark, sf001, table_docs, odd_docs):
     texts = {r["doc_id"]: r["text"] for r in table_docs.select("doc_id", "text").collect()}
     found = document_quality(spark, sf001).collect()
     assert {r["doc_id"]: tuple(r[c] for c in COLUMNS) for r in found} == {i: brute_force_statistics(t) for i, t in texts.items()}
-    assert all(r["kept"] == (not r["base_failed"]) for r in found)  # no host here repeats lines in a hundred documents
+    hosts = {r["doc_id"]: r["source"] for r in table_docs.select("doc_id", "source").collect()}
+    boilerplate = brute_force_boilerplate([(i, hosts[i], t) for i, t in texts.items()])
+    assert any(boilerplate.values())
+    assert {r["doc_id"]: r["boilerplate_chars"] for r in found} == boilerplate
+    assert all(r["kept"] == (not r["base_failed"] and boilerplate[r["doc_id"]] <= 0.8 * len(texts[r["doc_id"]] or "")) for r in found)
     odd = {r["doc_id"]: r["text"] for r in odd_docs.collect()}
     found = quality.quality_verdicts(odd_docs).collect()
     assert {r["doc_id"]: tuple(r[c] for c in COLUMNS) for r in found} == {i: brute_force_statistics(t) for i, t in odd.items()}
@@ -128,3 +147,21 @@ def test_boilerplate_goes_and_depleted_documents_with_it(spark):
     bitmaps = quality.boilerplate_bitmaps(docs, min_docs=50)
     verdicts = {r["doc_id"]: r["kept"] for r in quality.quality_verdicts(docs, min_words=10, max_repeated=1, bitmaps=bitmaps).collect()}
     assert {i for i, ok in verdicts.items() if not ok} == set(range(100, 160))
+
+
+def test_boilerplate_counts_documents_whatever_surrounds_the_line(spark):
+    """Made-up hosts: small, with a fixed footer; and one document that repeats a line among changing neighbours."""
+
+    def own(i, n):
+        return " ".join(f"word{i}x{j}" for j in range(n))
+
+    footer = "\n\n" + "\n".join(own(f"footer{k}", 30) for k in range(3)) + "\n"
+    rows = [(i, "small", own(i, 60 if i < 20 else 5) + footer) for i in range(30)]
+    chorus = own("chorus", 20)
+    rows += [(100, "songs", "\n".join(f"{own(k, 9)}\n{chorus}" for k in range(40)))]
+    rows += [(101 + i, "songs", own(200 + i, 60)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    kept = {r["doc_id"]: r["text"] for r in quality.apply_quality_rules(docs, max_repeated=1).collect()}
+    assert kept.keys() == {*range(20), *range(100, 121)}
+    assert all(kept[i].strip() == own(i, 60) for i in range(20))
+    assert kept[100] == rows[30][2]
