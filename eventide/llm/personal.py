@@ -158,14 +158,13 @@ def tag_spans(tagger: Tagger, texts: list[str], batch: int = 512) -> list[list[S
         for i, (_, row, start, end) in enumerate(group):
             chars[i, : end - start] = char_classes(texts[row][start:end])
         lengths = np.array([g[0] for g in group])
-        scores, weights = np.zeros((len(group), width, 2 * len(KINDS) + 1), np.float32), np.full((1, width, 1), 1e-9, np.float32)
+        scores, weights = np.zeros((len(group), width, 2 * len(KINDS) + 1), np.float32), np.full((len(group), width, 1), 1e-9, np.float32)
         places = [(i, first) for i, size in enumerate(lengths) for first in range(0, max(1, size - OVERLAP), OVERLAP)]
         for some in range(0, len(places), batch):
             windows = np.stack([chars[i, first : first + WINDOW] for i, first in places[some : some + batch]])
             for (i, first), part in zip(places[some : some + batch], tagger.emissions(windows)):
                 scores[i, first : first + WINDOW] += part * weight[:, None]
-        for first in range(0, max(1, longest - OVERLAP), OVERLAP):
-            weights[:, first : first + WINDOW, 0] += weight
+                weights[i, first : first + WINDOW, 0] += weight
         tags = tagger.decode((scores / weights)[:, :longest], lengths)
         for i, (size, row, start, _) in enumerate(group):
             begins = np.flatnonzero(tags[i, :size] % 2 == 1)

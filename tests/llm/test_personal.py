@@ -9,7 +9,7 @@ import numpy as np
 
 from eventide.llm import personal
 from eventide.llm.jobs import personal_data
-from eventide.llm.tagger import Tagger
+from eventide.llm.tagger import Tagger, char_classes
 
 
 def luhn(digits):
@@ -86,3 +86,19 @@ def test_odd_rows(odd_docs, no_docs):
     tagger = Tagger(9)
     assert personal.find_personal(odd_docs, tagger=tagger).count() == odd_docs.count()
     assert personal.find_personal(no_docs, tagger=tagger).count() == 0
+
+
+def test_a_text_gives_the_same_spans_beside_a_longer_one():
+    class Digits:
+        """Marks every digit whose mean score is above a half."""
+
+        def emissions(self, windows):
+            return np.isin(windows, char_classes("0123456789"))[:, :, None] * np.ones(9, np.float32)
+
+        def decode(self, scores, lengths):
+            return (scores[:, :, 1] > 0.5).astype(np.int8)
+
+    text = "Room 7 " + "word " * 14 + "tel 555 123 4567"  # a made-up number
+    alone = personal.tag_spans(Digits(), [text])[0]
+    assert len(alone) == 11
+    assert personal.tag_spans(Digits(), [text, "1 word " * 100])[0] == alone
