@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import embeddings, line_dedup, minhash, mixing, packing, passages, personal, quality, secrets, tokens, warc
+from eventide.llm import (
+    alignment, embeddings, lexical, line_dedup, minhash, mixing, packing, passages, personal, quality, secrets, tokens, vector_search, warc,
+)
 from eventide.llm.common import saved
 from eventide.llm.lines import kept_text, text_lines
 from eventide.session import read_table, run_path
@@ -18,8 +20,8 @@ from eventide.session import read_table, run_path
 SEQUENCE_TOKENS = 2048
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +117,20 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near-duplicates of the same label, its group, and whether to keep it."""
     return embeddings.linked_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest inner products, in whole numbers."""
+    return vector_search.largest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer's tokens line up in every document, and how usual its links are."""
+    return alignment.align_tokens(
+        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that share most with it by their words."""
+    return lexical.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
