@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from eventide.llm.common import saved
 
 ID_BITS = 20  # both vocabularies hold fewer than 2**20 ids
-_UNITS_PER_BATCH = 500_000
-_CACHED_CHARACTERS = 32_000_000
+_UNITS_PER_BATCH = 300_000
+_CACHED_CHARACTERS = 32_000_000  # each unit counts 50 more
 # A word with the white space before it.  Neither tokenizer joins a word to white space after it,
 # so both have a token's end before every blank or line feed that follows a word.
 _UNIT = re.compile(r"[ \n]\s*+\S*+(?:[^\S \n]\s*+\S*+)*+")
+# How byte-level tokenizers split texts before they merge bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_level_tokens(definition: str) -> list[bytes]:
@@ -55,8 +57,22 @@ def piece_tokens(pieces) -> list[bytes]:
     return [spelled(number) for number in range(pieces.get_piece_size())]
 
 
+def byte_level_encoding(definition: str, tokens: list[bytes]):
+    """A fast encoder of a byte-level tokenizer whose merges are numbered in the order in which they apply."""
+    from tiktoken import Encoding
+
+    ranks = {token: number for number, token in enumerate(tokens) if token}
+    merges = [pair if isinstance(pair, str) else " ".join(pair) for pair in json.loads(definition)["model"]["merges"]]
+    vocabulary = json.loads(definition)["model"]["vocab"]
+    order = [vocabulary[pair.replace(" ", "", 1)] for pair in merges]
+    if order != sorted(order):
+        raise ValueError("the byte-level tokenizer's merges aren't numbered in their order")
+    special = {token["id"] for token in json.loads(definition).get("added_tokens", [])}
+    return Encoding("bytes", pat_str=_WORDS, mergeable_ranks={t: n for t, n in ranks.items() if n not in special}, special_tokens={})
+
+
 class Aligner(dict):
-    """Maps a unit (a word with the white space before it) to its number; a new one is tokenized and aligned.
+    """Maps a unit (a word with the white space before it) to its number, once ``learn`` has aligned it.
 
     Texts repeat their words, so most units are known.  By number, ``texts`` has a
     unit's groups in writing (None if a tokenizer doesn't reproduce its bytes),
@@ -68,20 +84,23 @@ class Aligner(dict):
 
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
         super().__init__()
-        self.first = Tokenizer.from_str(definition)
-        self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_proto=model)
-        self.first_bytes, self.second_bytes = byte_level_tokens(definition), piece_tokens(self.second)
-        if max(len(self.first_bytes), len(self.second_bytes)) > 1 << ID_BITS:
+        self.bytes = byte_level_tokens(definition), piece_tokens(self.second)
+        self.first = byte_level_encoding(definition, self.bytes[0])
+        if max(map(len, self.bytes)) > 1 << ID_BITS:
             raise ValueError(f"a vocabulary holds more than {1 << ID_BITS} ids")
-        if any(re.search(rb"[^ ][ \n]|\n.| \n", token, re.DOTALL) for token in self.second_bytes):
+        if any(re.search(rb"[^ ][ \n]|\n.| \n", token, re.DOTALL) for token in self.bytes[1]):
             raise ValueError("the piece tokenizer joins words, so texts can't be aligned word by word")
         # Ids of the second tokenizer with the bytes of each id of the first; whole pieces go before single bytes.
-        known = {token: number for number, token in sorted(enumerate(self.second_bytes), key=lambda x: not self.second.is_byte(x[0]))}
-        self.same = np.array([known.get(token, -1) if token else -1 for token in self.first_bytes], np.int64)
+        known = {token: number for number, token in sorted(enumerate(self.bytes[1]), key=lambda x: not self.second.is_byte(x[0]))}
+        self.same = np.array([known.get(token, -1) if token else -1 for token in self.bytes[0]], np.int64)
+        self.lengths = [np.array([len(token) for token in side]) for side in self.bytes]
+        # Every id in writing: inside a group, and at the end of its side.
+        self.written = [
+            np.array([[f"{i}{mark}" for i in range(len(side))] for mark in marks], object) for side, marks in zip(self.bytes, (",|", ",;"))
+        ]
         self.forget()
 
     @classmethod
@@ -95,32 +114,53 @@ class Aligner(dict):
     def forget(self) -> None:
         self.clear()
         self.texts: list[str | None] = []
-        self.sizes: list[tuple[int, int, int]] = []
-        self.links: list[int] = []
-        self.characters = 0
-
-    def __missing__(self, unit: str) -> int:
-        a = self.first.encode(unit, add_special_tokens=False).ids
-        # A blank is put before every text, and a line feed never joins its neighbours: these two tokens go.
-        b = self.second.encode("\n" + unit)[2:]
-        number = self[unit] = len(self.texts)
-        self.characters += len(unit) + 50
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if not unit.encode("utf-8") == b"".join(a_bytes) == b"".join(b_bytes):
-            self.texts.append(None)
-            self.sizes.append((0, 0, 0))
-            return number
-        a_ends = np.cumsum([len(x) for x in a_bytes])
-        b_ends = np.cumsum([len(x) for x in b_bytes])
-        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        groups, i, j = [], 0, 0
-        for x, y in zip(a_last.tolist(), b_last.tolist()):
-            groups.append(f"{','.join(map(str, a[i : x + 1]))}|{','.join(map(str, b[j : y + 1]))}")
-            self.links.append(a[x] << ID_BITS | b[y])
-            i, j = x + 1, y + 1
-        self.texts.append(";".join(groups))
-        self.sizes.append((len(a), len(b), len(groups)))
-        return number
+        self.sizes, self.links, self.characters = np.zeros((0, 3), np.int64), np.zeros(0, np.int64), 0
+
+    def learn(self, units: list[str]) -> None:
+        """Align units that aren't known yet."""
+        new = list({unit for unit in units if unit not in self})
+        # White space at the end of a text would join the next unit, so such units are tokenized alone.
+        parts = [[unit] for unit in new if unit[-1].isspace()]
+        parts.append([unit for unit in new if not unit[-1].isspace()])
+        sizes, links = [self.sizes], [self.links]
+        while parts:
+            part = parts.pop()
+            if not part:
+                continue
+            aligned = self._align(part)
+            if aligned is None and len(part) > 1:  # some unit isn't reproduced: the halves tell which
+                parts += [part[: len(part) // 2], part[len(part) // 2 :]]
+                continue
+            texts, size, link = aligned or ([None], np.zeros((1, 3), np.int64), np.zeros(0, np.int64))
+            self.update(zip(part, range(len(self.texts), len(self.texts) + len(part))))
+            self.texts += texts
+            sizes.append(size)
+            links.append(link)
+        self.sizes, self.links = np.concatenate(sizes), np.concatenate(links)
+        self.characters += sum(map(len, new)) + 50 * len(new)
+
+    def _align(self, units: list[str]) -> tuple[list[str], np.ndarray, np.ndarray] | None:
+        """Groups in writing and sizes of every unit, and all linked ids; None if a tokenizer changes the text."""
+        text = "".join(units)
+        # The piece tokenizer puts a blank before a text, and a line feed never joins its neighbours: these two tokens go.
+        ids = [self.first.encode_ordinary(text), self.second.encode("\n" + text)[2:]]
+        if any(b"".join(map(side.__getitem__, i)) != text.encode("utf-8") for side, i in zip(self.bytes, ids)):
+            return None
+        ids = [np.array(i, np.int64) for i in ids]
+        ends = [np.cumsum(length[i]) for length, i in zip(self.lengths, ids)]
+        group_ends, a_last, b_last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        # Groups follow each other in writing, the first tokenizer's ids before the second's.
+        written = np.empty(len(ids[0]) + len(ids[1]), object)
+        for side, last, before in ((0, a_last, np.concatenate([[0], b_last[:-1] + 1])), (1, b_last, a_last + 1)):
+            ending = np.zeros(len(ids[side]), np.int64)
+            ending[last] = 1
+            group = np.cumsum(ending) - ending
+            written[np.arange(len(group)) + before[group]] = self.written[side][ending, ids[side]]
+        unit_ends = np.cumsum([len(unit.encode("utf-8")) for unit in units])
+        until = np.stack([np.searchsorted(e, unit_ends, side="right") for e in (*ends, group_ends)], axis=1)
+        tokens, places = written.tolist(), [0, *(until[:, 0] + until[:, 1]).tolist()]
+        texts = ["".join(tokens[i:j]) for i, j in zip(places, places[1:])]
+        return texts, np.diff(until, axis=0, prepend=0), ids[0][a_last] << ID_BITS | ids[1][b_last]
 
 
 _TOKENS = "row bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string"
@@ -133,13 +173,21 @@ def _lists(owner: np.ndarray, values: np.ndarray, rows: int, kind: pa.DataType)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
 
 
-def _aligned_batch(aligner: Aligner, rows: np.ndarray, ids: pa.Array, units: list[np.ndarray], hashes: list[str], counted: np.ndarray) -> pa.RecordBatch:
-    """Counts and distinct links of some documents; adds those of one-to-one groups to ``counted``."""
-    n = len(units)
-    sizes = np.array(aligner.sizes or [(0, 0, 0)], np.int64)
+def _aligned_batch(aligner: Aligner, rows: np.ndarray, ids: pa.Array, found: list[list[str]], counted: np.ndarray) -> pa.RecordBatch:
+    """Counts and distinct links of documents, given in units; adds those of one-to-one groups to ``counted``."""
+    aligner.learn([unit for text in found for unit in text])
+    n, units, hashes = len(found), [], []
+    for text in found:
+        numbers = list(map(aligner.__getitem__, text))
+        groups = list(map(aligner.texts.__getitem__, numbers))
+        if None in groups:
+            numbers, groups = [], []
+        units.append(np.array(numbers, np.int64))
+        hashes.append(hashlib.sha256("".join(groups)[:-1].encode("ascii")).hexdigest() if groups else "")
+    sizes = aligner.sizes
     owner, unit = np.repeat(np.arange(n), [len(u) for u in units]), np.concatenate([*units, np.zeros(0, np.int64)])
     totals = [np.bincount(owner, sizes[unit, k], n).astype(np.int64) for k in range(3)]
-    links, starts = np.array(aligner.links, np.int64), np.cumsum(sizes[:, 2]) - sizes[:, 2]
+    links, starts = aligner.links, np.cumsum(sizes[:, 2]) - sizes[:, 2]
     each = sizes[unit, 2]
     at = np.repeat(starts[unit] - np.cumsum(each) + each, each) + np.arange(each.sum())
     distinct, times = np.unique(np.repeat(owner, each) << (2 * ID_BITS) | links[at], return_counts=True)
@@ -186,24 +234,19 @@ def align_tokens(
         row = TaskContext.get().partitionId() << 36
         id_type = None
         for batch in batches:
-            id_type, first, units, hashes, waiting = batch.column(0).type, 0, [], [], 0
+            id_type, first, found, waiting = batch.column(0).type, 0, [], 0
             for at in range(batch.num_rows):
                 text = batch.column(1)[at].as_py()
-                numbers = [aligner[u] for u in _UNIT.findall(" " + text)] if text else []
-                groups = [aligner.texts[u] for u in numbers]
-                if None in groups:
-                    numbers, groups = [], []
-                units.append(np.array(numbers, np.int64))
-                hashes.append(hashlib.sha256(";".join(groups).encode("ascii")).hexdigest() if groups else "")
-                waiting += len(numbers)
-                if waiting > _UNITS_PER_BATCH or aligner.characters > _CACHED_CHARACTERS or at == batch.num_rows - 1:
-                    n = len(units)
-                    yield _aligned_batch(aligner, row + np.arange(n), batch.column(0).slice(first, n), units, hashes, counted)
-                    first, row, units, hashes, waiting = first + n, row + n, [], [], 0
+                found.append(_UNIT.findall(" " + text) if text else [])
+                waiting += len(found[-1])
+                if waiting > _UNITS_PER_BATCH or at == batch.num_rows - 1:
                     if aligner.characters > _CACHED_CHARACTERS:
                         aligner.forget()
+                    ids, rows = batch.column(0).slice(first, len(found)), row + np.arange(len(found))
+                    yield _aligned_batch(aligner, rows, ids, found, counted)
+                    first, row, found, waiting = at + 1, row + len(found), [], 0
         if id_type is not None:
-            last = _aligned_batch(aligner, np.array([row]), pa.nulls(1, id_type), [np.zeros(0, np.int64)], [""], counted)
+            last = _aligned_batch(aligner, np.array([row]), pa.nulls(1, id_type), [[]], counted)
             yield last.set_column(last.num_columns - 1, "id_counts", pa.array([counted], pa.list_(pa.int64())))
 
     id_type = docs.schema[id_col].dataType.simpleString()
