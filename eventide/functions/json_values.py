@@ -58,11 +58,7 @@ def as_number(v: Column) -> Column:
 
 def as_integer(v: Column) -> Column:
     """The value when it is a JSON integer (no fraction, no exponent) within 64 bits."""
-    k = kind(v)
-    return F.when(
-        (k == "BIGINT") | (k == "INT") | (k == "SMALLINT") | (k == "TINYINT") | k.rlike(r"^DECIMAL\(\d+,0\)$"),
-        F.try_variant_get(v, "$", "bigint"),
-    )
+    return F.when(kind(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
 
 
 def as_text(v: Column) -> Column:
@@ -81,11 +77,12 @@ def json_type(v: Column) -> Column:
     """The profiling type of a VARIANT: long, double, string, boolean, object, array or null.
 
     A number written without fraction or exponent is a long; every other
-    number is a double.
+    number is a double.  A number with the fraction 0, such as 1.0, is held as a
+    short decimal without places; integers are decimals only beyond 64 bits.
     """
     k = kind(v)
     return (
-        F.when(k.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT)$") | k.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("long"))
+        F.when(k.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT)$") | k.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit("long"))
         .when(k.rlike(r"^(DECIMAL|DOUBLE|FLOAT)"), F.lit("double"))
         .when(k == "STRING", F.lit("string"))
         .when(k == "BOOLEAN", F.lit("boolean"))

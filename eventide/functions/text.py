@@ -32,9 +32,17 @@ def concat(*cols: Column) -> Column:
     return F.concat(*cols)
 
 
+def number(c: Column) -> Column:
+    """Text in decimal notation as a double, else null.
+
+    Spark's cast also reads ``1d``, ``1f``, ``NaN`` and ``Infinity``, which are no numbers in a data file.
+    """
+    return F.when(~c.rlike("[A-DF-Za-df-z]"), c.try_cast("double"))
+
+
 def to_double(c: Column) -> Column:
     """Text read as a number after stripping white space; null when it is not one."""
-    return strip(c).try_cast("double")
+    return number(strip(c))
 
 
 def to_long(c: Column) -> Column:

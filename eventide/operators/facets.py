@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions import json_values as J
+from eventide.functions.tokens import tokens
 from eventide.operators.search import field_text, field_tokens
 from eventide.operators.series import TOP_TERMS, Buckets, top_terms
 
@@ -101,3 +103,80 @@ def facet_set(events: DataFrame, facets: list[dict], b: Buckets, k: int = TOP_TE
             )
             out = out.unionByName(filled)
     return out.select("scope", "facet", "key", F.col("doc_count").cast("bigint").alias("doc_count"))
+
+
+# ---------------------------------------------------------------------------
+# Facets configured in a table
+
+
+def tenant_facets(facets: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """The facets switched on for each tenant: its own and those of every tenant.  Both registries are small."""
+    tenants = namespaces.select(F.col("tenant_id").alias("_tenant")).distinct()
+    own = F.col("tenant_id").isNull() | (F.col("tenant_id") == F.col("_tenant"))
+    chosen = facets.filter("enabled").join(tenants, own).drop("tenant_id")
+    return chosen.select(F.col("_tenant").alias("tenant_id"), "facet_id", "facet_name", "doc_type", "field", "kind", "ranges")
+
+
+def _facet_keys(facet: Column, b: Buckets) -> Column:
+    """The keys of one facet that an event counts for; ``facet`` may differ from row to row."""
+    field = facet["field"]
+    value = F.col("values")[field]
+    x = J.as_number(value)
+    inside = F.filter(
+        F.transform(facet["ranges"], lambda r, i: F.when(
+            (r["low"].isNull() | (x >= r["low"])) & (r["high"].isNull() | (x < r["high"])), i.cast("string"))),
+        lambda i: i.isNotNull(),
+    )
+    bucket = b.index(F.col("event_ts"))
+    return (
+        F.when((facet["kind"] == "terms") & (field == "_type"), F.array("doc_type"))
+        .when(facet["kind"] == "terms", F.array_distinct(tokens(J.as_text(value))))
+        .when(field == "@timestamp", F.when(bucket.isNotNull(), F.array(F.date_format(b.label(bucket), TIME_KEY_FORMAT))))
+        .when(x.isNotNull(), inside)
+    )
+
+
+def count_facets(events: DataFrame, chosen: DataFrame, namespaces: DataFrame, b: Buckets) -> DataFrame:
+    """``tenant_id, facet_id, key, doc_count`` of all chosen facets in one scan of the events.
+
+    Each event meets the list of its tenant's facets and gives one row for every key
+    it counts for.  Facets are data, so any number of them makes the same plan.
+    """
+    lists = chosen.groupBy("tenant_id").agg(F.collect_list(F.struct("facet_id", "doc_type", "field", "kind", "ranges")).alias("facets"))
+    scopes = namespaces.select(F.col("collection_id").alias("collection"), "tenant_id").join(lists, "tenant_id")
+    mine = F.filter("facets", lambda f: f["doc_type"].isin("none") | (f["doc_type"] == F.col("doc_type")))
+    met = events.join(scopes, "collection").select(
+        "tenant_id", "doc_type", "event_ts", F.try_variant_get("body", "$", "map<string,variant>").alias("values"), F.explode(mine).alias("facet")
+    )
+    keys = met.select("tenant_id", F.col("facet.facet_id").alias("facet_id"), F.explode(_facet_keys(F.col("facet"), b)).alias("key"))
+    return keys.groupBy("tenant_id", "facet_id", "key").agg(F.count(F.lit(1)).alias("doc_count"))
+
+
+def numeric_range_facets(events: DataFrame, facets: DataFrame, namespaces: DataFrame, b: Buckets) -> DataFrame:
+    """Events per tenant and configured interval ``low <= value < high``, with zeros; intervals may overlap."""
+    chosen = tenant_facets(facets, namespaces).filter("kind = 'range' AND field != '@timestamp'")
+    counts = count_facets(events, chosen, namespaces, b).select("tenant_id", "facet_id", F.col("key").cast("int").alias("position"), "doc_count")
+    intervals = chosen.select("tenant_id", "facet_id", "facet_name", F.posexplode("ranges").alias("position", "range"))
+    return intervals.join(counts, ["tenant_id", "facet_id", "position"], "left").select(
+        "tenant_id", "facet_id", "facet_name", "position", "range.low", "range.high", F.coalesce("doc_count", F.lit(0)).alias("doc_count")
+    )
+
+
+def configured_facets(events: DataFrame, facets: DataFrame, namespaces: DataFrame, b: Buckets, k: int = TOP_TERMS) -> DataFrame:
+    """Every facet configured for each tenant: the top ``k`` terms, time buckets and numeric ranges, these with zeros."""
+    chosen = tenant_facets(facets, namespaces)
+    counts = count_facets(events, chosen, namespaces, b)
+    names = chosen.select("tenant_id", "facet_id", "facet_name", "kind")
+    order = Window.partitionBy("tenant_id", "facet_id").orderBy(F.col("doc_count").desc(), "key")
+    terms = (
+        counts.join(names.filter("kind = 'terms'"), ["tenant_id", "facet_id"])
+        .withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k)
+    )
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(b.n - 1)), lambda i: F.date_format(b.label(i.cast("bigint")), TIME_KEY_FORMAT))
+    positions = F.transform("ranges", lambda r, i: i.cast("string"))
+    every = chosen.filter("kind = 'range'").select(
+        "tenant_id", "facet_id", "facet_name", F.explode(F.when(F.col("field") == "@timestamp", buckets).otherwise(positions)).alias("key")
+    )
+    ranges = every.join(counts, ["tenant_id", "facet_id", "key"], "left").withColumn("doc_count", F.coalesce("doc_count", F.lit(0)))
+    columns = ["tenant_id", "facet_id", "facet_name", "key", "doc_count"]
+    return terms.select(*columns).unionByName(ranges.select(*columns))

@@ -71,13 +71,20 @@ def _route(item: Column, use_fields_channel: bool) -> Column:
 
 def classify_events(raw: DataFrame) -> DataFrame:
     """Every non-collectd item with its routing, type, time and reject reason (null if accepted)."""
-    items = message_items(raw).filter(~F.col("is_collectd"))
+    return classify_event_items(message_items(raw))
+
+
+def classify_event_items(items: DataFrame) -> DataFrame:
+    """:func:`classify_events` of messages that are already split."""
+    items = items.filter(~F.col("is_collectd"))
     item = F.col("item")
     doc_type = F.coalesce(
         F.nullif(J.as_string(J.member(item, "$['docType']")), F.lit("")),
         F.nullif(J.as_string(J.member(item, "$['@type']")), F.lit("")),
     )
-    stamped = F.try_to_timestamp(J.as_string(J.member(item, "$['@timestamp']")))
+    written = J.as_string(J.member(item, "$['@timestamp']"))
+    # A time without a date would become a time of the day on which it is read.
+    stamped = F.when(written.rlike(r"^\s*[+-]?\d{4,}-\d"), F.try_to_timestamp(written))
     ingest_ts = F.date_trunc("second", F.col("received_at").cast("timestamp"))
     routed = items.select(
         "*",
@@ -151,7 +158,12 @@ def _metrics(item: Column) -> Column:
 
 def classify_collectd(raw: DataFrame) -> DataFrame:
     """Every collectd record inside array payloads with its typed fields and reject reason."""
-    items = message_items(raw).filter(F.col("is_collectd") & F.col("from_array"))
+    return classify_collectd_items(message_items(raw))
+
+
+def classify_collectd_items(items: DataFrame) -> DataFrame:
+    """:func:`classify_collectd` of messages that are already split."""
+    items = items.filter(F.col("is_collectd") & F.col("from_array"))
     item = F.col("item")
     parts = ["plugin", "type", "type_instance", "plugin_instance"]
     required = ["plugin", "plugin_instance", "type", "type_instance", "time"]

@@ -7,12 +7,19 @@ the cluster and saved to shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.text import number
+
 # Connection records: 42 comma-separated fields, text at these 0-based positions.
 CONN_FIELDS = 42
 CONN_TEXT_POSITIONS = (1, 2, 3, 41)
@@ -35,7 +42,7 @@ def numeric_text_scan(
     """
     parts = F.split(F.col("line"), "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep, -1)
     keep = numeric_positions(n_fields, ignore)
-    values = [F.get(parts, i).try_cast("double") for i in keep]
+    values = [number(F.get(parts, i)) for i in keep]
     complete = F.lit(True)
     for v in values:
         complete = complete & v.isNotNull()
@@ -158,6 +165,48 @@ def als_model(ratings: DataFrame, model_dir: str, rank: int = 10, iterations: in
     )
 
 
+def recommend_items(ratings: DataFrame, model: ALSModel, k: int = 10, block_items: int = 100_000) -> DataFrame:
+    """For every user with a rating, the ``k`` items not rated by them that the model predicts highest.
+
+    ``user_id, rank, item_id, score``; fewer rows only where fewer such items exist.
+    Item factors are broadcast in blocks of about ``block_items``, and each task keeps
+    its users' best, so the product of users and items is never written.
+    """
+    rated = ratings.filter(F.col("rating").isNotNull()).groupBy("user_id").agg(F.collect_set("item_id").alias("rated"))
+    users = model.userFactors.withColumnRenamed("id", "user_id").join(rated, "user_id").select("user_id", "features", "rated")
+    blocks = 1 + model.itemFactors.count() // block_items
+
+    def best_of_block(block: int) -> DataFrame:
+        rows = model.itemFactors.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").collect()
+        items = np.array([r["id"] for r in rows], np.int64), np.array([r["features"] for r in rows], float).reshape(len(rows), -1)
+        known = ratings.sparkSession.sparkContext.broadcast(items)
+
+        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, factors = known.value
+            step, kept = max(1, 4_000_000 // max(1, len(ids))), min(k, len(ids))
+            for whole in batches:
+                for at in range(0, whole.num_rows if kept else 0, step):
+                    batch = whole.slice(at, step)
+                    scores = np.array(batch.column("features").to_pylist(), float) @ factors.T
+                    lists = batch.column("rated")
+                    owner, item = np.repeat(np.arange(len(scores)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+                    place = np.minimum(np.searchsorted(ids, item), len(ids) - 1)
+                    here = ids[place] == item
+                    scores[owner[here], place[here]] = -np.inf
+                    top = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
+                    user, column = np.nonzero(np.take_along_axis(scores, top, axis=1) > -np.inf)
+                    found = top[user, column]
+                    yield pa.record_batch({
+                        "user_id": batch.column("user_id").take(pa.array(user)), "item_id": pa.array(ids[found], pa.int32()), "score": pa.array(scores[user, found]),
+                    })
+
+        return users.mapInArrow(best, "user_id int, item_id int, score double")
+
+    found = reduce(DataFrame.unionAll, map(best_of_block, range(blocks)))
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "item_id")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("user_id", "rank", "item_id", "score")
+
+
 def kmeans_clusters(records: DataFrame, k: int = 2, iterations: int = 10, seed: int = 11, starts: int = 8) -> tuple[DataFrame, DataFrame]:
     """Cluster complete records, keeping the cheapest of several random starts.
 

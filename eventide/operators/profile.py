@@ -2,20 +2,23 @@
 
 A body is flattened to ``(field, value)`` pairs with dotted paths for keys of
 nested objects (the object itself is a field too; arrays are not entered).
-Flattening is one projection of nested higher-order functions, unrolled as deep
-as the events are nested, followed by one ``inline`` - a single pass with no join.
+Flattening is a projection of nested higher-order functions over a few levels,
+followed by one ``inline``, and repeated only for objects that go deeper.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import json_values as J
 from eventide.functions.tokens import tokens
 from eventide.operators.series import TOP_TERMS, ranked
+from eventide.session import checkpoint_root
 
-FIRST_DEPTH = 4
+LEVELS = 4
 
 _ENTRY = "array<struct<field:string,value:variant>>"
 
@@ -33,9 +36,9 @@ def _children(prefix: Column | None, v: Column) -> Column:
     return F.coalesce(out, F.array().cast(_ENTRY))
 
 
-def _levels(body: Column, depth: int) -> list[Column]:
+def _levels(body: Column, depth: int, prefix: Column | None = None) -> list[Column]:
     """The ``(field, value)`` pairs of each of the first ``depth`` levels of objects."""
-    level = _children(None, body)
+    level = _children(prefix, body)
     levels = [level]
     for _ in range(depth - 1):
         level = F.flatten(F.transform(level, lambda e: _children(e["field"], e["value"])))
@@ -43,26 +46,33 @@ def _levels(body: Column, depth: int) -> list[Column]:
     return levels
 
 
-def nesting_depth(events: DataFrame) -> int:
-    """Enough levels for every event: the depth doubles until no object is left below it."""
-    depth = FIRST_DEPTH
-    while True:
-        below = F.exists(_levels(F.col("body"), depth)[-1], lambda e: F.size(_children(None, e["value"])) > 0)
-        if events.select("body").filter(below).isEmpty():
-            return depth
-        depth *= 2
-
+def body_fields(events: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` of every event with the ``field`` and ``value`` of each of its body's fields, at any depth.
 
-def flatten_body(events: DataFrame) -> Column:
-    """All ``(field, value)`` pairs of the ``body`` column, at every depth."""
-    return F.concat(*_levels(F.col("body"), nesting_depth(events)))
+    A step takes in ``LEVELS`` levels of objects, and most data ends there.  What is
+    nested deeper is saved and goes on in the next step.
+    """
+    def step(rows: DataFrame, prefix: Column | None) -> DataFrame:
+        levels = _levels(F.col("body"), LEVELS, prefix)
+        above, last = (
+            F.transform(F.concat(*some), lambda e: F.struct(e["field"].alias("field"), e["value"].alias("value"), end.alias("last")))
+            for some, end in ((levels[:-1], F.lit(False)), (levels[-1:], F.lit(True)))
+        )
+        return rows.select(*keys, F.inline(F.concat(above, last)))
+
+    found = [step(events, None)]
+    while True:
+        deeper = found[-1].filter(F.col("last") & (F.size(_children(None, F.col("value"))) > 0))
+        if deeper.isEmpty():
+            return reduce(DataFrame.unionAll, found).drop("last")
+        checkpoint_root(events.sparkSession)
+        rest = deeper.select(*keys, F.col("field").alias("prefix"), F.col("value").alias("body")).checkpoint()
+        found.append(step(rest, F.col("prefix")))
 
 
 def field_values(events: DataFrame) -> DataFrame:
     """One row per event field: the event's keys plus ``field``, ``value`` and ``type``."""
-    pairs = events.select(
-        "msg_id", "elem", "collection", "doc_type", F.inline(flatten_body(events))
-    )
+    pairs = body_fields(events, ["msg_id", "elem", "collection", "doc_type"])
     return pairs.withColumn("type", J.json_type(F.col("value"))).filter(F.col("type").isNotNull())
 
 

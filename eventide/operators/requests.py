@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventide.functions import json_values as J
 from eventide.operators import search as S
 from eventide.operators.facets import facet_set
-from eventide.operators.profile import flatten_body
+from eventide.operators.profile import body_fields
 from eventide.operators.series import Buckets
 
 RESPONSE_SCHEMA = (
@@ -126,10 +126,8 @@ def flatten_hits(page: DataFrame) -> DataFrame:
     ``message`` are the first fields whose names contain those words, the
     columns a results table shows by default.
     """
-    pairs = F.inline(flatten_body(page))
-    exploded = page.select("rank", "msg_id", "elem", "score", "collection", "doc_type", "event_ts", pairs)
-    shown = exploded.filter(~J.kind(F.col("value")).startswith("OBJECT") & ~F.col("field").isin(METADATA_KEYS))
     hit = ["rank", "msg_id", "elem", "score", "collection", "doc_type", "event_ts"]
+    shown = body_fields(page, hit).filter(~J.kind(F.col("value")).startswith("OBJECT") & ~F.col("field").isin(METADATA_KEYS))
     # A dotted key and a nested one can give the same path; the smaller text is shown.
     named = shown.groupBy(*hit, "field").agg(F.min(_display(F.col("value"))).alias("text"))
     per_hit = named.groupBy(*hit).agg(

@@ -9,6 +9,7 @@ from eventide.functions.tokens import matches_any
 from eventide.operators import alerts as A
 from eventide.operators import ingest as I
 from eventide.operators import search as S
+from eventide.operators.incidents import alert_incidents as alert_incident_runs
 from eventide.plans.common import (
     ACCEPTED_EVENTS_SQL, BILLING_LOGS, COLLECTD_RECORDS_SQL, TOKEN_REGEX_SQL, collectd, events, table,
 )
@@ -22,6 +23,11 @@ def evaluate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.evaluate_alerts(ev, table(spark, data_dir, "alert_rules"))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per outage: every rule's unbroken runs of firing windows."""
+    return alert_incident_runs(evaluate_alerts(spark, data_dir), table(spark, data_dir, "alert_rules"))
+
+
 def alert_stream(spark: SparkSession, data_dir: str, lateness_seconds: int = 6 * 3600) -> DataFrame:
     """The rules evaluated on the event stream; returns every alert appended so far."""
     rules = table(spark, data_dir, "alert_rules")
@@ -119,6 +125,14 @@ WHERE CASE cond WHEN '>' THEN observed > threshold WHEN '>=' THEN observed >= th
                 WHEN '=' THEN observed = threshold WHEN '==' THEN observed = threshold END
 """
 
+ALERT_INCIDENTS_SQL = "WITH firing AS (SELECT * FROM (" + FIRING_ALERT_WINDOWS_SQL + """))
+, numbered AS (
+    SELECT *, window_start - to_seconds(15 * row_number() OVER (PARTITION BY rule_id ORDER BY window_start)) AS run FROM firing)
+SELECT rule_id, min(window_start) AS started_at, any_value(alert_name) AS alert_name, max(window_end) AS ended_at,
+       count(*) AS windows, CASE WHEN any_value(trim(coalesce(condition, ''))) = '<' THEN min(observed) ELSE max(observed) END AS peak
+FROM numbered JOIN alert_rules USING (rule_id) GROUP BY rule_id, run
+"""
+
 BILLING_RESPONSE_SIZE_PER_INTERVAL_SQL = ACCEPTED_EVENTS_SQL + """
 , vals AS (
     SELECT make_timestamp(epoch_us(event_ts) // 15000000 * 15000000) AS window_start,

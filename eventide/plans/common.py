@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import ingest as I
@@ -9,7 +11,7 @@ from eventide.operators import readings as R
 from eventide.operators import search as S
 from eventide.operators.access_logs import access_records
 from eventide.operators.series import Buckets, utc
-from eventide.session import read_table, use_utc, work_path
+from eventide.session import mark, path_exists, read_table, use_utc, work_path
 from eventide.sources.event_store import read_event_store
 from eventide.sources.tables import TABLE_SCHEMAS
 from eventide.streaming import jobs
@@ -36,17 +38,34 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.accepted_events(table(spark, data_dir, "raw_events"))
 
 
-def event_store_path(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the event store, after taking in the messages that arrived since the last call."""
+_INGEST = threading.Lock()
+
+
+def take_in_messages(spark: SparkSession, data_dir: str, unless_filled: bool = False) -> str:
+    """Run the ingest job over the messages that arrived since its last run; returns the event store's folder.
+
+    One run at a time: callers in other threads wait for it.  On a cluster it is a job of its own.
+    """
+    use_utc(spark)
+    out = work_path(spark, "event_store", data_dir)
+    filled = f"{out}/_filled"
+    with _INGEST:
+        if not (unless_filled and path_exists(spark, filled)):
+            jobs.run_ingest_events(jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA), out)
+            mark(spark, filled)
+    return out
+
+
+def event_store(spark: SparkSession, data_dir: str) -> str:
+    """The event store's folder.  Searches only read it; the very first one has it filled."""
     use_utc(spark)
-    out = work_path(spark, "ingest_events", data_dir)
-    jobs.run_ingest_events(jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA), out)
-    return f"{out}/events"
+    out = work_path(spark, "event_store", data_dir)
+    return out if path_exists(spark, f"{out}/_filled") else take_in_messages(spark, data_dir, unless_filled=True)
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same events as :func:`events`, read from the store, which is partitioned by collection and date."""
-    return read_event_store(spark, event_store_path(spark, data_dir))
+    return read_event_store(spark, event_store(spark, data_dir))
 
 
 def collection_events(

@@ -11,32 +11,55 @@ from eventide.operators import ingest as I
 from eventide.operators import profile as P
 from eventide.operators import readings as R
 from eventide.operators import workbench as W
+from eventide.operators.asof import latest_before
 from eventide.operators.access_logs import ACCESS_COLUMNS, access_rejects, with_event_date
 from eventide.plans.common import (
     ACCEPTED_EVENTS_SQL, ACCESS_RECORDS_SQL, COLLECTD_RECORDS_SQL, STORED_READINGS_SQL, TOKEN_REGEX_SQL, access,
-    collection_events, event_store_path, events, table,
+    collection_events, event_store, events, table, take_in_messages,
 )
 from eventide.session import run_path, work_path
-from eventide.sources.event_store import STORE_SCHEMA
+from eventide.sources.event_store import read_event_store, read_metric_store, rewrite_events
 from eventide.streaming import jobs
 
-COLLECTD_STORE_SCHEMA = (
-    "msg_id bigint, elem int, collection string, doc_type string, event_ts timestamp, host string, "
-    "metrics map<string,double>, event_date date, batch_id bigint"
-)
-
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the posted messages into the event store and the quarantine table; read the store back."""
-    return spark.read.schema(STORE_SCHEMA).parquet(event_store_path(spark, data_dir)).select(*I.EVENT_COLUMNS)
+    """Stream the posted messages into the event store and its quarantine tables; read the events back."""
+    return I.event_rows(read_event_store(spark, take_in_messages(spark, data_dir)))
 
 
 def ingest_collectd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream collectd batches into metric events and their quarantine table; read the events back."""
+    """The same ingest; read the metric records back, one per collectd record."""
+    return read_metric_store(spark, take_in_messages(spark, data_dir)).select(*I.COLLECTD_COLUMNS)
+
+
+def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite an event store so that messages delivered more than once leave their events once; read it back.
+
+    The store is one of its own: searches of the shared one count every delivery.
+    """
+    raw = jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA)
     table(spark, data_dir, "raw_events")
-    out = work_path(spark, "ingest_collectd", data_dir)
-    jobs.run_ingest_collectd(jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA), out)
-    return spark.read.schema(COLLECTD_STORE_SCHEMA).parquet(f"{out}/metrics").select(*I.COLLECTD_COLUMNS)
+    out = work_path(spark, "deduplicated_events", data_dir)
+    jobs.run_ingest_events(raw, out)
+    rewrite_events(spark, out)
+    return I.event_rows(read_event_store(spark, out))
+
+
+LOAD_RECORDS = "load.load.relative.0"
+
+
+def log_host_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every system log message beside its host's latest load reading at that moment."""
+    store = event_store(spark, data_dir)
+    body = F.col("body")
+    messages = read_event_store(spark, store).filter(F.col("doc_type") == "syslog").select(
+        "msg_id", "elem", J.as_string(J.member(body, "$['@source_host']")).alias("host"), "event_ts",
+        J.as_string(J.member(body, "$['@message']")).alias("message"),
+    )
+    load = F.col("metrics")["shortterm-gauge"]
+    loads = read_metric_store(spark, store).filter((F.col("doc_type") == LOAD_RECORDS) & load.isNotNull()).withColumn("load", load)
+    found = latest_before(messages, loads, "host", "event_ts", ties=["msg_id", "elem"], values=["load"])
+    return found.select(*messages.columns, F.col("state.event_ts").alias("load_ts"), F.col("state.load").alias("load"))
 
 
 def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +188,26 @@ COLLECTD_METRIC_EVENTS_SQL = COLLECTD_RECORDS_SQL + """
 SELECT msg_id, elem, collection, doc_type, event_ts, host, metrics FROM collectd_all WHERE reason IS NULL
 """
 
+EVENTS_WITHOUT_COPIES_SQL = ACCEPTED_EVENTS_SQL + """
+SELECT msg_id, elem, collection, doc_type, event_ts, event_date, CAST(body AS VARCHAR) AS body FROM events
+QUALIFY row_number() OVER (PARTITION BY msg_id, elem) = 1
+"""
+
+SYSTEM_LOGS_WITH_LOAD_SQL = ACCEPTED_EVENTS_SQL + """
+, loads AS (
+    SELECT host, event_ts AS load_ts, msg_id AS load_id, elem AS load_elem, metrics['shortterm-gauge'] AS load
+    FROM (""" + COLLECTD_RECORDS_SQL + """ SELECT * FROM collectd_all WHERE reason IS NULL)
+    WHERE doc_type = 'load.load.relative.0' AND metrics['shortterm-gauge'] IS NOT NULL)
+, messages AS (
+    SELECT row_number() OVER () AS rid, msg_id, elem, event_ts,
+           CASE WHEN json_type(body, '$."@source_host"') = 'VARCHAR' THEN json_extract_string(body, '$."@source_host"') END AS host,
+           CASE WHEN json_type(body, '$."@message"') = 'VARCHAR' THEN json_extract_string(body, '$."@message"') END AS message
+    FROM events WHERE doc_type = 'syslog')
+SELECT m.msg_id, m.elem, m.host, m.event_ts, m.message, l.load_ts, l.load
+FROM messages m LEFT JOIN loads l ON m.host = l.host AND l.load_ts <= m.event_ts
+QUALIFY row_number() OVER (PARTITION BY m.rid ORDER BY l.load_ts DESC, l.load_id DESC, l.load_elem DESC) = 1
+"""
+
 PARSED_ACCESS_LINES_SQL = ACCESS_RECORDS_SQL + """
 SELECT * FROM access
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import ml as M
@@ -46,6 +47,14 @@ def als_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.als_model(table(spark, data_dir, "ratings"), model_dir)
 
 
+def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated items for every user, by the rating model as trained, saved and loaded again."""
+    ratings = table(spark, data_dir, "ratings")
+    model_dir = run_path(spark, "recommend_items", data_dir) + "/model"
+    M.als_model(ratings, model_dir)
+    return M.recommend_items(ratings, ALSModel.load(model_dir))
+
+
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two clusters from random starts; the cost report is saved beside the assignments."""
     assigned, costs = M.kmeans_clusters(_records(spark, data_dir))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,6 +189,43 @@ def scope_events(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("msg_id", "elem", "collection")
 
 
+def configured_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every facet configured for each tenant over the events of two days: top terms, time buckets, numeric ranges."""
+    found = S.time_range_filter(stored_events(spark, data_dir), TWO_DAYS.start, TWO_DAYS.end)
+    return FA.configured_facets(found, table(spark, data_dir, "facets"), table(spark, data_dir, "namespaces"), TWO_DAYS)
+
+
+def facet_set_numeric_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's events per configured numeric interval of a field."""
+    return FA.numeric_range_facets(
+        stored_events(spark, data_dir), table(spark, data_dir, "facets"), table(spark, data_dir, "namespaces"), TWO_DAYS
+    )
+
+
+OUTAGE_QUERY = "timeout REFUSED exhausted"
+
+
+def concurrent_searches(spark: SparkSession, data_dir: str, at_once: int = 16) -> DataFrame:
+    """Every application's ten best log lines for an outage query, each searched by a request of its own.
+
+    The requests run side by side, as those of many users do.  They only read the
+    event store, so none waits for another or for new events being stored.
+    """
+    namespaces = table(spark, data_dir, "namespaces")
+    applications = namespaces.select("application_id", "application_name").distinct().collect()
+
+    def answer(application) -> list[tuple]:
+        mine = namespaces.filter(F.col("application_id") == application["application_id"])
+        events = S.in_collections(stored_events(spark, data_dir).filter(F.col("doc_type") == "Java"), mine)
+        hits = S.search_ranked(S.time_range_filter(events, TWO_DAYS.start, TWO_DAYS.end), "message", OUTAGE_QUERY)
+        return [(application["application_id"], h["rank"], application["application_name"], h["msg_id"], h["elem"], h["score"]) for h in hits.collect()]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        answers = [row for rows in pool.map(inheritable_thread_target(spark)(answer), applications) for row in rows]
+    schema = "application_id string, rank int, application_name string, msg_id bigint, elem int, score double"
+    return spark.createDataFrame(answers, schema)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for checking these jobs.
 
@@ -410,3 +449,67 @@ BILLING_CALENDAR_PRESETS_SQL = ACCEPTED_EVENTS_SQL + """
 SELECT p.preset, b.msg_id, b.elem, b.event_ts FROM billing b JOIN presets p
   ON b.event_ts >= p.lo AND (b.event_ts < p.hi OR (p.closed AND b.event_ts = p.hi))
 """
+
+OUTAGE_SEARCH_PER_APPLICATION_SQL = ACCEPTED_EVENTS_SQL + f"""
+, scoped AS (
+    SELECT row_number() OVER () AS rid, n.application_id, e.msg_id, e.elem, {_tokens_sql(_leaf_text_sql('$.message'))} AS toks
+    FROM events e JOIN namespaces n ON e.collection = n.collection_id
+    WHERE doc_type = 'Java' AND event_ts BETWEEN TIMESTAMP '2024-03-09 00:00:00' AND TIMESTAMP '2024-03-11 00:00:00')
+, q AS (SELECT unnest(['timeout', 'refused', 'exhausted']) AS t)
+, n AS (SELECT application_id, count(*) AS n FROM scoped GROUP BY 1)
+, matched AS (
+    SELECT s.rid, s.application_id, s.msg_id, s.elem, len(s.toks) AS len, q.t, len(list_filter(s.toks, lambda x: x = q.t)) AS tf
+    FROM scoped s, q WHERE list_contains(s.toks, q.t))
+, dfs AS (SELECT application_id, t, count(*) AS df FROM matched GROUP BY 1, 2)
+, scored AS (
+    SELECT application_id, m.rid, m.msg_id, m.elem,
+           round(count(*) / 3 * sum(sqrt(m.tf) * pow(1 + ln(n.n / (d.df + 1.0)), 2)) / sqrt(any_value(m.len)), 6) AS score
+    FROM matched m JOIN dfs d USING (application_id, t) JOIN n USING (application_id)
+    GROUP BY 1, 2, 3, 4)
+, ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY application_id ORDER BY score DESC, msg_id, elem) AS INTEGER) AS rank FROM scored)
+SELECT application_id, rank, application_name, msg_id, elem, score
+FROM ranked JOIN (SELECT DISTINCT application_id, application_name FROM namespaces) USING (application_id) WHERE rank <= 10
+"""
+
+# Each tenant's facets against the events of its collections, with the body's value under the facet's field.
+_TENANT_FACETS = ACCEPTED_EVENTS_SQL + """
+, chosen AS (
+    SELECT t.tenant_id, f.facet_id, f.facet_name, f.doc_type, f.field, f.kind, f.ranges
+    FROM facets f JOIN (SELECT DISTINCT tenant_id FROM namespaces) t ON f.tenant_id IS NULL OR f.tenant_id = t.tenant_id
+    WHERE f.enabled)
+, met AS (
+    SELECT c.*, e.doc_type AS type, e.event_ts, json_extract(e.body, '$."' || c.field || '"') AS value
+    FROM events e JOIN namespaces n ON e.collection = n.collection_id
+    JOIN chosen c ON c.tenant_id = n.tenant_id AND c.doc_type IN ('none', e.doc_type))
+, intervals AS (
+    SELECT * EXCLUDE (ranges), unnest(range(len(ranges))) AS position, unnest(ranges) AS r
+    FROM chosen WHERE kind = 'range' AND field <> '@timestamp')
+"""
+_IN_INTERVAL = """m.tenant_id = i.tenant_id AND m.facet_id = i.facet_id AND json_type(m.value) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+      AND (i.r.low IS NULL OR CAST(m.value AS DOUBLE) >= i.r.low) AND (i.r.high IS NULL OR CAST(m.value AS DOUBLE) < i.r.high)"""
+
+TENANT_EVENTS_PER_INTERVAL_SQL = _TENANT_FACETS + f"""
+SELECT i.tenant_id, i.facet_id, i.facet_name, CAST(i.position AS INTEGER) AS position, i.r.low AS low, i.r.high AS high, count(m.facet_id) AS doc_count
+FROM intervals i LEFT JOIN met m ON {_IN_INTERVAL}
+GROUP BY ALL
+"""
+
+TENANT_FACETS_SQL = _TENANT_FACETS + f"""
+, during AS (SELECT * FROM met WHERE event_ts BETWEEN TIMESTAMP '2024-03-09 00:00:00' AND TIMESTAMP '2024-03-11 00:00:00')
+, terms AS (
+    SELECT tenant_id, facet_id, facet_name, unnest(CASE WHEN field = '_type' THEN [type]
+           WHEN json_type(value) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+           THEN list_distinct({_tokens_sql("json_extract_string(value, '$')")}) END) AS key
+    FROM during WHERE kind = 'terms')
+, counted AS (SELECT tenant_id, facet_id, facet_name, key, count(*) AS doc_count FROM terms GROUP BY ALL)
+SELECT * FROM counted QUALIFY row_number() OVER (PARTITION BY tenant_id, facet_id ORDER BY doc_count DESC, key) <= 10
+UNION ALL
+SELECT i.tenant_id, i.facet_id, i.facet_name, CAST(i.position AS VARCHAR), count(m.facet_id)
+FROM intervals i LEFT JOIN during m ON {_IN_INTERVAL} GROUP BY ALL
+UNION ALL
+SELECT c.tenant_id, c.facet_id, c.facet_name, strftime(TIMESTAMP '2024-03-09 00:00:00' + to_seconds(b.range * 8640), '%Y-%m-%dT%H:%M:%SZ'), count(m.facet_id)
+FROM chosen c CROSS JOIN range(20) b LEFT JOIN during m ON m.tenant_id = c.tenant_id AND m.facet_id = c.facet_id
+     AND epoch_us(m.event_ts) - epoch_us(TIMESTAMP '2024-03-09 00:00:00') BETWEEN b.range * 8640000000 AND b.range * 8640000000 + 8639999999
+WHERE c.kind = 'range' AND c.field = '@timestamp' GROUP BY ALL
+"""

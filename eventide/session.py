@@ -18,12 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Layout version of job-owned state; a change of table or checkpoint layout takes a new one,
 # so a job never resumes from state written in an older layout.
-STATE_VERSION = 5
+STATE_VERSION = 6
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All stored times are UTC; pin the session zone so casts and dates agree."""
+    """Settings that every job relies on.
+
+    All stored times are UTC, so the session zone is too.  JSON objects that repeat
+    a key are valid; the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def utc_day(moment: datetime) -> date:
@@ -112,6 +117,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, if there is none, as a sign for other sessions."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(jpath)
+
+
 def count_files(spark: SparkSession, pattern: str) -> int:
     """The number of files matching a path pattern (one listing call)."""
     jvm = spark.sparkContext._jvm

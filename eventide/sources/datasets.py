@@ -66,7 +66,7 @@ def save_dataset(df: DataFrame, path: str, name: str, mode: str = "append") -> D
     """Write a result as a headed CSV dataset at ``path`` and register it as ``name``.
 
     Rows are added to the dataset of that name, wherever it lies; if there is
-    none, one is made at ``path``.  ``mode="create"`` asks for a new dataset
+    none, one is made at ``path``.  They must have its columns.  ``mode="create"`` asks for a new dataset
     instead: it writes a new folder (an existing one is an error; nothing is
     replaced) and points ``name`` at it.  Returns the dataset as registered, read
     back as text.
@@ -79,7 +79,10 @@ def save_dataset(df: DataFrame, path: str, name: str, mode: str = "append") -> D
         raise ValueError(f"{name} is a table that keeps its own files; choose another dataset name")
     if registered and mode == "append":
         path = spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").filter("col_name = 'Location'").first()["data_type"]
-        df = df.select(*[f"`{c}`" for c in spark.table(f"`{name}`").columns])  # files hold columns by position
+        columns = spark.table(f"`{name}`").columns
+        if {c.lower() for c in df.columns} != {c.lower() for c in columns}:
+            raise ValueError(f"{name} has the columns {columns}; rows with {df.columns} can't be added to it")
+        df = df.select(*[f"`{c}`" for c in columns])  # files hold columns by position
     text = df.select([df[c].cast("string").alias(c) for c in df.columns])
     # The only column's null would be an empty line, which readers skip; the sentinel reads as null too.
     dialect = {"nullValue": _READ_NULL} if len(df.columns) == 1 else None

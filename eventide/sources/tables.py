@@ -26,6 +26,13 @@ TABLE_SCHEMAS = {
         "rule_id string, alert_name string, kind string, collection_id string, doc_type string, ts_field string, "
         "field string, statistic string, search_term string, field_key string, threshold double, condition string"
     ),
+    "sensor_rules": (
+        "rule_id string, alert_name string, measurement string, statistic string, threshold double, condition string"
+    ),
+    "facets": (
+        "facet_id string, tenant_id string, doc_type string, facet_name string, field string, kind string, "
+        "ranges array<struct<low:double,high:double>>, enabled boolean"
+    ),
     "plugin_scopes": (
         "plugin_id string, plugin_name string, enabled boolean, doc_types array<string>, scope_kind string, "
         "scope_id string, added_at timestamp_ntz"

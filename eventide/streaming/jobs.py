@@ -28,6 +28,10 @@ from eventide.session import count_files, is_directory, list_names, path_exists
 from eventide.streaming.upsert import MergeTable, run_available
 
 
+# A micro-batch takes at most so much input, however much has gathered while a stream stood still.
+BYTES_PER_BATCH = 16 << 30
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` read as a stream with a declared schema.
 
@@ -38,8 +42,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str, fil
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The source takes one limit or the other.
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if is_directory(spark, path):
         stream = reader.parquet(path)
         files = count_files(spark, f"{path}/*.parquet")
@@ -104,50 +108,32 @@ def run_split(stream: DataFrame, classify, outputs: list[tuple[str, object, list
     run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/{name}"))
 
 
-def spread_for_write(df: DataFrame, partition_by: list[str], writers_per_partition: int) -> DataFrame:
-    """Group rows by output directory before a partitioned write, with a salt.
+def run_ingest_events(raw_stream: DataFrame, out: str) -> None:
+    """Posted messages to the event store ``out``: events and collectd metric records, and a quarantine table of each.
 
-    Without it every task writes a file into every directory it holds rows for
-    (tasks x directories small files per micro-batch).  Hashing on the partition
-    columns plus a salt of ``writers_per_partition`` values bounds the files per
-    directory and still splits a hot directory (one busy collection) over that
-    many tasks.
+    Each message is parsed once.  A micro-batch owns its folder, so a replay writes the same rows again.
     """
-    salt = F.pmod(F.xxhash64("msg_id", "elem"), F.lit(writers_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
-
-
-def run_ingest_events(raw_stream: DataFrame, out: str, writers_per_partition: int = 16) -> None:
-    """Posted messages to the event store (by collection and date) and a quarantine table."""
 
-    def accepted(c: DataFrame) -> DataFrame:
-        rows = c.filter(F.col("reason").isNull()).select(
-            *I.EVENT_COLUMNS[:-1], F.to_json(F.col("item")).alias("body")
-        )
-        return spread_for_write(rows, ["collection", "event_date"], writers_per_partition)
-
-    def rejected(c: DataFrame) -> DataFrame:
-        return c.filter(F.col("reason").isNotNull()).select("msg_id", "elem", "reason")
-
-    run_split(
-        raw_stream, I.classify_events,
-        [("events", accepted, ["collection", "event_date"]), ("rejects", rejected, [])],
-        out, "ingest",
-    )
-
-
-def run_ingest_collectd(raw_stream: DataFrame, out: str) -> None:
-    """collectd batches to metric events (by date) and a quarantine table."""
-
-    def accepted(c: DataFrame) -> DataFrame:
-        return c.filter(F.col("reason").isNull()).select(*I.COLLECTD_COLUMNS).withColumn(
-            "event_date", I.utc_date(F.col("event_ts"))
-        )
-
-    def rejected(c: DataFrame) -> DataFrame:
-        return c.filter(F.col("reason").isNotNull()).select("msg_id", "elem", "reason")
+    def process(batch: DataFrame, batch_id: int) -> None:
+        items = I.message_items(batch).persist()
+        try:
+            events, records = I.classify_event_items(items), I.classify_collectd_items(items)
+            accepted = F.col("reason").isNull()
+            stored = events.filter(accepted).select(*I.EVENT_COLUMNS[:-1], F.col("item").alias("body")).unionByName(
+                records.filter(accepted).select(*I.COLLECTD_COLUMNS, I.utc_date(F.col("event_ts")).alias("event_date")),
+                allowMissingColumns=True,
+            )
+            # Spark decides how many tasks write a busy collection, and joins small partitions.
+            stored.hint("rebalance", "collection", "event_date").write.mode("overwrite").partitionBy("collection", "event_date").parquet(
+                f"{out}/events/batch_id={batch_id}"
+            )
+            for name, rows in (("rejects", events), ("metric_rejects", records)):
+                refused = rows.filter(~accepted).select("msg_id", "elem", "reason")
+                refused.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+        finally:
+            items.unpersist()
 
-    run_split(raw_stream, I.classify_collectd, [("metrics", accepted, ["event_date"]), ("rejects", rejected, [])], out, "collectd")
+    run_available(raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/ingest"))
 
 
 def run_ingest_readings(readings_stream: DataFrame, sensors: DataFrame, out: str) -> None:

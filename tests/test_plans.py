@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators import ingest as I
 from eventide.operators import search as S
 from eventide.plans import ingest, search, sensors
+from eventide.sources.event_store import read_event_store
 from eventide.streaming import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -47,7 +48,7 @@ def test_buckets_need_no_range_join(spark, sf001):
 def test_event_store_prunes_dates(spark, sf0001, scratch_dir):
     raw = jobs.stream_table(spark, sf0001, "raw_events", I.RAW_EVENT_SCHEMA)
     jobs.run_ingest_events(raw, scratch_dir)
-    store = spark.read.parquet(f"{scratch_dir}/events")
+    store = read_event_store(spark, scratch_dir)
     start = dt.datetime(2024, 3, 9, 6, tzinfo=dt.timezone.utc)
     ranged = S.time_range_filter(store, start, start + dt.timedelta(hours=2))
     text = ranged._jdf.queryExecution().executedPlan().toString()
@@ -83,11 +84,10 @@ def test_cross_join_takes_any_size(spark):
 
 def test_operators_run_on_the_event_store(spark, sf0001, scratch_dir):
     from eventide.operators import series as TS
-    from eventide.sources.event_store import read_event_store
 
     raw = spark.read.parquet(f"{sf0001}/raw_events.parquet")
     jobs.run_ingest_events(jobs.stream_table(spark, sf0001, "raw_events", I.RAW_EVENT_SCHEMA), scratch_dir)
-    store = read_event_store(spark, f"{scratch_dir}/events")
+    store = read_event_store(spark, scratch_dir)
     from_raw = I.accepted_events(raw)
     b = TS.Buckets(dt.datetime(2024, 3, 9, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc))
     series = [TS.count_series(df, F.col("event_ts"), b).collect() for df in (store, from_raw)]

@@ -33,6 +33,12 @@ CASES = [
     (search.calendar_range_filter, search.BILLING_CALENDAR_PRESETS_SQL),
     (ingest.ingest_events, ingest.ACCEPTED_EVENT_ROWS_SQL),
     (ingest.ingest_collectd, ingest.COLLECTD_METRIC_EVENTS_SQL),
+    (ingest.deduplicate_events, ingest.EVENTS_WITHOUT_COPIES_SQL),
+    (ingest.log_host_load, ingest.SYSTEM_LOGS_WITH_LOAD_SQL),
+    (alerts.alert_incidents, alerts.ALERT_INCIDENTS_SQL),
+    (search.concurrent_searches, search.OUTAGE_SEARCH_PER_APPLICATION_SQL),
+    (search.configured_facets, search.TENANT_FACETS_SQL),
+    (search.facet_set_numeric_range, search.TENANT_EVENTS_PER_INTERVAL_SQL),
     (ingest.ingest_access_logs, ingest.PARSED_ACCESS_LINES_SQL),
     (ingest.app_log_levels, ingest.APP_LOG_LEVELS_SQL),
     (ingest.epoch_event_time, ingest.ACCESS_EVENT_TIMES_SQL),

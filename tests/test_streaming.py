@@ -14,6 +14,7 @@ from eventide.operators import alerts as A
 from eventide.operators import ingest as I
 from eventide.operators import readings as R
 from eventide.operators import search as S
+from eventide.sources.event_store import read_event_store, read_metric_store
 from eventide.streaming import jobs
 
 
@@ -42,19 +43,15 @@ def test_event_ingest_stream_equals_batch_and_resumes(spark, sf0001, scratch_dir
     raw = spark.read.parquet(f"{sf0001}/raw_events.parquet")
     split_files(raw, f"{scratch_dir}/in", 3, "msg_id")
     out = f"{scratch_dir}/out"
-    schema = (
-        "msg_id bigint, elem int, doc_type string, event_ts timestamp, body string, collection string, "
-        "event_date date, batch_id bigint"
-    )
     jobs.run_ingest_events(stream_parts(spark, f"{scratch_dir}/in", I.RAW_EVENT_SCHEMA), out)
-    stored = spark.read.schema(schema).parquet(f"{out}/events").select(*I.EVENT_COLUMNS)
+    stored = I.event_rows(read_event_store(spark, out))
     expected = I.event_rows(I.accepted_events(raw))
     assert same(stored, expected)
     rejects = spark.read.parquet(f"{out}/rejects")
     assert rejects.count() == I.event_rejects(raw).count()
     # A restart over the same input repeats nothing.
     jobs.run_ingest_events(stream_parts(spark, f"{scratch_dir}/in", I.RAW_EVENT_SCHEMA), out)
-    assert spark.read.schema(schema).parquet(f"{out}/events").count() == expected.count()
+    assert same(I.event_rows(read_event_store(spark, out)), expected)
 
 
 def _stored_readings(spark, rows):
@@ -226,8 +223,8 @@ def test_stream_table_reads_a_folder_of_part_files(spark, sf0001, scratch_dir):
     stream = jobs.stream_table(spark, f"{scratch_dir}/tables", "raw_events", I.RAW_EVENT_SCHEMA)
     out = f"{scratch_dir}/out"
     jobs.run_ingest_events(stream, out)
-    stored = spark.read.parquet(f"{out}/events")
-    assert stored.count() == I.accepted_events(raw).count()
+    assert read_event_store(spark, out).count() == I.accepted_events(raw).count()
+    assert read_metric_store(spark, out).count() == I.collectd_records(raw).count()
 
 
 def test_compaction_keeps_reads_unchanged(spark, scratch_dir):
