@@ -56,27 +56,30 @@ def text_statistics(text: pd.Series) -> pd.DataFrame:
 
 
 def host_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Every line with a word: (host, doc_id, version, pos, line, chars).
+    """Every line with a word: (host, doc_id, version, pos, line, words, chars).
 
-    ``line`` hashes the trimmed line with A-Z lower-cased.
+    ``line`` hashes the trimmed line with A-Z lower-cased; ``chars`` are those of its words.
     """
     text = F.col(text_col)
     lines = F.transform(
         F.transform(text_lines(text), trimmed),
-        lambda x: F.struct(F.xxhash64(folded(x)).alias("line"), F.char_length(x).alias("chars")),
+        lambda x: F.struct(
+            F.xxhash64(folded(x)).alias("line"), F.size(F.split(x, r"[\x20\x09-\x0D]+")).alias("words"),
+            F.char_length(F.translate(x, BLANKS, "")).alias("chars"),
+        ),
     )
     rows = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(host_col).alias("host"), F.col(id_col).alias("doc_id"), text_version(text).alias("version"),
         F.posexplode(lines).alias("pos", "_row"),
     )
-    return rows.select("host", "doc_id", "version", "pos", "_row.line", "_row.chars").filter("chars > 0")
+    return rows.select("host", "doc_id", "version", "pos", "_row.*").filter("chars > 0")
 
 
 def boilerplate_bitmaps(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
     min_docs: int = 5, min_share: float = 0.1,
 ) -> DataFrame:
-    """Keep bitmaps without boilerplate lines: (doc_id, version, dropped_chars, n_dropped, keep_bitmap).
+    """Keep bitmaps without boilerplate lines: (doc_id, version, dropped_words, dropped_chars, n_dropped, keep_bitmap).
 
     A line is boilerplate on a host if at least ``min_share`` of its documents
     hold it; ``min_docs`` only keeps chance out of very small hosts.  Documents
@@ -94,8 +97,8 @@ def boilerplate_bitmaps(
     frequent = frequent.join(hosts, frequent["host"].eqNullSafe(hosts["_host"])).filter(F.col("n") >= min_share * F.col("_docs"))
     frequent = saved(frequent.select(F.col("host").alias("_host"), F.col("line").alias("_line")), "boilerplate_lines")
     found = lines.join(frequent, (lines["line"] == frequent["_line"]) & lines["host"].eqNullSafe(frequent["_host"]), "left_semi")
-    chars = found.groupBy("doc_id", "version").agg(F.sum("chars").alias("dropped_chars"))
-    return chars.join(keep_bitmaps(found.select("doc_id", "version", "pos"), ["doc_id", "version"]), ["doc_id", "version"])
+    dropped = found.groupBy("doc_id", "version").agg(F.sum("words").alias("dropped_words"), F.sum("chars").alias("dropped_chars"))
+    return dropped.join(keep_bitmaps(found.select("doc_id", "version", "pos"), ["doc_id", "version"]), ["doc_id", "version"])
 
 
 def quality_verdicts(
@@ -106,26 +109,28 @@ def quality_verdicts(
 
     A document fails the base rules with fewer than ``min_words`` words or more
     than ``max_repeated`` of them inside repeated three-word windows.  It is
-    depleted, and rejected as well, if its host's boilerplate lines make up more
-    than ``max_boilerplate`` of its characters (see ``boilerplate_bitmaps``).
+    depleted, and rejected as well, if its host's boilerplate lines hold more than
+    ``max_boilerplate`` of the characters of its words, or if fewer than
+    ``min_words`` are left without them (see ``boilerplate_bitmaps``).
 
     Null and empty texts have no words and fail.  A null host is a host of its
     own.  Documents without an id are judged by the base rules alone.
     """
     bitmaps = boilerplate_bitmaps(docs, id_col, text_col, host_col, **limits) if bitmaps is None else bitmaps
-    found = bitmaps.select(F.col("doc_id").alias("_of"), F.col("version").alias("_of_version"), "dropped_chars")
+    found = bitmaps.select(F.col("doc_id").alias("_of"), F.col("version").alias("_of_version"), "dropped_words", "dropped_chars")
     text = F.col(text_col)
     judged = docs.select(
         F.col(id_col).alias("doc_id"), text_version(text).alias("_version"),
-        F.coalesce(F.char_length(text), F.lit(0)).alias("_chars"), text_statistics(text.cast("string")).alias("_s"),
+        text_statistics(text.cast("string")).alias("_s"),
     )
     judged = judged.join(found, (judged["doc_id"] == found["_of"]) & (judged["_version"] == found["_of_version"]), "left")
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    dropped = F.coalesce("dropped_chars", F.lit(0)).cast("bigint")
+    words, chars = (F.coalesce(name, F.lit(0)).cast("bigint") for name in ("dropped_words", "dropped_chars"))
+    depleted = (F.col("boilerplate_chars") > max_boilerplate * F.col("word_chars")) | (F.col("n_words") - F.col("_words") < min_words)
     return (
-        judged.select("doc_id", "_s.*", "_chars", "_version", dropped.alias("boilerplate_chars"))
+        judged.select("doc_id", "_s.*", "_version", words.alias("_words"), chars.alias("boilerplate_chars"))
         .withColumn("base_failed", base_failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_chars") <= max_boilerplate * F.col("_chars")))
+        .withColumn("kept", ~F.col("base_failed") & ~depleted)
         .select(
             "doc_id", *STATISTICS, "base_failed", "kept", "boilerplate_chars", F.col("_version").alias("version")
         )

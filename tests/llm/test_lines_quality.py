@@ -96,7 +96,7 @@ def brute_force_statistics(text):
 
 
 def brute_force_boilerplate(rows, min_docs=5, min_share=0.1):
-    """(id, host, text) rows to {id: characters in lines that the host repeats}."""
+    """(id, host, text) rows to {id: (words, their characters) in lines that the host repeats}."""
     texts, holders = defaultdict(set), defaultdict(set)
 
     def lines(text):
@@ -107,7 +107,8 @@ def brute_force_boilerplate(rows, min_docs=5, min_share=0.1):
         for line in lines(text):
             holders[host, line.translate(ASCII_LOWER)].add(text)
     frequent = {k for k, v in holders.items() if len(v) >= max(min_docs, min_share * len(texts[k[0]]))}
-    return {i: sum(len(x) for x in lines(text) if (host, x.translate(ASCII_LOWER)) in frequent) for i, host, text in rows}
+    found = {i: re.findall(r"[^\x20\x09-\x0D]+", " ".join(x for x in lines(text) if (host, x.translate(ASCII_LOWER)) in frequent)) for i, host, text in rows}
+    return {i: (len(words), sum(map(len, words))) for i, words in found.items()}
 
 
 COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -119,9 +120,11 @@ def test_statistics(spark, sf001, table_docs, odd_docs):
     assert {r["doc_id"]: tuple(r[c] for c in COLUMNS) for r in found} == {i: brute_force_statistics(t) for i, t in texts.items()}
     hosts = {r["doc_id"]: r["source"] for r in table_docs.select("doc_id", "source").collect()}
     boilerplate = brute_force_boilerplate([(i, hosts[i], t) for i, t in texts.items()])
-    assert any(boilerplate.values())
-    assert {r["doc_id"]: r["boilerplate_chars"] for r in found} == boilerplate
-    assert all(r["kept"] == (not r["base_failed"] and boilerplate[r["doc_id"]] <= 0.8 * len(texts[r["doc_id"]] or "")) for r in found)
+    assert any(words for words, _ in boilerplate.values())
+    assert {r["doc_id"]: r["boilerplate_chars"] for r in found} == {i: chars for i, (_, chars) in boilerplate.items()}
+    for r in found:
+        words, chars = boilerplate[r["doc_id"]]
+        assert r["kept"] == (not r["base_failed"] and chars <= 0.8 * r["word_chars"] and r["n_words"] - words >= 50)
     odd = {r["doc_id"]: r["text"] for r in odd_docs.collect()}
     found = quality.quality_verdicts(odd_docs).collect()
     assert {r["doc_id"]: tuple(r[c] for c in COLUMNS) for r in found} == {i: brute_force_statistics(t) for i, t in odd.items()}
@@ -165,3 +168,14 @@ def test_boilerplate_counts_documents_whatever_surrounds_the_line(spark):
     assert kept.keys() == {*range(20), *range(100, 121)}
     assert all(kept[i].strip() == own(i, 60) for i in range(20))
     assert kept[100] == rows[30][2]
+
+
+def test_documents_of_nothing_but_boilerplate_are_rejected(spark):
+    """Made-up pages of short indented lines that all pages of the host share, but for one word; and pages with text of their own."""
+    menu = "\n".join(f"        item {k}" for k in range(60))
+    rows = [(i, "indented", f"{menu}\n    own{i}") for i in range(20)]
+    rows += [(100 + i, "indented", menu + "\n" + " ".join(f"w{i}x{j}" for j in range(300))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    kept = {r["doc_id"]: r["text"] for r in quality.apply_quality_rules(docs, max_repeated=1).collect()}
+    assert kept.keys() == set(range(100, 120))
+    assert all("item" not in text for text in kept.values())
