@@ -50,3 +50,14 @@ def heavy_keys(df: DataFrame, key: str) -> DataFrame:
 def uniform(*parts: Column) -> Column:
     """A number in (0, 1) that depends only on the given values."""
     return (F.shiftrightunsigned(F.xxhash64(*parts), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def hashed_sample(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """At most ``rows`` rows of ``df``, chosen by the hash of their ``key``; all of them if there are no more.
+
+    A threshold on the hash leaves about twice as many before any row is moved, so
+    what one task receives doesn't grow with the table.
+    """
+    total = df.count()
+    share = min(1.0, (2 * rows + 100) / max(total, 1))
+    return df.filter(uniform(*[F.col(k) for k in key]) <= share).orderBy(F.xxhash64(*key)).limit(rows)

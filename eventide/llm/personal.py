@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.common import hashed_sample
 from eventide.llm.tagger import Tagger, char_classes
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, OVERLAP, REACH = 96, 48, 40
+_STRETCH = 5000  # characters of a training text
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -126,14 +128,25 @@ def train_tagger(texts: list[str], windows: int = 2000, epochs: int = 8) -> Tagg
 
 
 def _regions(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches of text around digits and @: nothing else can hold any of the kinds."""
+    """Stretches of text around digits and @: nothing else can hold any of the kinds.
+
+    A stretch reaches ``REACH`` characters to each side and then to the next white
+    space, so that it holds every address and number whole, however long it is.
+    """
     start, end = None, 0
     for m in _TRIGGER.finditer(text):
-        if start is None or m.start() - REACH > end:
+        if start is not None and m.end() + REACH <= end:
+            continue
+        first, last = max(end, m.start() - REACH), min(m.end() + REACH, len(text))
+        while first > end and not text[first - 1].isspace():
+            first -= 1
+        while last < len(text) and not text[last].isspace():
+            last += 1
+        if start is None or first > end:
             if start is not None:
                 yield start, end
-            start = max(0, m.start() - REACH)
-        end = min(m.end() + REACH, len(text))
+            start = first
+        end = last
     if start is not None:
         yield start, end
 
@@ -201,11 +214,16 @@ def find_personal(
     ``known`` are strictly written addresses and numbers (see ``known_personal``);
     ``tagged`` are what the tagger finds beside them.  Without a ``tagger`` one is
     trained on made-up data set into text from at most ``max_training`` documents.
-    Null and empty texts hold nothing; repeated rows give repeated results.
+    Null and empty texts hold nothing; repeated rows give repeated results, and an
+    empty table none.  Other columns aren't read, whatever their names.
     """
     if tagger is None:
-        sample = docs.select(F.substring(F.col(text_col).cast("string"), 1, 5000).alias("text"), F.xxhash64(id_col, text_col).alias("h"))
-        tagger = train_tagger([row["text"] for row in sample.filter("text != ''").orderBy("h").limit(max_training).collect()])
+        # Of each text one stretch, from a place that its hash chooses.
+        texts = docs.select(F.col(text_col).cast("string").alias("text")).filter("text != ''")
+        size = F.greatest(F.char_length("text") - _STRETCH, F.lit(0)) + 1
+        place = F.pmod(F.xxhash64("text"), size).cast("int") + 1
+        sample = hashed_sample(texts, max_training, "text").select(F.substring("text", place, F.lit(_STRETCH)).alias("text"))
+        tagger = train_tagger([row["text"] for row in sample.collect()])
     model = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

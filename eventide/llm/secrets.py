@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.common import hashed_sample, saved
+
 # Known forms of secrets: a named value, an access key id, a hexadecimal key.
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -16,6 +19,7 @@ ASSIGN_HINT = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 
 KINDS = ["assign", "access", "hex", "random"]
+_BLOCK = 256
 _CHARS = 128  # ASCII: tokens hold nothing else
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
@@ -44,8 +48,47 @@ def match_spans(text: Column, pattern: str, kind: str, group: int = 0, min_chars
             F.when(row["group"] >= min_chars, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.aggregate(rows, start, step, lambda done: done["spans"])
+    # An array is copied when it grows, so places are summed up in blocks first and the blocks are then moved into place.
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    blocks = F.transform(in_blocks(rows), lambda block: F.aggregate(block, nothing, step))
+
+    def follow(done: Column, block: Column) -> Column:
+        placed = F.struct(done["at"].alias("at"), block["spans"].alias("spans"))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(placed)).alias("blocks"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<at:int,spans:{SPAN}>>").alias("blocks"))
+    return F.flatten(F.transform(
+        F.aggregate(blocks, start, follow, lambda done: done["blocks"]),
+        lambda block: F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + block["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + block["at"]).alias("end"))),
+    ))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; inside a function over an array it would be computed for each item."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into arrays of at most ``_BLOCK`` items."""
+    def cut(items: Column) -> Column:
+        last = F.floor((F.size(items) - 1) / _BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(items, b * _BLOCK + 1, F.lit(_BLOCK)))
+        return F.when(F.size(items) > 0, blocks).otherwise(F.array())
+
+    return once(items, cut)
+
+
+def apart_from(spans: Column, known: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``known``; both are sorted.
+
+    Each block of spans is compared with the known ones in its stretch of text only.
+    """
+    def alone(block: Column, known: Column) -> Column:
+        near = F.filter(known, lambda k: (k["end"] > F.get(block, 0)["start"]) & (k["start"] < F.element_at(block, -1)["end"]))
+        return once(near, lambda near: F.filter(block, lambda s: ~F.exists(near, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"]))))
+
+    return once(known, lambda known: F.flatten(F.transform(in_blocks(spans), lambda block: alone(block, known))))
 
 
 def known_secrets(text: Column) -> Column:
@@ -101,7 +144,7 @@ def labelled_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     way names of code and files are.  Random strings are digests written in the
     usual alphabets, and the documents' own known secrets.
     """
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).orderBy(F.xxhash64("id", "text")).limit(max_docs)
+    sample = saved(hashed_sample(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), max_docs, "id", "text"), "secret_samples")
     plain = F.regexp_replace("text", f"{ASSIGN}|{ACCESS}|{HEX}", " ")
     words = sample.select(F.regexp_extract_all(plain, F.lit("[A-Za-z]{3,}"), F.lit(0)).alias("w"))
     joined = F.zip_with(
@@ -132,7 +175,8 @@ def find_secrets(
     models exceeds ``threshold``.  Without ``ratios`` the models are trained on a
     bounded sample of ``docs`` (see ``labelled_tokens``).
 
-    Null and empty texts hold nothing; repeated rows give repeated results.
+    Null and empty texts hold nothing; repeated rows give repeated results, and an
+    empty table none.  Other columns aren't read, whatever their names.
     """
     ratios = train_ratio(labelled_tokens(docs, id_col, text_col)) if ratios is None else ratios
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -140,12 +184,9 @@ def find_secrets(
 
     tokens = F.regexp_extract_all("_text", F.lit(TOKEN), F.lit(0))
     suspicious = F.exists(tokens, lambda token: ratio_of(token, ratios) > threshold)
-    scored = F.filter(
-        F.zip_with(match_spans(F.col("_text"), TOKEN, "random"), tokens, lambda span, token: F.struct(span.alias("span"), ratio_of(token, ratios).alias("ratio"))),
-        lambda x: (x["ratio"] > threshold)
-        & ~F.exists("known", lambda k: (k["start"] < x["span"]["end"]) & (k["end"] > x["span"]["start"])),
-    )
-    found = F.when(F.col("_text").rlike(TOKEN) & suspicious, F.transform(scored, lambda x: x["span"])).otherwise(F.array().cast(SPAN))
+    scored = F.zip_with(match_spans(F.col("_text"), TOKEN, "random"), tokens, lambda span, token: F.when(ratio_of(token, ratios) > threshold, span))
+    spans = apart_from(F.filter(scored, lambda s: s.isNotNull()), F.col("known"))
+    found = F.when(F.col("_text").rlike(TOKEN) & suspicious, spans).otherwise(F.array().cast(SPAN))
     return scanned.select("doc_id", "known", found.alias("random"))
 
 

@@ -102,3 +102,14 @@ def test_a_text_gives_the_same_spans_beside_a_longer_one():
     alone = personal.tag_spans(Digits(), [text])[0]
     assert len(alone) == 11
     assert personal.tag_spans(Digits(), [text, "1 word " * 100])[0] == alone
+
+
+def test_regions_hold_whole_addresses():
+    """Made-up addresses and numbers far longer than the tagger's reach, and long runs without white space."""
+    name = "a.very.long.made.up.name" * 9
+    text = f"write to {name} @ example.com or {name}@{name}.org now " + "x" * 5000 + "7" + "y" * 5000 + " end"
+    regions = list(personal._regions(text))
+    assert all(a < b for region in regions for a, b in [region]) and all(x[1] <= y[0] for x, y in zip(regions, regions[1:]))
+    for part in (f"{name}@{name}.org", "x" * 5000 + "7" + "y" * 5000, f" {name} @ example.com"):
+        at = text.index(part)
+        assert any(start <= at + 1 and at + len(part) <= end for start, end in regions), part[:40]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -57,3 +58,18 @@ def test_models_tell_random_strings_from_names(spark, table_docs):
     rows = spark.createDataFrame([(t, True) for t in random] + [(t, False) for t in names], "token string, random boolean")
     told = rows.select((secrets.ratio_of(F.col("token"), ratios) > 0.7).alias("told"), "random").collect()
     assert sum(r["told"] == r["random"] for r in told) >= 0.95 * len(told)
+
+
+def test_long_lists_of_checksums_take_linear_time(spark):
+    """A made-up list of 10,000 checksums and as many other random strings in one text."""
+    lines = [hashlib.sha256(b"%d" % i).hexdigest() + "  " + base64.b64encode(hashlib.md5(b"%d" % i).digest()).decode().strip("=") for i in range(10_000)]
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    ratios = [1.0] * 128 * 128
+    began = time.monotonic()
+    row = secrets.find_secrets(docs, ratios=ratios).select(secrets.span_list(F.col("known")).alias("known"), F.size("random").alias("n")).first()
+    assert time.monotonic() - began < 60
+    assert row["known"] == ",".join(brute_force(text))
+    tokens = [m.span() for m in re.finditer(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}", text)]
+    held = {tuple(map(int, k.split(":")[1:])) for k in row["known"].split(",")}
+    assert row["n"] == len([t for t in tokens if t not in held and not re.search("[0-9a-f]{16}|AKIA[A-Z0-9]{14}", text[slice(*t)])])
