@@ -126,6 +126,11 @@ def window_partials(events: DataFrame, rules: DataFrame, seconds: int = WINDOW_S
     )
 
 
+_MOMENTS = "struct<n: bigint, mean: double, squares: double>"
+PARTIAL_SCHEMA = (
+    f"events bigint, n bigint, sum double, spread {_MOMENTS}, min double, max double, hits bigint, prev_events bigint, "
+    f"prev_n bigint, prev_sum double, prev_spread {_MOMENTS}, prev_min double, prev_max double"
+)
 # How two sets of partials of the same key combine (used by streams folding in micro-batches).
 PARTIAL_MERGES = {
     "events": "sum", "n": "sum", "sum": "sum", "spread": "moments", "min": "min", "max": "max", "hits": "sum",

@@ -120,25 +120,26 @@ def _date_span(start: datetime, end: datetime) -> Column:
     return (F.col("date") >= F.lit(utc_day(start))) & (F.col("date") <= F.lit(utc_day(end)))
 
 
-def sensor_range(stored: DataFrame, sensor_id: str, start: datetime, end: datetime) -> DataFrame:
+def sensor_days(stored: DataFrame, sensor_id: str | None, start: datetime, end: datetime) -> DataFrame:
+    """A sensor's readings of every UTC date the range touches, from which whole rollup windows can be made."""
+    return stored.filter(_date_span(start, end) & (F.col("id") == F.lit(sensor_id)))
+
+
+def sensor_range(stored: DataFrame, sensor_id: str | None, start: datetime, end: datetime) -> DataFrame:
     """A sensor's readings with ``start < measurement_time < end`` (both ends open).
 
     The date predicate lets a date-partitioned store prune to the dates the
     range touches.
     """
-    return stored.filter(
-        _date_span(start, end)
-        & (F.col("id") == sensor_id)
-        & (F.col("measurement_time") > F.lit(start))
-        & (F.col("measurement_time") < F.lit(end))
-    ).select("arrival_seq", "measurement_time", "measurement_value")
+    inside = (F.col("measurement_time") > F.lit(start)) & (F.col("measurement_time") < F.lit(end))
+    return sensor_days(stored, sensor_id, start, end).filter(inside).select("arrival_seq", "measurement_time", "measurement_value")
 
 
-def sensor_rollup_range(rollups: DataFrame, sensor_id: str, start: datetime, end: datetime) -> DataFrame:
+def sensor_rollup_range(rollups: DataFrame, sensor_id: str | None, start: datetime, end: datetime) -> DataFrame:
     """A sensor's rollups whose latest reading time lies strictly inside the range."""
     return rollups.filter(
         _date_span(start, end)
-        & (F.col("id") == sensor_id)
+        & (F.col("id") == F.lit(sensor_id))
         & (F.col("measurement_time") > F.lit(start))
         & (F.col("measurement_time") < F.lit(end))
     ).select("window_start", "measurement_time", "min", "max", "avg")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from eventide.operators.access_logs import access_records
 from eventide.operators.series import Buckets, utc
 from eventide.session import mark, path_exists, read_table, use_utc, work_path
 from eventide.sources.event_store import read_event_store
+from eventide.sources.reading_store import read_readings
 from eventide.sources.tables import TABLE_SCHEMAS
 from eventide.streaming import jobs
 
@@ -41,21 +43,39 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 _INGEST = threading.Lock()
 
 
-def take_in_messages(spark: SparkSession, data_dir: str, unless_filled: bool = False) -> str:
-    """Run the ingest job over the messages that arrived since its last run; returns the event store's folder.
+def _take_in(spark: SparkSession, data_dir: str, name: str, ingest: Callable[[str], None], unless_filled: bool) -> str:
+    """Run an ingest job over what arrived since its last run; returns its store's folder.
 
     One run at a time: callers in other threads wait for it.  On a cluster it is a job of its own.
     """
     use_utc(spark)
-    out = work_path(spark, "event_store", data_dir)
+    out = work_path(spark, name, data_dir)
     filled = f"{out}/_filled"
     with _INGEST:
         if not (unless_filled and path_exists(spark, filled)):
-            jobs.run_ingest_events(jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA), out)
+            ingest(out)
             mark(spark, filled)
     return out
 
 
+def take_in_messages(spark: SparkSession, data_dir: str, unless_filled: bool = False) -> str:
+    """Bring the event store up to date with the posted messages."""
+
+    def ingest(out: str) -> None:
+        jobs.run_ingest_events(jobs.stream_table(spark, data_dir, "raw_events", I.RAW_EVENT_SCHEMA), out)
+
+    return _take_in(spark, data_dir, "event_store", ingest, unless_filled)
+
+
+def take_in_readings(spark: SparkSession, data_dir: str, unless_filled: bool = False) -> str:
+    """Bring the reading store up to date with the posted sensor readings."""
+
+    def ingest(out: str) -> None:
+        jobs.run_ingest_readings(jobs.stream_table(spark, data_dir, "readings", R.READING_SCHEMA), table(spark, data_dir, "sensors"), out)
+
+    return _take_in(spark, data_dir, "reading_store", ingest, unless_filled)
+
+
 def event_store(spark: SparkSession, data_dir: str) -> str:
     """The event store's folder.  Searches only read it; the very first one has it filled."""
     use_utc(spark)
@@ -87,7 +107,10 @@ def access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.stored_readings(table(spark, data_dir, "readings"), table(spark, data_dir, "sensors"))
+    """The reading store's rows.  Reports only read the store; the very first one has it filled."""
+    use_utc(spark)
+    out = work_path(spark, "reading_store", data_dir)
+    return read_readings(spark, out if path_exists(spark, f"{out}/_filled") else take_in_readings(spark, data_dir, unless_filled=True))
 
 
 # ---------------------------------------------------------------------------

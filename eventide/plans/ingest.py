@@ -18,6 +18,7 @@ from eventide.plans.common import (
     collection_events, event_store, events, table, take_in_messages,
 )
 from eventide.session import run_path, work_path
+from eventide.sources.client_summaries import client_days, distinct_clients_by_span, summarise_clients
 from eventide.sources.event_store import read_event_store, read_metric_store, rewrite_events
 from eventide.streaming import jobs
 
@@ -167,6 +168,13 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str, relative_error:
     )
 
 
+def distinct_clients_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct client addresses per collection and span of days, from stored daily summaries."""
+    store = event_store(spark, data_dir)
+    summarise_clients(spark, store)
+    return distinct_clients_by_span(client_days(spark, store))
+
+
 def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document types, fields and field types seen in every collection's events."""
     return P.field_catalog(events(spark, data_dir))

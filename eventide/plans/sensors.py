@@ -7,29 +7,29 @@ from pyspark.sql import functions as F
 
 from eventide.operators import readings as R
 from eventide.operators import series as TS
-from eventide.plans.common import BILLING_SENSORS, STORED_READINGS_SQL, TWO_DAYS, stored_readings, table
+from eventide.plans.common import BILLING_SENSORS, STORED_READINGS_SQL, TWO_DAYS, stored_readings, table, take_in_readings
 from eventide.session import work_path
+from eventide.sources.reading_store import compact_readings as merge_reading_files
+from eventide.sources.reading_store import read_readings, reading_files
 from eventide.streaming import jobs
 
 RANGE_START = TS.utc("2024-03-09T18:00:00")
 RANGE_END = TS.utc("2024-03-10T06:00:00")
 
-STORED_SCHEMA = (
-    "arrival_seq bigint, sensor_name string, id string, measurement_time timestamp, "
-    "measurement_value double, date date, batch_id bigint"
-)
-
-
 def _readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_table(spark, data_dir, "readings", R.READING_SCHEMA)
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings into the date-partitioned store and the quarantine table; read the store back."""
-    sensors = table(spark, data_dir, "sensors")
-    out = work_path(spark, "ingest_readings", data_dir)
-    jobs.run_ingest_readings(_readings_stream(spark, data_dir), sensors, out)
-    return spark.read.schema(STORED_SCHEMA).parquet(f"{out}/readings").select(*R.STORED_COLUMNS)
+    return read_readings(spark, take_in_readings(spark, data_dir)).select(*R.STORED_COLUMNS)
+
+
+def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the reading store's files into few per date, in order of their sensors; returns what each file holds."""
+    store = take_in_readings(spark, data_dir)
+    merge_reading_files(spark, store)
+    return reading_files(spark, store)
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +54,10 @@ def sensor_live_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest sensor's readings per 15-second interval of the live reading stream:
     readings, count, min, max and avg of their values (a live sensor panel)."""
     sensors = table(spark, data_dir, "sensors")
-    busiest = R.busiest_sensor(stored_readings(spark, data_dir)).first()
-    out = work_path(spark, "sensor_live_metric", data_dir, str(busiest and busiest["id"]))
+    busiest = _busiest(stored_readings(spark, data_dir))
+    out = work_path(spark, "sensor_live_metric", data_dir, str(busiest))
     stored = R.stored_readings(_readings_stream(spark, data_dir), sensors)
-    one = stored.filter(F.col("id") == F.lit(busiest["id"] if busiest else None)).withColumnRenamed(
+    one = stored.filter(F.col("id") == F.lit(busiest)).withColumnRenamed(
         "measurement_time", "event_ts"
     )
     t = jobs.run_live_metric(one, F.col("measurement_value"), out)
@@ -67,25 +67,24 @@ def sensor_live_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _busiest(stored: DataFrame) -> DataFrame:
-    return F.broadcast(R.busiest_sensor(stored))
+def _busiest(stored: DataFrame) -> str | None:
+    """The id with the most stored readings.  As a plain value it lets the store skip files of other sensors."""
+    row = R.busiest_sensor(stored).first()
+    return row and row["id"]
 
 
 def sensor_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest sensor's readings strictly between 18:00 on 9 March and 06:00 on 10 March."""
     stored = stored_readings(spark, data_dir)
-    one = stored.join(_busiest(stored), "id", "left_semi")
-    inside = (F.col("measurement_time") > F.lit(RANGE_START)) & (F.col("measurement_time") < F.lit(RANGE_END))
-    dates = (F.col("date") >= F.lit(RANGE_START.date())) & (F.col("date") <= F.lit(RANGE_END.date()))
-    return one.filter(dates & inside).select("arrival_seq", "measurement_time", "measurement_value")
+    return R.sensor_range(stored, _busiest(stored), RANGE_START, RANGE_END)
 
 
 def sensor_rollup_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest sensor's 15-second rollups whose latest reading lies inside the same open range."""
     stored = stored_readings(spark, data_dir)
-    rollups = R.sensor_rollup(stored.join(_busiest(stored), "id", "left_semi"))
-    inside = (F.col("measurement_time") > F.lit(RANGE_START)) & (F.col("measurement_time") < F.lit(RANGE_END))
-    return rollups.filter(inside).select("window_start", "measurement_time", "min", "max", "avg")
+    busiest = _busiest(stored)
+    rollups = R.sensor_rollup(R.sensor_days(stored, busiest, RANGE_START, RANGE_END))
+    return R.sensor_rollup_range(rollups, busiest, RANGE_START, RANGE_END)
 
 
 def collection_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def collection_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_stats_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest sensor's readings as 20 time buckets of statistics over two days."""
     stored = stored_readings(spark, data_dir)
-    one = stored.join(_busiest(stored), "id", "left_semi")
+    one = stored.filter(F.col("id") == F.lit(_busiest(stored)))
     return TS.numeric_stats_series(one, F.col("measurement_time"), F.col("measurement_value"), TWO_DAYS)
 
 

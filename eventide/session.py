@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Layout version of job-owned state; a change of table or checkpoint layout takes a new one,
 # so a job never resumes from state written in an older layout.
-STATE_VERSION = 6
+STATE_VERSION = 7
 
 
 def use_utc(spark: SparkSession) -> None:

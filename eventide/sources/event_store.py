@@ -1,69 +1,38 @@
 """The event store: events and metric records, partitioned by collection and UTC date.
 
-The ingest stream writes every micro-batch into a folder of its own,
-``events/batch_id=N``, with a folder per collection and date below it.
-``rewrite_events`` replaces what the batches left by a cleaned copy in few files.
-It writes the copy beside the old files; readers take it once it is complete, so
-they see the old table or the new one and a stopped rewrite loses nothing.
-
-Readers only list what they read: the latest complete copy and the batches after
-it that the stream has committed.  Filters on ``collection`` and ``event_date``
-prune whole partitions of both.  Replaced files stay until an operator purges them.
+The ingest stream adds to it batch by batch; ``rewrite_events`` replaces what the
+batches left by a cleaned copy in few files (see ``sources.batches``).  Filters on
+``collection`` and ``event_date`` prune whole partitions.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import list_names, path_exists
+from eventide.sources.batches import BatchTable
 
 # Events have a body, metric records a host and their values.
 STORE_SCHEMA = (
-    "msg_id bigint, elem int, doc_type string, event_ts timestamp, body variant, host string, "
-    "metrics map<string,double>, collection string, event_date date"
+    "msg_id bigint, elem int, collection string, doc_type string, event_ts timestamp, event_date date, body variant, "
+    "host string, metrics map<string,double>"
 )
-COLUMNS = ["msg_id", "elem", "collection", "doc_type", "event_ts", "event_date", "body", "host", "metrics"]
 
 
-def _numbered(spark: SparkSession, path: str, prefix: str = "") -> dict[int, str]:
-    """Entries of a folder by the number after ``prefix``."""
-    names = list_names(spark, path) if path_exists(spark, path) else []
-    found = [(name.removeprefix(prefix).split(".")[0], name) for name in names if name.startswith(prefix)]
-    return {int(number): f"{path}/{name}" for number, name in found if number.isdigit()}
+def event_table(store: str) -> BatchTable:
+    return BatchTable(store, "events", "ingest", STORE_SCHEMA, ("collection", "event_date"))
 
 
-def last_batch(spark: SparkSession, store: str) -> int:
-    """The last micro-batch that the ingest stream has committed; -1 before the first."""
-    return max(_numbered(spark, f"{store}/_checkpoints/ingest/commits"), default=-1)
-
-
-def _copies(spark: SparkSession, store: str) -> dict[int, str]:
-    """Complete copies by the last batch they cover."""
-    found = _numbered(spark, f"{store}/copies", "upto=")
-    return {upto: path for upto, path in found.items() if path_exists(spark, f"{path}/_SUCCESS")}
+def read_store(spark: SparkSession, store: str, after: int = -1) -> DataFrame:
+    """Every stored event and metric record, each as often as it is stored."""
+    return event_table(store).read(spark, after)
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """Every stored event and metric record, each as often as it is stored."""
-    last, copies = last_batch(spark, store), _copies(spark, store)
-    covered = max(copies, default=-1)
-    batches = [path for number, path in sorted(_numbered(spark, f"{store}/events", "batch_id=").items()) if covered < number <= last]
-    parts = [spark.read.schema(STORE_SCHEMA).parquet(copies[covered])] if copies else []
-    if batches:
-        parts.append(spark.read.schema(STORE_SCHEMA).option("basePath", f"{store}/events").parquet(*batches))
-    if not parts:  # nothing is stored yet
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return reduce(DataFrame.unionByName, [part.select(*COLUMNS) for part in parts])
-
-
-def read_event_store(spark: SparkSession, store: str) -> DataFrame:
+def read_event_store(spark: SparkSession, store: str, after: int = -1) -> DataFrame:
     """Stored events with the columns of ``operators.ingest.accepted_events``; ``body`` is a VARIANT."""
-    events = read_store(spark, store).filter(F.col("body").isNotNull())
+    events = read_store(spark, store, after).filter(F.col("body").isNotNull())
     return events.select("msg_id", "elem", "collection", "doc_type", "event_ts", "event_date", "body")
 
 
@@ -85,14 +54,6 @@ def without_copies(rows: DataFrame) -> DataFrame:
 
 
 def rewrite_events(spark: SparkSession, store: str, change: Callable[[DataFrame], DataFrame] = without_copies) -> None:
-    """Replace the stored table by ``change`` of it, in files of a good size.
-
-    New batches may come in meanwhile; they stay as they are.  Without batches since
-    the last rewrite there is nothing to do.
-    """
-    last = last_batch(spark, store)
-    if last < 0 or last in _copies(spark, store):
-        return
+    """Replace the stored table by ``change`` of it, in files of a good size."""
     # Spark sizes the files: it splits busy collections and joins small partitions.
-    rows = change(read_store(spark, store)).hint("rebalance", "collection", "event_date")
-    rows.write.partitionBy("collection", "event_date").parquet(f"{store}/copies/upto={last}.{uuid.uuid4().hex[:12]}")
+    event_table(store).replace(spark, lambda rows: change(rows).hint("rebalance", "collection", "event_date"))

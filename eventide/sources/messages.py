@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions import json_values as J
 
 def json_rows(messages: DataFrame, schema: str, value_col: str = "value") -> DataFrame:
     """Message values parsed as JSON rows of a declared schema (unparseable values give nulls)."""
     return messages.select(F.from_json(F.col(value_col).cast("string"), schema).alias("row")).select("row.*")
 
 
+def json_object_rows(messages: DataFrame, schema: str, value_col: str = "value") -> DataFrame:
+    """Each message's ``value`` as text and, if it is a JSON object, as a typed ``row``; other values have a null row."""
+    value = F.col(value_col).cast("string")
+    return messages.select(value.alias("value"), F.when(J.is_object(F.try_parse_json(value)), F.from_json(value, schema)).alias("row"))
+
+
 def posted_messages(
     messages: DataFrame,
     value_col: str = "value",

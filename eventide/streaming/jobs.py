@@ -4,13 +4,12 @@ Every job reads its input with ``readStream`` and a declared schema, applies
 the same DataFrame functions as the batch path, and writes through sinks that
 resume from their checkpoint after a stop without losing or repeating output:
 
-* ingest outputs (event store, quarantine tables, stored readings), written per
+* ingest outputs (event store, reading store, quarantine tables), written per
   micro-batch under the batch id after one classification of the batch, so a
   replay rewrites only its own files;
 * file sinks (exactly once through the sink's commit log) for the fan-out copies;
-* :class:`~eventide.streaming.upsert.MergeTable` tables in ``foreachBatch``
-  for aggregates that late rows may still change (rollups, live metrics, alert
-  windows): each batch adds its partials, reads merge them per key.
+* partial aggregates, where late rows may still change the result (rollups, live
+  metrics, alert windows): each batch adds its own, reads group them per key.
 
 ``run_*`` functions process what is available now (``availableNow``) and
 return; on a cluster the same writers run with a processing-time trigger.
@@ -25,13 +24,25 @@ from eventide.operators import alerts as A
 from eventide.operators import ingest as I
 from eventide.operators import readings as R
 from eventide.session import count_files, is_directory, list_names, path_exists
-from eventide.streaming.upsert import MergeTable, run_available
+from eventide.sources.batches import BatchTable
+from eventide.sources.event_store import event_table
+from eventide.sources.messages import json_object_rows
+from eventide.sources.reading_store import reading_table
+from eventide.streaming.aggregates import Aggregates
 
 
 # A micro-batch takes at most so much input, however much has gathered while a stream stood still.
 BYTES_PER_BATCH = 16 << 30
 
 
+def run_available(writer) -> None:
+    """Start a stream that processes what is available now, and wait for it to finish."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` read as a stream with a declared schema.
 
@@ -74,40 +85,6 @@ def _append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] |
 # Ingest
 
 
-def write_batch(df: DataFrame, path: str, partition_by: list[str], batch_id: int) -> None:
-    """Append one micro-batch's rows under ``batch_id=<id>`` inside their partitions.
-
-    The batch id is the last partition level and the write replaces only the
-    partitions of that batch, so a replayed batch rewrites its own files and
-    never duplicates rows or touches other batches.
-    """
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
-        .parquet(path)
-    )
-
-
-def run_split(stream: DataFrame, classify, outputs: list[tuple[str, object, list[str]]], out: str, name: str) -> None:
-    """One stream, classified once per micro-batch, written to several tables exactly once.
-
-    ``classify(batch)`` gives the classified rows (cached for the batch);
-    each output is ``(table, select(classified) -> DataFrame, partition columns)``.
-    """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch).persist()
-        try:
-            for table, select, partition_by in outputs:
-                write_batch(select(classified), f"{out}/{table}", partition_by, batch_id)
-        finally:
-            classified.unpersist()
-
-    run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/{name}"))
-
-
 def run_ingest_events(raw_stream: DataFrame, out: str) -> None:
     """Posted messages to the event store ``out``: events and collectd metric records, and a quarantine table of each.
 
@@ -124,9 +101,7 @@ def run_ingest_events(raw_stream: DataFrame, out: str) -> None:
                 allowMissingColumns=True,
             )
             # Spark decides how many tasks write a busy collection, and joins small partitions.
-            stored.hint("rebalance", "collection", "event_date").write.mode("overwrite").partitionBy("collection", "event_date").parquet(
-                f"{out}/events/batch_id={batch_id}"
-            )
+            event_table(out).write(stored.hint("rebalance", "collection", "event_date"), batch_id)
             for name, rows in (("rejects", events), ("metric_rejects", records)):
                 refused = rows.filter(~accepted).select("msg_id", "elem", "reason")
                 refused.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
@@ -137,92 +112,105 @@ def run_ingest_events(raw_stream: DataFrame, out: str) -> None:
 
 
 def run_ingest_readings(readings_stream: DataFrame, sensors: DataFrame, out: str) -> None:
-    """Sensor readings to the date-partitioned reading store and a quarantine table.
+    """Sensor readings to the reading store ``out`` and a quarantine table.
 
     The registry is a static DataFrame joined to every micro-batch.
     """
 
-    def stored(c: DataFrame) -> DataFrame:
-        return c.filter(F.col("reason").isNull()).select(*R.STORED_COLUMNS)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        classified = R.classify_readings(batch, sensors).persist()
+        try:
+            stored = classified.filter(F.col("reason").isNull()).select(*R.STORED_COLUMNS)
+            reading_table(out).write(stored.hint("rebalance", "date").sortWithinPartitions("date", "id"), batch_id)
+            rejects = classified.filter(F.col("reason").isNotNull()).select("arrival_seq", "reason")
+            rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
+        finally:
+            classified.unpersist()
 
-    def rejected(c: DataFrame) -> DataFrame:
-        return c.filter(F.col("reason").isNotNull()).select("arrival_seq", "reason")
+    run_available(readings_stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/readings"))
 
-    run_split(
-        readings_stream, lambda b: R.classify_readings(b, sensors),
-        [("readings", stored, ["date"]), ("rejects", rejected, [])], out, "readings",
-    )
 
+TOPIC_READING_SCHEMA = "sensor_name string, id string, date date, measurement_time timestamp, measurement_value double"
 
-# ---------------------------------------------------------------------------
-# Keyed upserts
 
+def topic_reading_table(out: str) -> BatchTable:
+    return BatchTable(out, "readings", "topic", TOPIC_READING_SCHEMA, ("date",))
 
-COMPACT_EVERY = 500
 
+def run_topic_readings(messages: DataFrame, out: str) -> None:
+    """Readings that arrive as the JSON values of a topic's messages, to a table by date.
 
-def fold(table: MergeTable, partials: DataFrame, batch_id: int, compact_every: int | None = None) -> DataFrame:
-    """Add a micro-batch's partials and, every ``compact_every`` batches (default ``COMPACT_EVERY``),
-    fold the table into a snapshot."""
-    fresh = table.add(partials, batch_id)
-    compact_every = COMPACT_EVERY if compact_every is None else compact_every
-    if compact_every and batch_id % compact_every == compact_every - 1:
-        table.compact(partials.sparkSession)
-    return fresh
+    ``messages`` needs a ``value`` (text or bytes); keys play no part.  Values that
+    aren't JSON objects go to the table ``unreadable`` and don't stop the stream.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = json_object_rows(batch, TOPIC_READING_SCHEMA).persist()
+        try:
+            readings = rows.filter(F.col("row").isNotNull()).select("row.*")
+            topic_reading_table(out).write(readings.hint("rebalance", "date"), batch_id)
+            rows.filter(F.col("row").isNull()).select("value").write.mode("overwrite").parquet(f"{out}/unreadable/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    run_available(messages.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/topic"))
+
+
+# ---------------------------------------------------------------------------
+# Aggregates
 
 
-def latest_table(path: str) -> MergeTable:
-    """Stored readings keyed by sensor and second; the latest arrival wins."""
-    return MergeTable(
-        path=path,
-        keys=["id", "measurement_time"],
-        partition="date",
-        merges={"arrival_seq": "max"},
-        latest_by={"sensor_name": "arrival_seq", "measurement_value": "arrival_seq"},
+def latest_table(out: str) -> Aggregates:
+    """Stored readings by sensor and second; the latest arrival wins."""
+    schema = "id string, measurement_time timestamp, date date, arrival_seq bigint, sensor_name string, measurement_value double"
+    return Aggregates(
+        BatchTable(out, "latest", "latest", schema, ("date",)), ("id", "measurement_time"), {"arrival_seq": "max"},
+        latest=("sensor_name", "measurement_value"), latest_by="arrival_seq",
     )
 
 
-def run_latest_reading(stored_stream: DataFrame, out: str) -> MergeTable:
-    table = latest_table(f"{out}/latest")
+def run_latest_reading(stored_stream: DataFrame, out: str) -> Aggregates:
+    table = latest_table(out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fold(table, batch.select("id", "measurement_time", "date", "arrival_seq", "sensor_name", "measurement_value"), batch_id)
+        table.add(batch.select("id", "measurement_time", "date", "arrival_seq", "sensor_name", "measurement_value"), batch_id)
 
     run_available(stored_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/latest"))
     return table
 
 
-def rollup_table(path: str) -> MergeTable:
-    return MergeTable(
-        path=path,
-        keys=["id", "window_start"],
-        partition="date",
-        merges={"sensor_name": "any", "measurement_time": "max", "min": "min", "max": "max", "count": "sum", "sum": "sum"},
+def rollup_table(out: str) -> Aggregates:
+    schema = (
+        "id string, window_start timestamp, date date, sensor_name string, measurement_time timestamp, "
+        "min double, max double, count bigint, sum double"
+    )
+    return Aggregates(
+        BatchTable(out, "rollups", "rollups", schema, ("date",)), ("id", "window_start"),
+        {"sensor_name": "any", "measurement_time": "max", "min": "min", "max": "max", "count": "sum", "sum": "sum"},
     )
 
 
-def run_sensor_rollup(stored_stream: DataFrame, out: str, seconds: int = R.ROLLUP_SECONDS) -> MergeTable:
+def run_sensor_rollup(stored_stream: DataFrame, out: str, seconds: int = R.ROLLUP_SECONDS) -> Aggregates:
     """15-second rollups upserted per micro-batch; late readings update their window."""
-    table = rollup_table(f"{out}/rollups")
+    table = rollup_table(out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fold(table, R.rollup_partials(batch, seconds), batch_id)
+        table.add(R.rollup_partials(batch, seconds), batch_id)
 
     run_available(stored_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/rollups"))
     return table
 
 
-def metric_table(path: str) -> MergeTable:
-    return MergeTable(
-        path=path,
-        keys=["window_start"],
-        partition="date",
-        merges={"doc_count": "sum", "count": "sum", "min": "min", "max": "max", "sum": "sum"},
+def metric_table(out: str) -> Aggregates:
+    schema = "window_start timestamp, date date, doc_count bigint, count bigint, min double, max double, sum double"
+    return Aggregates(
+        BatchTable(out, "metric", "metric", schema, ("date",)), ("window_start",),
+        {"doc_count": "sum", "count": "sum", "min": "min", "max": "max", "sum": "sum"},
     )
 
 
 def metric_partials(events: DataFrame, field_number, seconds: int) -> DataFrame:
-    x = field_number
+    x = field_number.cast("double")
     return (
         events.select(A.window_start(F.col("event_ts"), seconds).alias("window_start"), x.alias("x"))
         .groupBy("window_start")
@@ -237,29 +225,30 @@ def metric_partials(events: DataFrame, field_number, seconds: int) -> DataFrame:
     )
 
 
-def run_live_metric(events_stream: DataFrame, value, out: str, seconds: int = A.WINDOW_SECONDS) -> MergeTable:
+def run_live_metric(events_stream: DataFrame, value, out: str, seconds: int = A.WINDOW_SECONDS) -> Aggregates:
     """A dashboard metric per tumbling interval, upserted as intervals fill."""
-    table = metric_table(f"{out}/metric")
+    table = metric_table(out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fold(table, metric_partials(batch, value, seconds), batch_id)
+        table.add(metric_partials(batch, value, seconds), batch_id)
 
     run_available(events_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/metric"))
     return table
 
 
-def term_table(path: str) -> MergeTable:
-    return MergeTable(path=path, keys=["window_start", "term"], partition="date", merges={"count": "sum"})
+def term_table(out: str) -> Aggregates:
+    schema = "window_start timestamp, term string, date date, count bigint"
+    return Aggregates(BatchTable(out, "terms", "terms", schema, ("date",)), ("window_start", "term"), {"count": "sum"})
 
 
-def run_live_terms(events_stream: DataFrame, terms, out: str, seconds: int = A.WINDOW_SECONDS) -> MergeTable:
+def run_live_terms(events_stream: DataFrame, terms, out: str, seconds: int = A.WINDOW_SECONDS) -> Aggregates:
     """Term counts per tumbling interval (each distinct term once per event), upserted as intervals fill.
 
     Read the current top terms of every interval with :func:`live_top_terms`.
     A live match count is :func:`run_live_metric` with a value that is 1 for
     matching events (its ``count``).
     """
-    table = term_table(f"{out}/terms")
+    table = term_table(out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         partials = (
@@ -269,13 +258,13 @@ def run_live_terms(events_stream: DataFrame, terms, out: str, seconds: int = A.W
             .agg(F.count("*").alias("count"))
             .withColumn("date", I.utc_date(F.col("window_start")))
         )
-        fold(table, partials, batch_id)
+        table.add(partials, batch_id)
 
     run_available(events_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/_checkpoints/terms"))
     return table
 
 
-def live_top_terms(spark: SparkSession, table: MergeTable, k: int = 10) -> DataFrame:
+def live_top_terms(spark: SparkSession, table: Aggregates, k: int = 10) -> DataFrame:
     """The ``k`` most frequent terms of every interval so far: ``window_start, term, count, rank``."""
     w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("term"))
     ranked = table.read(spark).select("window_start", "term", "count").withColumn("rank", F.row_number().over(w))
@@ -286,13 +275,9 @@ def live_top_terms(spark: SparkSession, table: MergeTable, k: int = 10) -> DataF
 # Alerts
 
 
-def alert_state_table(path: str) -> MergeTable:
-    return MergeTable(
-        path=path,
-        keys=A.PARTIAL_KEYS,
-        partition="date",
-        merges=dict(A.PARTIAL_MERGES),
-    )
+def alert_state_table(out: str) -> Aggregates:
+    schema = f"rule_id string, window_start timestamp, date date, {A.PARTIAL_SCHEMA}"
+    return Aggregates(BatchTable(out, "state", "alerts", schema, ("date",)), tuple(A.PARTIAL_KEYS), A.PARTIAL_MERGES)
 
 
 def _at(micros: int):
@@ -301,26 +286,27 @@ def _at(micros: int):
 
 def _fired(
     spark: SparkSession,
-    state: MergeTable,
+    state: Aggregates,
     rules: DataFrame,
     after: int | None,
     upto: int,
     seconds: int,
     touched: DataFrame | None = None,
+    batch_id: int | None = None,
 ) -> DataFrame:
     """The firing windows that end in ``(after, upto]`` (epoch micros) and, when given, the
-    ``touched`` windows before them that a late row has just updated."""
+    ``touched`` windows before them that a late row of batch ``batch_id`` has just updated."""
     step = seconds * 1_000_000
     closed_until = F.col("window_start") <= _at(upto - step)
     dates = F.col("date") <= F.to_date(_at(upto - step))
     if after is not None:
         dates = dates & (F.col("date") >= F.to_date(_at(after)))
     newly_closed = F.col("window_start") >= _at(after) if after is not None else F.lit(True)
-    candidates = state.read(spark, where=dates).filter(closed_until & newly_closed)
+    candidates = state.read(spark, dates, batch_id).filter(closed_until & newly_closed)
     if touched is not None and after is not None:
         touched_dates = [r[0] for r in touched.select("date").distinct().collect()]
         late = (
-            state.read(spark, where=F.col("date").isin(touched_dates))
+            state.read(spark, F.col("date").isin(touched_dates), batch_id)
             .join(touched.select(*A.PARTIAL_KEYS).distinct(), A.PARTIAL_KEYS, "left_semi")
             .filter(closed_until & ~newly_closed)
         )
@@ -386,13 +372,13 @@ def run_alert_stream(
     that came since, and its result takes the place of the last one's.
     """
     spark = raw_stream.sparkSession
-    state = alert_state_table(f"{out}/state")
+    state = alert_state_table(out)
     step = seconds * 1_000_000
 
     def process(batch: DataFrame, batch_id: int) -> None:
         events = A.alert_events(I.accepted_events(batch), I.collectd_records(batch))
         partials = A.window_partials(events, rules, seconds).withColumn("date", I.utc_date(F.col("window_start")))
-        fresh = fold(state, partials, batch_id)
+        fresh = state.add(partials, batch_id)
         seen, emitted = _progress(spark, out, batch_id)
         # The latest event time of the batch, to the window: the end of its last window of current events.
         last_start = fresh.filter(F.col("events") > 0).agg(F.max(F.unix_micros("window_start"))).first()[0]
@@ -402,11 +388,11 @@ def run_alert_stream(
             return
         upto = (latest - lateness_seconds * 1_000_000) // step * step
         upto = upto if emitted is None else max(upto, emitted)
-        _emit(spark, _fired(spark, state, rules, emitted, upto, seconds, touched=fresh), out, f"b{batch_id}")
+        _emit(spark, _fired(spark, state, rules, emitted, upto, seconds, fresh, batch_id), out, f"b{batch_id}")
         _record(spark, out, batch_id, latest, upto)
 
     run_available(raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/alerts"))
-    if drain and state.exists(spark):
+    if drain:
         _, emitted = _progress(spark, out)
         last = state.read(spark).agg(F.max(F.unix_micros("window_start"))).first()[0]
         if last is not None:

@@ -14,7 +14,8 @@ from eventide.operators import ml, profile, search
 from eventide.operators.ingest import epoch_to_timestamp
 from eventide.session import read_table
 from eventide.sources import datasets
-from eventide.streaming.upsert import MergeTable
+from eventide.sources.batches import BatchTable
+from eventide.streaming.aggregates import Aggregates
 
 
 def test_long_joined_token(spark):
@@ -62,14 +63,17 @@ def test_one_column_dataset_keeps_nulls(spark, scratch_dir):
     assert sorted((r["x"] for r in back.collect()), key=str) == ["", None, "a"]
 
 
-def test_merge_table_after_empty_batches_and_a_broken_snapshot(spark, scratch_dir):
-    table = MergeTable(os.path.join(scratch_dir, "t"), ["k"], "day", {"n": "sum"})
-    rows = spark.createDataFrame([("a", "d1", 1), ("a", "d1", 2)], "k string, day string, n int")
+def test_aggregates_after_empty_batches_and_an_unfinished_fold(spark, scratch_dir):
+    schema = "k string, day string, n bigint"
+    table = Aggregates(BatchTable(scratch_dir, "t", "s", schema, ("day",)), ("k",), {"n": "sum"})
+    rows = spark.createDataFrame([("a", "d1", 1), ("a", "d1", 2)], schema)
     assert table.add(rows.limit(0), 0).count() == 0
-    assert table.read(spark).count() == 0
+    assert table.read(spark, last=0).count() == 0
     table.add(rows, 1)
-    os.makedirs(f"{table.snapshots}/upto=1/day=d1")
-    assert table.compact(spark) == 1
+    os.makedirs(f"{scratch_dir}/_checkpoints/s/commits/1")
+    os.makedirs(f"{scratch_dir}/copies/t/upto=1.x/day=d1")
+    table.fold(spark)
+    assert list(table.table.copies(spark)) == [1]
     assert [tuple(r) for r in table.read(spark).select("k", "n").collect()] == [("a", 3)]
 
 

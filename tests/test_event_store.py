@@ -63,7 +63,7 @@ def test_rewrite_leaves_each_event_once_and_merges_files(spark, scratch_dir):
     files = store.read_store(spark, out).select(F.input_file_name().alias("f"), "collection").distinct()
     assert files.count() == 2
     store.rewrite_events(spark, out)
-    assert len(list_names(spark, f"{out}/copies")) == 1
+    assert len(list_names(spark, f"{out}/copies/events")) == 1
     # Batches that come later are read beside the copy, and taken into the next one.
     post(spark, scratch_dir, "p9", [(7, "a"), (20, "b")])
     take_in(spark, scratch_dir)

@@ -15,7 +15,10 @@ from eventide.operators import ingest as I
 from eventide.operators import readings as R
 from eventide.operators import search as S
 from eventide.sources.event_store import read_event_store, read_metric_store
+from eventide.sources.batches import BatchTable
+from eventide.sources.reading_store import STORED_SCHEMA
 from eventide.streaming import jobs
+from eventide.streaming.aggregates import Aggregates
 
 
 RECEIVED_AT = dt.datetime(2024, 3, 9, 12, 0, 0)
@@ -227,47 +230,75 @@ def test_stream_table_reads_a_folder_of_part_files(spark, sf0001, scratch_dir):
     assert read_metric_store(spark, out).count() == I.collectd_records(raw).count()
 
 
-def test_compaction_keeps_reads_unchanged(spark, scratch_dir):
-    from eventide.streaming.upsert import MergeTable
-
-    table = MergeTable(
-        path=f"{scratch_dir}/t", keys=["k"], partition="date",
-        merges={"n": "sum", "lo": "min"}, latest_by={"v": "seq"},
-    )
+def test_folding_keeps_reads_unchanged(spark, scratch_dir):
     schema = "k string, date date, n bigint, lo double, seq bigint, v string"
+    table = Aggregates(
+        BatchTable(scratch_dir, "t", "s", schema, ("date",)), ("k",), {"n": "sum", "lo": "min", "seq": "max"}, latest=("v",), latest_by="seq"
+    )
     day = dt.date(2024, 3, 9)
     batches = [
         [("a", day, 1, 5.0, 1, "x"), ("b", day, 2, 1.0, 2, "y")],
         [("a", day, 3, 2.0, 3, "z")],
         [("c", day, 1, 9.0, 4, "w"), ("a", day, 1, 7.0, 5, "q")],
     ]
-    for i, rows in enumerate(batches[:2]):
-        table.add(spark.createDataFrame(rows, schema), i)
-    before = sorted(table.read(spark).collect())
-    assert table.compact(spark) == 1 and table.latest_snapshot(spark) == 1
-    assert sorted(table.read(spark).collect()) == before
-    table.add(spark.createDataFrame(batches[2], schema), 2)
-    got = {r.k: (r.n, r.lo, r["seq"], r.v) for r in table.read(spark).collect()}
+
+    def commit(batch_id):
+        """Add a batch and do what a stream does once a batch is finished."""
+        table.add(spark.createDataFrame(batches[batch_id], schema), batch_id)
+        os.makedirs(f"{scratch_dir}/_checkpoints/s/commits", exist_ok=True)
+        open(f"{scratch_dir}/_checkpoints/s/commits/{batch_id}", "w").close()
+
+    def rows():
+        return {r.k: (r.n, r.lo, r["seq"], r.v) for r in table.read(spark).collect()}
+
+    commit(0)
+    commit(1)
+    before = rows()
+    table.fold(spark)
+    assert list(table.table.copies(spark)) == [1]
+    assert rows() == before == {"a": (4, 2.0, 3, "z"), "b": (2, 1.0, 2, "y")}
+    commit(2)
+    got = rows()
     assert got == {"a": (5, 2.0, 5, "q"), "b": (2, 1.0, 2, "y"), "c": (1, 9.0, 4, "w")}
-    assert table.compact(spark) == 2
-    assert {r.k: (r.n, r.lo, r["seq"], r.v) for r in table.read(spark).collect()} == got
+    table.fold(spark)
+    assert rows() == got and sorted(table.table.copies(spark)) == [1, 2]
     # A replayed batch rewrites only its own folder.
     table.add(spark.createDataFrame(batches[2], schema), 2)
-    assert {r.k: (r.n, r.lo, r["seq"], r.v) for r in table.read(spark).collect()} == got
+    assert rows() == got
 
 
-def test_rollup_stream_with_compaction_after_every_batch(spark, scratch_dir, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+def test_rollup_stream_folded_after_every_batch(spark, scratch_dir):
     batches = [
         [(1, "a", 0, 1.0), (2, "a", 3, 5.0)],
         [(3, "a", 1, -3.0), (4, "b", 16, 2.0)],
         [(5, "a", 2, None), (6, "b", 29, 8.0)],
     ]
-    schema = "arrival_seq bigint, sensor_name string, id string, date date, measurement_time timestamp, measurement_value double"
     for i, rows in enumerate(batches):
         _stored_readings(spark, rows).coalesce(1).write.parquet(f"{scratch_dir}/in/part{i}")
-    table = jobs.run_sensor_rollup(stream_parts(spark, f"{scratch_dir}/in", schema), f"{scratch_dir}/out")
-    assert table.latest_snapshot(spark) == 2
+        table = jobs.run_sensor_rollup(stream_parts(spark, f"{scratch_dir}/in", STORED_SCHEMA), f"{scratch_dir}/out")
+        table.fold(spark)
+    assert max(table.table.copies(spark)) == 2
     got = R.finish_rollups(table.read(spark)).select(*R.ROLLUP_COLUMNS)
     everything = _stored_readings(spark, [r for b in batches for r in b])
     assert same(got, R.sensor_rollup(everything).select(*R.ROLLUP_COLUMNS))
+
+
+def test_topic_readings_set_aside_what_is_no_object_and_repeat_nothing(spark, scratch_dir):
+    # Made-up messages, some of them deliberately unreadable.
+    reading = '{"sensor_name":"n","id":"a","date":"2024-03-09","measurement_time":"2024-03-09T10:00:00.000Z","measurement_value":1.5}'
+    values = [reading, reading, '{"id":"b","measurement_value":null}', "no_time", "[1]", "7", "", None, '{"id":']
+
+    def take_in():
+        jobs.run_topic_readings(stream_parts(spark, f"{scratch_dir}/in", "key string, value string"), f"{scratch_dir}/out")
+        stored = jobs.topic_reading_table(f"{scratch_dir}/out").read(spark).select("id", "date", "measurement_time", "measurement_value")
+        return sorted(map(tuple, stored.collect())), spark.read.parquet(f"{scratch_dir}/out/unreadable").count()
+
+    def post(name, posted):
+        spark.createDataFrame([("k", v) for v in posted], "key string, value string").coalesce(1).write.parquet(f"{scratch_dir}/in/{name}")
+
+    post("p0", values)
+    one = ("a", dt.date(2024, 3, 9), dt.datetime(2024, 3, 9, 10), 1.5)
+    assert take_in() == ([one, one, ("b", None, None, None)], 6)
+    post("p1", [reading])
+    assert take_in() == ([one, one, one, ("b", None, None, None)], 6)
+    assert take_in() == ([one, one, one, ("b", None, None, None)], 6)
