@@ -32,6 +32,16 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarra
     return rotation
 
 
+def unit_rows(x: np.ndarray) -> np.ndarray:
+    """Rows brought to length 1; rows of zeros stay.
+
+    Each is first scaled by a power of two, which is exact, so that squares of
+    very large or very small components don't overflow or vanish.
+    """
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, keepdims=True, initial=0.0))[1])
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+
+
 def index_shape(rows: int, dims: int, cosine: float, recall: float = 0.998) -> tuple[int, int]:
     """Bits per table and number of tables for an expected recall at the threshold.
 
@@ -71,7 +81,8 @@ def linked_vectors(
 
     A vector that is null, zero, or holds nulls, NaN or infinities has no links,
     nor has one without a label.  Vectors of different lengths aren't compared.
-    Rows that share an id share its links.  Ids must be integers.
+    Rows that share an id share its links.  Ids must be integers.  An empty table
+    gives an empty result; other columns, whatever their names, play no part.
     """
     valid = valid_vectors(vectors, id_col, vector_col, label_col)
     classes = saved(
@@ -83,7 +94,7 @@ def linked_vectors(
     sample = classes.select("vector", "dims").orderBy(F.xxhash64("vector")).limit(max_training).collect()
     dims = max([row["dims"] for row in sample], default=1)
     trained = np.array([row["vector"] for row in sample if row["dims"] == dims], float).reshape(-1, dims)
-    trained /= np.linalg.norm(trained, axis=1, keepdims=True)
+    trained = unit_rows(trained)
     bits, tables = index_shape(classes.count(), dims, cosine)
     per_rotation = max(1, dims // bits)
     learned = [learn_rotation(trained, seed) for seed in range(-(-tables // per_rotation))] if len(trained) else []
@@ -96,7 +107,7 @@ def linked_vectors(
             x = np.zeros((batch.num_rows, dims))
             for row, vector in enumerate(batch.column("vector").to_pylist()):
                 x[row, : len(vector)] = vector[:dims]
-            x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+            x = unit_rows(x)
             pieces = [
                 (x @ rotation >= 0)[:, k * bits : (k + 1) * bits] @ powers[: min(bits, dims)]
                 for rotation in model.value for k in range(per_rotation)
@@ -115,8 +126,7 @@ def linked_vectors(
     def compare(table: pa.Table) -> pa.Table:
         row, column, number = (table[c][0].as_py() for c in ("_row", "_column", "table"))
         part = table["_part"].to_numpy()
-        x = np.array(table["vector"].to_pylist(), float)
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        x = unit_rows(np.array(table["vector"].to_pylist(), float))
         a, b = np.flatnonzero(part == row), np.flatnonzero(part == column)
         similar = x[a] @ x[b].T >= cosine
         i, j = np.nonzero(np.triu(similar, 1) if row == column else similar)

@@ -214,7 +214,8 @@ def near_duplicates(
 
     A document without words (null, empty, blank) is linked with nothing.  Rows
     with the same id count as linked.  Rows without an id are classes' members
-    but never name a component.  Ids must be integers.
+    but never name a component.  Ids must be integers.  An empty table gives an
+    empty result; other columns, whatever their names, play no part.
     """
     sketched = saved(text_sketches(docs, id_col, text_col, size), "text_sketches")
     classes = saved(
@@ -233,8 +234,8 @@ def near_duplicates(
     hubs = buckets.join(degrees, "node").groupBy("key").agg(F.max(F.struct("degree", "node"))["node"].alias("hub"))
     hubs = saved(hubs, "bucket_hubs")
 
-    wanted = buckets.select(F.col("node").alias("_node")).distinct()
-    texts = docs.join(wanted, docs[id_col] == wanted["_node"]).select(F.col("_node").alias("node"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).cast("string").alias("text"))
+    texts = texts.join(buckets.select("node").distinct(), "node", "left_semi")
     sets = saved(_shingle_sets(texts, size), "shingle_sets")
     pairs = buckets.join(hubs, "key").filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = saved(_verified(pairs, sets, percent), "similar_pairs")

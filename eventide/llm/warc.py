@@ -24,20 +24,20 @@ RECORD_SCHEMA = (
 # ---------------------------------------------------------------- writing
 
 
-def record_plan(pages: DataFrame, id_col: str, payload_col: str, min_revisit_bytes: int) -> DataFrame:
-    """``pages`` with ``_payload`` (bytes), ``_digest`` and ``_refers_to`` (the id of the page whose payload it repeats)."""
+def record_plan(pages: DataFrame, id_col: str, url_col: str, payload_col: str, min_revisit_bytes: int) -> DataFrame:
+    """(id, url, payload, digest, refers_to) per page; ``refers_to`` is the id of the page whose payload it repeats.
+
+    Only ids and digests meet at a repeated payload, so a page that is stored a
+    million times puts no million payloads into one task.
+    """
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit("")).cast("binary")
     hashed = pages.select(
-        F.col(id_col).cast("bigint").alias("_id"), payload.alias("_payload"), F.sha1(payload).alias("_digest"), "*"
-    )
-    repeated = (
-        hashed.filter(F.octet_length("_payload") >= min_revisit_bytes)
-        .groupBy(F.col("_digest").alias("_of"))
-        .agg(F.max("_id").alias("_response"), F.count(F.lit(1)).alias("_copies"))
-        .filter("_copies > 1")
-    )
-    joined = hashed.join(repeated, hashed["_digest"] == repeated["_of"], "left")
-    return joined.withColumn("_refers_to", F.when(F.col("_id") < F.col("_response"), F.col("_response")))
+        F.col(id_col).cast("bigint").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload")
+    ).withColumn("digest", F.sha1("payload"))
+    long = hashed.filter(F.octet_length("payload") >= min_revisit_bytes).select("id", "digest")
+    responses = long.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    revisits = long.join(responses, "digest").filter("id < refers_to").distinct()
+    return hashed.join(revisits, ["id", "digest"], "left").select("id", "url", "payload", "digest", "refers_to")
 
 
 def _record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -79,7 +79,8 @@ def write_warc(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one
     with the largest id is written in full; the others become revisit records
     that name it and carry only its HTTP header.  A null payload is empty, a
-    null URL is left out, and a page without an id is written in full.
+    null URL is left out, and a page without an id is written in full.  An empty
+    table gives an archive without records; other columns, whatever their names, play no part.
 
     Spark's own file writer commits the files, so a lost task or executor
     leaves no half-written archive and any storage that Spark can write works.
@@ -102,9 +103,7 @@ def write_warc(
                     out, size = [], 0
             yield pa.record_batch([pa.array(out, pa.binary())], ["value"])
 
-    plan = record_plan(pages, id_col, payload_col, min_revisit_bytes)
-    rows = plan.select("_id", F.col(url_col).cast("string").alias("_url"), "_payload", "_digest", "_refers_to")
-    records = rows.mapInArrow(members, "value binary")
+    records = record_plan(pages, id_col, url_col, payload_col, min_revisit_bytes).mapInArrow(members, "value binary")
     records.select(F.col("value").cast("string")).write.option("lineSep", "\x00").text(path)
 
 

@@ -29,10 +29,10 @@ def odd_texts() -> list[str | None]:
 def odd_docs(spark):
     """The odd texts with sources, and columns whose names the operators use themselves."""
     rows = [
-        (i, text, None if i % 5 == 0 else f"src{i % 2}", i, "pos", True, 1.5, [i])
+        (i, text, None if i % 5 == 0 else f"src{i % 2}", i, "pos", True, 1.5, [i], i, i)
         for i, text in enumerate(odd_texts())
     ]
-    schema = "doc_id bigint, text string, source string, version int, Line string, keep_bitmap boolean, length double, removed array<int>"
+    schema = "doc_id bigint, text string, source string, version int, Line string, keep_bitmap boolean, length double, removed array<int>, _node int, _id int"
     return spark.createDataFrame(rows, schema)
 
 

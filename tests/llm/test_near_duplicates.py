@@ -154,3 +154,11 @@ def test_odd_vectors(spark):
     assert {i: found[i] for i in expected if i < 100} == {i: e for i, e in expected.items() if i < 100}
     assert sum(n for n, _ in found.values()) >= 0.95 * sum(n for n, _ in expected.values())
     assert embeddings.linked_vectors(docs.limit(0)).count() == 0
+
+
+def test_very_large_and_very_small_vectors_keep_their_links(spark):
+    base = np.random.default_rng(5).normal(size=16)
+    rows = [(i, (base * scale).tolist(), 1) for i, scale in enumerate([1.0, 1e200, -1e200, 1e-200, 1e300])]
+    docs = spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embeddings.linked_vectors(docs).collect()}
+    assert found == {0: (3, 0), 1: (3, 0), 2: (0, 2), 3: (3, 0), 4: (3, 0)}

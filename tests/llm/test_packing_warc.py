@@ -106,7 +106,8 @@ def odd_pages(spark):
         (1, None, None), (2, "", ""), (3, "http://a b\n", "short"), (4, "u", "short"), (5, "u", "é" * 500), (6, "u", "é" * 500),
         (7, "u", "é" * 500), (8, "u", nested), (9, "u", nested), (10, "u", noise), (None, "u", "é" * 500), (11, "u", "\r\n\r\n" * 300),
     ]
-    return spark.createDataFrame(rows, "page_id int, url string, html string")
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    return pages.withColumns({"_id": F.lit(1), "id": F.lit(2), "payload": F.lit("p"), "Digest": F.lit("d")})
 
 
 @pytest.mark.parametrize("split_bytes", [1000, 1 << 20])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from eventide.llm.common import saved
 
@@ -21,11 +23,19 @@ def test_stages(spark, sf001, table_docs):
 
 
 def test_stages_take_odd_and_empty_tables(spark, odd_docs, no_docs, sf001):
-    for docs in (odd_docs, no_docs):
-        for _, stage in corpus_pipeline.STAGES:
-            assert stage(spark, docs, sf001).count() >= 0
+    ids = {r["doc_id"] for r in odd_docs.collect()}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, odd_docs, sf001)
+        assert kept.columns == odd_docs.columns
+        assert {r["doc_id"] for r in kept.collect()} <= ids
+        assert stage(spark, no_docs, sf001).count() == 0
+    packing = corpus_pipeline.STAGES[-1][1]
+    assert {r["doc_id"] for r in packing(spark, odd_docs, sf001).collect()} == ids
+    assert packing(spark, no_docs, sf001).count() == 0
 
 
 def test_run_returns_the_packed_corpus(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
-    assert {"sequence_id", "offset", "length"} <= set(packed.columns) and packed.count() > 0
+    assert packed.count() > 0
+    assert packed.filter(F.size("ids") == F.col("length")).count() == packed.count()  # the tokens themselves come along
+    assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
