@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's ``docs``.  All stages but
-the last return the columns they got.
+the last return the columns they got.  An empty table gives an empty result, rows
+without text count as empty texts, and columns of any other name are carried along.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The tokens of every document, in pieces, with their places in training sequences."""
-    pieces = saved(tokens.token_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS), "token_pieces")
+    pieces = saved(tokens.token_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS, with_ids=True), "token_pieces")
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
