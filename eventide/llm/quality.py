@@ -55,6 +55,10 @@ def text_statistics(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_statistics(t) for t in text], columns=STATISTICS, dtype="int64")
 
 
+# Spark may otherwise count every text anew for each filter on the result, in a Python process of its own.
+text_statistics = text_statistics.asNondeterministic()
+
+
 def host_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """Every line with a word: (host, doc_id, version, pos, line, words, chars).
 
