@@ -145,13 +145,11 @@ def run_topic_readings(messages: DataFrame, out: str) -> None:
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = json_object_rows(batch, TOPIC_READING_SCHEMA).persist()
-        try:
-            readings = rows.filter(F.col("row").isNotNull()).select("row.*")
-            topic_reading_table(out).write(readings.hint("rebalance", "date"), batch_id)
-            rows.filter(F.col("row").isNull()).select("value").write.mode("overwrite").parquet(f"{out}/unreadable/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        # Each write reads the messages itself: held in memory, a task's share would be many times its size in the topic.
+        rows = json_object_rows(batch, TOPIC_READING_SCHEMA)
+        readings = rows.filter(F.col("row").isNotNull()).select("row.*")
+        topic_reading_table(out).write(readings.hint("rebalance", "date"), batch_id)
+        rows.filter(F.col("row").isNull()).select("value").write.mode("overwrite").parquet(f"{out}/unreadable/batch_id={batch_id}")
 
     run_available(messages.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/topic"))
 

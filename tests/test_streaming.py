@@ -302,3 +302,16 @@ def test_topic_readings_set_aside_what_is_no_object_and_repeat_nothing(spark, sc
     post("p1", [reading])
     assert take_in() == ([one, one, one, ("b", None, None, None)], 6)
     assert take_in() == ([one, one, one, ("b", None, None, None)], 6)
+
+
+def test_topic_readings_are_not_held_in_memory(spark, scratch_dir, monkeypatch):
+    held = []
+    frame = type(spark.range(1))
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(frame, name, lambda self, *level: held.append(self.columns) or self)
+    # Made-up messages, one of them deliberately unreadable.
+    spark.createDataFrame([('{"id":"a"}',), ("no_time",)], "value string").write.parquet(f"{scratch_dir}/in")
+    jobs.run_topic_readings(jobs.stream_folder(spark, f"{scratch_dir}/in", "value string"), f"{scratch_dir}/out")
+    assert [r["id"] for r in jobs.topic_reading_table(f"{scratch_dir}/out").read(spark).collect()] == ["a"]
+    assert [r["value"] for r in spark.read.parquet(f"{scratch_dir}/out/unreadable").collect()] == ["no_time"]
+    assert not held
