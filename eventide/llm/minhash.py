@@ -101,6 +101,20 @@ def _shingle_sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(run, f"node {texts.schema['node'].dataType.simpleString()}, elements binary")
 
 
+def _set_sketches(sets: DataFrame) -> DataFrame:
+    """(node, sketch, smallest) from (node, elements): the sketch, and the smallest elements, of every set that isn't empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(1).to_pylist()
+            sketches = [sketch(np.frombuffer(elements, np.uint64)).tobytes() for elements in found]
+            columns = [batch.column(0), pa.array(sketches, pa.binary()), pa.array([elements[: 8 * SAMPLE] for elements in found], pa.binary())]
+            yield pa.record_batch(columns, ["node", "sketch", "smallest"])
+
+    schema = f"node {sets.schema['node'].dataType.simpleString()}, sketch binary, smallest binary"
+    return sets.filter(F.length("elements") > 0).mapInArrow(run, schema)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the similarity."""
 
@@ -206,8 +220,9 @@ def near_duplicates(
     2. Classes whose sketches agree in a band share a bucket.  Each is checked
        against its bucket's hub, the class that shares most buckets with others:
        a group of any size needs about one check per member.
-    3. Where a bucket still holds several components, members outside the hub's
-       are compared with all others, in blocks, by sketch and then by their sets
+    3. Where a bucket's members besides the hub are still in several components,
+       those outside the hub's are compared with all others but the hub, in
+       blocks, by sketch and then by their sets
        (those of very long texts by a sample, and afterwards in full).  So no link
        between components is left out but those that share no band (5 in a
        million at the lowest similarity).
@@ -220,12 +235,12 @@ def near_duplicates(
     sketched = saved(text_sketches(docs, id_col, text_col, size), "text_sketches")
     classes = saved(
         sketched.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch")),
+        .agg(F.min("doc_id").alias("node"), F.any_value(F.substring("sketch", 1, 2 * BANDS * ROWS)).alias("bands")),
         "shingle_classes",
     )
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda band: F.struct(band.alias("band"), F.xxhash64(band, F.substring("sketch", band * 2 * ROWS + 1, F.lit(2 * ROWS))).alias("key")),
+        lambda band: F.struct(band.alias("band"), F.xxhash64(band, F.substring("bands", band * 2 * ROWS + 1, F.lit(2 * ROWS))).alias("key")),
     )
     banded = classes.select("node", F.explode(bands).alias("b")).select("b.key", "b.band", "node")
     sizes = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -246,14 +261,15 @@ def near_duplicates(
         .select("node", F.coalesce("component", "node").alias("component")),
         "bucket_components",
     )
-    hub_components = hubs.join(placed, hubs["hub"] == placed["node"]).select("key", F.col("component").alias("main"))
-    rest = buckets.join(placed, "node").join(hub_components, "key").withColumn("asks", F.col("component") != F.col("main"))
-    unsettled = rest.groupBy("key").agg(F.bool_or("asks").alias("any")).filter("any").select("key")
-    smallest = sets.select("node", F.substring("elements", 1, 8 * SAMPLE).alias("smallest"))
-    rest = (
-        rest.join(unsettled, "key").join(classes.select("node", "sketch"), "node").join(smallest, "node")
-        .select("key", "band", "node", "component", "sketch", "smallest", "asks")
+    hub_components = hubs.join(placed, hubs["hub"] == placed["node"]).select("key", "hub", F.col("component").alias("main"))
+    others = (
+        buckets.join(placed, "node").join(hub_components, "key").filter("node != hub")
+        .select("key", "band", "node", "component", (F.col("component") != F.col("main")).alias("asks"))
     )
+    unsettled = others.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first < last")
+    others = saved(others.join(unsettled, "key", "left_semi"), "unsettled_members")
+    sketches = _set_sketches(sets.join(others.select("node").distinct(), "node", "left_semi"))
+    rest = others.join(sketches, "node").select("key", "band", "node", "component", "sketch", "smallest", "asks")
     more = saved(_remaining_links(rest, percent / 100), "remaining_links")
     confirmed = _verified(more.filter("NOT sure").select("a", "b"), sets, percent)
 

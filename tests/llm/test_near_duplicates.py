@@ -86,6 +86,20 @@ def test_group_of_uneven_copies(spark, n_words, n_texts):
     assert result(minhash.near_duplicates(docs).collect()) == brute_force_documents(texts)
 
 
+def test_a_pair_that_was_verified_is_not_compared_again(spark, monkeypatch):
+    """Made-up texts in pairs that share some bands but fall short of the similarity."""
+    texts = {}
+    for i in range(30):
+        words = [f"w{i}x{k}" for k in range(200)]
+        texts[2 * i], texts[2 * i + 1] = " ".join(words), " ".join(words[:160] + [f"v{i}x{k}" for k in range(40)])
+    compared = []
+    compare = minhash._remaining_links
+    monkeypatch.setattr(minhash, "_remaining_links", lambda buckets, share: compared.append(buckets.count()) or compare(buckets, share))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    assert result(minhash.near_duplicates(docs).collect()) == brute_force_documents(texts)
+    assert compared == [0]
+
+
 def test_only_links_that_join_components_leave_a_block():
     """Ten equal sets, ten that lie just below the similarity of each other, and two long ones."""
     rng = np.random.default_rng(2)
