@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.session import list_names, path_exists
 
 
-def numbered(spark: SparkSession, path: str, prefix: str = "") -> dict[int, str]:
-    """Entries of a folder by the number after ``prefix``."""
+def numbered(spark: SparkSession, path: str, prefix: str = "", holding: str = "") -> dict[int, str]:
+    """Entries of a folder by the number after ``prefix``; with ``holding``, only folders that have a file of that name."""
     names = list_names(spark, path) if path_exists(spark, path) else []
     found = [(name.removeprefix(prefix).split(".")[0], name) for name in names if name.startswith(prefix)]
-    return {int(number): f"{path}/{name}" for number, name in found if number.isdigit()}
+    return {
+        int(number): f"{path}/{name}" for number, name in found
+        if number.isdigit() and (not holding or path_exists(spark, f"{path}/{name}/{holding}"))
+    }
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,7 @@ class BatchTable:
 
     def copies(self, spark: SparkSession) -> dict[int, str]:
         """Complete copies by the last batch they cover."""
-        found = numbered(spark, f"{self.folder}/copies/{self.name}", "upto=")
-        return {upto: path for upto, path in found.items() if path_exists(spark, f"{path}/_SUCCESS")}
+        return numbered(spark, f"{self.folder}/copies/{self.name}", "upto=", holding="_SUCCESS")
 
     def read(self, spark: SparkSession, after: int = -1, last: int | None = None) -> DataFrame:
         """Every row of the committed batches, or of those up to ``last`` (a stream reads its current one too).

@@ -83,3 +83,10 @@ def test_clusters_of_connection_records_are_near_the_best(spark, sf001, partitio
     cost = ml.kmeans_clusters(records)[1].first()["sum_squared_distances"]
     best = min(ml.kmeans_clusters(records, seed=s, starts=5)[1].first()["sum_squared_distances"] for s in (100, 200))
     assert cost <= 1.5 * best
+
+
+def test_unfinished_copies_do_not_hide_a_complete_one(spark, scratch_dir):
+    table = BatchTable(scratch_dir, "t", "s", "k string, day string", ("day",))
+    for name in ("upto=1.0", "upto=1.m/_SUCCESS", "upto=1.z"):
+        os.makedirs(f"{scratch_dir}/copies/t/{name}")
+    assert table.copies(spark) == {1: f"{scratch_dir}/copies/t/upto=1.m"}
