configured_facets: count the events' facet keys once

Symptom: configured_facets worked out and counted every event's facet keys twice, once for the top terms and once for the ranges.
Evidence: over 303,036 messages, two stages of 18.5 and 19.6 CPU seconds did the same counting; the plan had 16 exchanges.
Fix: terms and ranges now share one table of counts; terms are ranked first, then ranges without events are filled in with zeros.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1354 -> 849 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 6.52 GB, longest task 52 -> 33 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5069 -> 3792 s, shuffle 1.41 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 37.11 -> 37.30 GB, longest task 136 -> 117 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1193 -> 1229 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 6.44 GB, longest task 48 -> 53 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -165,18 +165,23 @@ def numeric_range_facets(events: DataFrame, facets: DataFrame, namespaces: DataF
 def configured_facets(events: DataFrame, facets: DataFrame, namespaces: DataFrame, b: Buckets, k: int = TOP_TERMS) -> DataFrame:
     """Every facet configured for each tenant: the top ``k`` terms, time buckets and numeric ranges, these with zeros."""
     chosen = tenant_facets(facets, namespaces)
-    counts = count_facets(events, chosen, namespaces, b)
-    names = chosen.select("tenant_id", "facet_id", "facet_name", "kind")
-    order = Window.partitionBy("tenant_id", "facet_id").orderBy(F.col("doc_count").desc(), "key")
-    terms = (
-        counts.join(names.filter("kind = 'terms'"), ["tenant_id", "facet_id"])
-        .withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k)
+    terms = chosen.filter("kind = 'terms'").select("tenant_id", "facet_id", F.col("facet_name").alias("terms_name"), F.lit(True).alias("is_terms"))
+    # Terms and ranges stay in one table of counts: used in two joins, it would be counted twice from the events.
+    counts = (
+        count_facets(events, chosen, namespaces, b)
+        .join(F.broadcast(terms), ["tenant_id", "facet_id"], "left")
+        .withColumn("range_key", F.when(F.col("is_terms").isNull(), F.col("key")))
     )
+    # The terms of a facet are ranked together, each key of a range by itself, so that all of those stay.
+    order = Window.partitionBy("tenant_id", "facet_id", "range_key").orderBy(F.col("doc_count").desc(), "key")
+    top = counts.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k)
     buckets = F.transform(F.sequence(F.lit(0), F.lit(b.n - 1)), lambda i: F.date_format(b.label(i.cast("bigint")), TIME_KEY_FORMAT))
     positions = F.transform("ranges", lambda r, i: i.cast("string"))
     every = chosen.filter("kind = 'range'").select(
-        "tenant_id", "facet_id", "facet_name", F.explode(F.when(F.col("field") == "@timestamp", buckets).otherwise(positions)).alias("key")
+        "tenant_id", "facet_id", F.col("facet_name").alias("range_name"), F.lit(True).alias("is_range"),
+        F.explode(F.when(F.col("field") == "@timestamp", buckets).otherwise(positions)).alias("range_key"),
+    )
+    return top.join(every, ["tenant_id", "facet_id", "range_key"], "full").filter("is_terms OR is_range").select(
+        "tenant_id", "facet_id", F.coalesce("range_name", "terms_name").alias("facet_name"), F.coalesce("key", "range_key").alias("key"),
+        F.coalesce("doc_count", F.lit(0)).alias("doc_count"),
     )
-    ranges = every.join(counts, ["tenant_id", "facet_id", "key"], "left").withColumn("doc_count", F.coalesce("doc_count", F.lit(0)))
-    columns = ["tenant_id", "facet_id", "facet_name", "key", "doc_count"]
-    return terms.select(*columns).unionByName(ranges.select(*columns))

@@ -14,7 +14,8 @@ from eventide.functions.tokens import tokens
 from eventide.operators import ingest as I
 from eventide.operators import search as S
 from eventide.operators import series as TS
-from eventide.operators.facets import facet_set
+from eventide.operators.facets import configured_facets, facet_set
+from eventide.sources.tables import TABLE_SCHEMAS
 
 T0 = dt.datetime(2024, 3, 9, 6, 0, 0)
 
@@ -153,6 +154,39 @@ def test_facets_in_one_pass(spark):
     assert sum(1 for k in got if k[1] == "time") == 20
 
 
+def test_configured_facets_count_the_events_once(spark):
+    b = TS.Buckets(T0.replace(tzinfo=dt.timezone.utc), (T0 + dt.timedelta(seconds=2000)).replace(tzinfo=dt.timezone.utc))
+    words = " ".join(f"w{i:02}" for i in range(12))
+    df = events(spark, [
+        (1, 0, "web", f'{{"n": 5, "text": "{words}"}}'),
+        (1, 0, "web", f'{{"n": 5, "text": "{words}"}}'),  # stored twice, counts twice
+        (2, 150, "app", '{"n": "5", "text": "w11 w11"}'),
+        (3, 150, None, '{"n": 15, "text": null}'),
+    ])
+    intervals = [(None, 10.0), (0.0, 20.0), (20.0, None)]
+    rows = [
+        ("text", None, "none", "Words", "text", "terms", None, True),
+        ("type", None, "none", "Types", "_type", "terms", None, True),
+        ("time", None, "none", None, "@timestamp", "range", None, True),
+        ("n", "t1", "none", "Numbers", "n", "range", intervals, True),
+        ("n", "t1", "none", "Numbers", "n", "range", intervals, True),  # listed twice, shown and counted twice
+        ("other", None, "none", "Other", "n", "sum", intervals, True),
+        ("off", None, "none", "Off", "text", "terms", None, False),
+    ]
+    facets = spark.createDataFrame(rows, TABLE_SCHEMAS["facets"])
+    owners = [("c", "t1"), ("empty", "t2"), ("unowned", None)]
+    namespaces = spark.createDataFrame([(c, c, "a", "a", "g", "g", t, t) for c, t in owners], TABLE_SCHEMAS["namespaces"])
+    found = configured_facets(df, facets, namespaces, b)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("try_variant_get(body") == 1
+    got = Counter(map(tuple, found.collect()))
+    times = [f"2024-03-09T06:{s // 60:02}:{s % 60:02}Z" for s in range(0, 2000, 100)]
+    expected = [("t1", "text", "Words", "w11", 3), *[("t1", "text", "Words", f"w{i:02}", 2) for i in range(9)]]
+    expected += [("t1", "type", "Types", "web", 2), ("t1", "type", "Types", "app", 1), ("t1", "type", "Types", None, 1)]
+    expected += [("t1", "n", "Numbers", key, count) for key, count in (("0", 4), ("1", 6), ("2", 0))] * 2
+    expected += [(t, "time", None, key, 2 if t == "t1" and i < 2 else 0) for t in ("t1", "t2", None) for i, key in enumerate(times)]
+    assert got == Counter(expected)
+
+
 def _brute_force_scores(docs, query):
     rule = re.compile(r"[\w]+(?:['.][\w]+)*")
     toks = {k: rule.findall(v.lower()) for k, v in docs.items()}
