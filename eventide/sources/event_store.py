@@ -43,14 +43,15 @@ def read_metric_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
-    """One row of each ``msg_id`` and ``elem``.
+    """One row of each ``msg_id`` and ``elem``; rows that lack either are nobody's copies and all stay.
 
-    Copies are few, so they are found by those two columns first.  Only rows that
-    have copies are then compared as a whole; all others pass without a shuffle.
+    Copies are few, so combining them before the shuffle would sort every row for
+    little.  Rows are dealt by their key first and sorted once, where copies meet.
     """
-    key = ["msg_id", "elem"]
-    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*key)
-    return rows.join(repeated, key, "left_anti").unionByName(rows.join(repeated, key, "left_semi").dropDuplicates(key))
+    unkeyed = F.col("msg_id").isNull() | F.col("elem").isNull()
+    key = ["msg_id", "elem", "_own"]
+    numbered = rows.withColumn("_own", F.when(unkeyed, F.monotonically_increasing_id()))
+    return numbered.repartition(*key).dropDuplicates(key).drop("_own")
 
 
 def rewrite_events(spark: SparkSession, store: str, change: Callable[[DataFrame], DataFrame] = without_copies) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -72,6 +73,19 @@ def test_rewrite_leaves_each_event_once_and_merges_files(spark, scratch_dir):
     assert ids(spark, out) == [*range(8), 20]
 
 
+def test_copies_are_dropped_in_one_pass(spark):
+    keys = [(1, 0), (1, 0), (1, 0), (1, 1), (2, 0), (None, 0), (None, 0), (3, None), (3, None)]  # rows without a full key all stay
+    rows = spark.createDataFrame(keys, "msg_id bigint, elem int").select(
+        "*", F.parse_json(F.lit('{"a": 1}')).alias("body"), F.create_map(F.lit("m"), F.lit(1.5)).alias("metrics")
+    )
+    found = store.without_copies(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 1 and plan.count("Exchange") == 1
+    assert found.columns == rows.columns
+    assert Counter((r.msg_id, r.elem) for r in found.collect()) == Counter([(1, 0), (1, 1), (2, 0), *keys[5:]])
+    assert store.without_copies(rows.limit(0)).count() == 0
+
+
 def test_stopped_rewrite_loses_nothing(spark, scratch_dir):
     post(spark, scratch_dir, "p0", [(i, "a") for i in [1, 1, 2, 3]])
     out = take_in(spark, scratch_dir)
